@@ -73,7 +73,8 @@ def day_profiles(snapshots: DataFrame) -> DataFrame:
 def queue_shape_clusters(snapshots: DataFrame, clusters: int = SHAPE_CLUSTERS) -> DataFrame:
     """Queues clustered by the shape of their day with k-means, to see which need runners at the same hours."""
     profiles = cut_lineage(day_profiles(snapshots)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless there are two different points to tell apart.
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         learner = KMeans(k=clusters, seed=SHAPE_SEED, maxIter=50, predictionCol="cluster_id")

@@ -1,7 +1,9 @@
 """Compare results regardless of row order, and run SQL over a data folder."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -55,3 +57,25 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir) -> int:
 def data_files(folder) -> dict[str, int]:
     """Each data file below a folder, by relative path, with the time it was last written."""
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stopping_at(owner, step: str):
+    """A context in which the application stops when it reaches the given function."""
+    return mock.patch.object(owner, step, side_effect=Stop)
+
+
+@contextmanager
+def settings(spark, changed: dict[str, str]):
+    """A context in which the session has other settings."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
