@@ -24,3 +24,12 @@ def non_empty(text: ColumnOrName) -> Column:
 def list_length(items: ColumnOrName) -> Column:
     """The length of a list as a bigint; a missing list has length 0."""
     return or_default(F.array_size(items), 0).cast("bigint")
+
+
+def computed_once(value: Column) -> Column:
+    """Pin a costly value behind a one-row generator.
+
+    The optimizer copies an ordinary column's expression into every filter that uses the column, so a
+    parse or a pattern match would run several times for each row. It cannot see through a generator.
+    """
+    return F.explode(F.array(value))

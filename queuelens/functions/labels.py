@@ -1,5 +1,7 @@
 """Text shown to people: rounded figures, waiting times and axis ticks."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,20 @@ def shown(value: ColumnOrName) -> Column:
     return or_default(as_column(value).cast("string"), NOT_AVAILABLE)
 
 
+def fill(template: str, *values: ColumnOrName, **named: ColumnOrName) -> Column:
+    """`str.format` for columns: null if any value is, and many times faster than `format_string`."""
+    in_order, pieces = iter(values), []
+    for text, field, _, _ in Formatter().parse(template):
+        pieces.append(F.lit(text))
+        if field is not None:
+            pieces.append(as_column(named[field] if field else next(in_order)).cast("string"))
+    return F.concat(*pieces)
+
+
+def _two_digits(number: ColumnOrName) -> Column:
+    return F.lpad(as_column(number).cast("string"), 2, "0")
+
+
 def one_decimal(number: ColumnOrName) -> Column:
     """One decimal, no digit grouping. The exact binary value decides, and true ties go to even."""
     return F.call_function("format_number", as_column(number), F.lit("0.0"))
@@ -23,18 +39,18 @@ def wait_label(seconds: ColumnOrName) -> Column:
     """A waiting time in whole minutes below an hour, in hours below a day, and in days beyond."""
     hours = in_hours(seconds)
     return (
-        F.when(hours >= 24, F.concat(one_decimal(hours / 24), F.lit(" days")))
-        .when(hours >= 1, F.concat(one_decimal(hours), F.lit(" hours")))
-        .otherwise(F.concat(in_minutes(seconds).cast("bigint").cast("string"), F.lit(" minutes")))
+        F.when(hours >= 24, fill("{} days", one_decimal(hours / 24)))
+        .when(hours >= 1, fill("{} hours", one_decimal(hours)))
+        .otherwise(fill("{} minutes", in_minutes(seconds).cast("bigint")))
     )
 
 
 def hour_label(hour: ColumnOrName) -> Column:
     """HH:00"""
-    return F.format_string("%02d:00", hour)
+    return fill("{}:00", _two_digits(hour))
 
 
 def tick_label(instant: ColumnOrName) -> Column:
     """MM/dd HH:mm"""
     parts = (F.month, F.dayofmonth, F.hour, F.minute)
-    return F.format_string("%02d/%02d %02d:%02d", *(part(instant) for part in parts))
+    return fill("{}/{} {}:{}", *(_two_digits(part(instant)) for part in parts))

@@ -4,100 +4,109 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import list_length
+from queuelens.functions.paths import file_name
 from queuelens.functions.times import EPOCH, parse_instant
 from queuelens.sinks.tables import MergeTable
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
 from queuelens.sources.history import QUEUE
-from queuelens.sources.schemas import SNAPSHOT
-from queuelens.sources.snapshot_files import inspect_snapshots, rejected_content, rejected_only, valid_only
-from queuelens.sources.tables import read_table
+from queuelens.sources.schemas import SNAPSHOT, TABLES
+from queuelens.sources.snapshot_files import inspect_snapshots, read_snapshot_files, rejected_content, rejected_only, valid_only
 
-_POLL = "file_path STRING, repository STRING, branch STRING, taken_at TIMESTAMP_NTZ, taken_date DATE"
-SNAPSHOT_ROWS = f"{_POLL}, modified_at TIMESTAMP_NTZ, total_prs BIGINT"
+# The history tables, with the fields that only files have.
+_ORIGIN = "file_path STRING, taken_date DATE"
+SNAPSHOT_ROWS = f"{TABLES['queue_snapshots']}, stated_queue STRUCT<repository STRING, branch STRING>, {_ORIGIN}"
 ENTRY_ROWS = f"""
-    {_POLL}, entry_index INT, queue_position BIGINT, state STRING, pr_number BIGINT, pr_title STRING,
-    pr_url STRING, author STRING, enqueued_at TIMESTAMP_NTZ, estimated_time_to_merge_seconds BIGINT,
-    time_in_queue STRING, commit_sha STRING, commit_url STRING, overall_state STRING,
-    ci_started_at TIMESTAMP_NTZ, total_checks BIGINT, running BIGINT, completed BIGINT, queued BIGINT"""
-CHECK_ROWS = f"""
-    {_POLL}, entry_index INT, check_index INT, commit_sha STRING, check_name STRING, status STRING,
-    conclusion STRING, started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, details_url STRING"""
+    {TABLES["queue_entries"]}, time_in_queue STRING, commit_url STRING, ci_started_at TIMESTAMP_NTZ,
+    total_checks BIGINT, running BIGINT, completed BIGINT, queued BIGINT, {_ORIGIN}"""
+CHECK_ROWS = f"{TABLES['entry_checks']}, {_ORIGIN}"
 QUARANTINE_ROWS = "file_path STRING, reason STRING, modified_at TIMESTAMP_NTZ, content STRING"
-ARCHIVE_ROWS = f"{_POLL}, modified_at TIMESTAMP_NTZ, copies BIGINT, document STRUCT<{SNAPSHOT}>"
+ARCHIVE_ROWS = f"""
+    repository STRING, branch STRING, taken_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ, copies BIGINT,
+    document STRUCT<{SNAPSHOT}>, {_ORIGIN}"""
 
 _FILE = ("file_path", "taken_date")
+_POLL = (*_FILE, "snapshot_id", *QUEUE, "taken_at")
 
 
 def _with_instants(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: parse_instant(name) for name in names})
 
 
+def _snapshot_rows(valid: DataFrame) -> DataFrame:
+    """The id is a hash of the path, so a reloaded file keeps it. A queue that is not named gets empty names."""
+    return valid.withColumn("file_name", file_name("file_path")).selectExpr(
+        *("file_path", "file_name", "xxhash64(file_path) AS snapshot_id", "modified_at AS loaded_at"),
+        *("taken_at", "date(taken_at) AS taken_date", "document.total_prs", "document.entries"),
+        *(f"coalesce(document.{name}, '') AS {name}" for name in QUEUE),
+        "struct(document.repository, document.branch) AS stated_queue",
+    )
+
+
+def _entry_rows(snapshots: DataFrame) -> DataFrame:
+    entries = snapshots.selectExpr(*_POLL, "posexplode(entries) AS (entry_index, entry)").selectExpr(
+        *_POLL,
+        "entry_index",
+        "entry.*",
+        "entry.position AS queue_position",
+        "entry.commit.sha AS commit_sha",
+        "entry.commit.url AS commit_url",
+        "entry.ci_status.*",
+    )
+    return _with_instants(entries, "enqueued_at", "ci_started_at")
+
+
+def _check_rows(entries: DataFrame) -> DataFrame:
+    checks = entries.selectExpr(
+        *_POLL, "entry_index", "coalesce(commit_sha, '') AS commit_sha", "posexplode(checks) AS (check_index, check)"
+    )
+    return _with_instants(checks.selectExpr("*", "check.*", "check.name AS check_name"), "started_at", "completed_at")
+
+
 class History:
-    """Typed snapshot, entry and check tables under one folder, laid out by UTC date, and their quarantine."""
+    """Typed snapshot, entry and check tables, laid out by UTC date, and a quarantine for bad files.
+
+    The tables have the names and columns that the analyses read, so `output` can serve as their data folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.snapshots = MergeTable(spark, f"{folder}/snapshots", SNAPSHOT_ROWS, _FILE, "taken_date")
-        self.entries = MergeTable(spark, f"{folder}/entries", ENTRY_ROWS, _FILE, "taken_date")
-        self.checks = MergeTable(spark, f"{folder}/checks", CHECK_ROWS, _FILE, "taken_date")
-        self.quarantine = MergeTable(spark, f"{folder}/quarantine", QUARANTINE_ROWS, ["file_path"], "reason")
+    def __init__(self, spark: SparkSession, output: str):
+        self.snapshots = MergeTable(spark, output, "queue_snapshots.parquet", SNAPSHOT_ROWS, _FILE, "taken_date")
+        self.entries = MergeTable(spark, output, "queue_entries.parquet", ENTRY_ROWS, _FILE, "taken_date")
+        self.checks = MergeTable(spark, output, "entry_checks.parquet", CHECK_ROWS, _FILE, "taken_date")
+        self.quarantine = MergeTable(spark, output, "quarantine", QUARANTINE_ROWS, ["file_path"], "reason")
 
     def load(self, files: DataFrame) -> None:
         """Load snapshot files. A file that was loaded before has its rows replaced, wherever they were.
 
         The snapshot table, which tells where that is, changes last, so a load that stops can be repeated.
         """
-        inspected = cut_lineage(
-            inspect_snapshots(files).select(
-                "file_path",
-                "modified_at",
-                "reason",
-                rejected_content(),
-                "taken_at",
-                F.expr("date(taken_at) AS taken_date"),
-                F.expr("if(reason IS NULL, document, NULL) AS document"),
-            )
-        )
-        snapshots = valid_only(inspected).select(*_FILE, "taken_at", "modified_at", "document.*")
-        poll = [*_FILE, *QUEUE, "taken_at"]
-        entries = snapshots.selectExpr(*poll, "posexplode(entries) AS (entry_index, entry)").selectExpr(
-            *poll,
-            "entry_index",
-            "entry.*",
-            "entry.position AS queue_position",
-            "entry.commit.sha AS commit_sha",
-            "entry.commit.url AS commit_url",
-            "entry.ci_status.*",
-        )
-        checks = entries.selectExpr(
-            *poll, "entry_index", "commit_sha", "posexplode(checks) AS (check_index, check)"
-        ).selectExpr("*", "check.*", "check.name AS check_name")
-
+        document = F.expr("if(reason IS NULL, document, NULL) AS document")
+        kept = ("file_path", "modified_at", "reason", rejected_content(), "taken_at", document)
+        inspected = cut_lineage(inspect_snapshots(files).select(*kept))
+        snapshots = _snapshot_rows(valid_only(inspected))
+        entries = _entry_rows(snapshots)
         earlier = self.snapshots.read().join(inspected, "file_path", "left_semi")
         replaced = snapshots.select(*_FILE).union(earlier.select(*_FILE))
+
         self.quarantine.replace(rejected_only(inspected), keys=inspected)
-        self.checks.replace(_with_instants(checks, "started_at", "completed_at"), keys=replaced)
-        self.entries.replace(_with_instants(entries, "enqueued_at", "ci_started_at"), keys=replaced)
+        self.checks.replace(_check_rows(entries), keys=replaced)
+        self.entries.replace(entries, keys=replaced)
         self.snapshots.replace(snapshots, keys=replaced)
 
     def inventory(self) -> DataFrame:
         """One row per loaded file, with the number and time span of its rows in the entry and check tables."""
-        entries = self.entries.read().groupBy(*_FILE)
-        checks = self.checks.read().groupBy(*_FILE)
+
+        def per_file(table: MergeTable, *aggregates: str) -> DataFrame:
+            return table.read().groupBy(*_FILE).agg(*map(F.expr, aggregates))
+
+        entries = per_file(self.entries, "count(*) AS entry_rows", "min(enqueued_at) AS first_enqueued_at")
+        checks = per_file(self.checks, "count(*) AS check_rows", "max(completed_at) AS last_completed_at")
         return (
             self.snapshots.read()
-            .join(
-                entries.agg(F.expr("count(*) AS entry_rows"), F.expr("min(enqueued_at) AS first_enqueued_at")),
-                list(_FILE),
-                "left",
-            )
-            .join(
-                checks.agg(F.expr("count(*) AS check_rows"), F.expr("max(completed_at) AS last_completed_at")),
-                list(_FILE),
-                "left",
-            )
+            .join(entries, list(_FILE), "left")
+            .join(checks, list(_FILE), "left")
             .selectExpr(
                 "file_path",
-                *QUEUE,
+                "stated_queue.*",
                 "taken_at",
                 "taken_date",
                 "coalesce(total_prs, entry_rows, 0) AS total_prs",
@@ -110,7 +119,7 @@ class History:
 
 
 def archive_table(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/archive", ARCHIVE_ROWS, [*QUEUE, "taken_at", "taken_date"], "taken_date")
+    return MergeTable(spark, output, "archive", ARCHIVE_ROWS, [*QUEUE, "taken_at", "taken_date"], "taken_date")
 
 
 def compact_snapshots(files: DataFrame, archive: MergeTable) -> None:
@@ -137,14 +146,14 @@ def compact_snapshots(files: DataFrame, archive: MergeTable) -> None:
 def run_history_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load snapshot files into typed snapshot, entry and check tables, and account for each file's rows."""
     history = History(spark, output or scratch_folder(spark, "history"))
-    history.load(read_table(spark, data_dir, "snapshot_files"))
+    history.load(read_snapshot_files(spark, data_dir))
     return history.inventory()
 
 
 def run_snapshot_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold the many small snapshot files into a daily archive, and list what it holds."""
     archive = archive_table(spark, output or scratch_folder(spark, "compaction"))
-    compact_snapshots(read_table(spark, data_dir, "snapshot_files"), archive)
+    compact_snapshots(read_snapshot_files(spark, data_dir), archive)
     return archive.read().select(
         "file_path", *QUEUE, "taken_at", "taken_date", "copies", list_length("document.entries").alias("num_entries")
     )

@@ -7,8 +7,7 @@ from queuelens.plans.charts import hour_grid
 from queuelens.plans.images import render_charts
 from queuelens.sinks.files import write_images, write_table
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.report_lines import classify_lines, data_lines
-from queuelens.sources.tables import read_table
+from queuelens.sources.report_lines import classify_lines, data_lines, read_report_lines
 
 
 def load_reports(lines: DataFrame, output: str) -> DataFrame:
@@ -37,15 +36,15 @@ def write_chart_images(lines: DataFrame, output: str) -> DataFrame:
 
 def run_report_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read report CSVs back into a typed table, telling headers, blanks and damaged lines from data."""
-    return load_reports(read_table(spark, data_dir, "report_lines"), output or scratch_folder(spark, "reports"))
+    return load_reports(read_report_lines(spark, data_dir), output or scratch_folder(spark, "reports"))
 
 
 def run_hour_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full date-by-hour grid of queue size, with its median labels, for each report."""
-    lines = read_table(spark, data_dir, "report_lines")
+    lines = read_report_lines(spark, data_dir)
     return write_hour_chart(lines, output or scratch_folder(spark, "chart")).drop("polls")
 
 
 def run_chart_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw the hour chart and the three time series of every report."""
-    return write_chart_images(read_table(spark, data_dir, "report_lines"), output or scratch_folder(spark, "images"))
+    return write_chart_images(read_report_lines(spark, data_dir), output or scratch_folder(spark, "images"))

@@ -8,8 +8,7 @@ from queuelens.functions.paths import file_name
 from queuelens.plans.report import file_facts, report_rows, summarise_facts
 from queuelens.sinks.files import CSV_OPTIONS, write_output, write_table
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.snapshot_files import inspect_snapshots, rejected_only
-from queuelens.sources.tables import read_table
+from queuelens.sources.snapshot_files import inspect_snapshots, read_snapshot_files, rejected_only
 
 
 class Report(NamedTuple):
@@ -36,10 +35,10 @@ def write_report(files: DataFrame, output: str) -> Report:
 
 def run_queue_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the report CSV of all snapshot files, and return its rows with the file that each came from."""
-    return write_report(read_table(spark, data_dir, "snapshot_files"), output or scratch_folder(spark, "report")).rows
+    return write_report(read_snapshot_files(spark, data_dir), output or scratch_folder(spark, "report")).rows
 
 
 def run_snapshot_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the snapshot files that the report must skip, with reason and raw text, to `skipped_files/`."""
-    rejected = rejected_only(inspect_snapshots(read_table(spark, data_dir, "snapshot_files")))
+    rejected = rejected_only(inspect_snapshots(read_snapshot_files(spark, data_dir)))
     return write_table(rejected, output or scratch_folder(spark, "quarantine"), "skipped_files")

@@ -48,7 +48,7 @@ def in_batches(rows: DataFrame, position: Column, batches: int) -> Iterator[Data
 
 
 def hour_first_table(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/hour_first", HOUR_CELLS, [*QUEUE, "date_pst", "hour_pst"], "date_pst")
+    return MergeTable(spark, output, "hour_first", HOUR_CELLS, [*QUEUE, "date_pst", "hour_pst"], "date_pst")
 
 
 def merge_hour_firsts(snapshots: DataFrame, table: MergeTable) -> None:
@@ -70,7 +70,7 @@ def merge_hour_firsts(snapshots: DataFrame, table: MergeTable) -> None:
 def check_run_table(spark: SparkSession, output: str) -> MergeTable:
     """Runs lie in the partition of the date they were first seen, so finished days are not rewritten."""
     key = ["repository", "commit_sha", "check_name", "details_url"]
-    return MergeTable(spark, f"{output}/check_runs", CHECK_RUNS, key, "first_date")
+    return MergeTable(spark, output, "check_runs", CHECK_RUNS, key, "first_date")
 
 
 def merge_check_runs(checks: DataFrame, table: MergeTable) -> None:
@@ -123,10 +123,10 @@ class StateHistory:
     laid out by the date of joining, so a batch reads only the dates on which its own stays began.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output: str):
         date = "enqueued_date"
-        self.sightings = AppendTable(spark, f"{folder}/sightings", SIGHTINGS, [*ENTRY_KEY, date], date)
-        self.versions = MergeTable(spark, f"{folder}/state_versions", STATE_VERSIONS, [*STAY, date], date)
+        self.sightings = AppendTable(spark, output, "sightings", SIGHTINGS, [*ENTRY_KEY, date], date)
+        self.versions = MergeTable(spark, output, "state_versions", STATE_VERSIONS, [*STAY, date], date)
 
     def merge(self, entries: DataFrame) -> None:
         """Store the entries and recompute the versions of the stays that they belong to, and of no others."""

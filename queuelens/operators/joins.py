@@ -16,7 +16,8 @@ LOOKUP_SALTS = 32
 
 
 def _salt(spread_by: Sequence[str], salts: int) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+    """`salts` is a power of two. A mask, unlike a remainder, is never null and so brings no filter with it."""
+    return F.xxhash64(*spread_by).bitwiseAND(salts - 1)
 
 
 def with_group_totals(
@@ -46,6 +47,6 @@ def salted_join(
     The small side is copied `LOOKUP_SALTS` times. Both sides are then shuffled afresh, which also lets
     adaptive execution split a hot key further, or broadcast the small side once it has measured it.
     """
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    copies = per_key.withColumn("_salt", F.expr(f"explode(sequence(0L, {LOOKUP_SALTS - 1}L))"))
     salted = rows.withColumn("_salt", _salt(spread_by, LOOKUP_SALTS))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -3,7 +3,7 @@
 A window partitioned by queue would make a single task sort the busiest queue. These operators cut each
 key's rows into *blocks*, work inside the blocks in parallel, and let only one or two summary rows per
 block meet across the key. The block expression must not decrease along the order; the clock hour of a
-time and a line number divided by a constant are typical. Keys and blocks must not be null.
+time and a line number divided by a constant are typical. Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -67,7 +67,8 @@ def with_running(
         for name, total in (totals or {}).items()
     ]
     cell = [*keys, "_block"]
-    blocked = rows.withColumn("_block", as_column(block))
+    # A struct is never null, so the join adds no filter to one side and both can share earlier shuffles.
+    blocked = rows.withColumn("_block", F.struct(as_column(block).alias("number")))
     summaries = blocked.groupBy(*cell).agg(*(total.of_rows().alias(name) for name, total, _, _ in wanted))
 
     carried, results = [], []

@@ -24,7 +24,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percentiles:
     A coarse histogram tells which bin holds each percentile. Only the distinct values of those bins are
     then ranked, each bin in a task of its own.
     """
-    magnitude = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {_BINS_PER_LOG_UNIT})")
+    magnitude = F.expr(f"coalesce(floor(signum({value}) * log1p(abs(double({value}))) * {_BINS_PER_LOG_UNIT}), 0)")
     values = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)

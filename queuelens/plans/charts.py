@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.labels import hour_label, tick_label
 from queuelens.operators.ordered import row_count, with_running
 from queuelens.operators.quantiles import with_percentiles
-from queuelens.sources.report_lines import data_lines
-from queuelens.sources.tables import read_table
+from queuelens.sources.report_lines import data_lines, read_report_lines
 
 LINES_PER_BLOCK = 65_536
 
@@ -94,16 +93,16 @@ def ci_runtime_series(lines: DataFrame) -> DataFrame:
 
 
 def run_hour_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hour_average(read_table(spark, data_dir, "report_lines"))
+    return hour_average(read_report_lines(spark, data_dir))
 
 
 def run_depth_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return depth_series(read_table(spark, data_dir, "report_lines"))
+    return depth_series(read_report_lines(spark, data_dir))
 
 
 def run_clear_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clear_time_series(read_table(spark, data_dir, "report_lines"))
+    return clear_time_series(read_report_lines(spark, data_dir))
 
 
 def run_ci_runtime_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ci_runtime_series(read_table(spark, data_dir, "report_lines"))
+    return ci_runtime_series(read_report_lines(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import is_failure, known_name
-from queuelens.functions.columns import or_default
+from queuelens.functions.columns import computed_once, or_default
 from queuelens.functions.times import hour_number, hour_start, in_minutes, pst_date, seconds_between
 from queuelens.operators.joins import with_group_totals
 from queuelens.operators.ordered import Total
@@ -161,9 +161,8 @@ def workflow_run_totals(checks: DataFrame) -> DataFrame:
         "completed_at",
     )
     seconds = F.greatest(seconds_between("job.started_at", "job.completed_at"), F.lit(0))
-    # The generator keeps the optimizer from matching the pattern once to filter and once to group.
     return (
-        checks.withColumn("run_and_job", F.explode(F.array(F.regexp_extract("details_url", JOB_LINK, 1))))
+        checks.withColumn("run_and_job", computed_once(F.regexp_extract("details_url", JOB_LINK, 1)))
         .where("run_and_job != ''")
         .groupBy("repository", "run_and_job")
         .agg(F.max_by(state, F.struct("taken_at", *CHECK_KEY)).alias("job"))

@@ -5,12 +5,13 @@ however many, to the few per column that decide how it looks (M4 aggregation; Ju
 What is gathered into one image is thus bounded by the image's width.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.labels import hour_label, tick_label
+from queuelens.functions.labels import fill, hour_label, tick_label
 from queuelens.functions.times import EPOCH, hour_start, in_hours, seconds_between
 from queuelens.operators.joins import salted_join
 from queuelens.plans.charts import hour_grid
@@ -52,24 +53,24 @@ TICK_HOURS, MAX_TICKS = 3, 16
 _PAGE = (
     f'<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH + 140}" height="{HEIGHT + 190}"'
     f' viewBox="-100 -80 {WIDTH + 140} {HEIGHT + 190}" font-family="sans-serif" font-size="12">'
-    '<rect x="-100" y="-80" width="100%%" height="100%%" fill="white"/>'
-    f'<g text-anchor="middle"><text x="{WIDTH // 2}" y="-48" font-size="20" font-weight="bold">%s</text>'
-    f'<text x="{WIDTH // 2}" y="-24" fill="dimgray">%s, %s to %s</text>'
-    f'<text x="{WIDTH // 2}" y="{HEIGHT + 95}" font-size="16">%s</text>'
-    f'<text transform="translate(-70 {HEIGHT // 2}) rotate(-90)" font-size="16">%s</text></g>'
-    '<g class="axes" text-anchor="end">%s%s</g>'
-    '<g class="marks" color="%s" fill="currentColor" opacity="0.7">%s</g>'
-    '<g class="labels" text-anchor="middle" font-size="10" font-weight="bold">%s</g></svg>'
+    '<rect x="-100" y="-80" width="100%" height="100%" fill="white"/>'
+    f'<g text-anchor="middle"><text x="{WIDTH // 2}" y="-48" font-size="20" font-weight="bold">{{title}}</text>'
+    f'<text x="{WIDTH // 2}" y="-24" fill="dimgray">{{subtitle}}</text>'
+    f'<text x="{WIDTH // 2}" y="{HEIGHT + 95}" font-size="16">{{x_label}}</text>'
+    f'<text transform="translate(-70 {HEIGHT // 2}) rotate(-90)" font-size="16">{{y_label}}</text></g>'
+    '<g class="axes" text-anchor="end">{grid_lines}{ticks}</g>'
+    '<g class="marks" color="{colour}" fill="currentColor" opacity="0.7">{marks}</g>'
+    '<g class="labels" text-anchor="middle" font-size="10" font-weight="bold">{labels}</g></svg>'
 )
-_GRID_LINE = f'<path d="M0 %1$.1fh{WIDTH}" stroke="gainsboro"/><text x="-8" y="%1$.1f" dy="4">%2$.0f</text>'
+_GRID_LINE = f'<path d="M0 {{y}}h{WIDTH}" stroke="gainsboro"/><text x="-8" y="{{y}}" dy="4">{{text}}</text>'
 _TICK = (
-    f'<path d="M%1$.1f {HEIGHT}v5" stroke="gray"/>'
-    f'<text transform="translate(%1$.1f {HEIGHT + 16}) rotate(-45)">%2$s</text>'
+    f'<path d="M{{x}} {HEIGHT}v5" stroke="gray"/>'
+    f'<text transform="translate({{x}} {HEIGHT + 16}) rotate(-45)">{{text}}</text>'
 )
-_BAR = '<rect x="%.2f" y="%.1f" width="%.2f" height="%.1f"/>'
-_DOT = '<circle cx="%.1f" cy="%.1f" r="2.5"/>'
-_LINE = '<polyline fill="none" stroke="currentColor" stroke-width="1.5" points="%s"/>%s'
-_LABEL = '<text x="%.1f" y="%.1f" dy="-4">%.0f</text>'
+_BAR = '<rect x="{}" y="{}" width="{}" height="{}"/>'
+_DOT = '<circle cx="{}" cy="{}" r="2.5"/>'
+_LINE = '<polyline fill="none" stroke="currentColor" stroke-width="1.5" points="{points}"/>{dots}'
+_LABEL = '<text x="{}" y="{}" dy="-4">{}</text>'
 
 
 def _hour_chart_marks(rows: DataFrame) -> DataFrame:
@@ -165,41 +166,52 @@ def _with_value_axis(charts: DataFrame) -> DataFrame:
 
 
 def _xml_text(text: Column) -> Column:
-    printable = F.regexp_replace(text, r"[\p{Cntrl}￾￿]", " ")
+    printable = F.regexp_replace(text, r"[\p{Cntrl}\x{FFFE}\x{FFFF}]", " ")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         printable = F.replace(printable, F.lit(character), F.lit(entity))
     return printable
 
 
-def _svg() -> Column:
-    def y_of(value: Column) -> Column:
-        return (F.col("top") - value / F.col("step")) * F.expr(f"{HEIGHT} / (top - bottom)")
+def _pixels(length: Column) -> Column:
+    return F.rint(length * 10) / 10
+
+
+def _y(value: Column) -> Column:
+    return _pixels((F.col("top") - value / F.col("step")) * F.expr(f"{HEIGHT} / (top - bottom)"))
+
 
-    def each(items: Column, template: str, values, separator: str = "") -> Column:
-        return F.array_join(F.transform(items, lambda item: F.format_string(template, *values(item))), separator)
+def _whole(value: Column) -> Column:
+    return F.coalesce(value.try_cast("bigint").cast("string"), value.cast("string"))
 
-    def point(mark: Column) -> tuple[Column, ...]:
-        return mark["x"], y_of(mark["value"])
 
-    def box(mark: Column) -> tuple[Column, ...]:
-        end, base, width = y_of(mark["value"]), y_of(F.lit(0.0)), F.col("bar_width")
-        return mark["x"] - width / 2, F.least(end, base), width, F.abs(end - base)
+def _bar(mark: Column) -> Column:
+    end, base, width = _y(mark["value"]), _y(F.lit(0.0)), F.col("bar_width")
+    return fill(_BAR, _pixels(mark["x"] - width / 2), F.least(end, base), _pixels(width), _pixels(F.abs(end - base)))
 
-    marks = F.col("marks")
-    line = F.format_string(_LINE, each(marks, "%.1f,%.1f", point, " "), each(marks, _DOT, point))
-    bars = each(F.expr("filter(marks, mark -> mark.value != 0)"), _BAR, box)
-    labelled = F.expr("filter(marks, mark -> mark.label IS NOT NULL)")
-    levels = F.expr("transform(sequence(bottom, top), number -> number * step)")
-    return F.format_string(
+
+def _svg() -> Column:
+    def each(items: str, draw: Callable[[Column], Column], separator: str = "") -> Column:
+        return F.array_join(F.transform(F.expr(items), draw), separator)
+
+    line = fill(
+        _LINE,
+        points=each("marks", lambda mark: fill("{},{}", _pixels(mark["x"]), _y(mark["value"])), " "),
+        dots=each("marks", lambda mark: fill(_DOT, _pixels(mark["x"]), _y(mark["value"]))),
+    )
+    return fill(
         _PAGE,
-        "style.title",
-        *(_xml_text(F.col("report_path")), F.expr("string(first_date)"), F.expr("string(last_date)")),
-        *("style.x_label", "style.y_label"),
-        each(levels, _GRID_LINE, lambda level: (y_of(level), level)),
-        each(F.col("ticks"), _TICK, lambda tick: (tick["x"], tick["text"])),
-        "style.colour",
-        F.when(F.col("style.is_line"), line).otherwise(bars),
-        each(labelled, _LABEL, lambda mark: (mark["x"], y_of(mark["label"]), mark["label"])),
+        **{name: f"style.{name}" for name in ("title", "x_label", "y_label", "colour")},
+        subtitle=fill("{}, {} to {}", _xml_text(F.col("report_path")), "first_date", "last_date"),
+        grid_lines=each(
+            "transform(sequence(bottom, top), number -> number * step)",
+            lambda level: fill(_GRID_LINE, y=_y(level), text=_whole(level)),
+        ),
+        ticks=each("ticks", lambda tick: fill(_TICK, x=_pixels(tick["x"]), text=tick["text"])),
+        marks=F.when(F.col("style.is_line"), line).otherwise(each("filter(marks, mark -> mark.value != 0)", _bar)),
+        labels=each(
+            "filter(marks, mark -> mark.label IS NOT NULL)",
+            lambda mark: fill(_LABEL, _pixels(mark["x"]), _y(mark["label"]), _whole(mark["label"])),
+        ),
     )
 
 

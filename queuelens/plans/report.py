@@ -8,8 +8,7 @@ from queuelens.functions.columns import list_length, or_default
 from queuelens.functions.labels import one_decimal
 from queuelens.functions.paths import folder_of, is_snapshot_file
 from queuelens.functions.times import date_text, in_minutes, parse_instant, seconds_between, time_text, to_pst
-from queuelens.sources.snapshot_files import inspect_files, inspect_snapshots, rejected_content, valid_only
-from queuelens.sources.tables import read_table
+from queuelens.sources.snapshot_files import inspect_files, inspect_snapshots, read_snapshot_files, rejected_content, valid_only
 
 
 def document_facts(total_prs: Column, entries: Column) -> list[Column]:
@@ -134,12 +133,12 @@ def stored_rollup_audit(files: DataFrame) -> DataFrame:
 
 
 def run_queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queue_summary(read_table(spark, data_dir, "snapshot_files"))
+    return queue_summary(read_snapshot_files(spark, data_dir))
 
 
 def run_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_counts(read_table(spark, data_dir, "snapshot_files"))
+    return ingest_counts(read_snapshot_files(spark, data_dir))
 
 
 def run_stored_rollup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_rollup_audit(read_table(spark, data_dir, "snapshot_files"))
+    return stored_rollup_audit(read_snapshot_files(spark, data_dir))

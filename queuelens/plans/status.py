@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import PREVIEW_CHECKS, SUMMARY_COUNTS, UNKNOWN_STATUS, badge, outcome_text
 from queuelens.functions.columns import list_length, non_empty, or_default
-from queuelens.functions.labels import shown
+from queuelens.functions.labels import fill, shown
 from queuelens.functions.times import date_text, parse_instant, time_text
 from queuelens.sources.history import QUEUE
 from queuelens.sources.responses import polls, read_responses, with_snapshot_entries
@@ -15,20 +15,20 @@ SHORT_SHA_LENGTH = 7
 
 # The wording of a status page from top to bottom. A line whose value is missing is left out.
 RULE = "=" * 80
-PAGE_HEAD = f"{RULE}\nMerge Queue Status for %s (%s)\nTimestamp: %s %s\n{RULE}\n"
+PAGE_HEAD = RULE + "\nMerge Queue Status for {} ({})\nTimestamp: {} {}\n" + RULE + "\n"
 NO_ENTRIES = "No entries in merge queue.\n"
-NOT_ACCESSIBLE = "Merge queue not accessible (%s).\n"
-TOTAL = "Total PRs in queue: %s\n"
-ENTRY_HEAD = "[%s] PR #%s: %s\n    Author: %s\n    Position in queue: %s\n    State: %s\n    PR URL: %s"
-WAITED = "    Time in queue: %s"
-ENQUEUED = "    Enqueued at: %s"
-ESTIMATE = "    Estimated time to merge: %s seconds (~%s minutes)"
-COMMIT = "    Commit: %s\n    CI Status (Overall: %s):"
-CI_STARTED = "      - CI started at: %s"
-CI_COUNTS = "      - Total checks: %s\n      - Running: %s\n      - Completed: %s\n      - Queued: %s"
+NOT_ACCESSIBLE = "Merge queue not accessible ({}).\n"
+TOTAL = "Total PRs in queue: {}\n"
+ENTRY_HEAD = "[{}] PR #{}: {}\n    Author: {}\n    Position in queue: {}\n    State: {}\n    PR URL: {}"
+WAITED = "    Time in queue: {}"
+ENQUEUED = "    Enqueued at: {}"
+ESTIMATE = "    Estimated time to merge: {} seconds (~{} minutes)"
+COMMIT = "    Commit: {}\n    CI Status (Overall: {}):"
+CI_STARTED = "      - CI started at: {}"
+CI_COUNTS = "      - Total checks: {}\n      - Running: {}\n      - Completed: {}\n      - Queued: {}"
 CHECKS_HEAD = "      Check details:"
-CHECK = "        %s %s: %s"
-MORE_CHECKS = "        ... and %s more"
+CHECK = "        {} {}: {}"
+MORE_CHECKS = "        ... and {} more"
 
 
 def latest_snapshots(responses: DataFrame) -> DataFrame:
@@ -76,11 +76,6 @@ def queue_status_view(responses: DataFrame, branch: str = DEFAULT_BRANCH) -> Dat
     )
 
 
-def _line(template: str, *values: Column) -> Column:
-    """A filled template, or null if its first value is."""
-    return F.when(values[0].isNotNull(), F.format_string(template, *values))
-
-
 def _entry_text(entry: Column, entry_index: Column) -> Column:
     view = _entry_view(entry)
     checks = entry["ci_status"]["checks"]
@@ -88,19 +83,19 @@ def _entry_text(entry: Column, entry_index: Column) -> Column:
     head = (view[name] for name in ("pr_number", "pr_title", "author", "queue_position", "state", "pr_url"))
     return F.concat_ws(
         "\n",
-        _line(ENTRY_HEAD, entry_index + 1, *head),
-        _line(WAITED, view["time_in_queue"]),
-        _line(ENQUEUED, non_empty(entry["enqueued_at"])),
-        _line(ESTIMATE, view["estimate_seconds"], view["estimate_minutes"]),
-        _line(COMMIT, view["short_sha"], view["overall_state"]),
-        _line(CI_STARTED, entry["ci_status"]["ci_started_at"]),
-        _line(CI_COUNTS, *(view[name] for name in SUMMARY_COUNTS)),
+        fill(ENTRY_HEAD, entry_index + 1, *head),
+        fill(WAITED, view["time_in_queue"]),
+        fill(ENQUEUED, non_empty(entry["enqueued_at"])),
+        fill(ESTIMATE, view["estimate_seconds"], view["estimate_minutes"]),
+        fill(COMMIT, view["short_sha"], view["overall_state"]),
+        fill(CI_STARTED, entry["ci_status"]["ci_started_at"]),
+        fill(CI_COUNTS, *(view[name] for name in SUMMARY_COUNTS)),
         F.when(view["total_checks"] > 0, CHECKS_HEAD),
         F.transform(
             F.slice(checks, 1, PREVIEW_CHECKS),
-            lambda check: F.format_string(CHECK, badge(check), check["name"], outcome_text(check)),
+            lambda check: fill(CHECK, badge(check), check["name"], outcome_text(check)),
         ),
-        _line(MORE_CHECKS, F.when(more > 0, more)),
+        fill(MORE_CHECKS, F.when(more > 0, more)),
         F.lit(""),
     )
 
@@ -108,11 +103,11 @@ def _entry_text(entry: Column, entry_index: Column) -> Column:
 def status_pages(responses: DataFrame) -> DataFrame:
     """The status page of every queue as plain text, from its newest poll."""
     summary = F.coalesce(
-        _line(NOT_ACCESSIBLE, F.col("fault")), _line(TOTAL, F.expr("nullif(total_prs, 0)")), F.lit(NO_ENTRIES)
+        fill(NOT_ACCESSIBLE, F.col("fault")), fill(TOTAL, F.expr("nullif(total_prs, 0)")), F.lit(NO_ENTRIES)
     )
     page = F.concat_ws(
         "\n",
-        F.format_string(PAGE_HEAD, *QUEUE, date_text("polled_at"), time_text("polled_at")),
+        fill(PAGE_HEAD, *QUEUE, date_text("polled_at"), time_text("polled_at")),
         summary,
         F.transform("entries", _entry_text),
         F.lit(RULE),

@@ -1,13 +1,18 @@
 """Outputs that each run of a job writes anew.
 
-A job never writes to its output folder itself, only to fixed names inside it. A rerun therefore
-replaces the job's own results and leaves everything else in that folder alone.
+A job writes only to fixed names inside its output folder, and deletes nothing there. A result is drafted
+under `_drafts/` and renamed into place when it is whole, so a failed run leaves the last one as it was.
+What it replaces is kept under `_replaced/`, which no job reads again.
 """
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuelens.sinks.filesystem import Location
+
 # RFC 4180 quoting, with text kept exactly as it is. Nulls are written as empty fields.
 CSV_OPTIONS = {
     "header": "true",
@@ -23,13 +28,34 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(cast(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
+def unique_name() -> str:
+    """A name that is never used twice and sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
+def state_folder(output: str, name: str) -> str:
+    """Where a job keeps what it needs in order to resume work on the output `name`."""
+    return f"{output}/_state/{name}"
+
+
+def new_draft(spark: SparkSession, output: str) -> Location:
+    return Location(spark, output) / "_drafts" / unique_name()
+
+
+def set_aside(folder: Location, output: str, name: str) -> None:
+    folder.move_to(Location(folder.spark, output) / "_replaced" / unique_name() / name)
+
+
 def write_output(
     rows: DataFrame, output: str, name: str, file_format: str, partition_by: Sequence[str] = (), **options: str
 ) -> str:
     """Write the rows to the folder `name` inside `output`, and return that folder."""
-    path = f"{output}/{name}"
-    rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="static", **options)
-    return path
+    draft, target = new_draft(rows.sparkSession, output), Location(rows.sparkSession, output) / name
+    rows.write.save(draft.path, file_format, partitionBy=list(partition_by), **options)
+    if target.exists():
+        set_aside(target, output, name)
+    draft.move_to(target)
+    return target.path
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:

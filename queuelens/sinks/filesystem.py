@@ -12,43 +12,27 @@ class Location:
     spark: SparkSession
     path: str
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop_path()
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
 
-    def child_count(self) -> int:
-        """The number of files and folders directly inside; 0 if the folder is missing."""
-        system, path = self._resolve()
-        return len(system.listStatus(path)) if system.exists(path) else 0
-
-    def create_marker(self) -> None:
-        """Create an empty file; it is an error if there already is one."""
+    def subfolders(self) -> list[str]:
         system, path = self._resolve()
-        system.create(path, False).close()
+        return [child.getPath().getName() for child in system.listStatus(path) if child.isDirectory()]
 
-    def write_lines(self, lines: list[str]) -> None:
-        """Create a small text file that appears whole or not at all."""
+    def create_folder(self) -> None:
         system, path = self._resolve()
-        draft = path.suffix(".draft")
-        stream = system.create(draft, True)
-        try:
-            stream.write(bytearray("\n".join(lines).encode()))
-        finally:
-            stream.close()
-        if not system.rename(draft, path):
-            raise OSError(f"Could not create {self.path}")
-
-    def read_lines(self) -> list[str]:
-        system, path = self._resolve()
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode().splitlines()
-        finally:
-            stream.close()
+        system.mkdirs(path)
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
@@ -57,3 +41,11 @@ class Location:
             raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this folder to a path at which there is nothing yet."""
+        system, path = self._resolve()
+        destination = target._hadoop_path()
+        system.mkdirs(system.makeQualified(destination).getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}.")

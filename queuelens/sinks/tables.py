@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-Plain Parquet has no transactions, so each change ends by creating an empty marker file in `commits/`.
-What has no marker yet is either ignored or finished by the next run. A table has one writer at a time.
+A table is a plain Parquet folder `<output>/<name>` that anything can read. A change is written in full
+as a draft and takes effect by being renamed. Each table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuelens.sinks.files import no_rows
+from queuelens.sinks.files import new_draft, no_rows, set_aside, state_folder, unique_name, write_output
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage
 
@@ -28,142 +28,138 @@ def within_range(batch: DataFrame, column: str) -> Column:
 class _Table:
     """`key` names the columns by which a batch is matched with stored rows.
 
-    `partition_by` is a non-null column with few values, such as a date. If it is one of the key columns,
-    a batch reads only its own partitions.
+    `partition_by` is a non-null date, or a number or word with few values. If it is one of the key
+    columns, a batch reads only its own partitions.
     """
 
     spark: SparkSession
-    path: str
+    output: str
+    name: str
     schema: str
     key: Sequence[str]
     partition_by: str | None = None
 
+    @property
+    def folder(self) -> Location:
+        return Location(self.spark, self.output) / self.name
+
+    @property
+    def state(self) -> Location:
+        return Location(self.spark, state_folder(self.output, self.name))
+
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _committed(self) -> int:
-        return Location(self.spark, f"{self.path}/commits").child_count()
-
-    def _commit(self, version: int) -> None:
-        Location(self.spark, f"{self.path}/commits/{version}").create_marker()
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.columns)
 
-    def _read_versions(self, folder: str, schema: str, last: int) -> DataFrame:
-        rows = self.spark.read.schema(f"{schema}, version INT").parquet(f"{self.path}/{folder}")
-        return rows.where(F.col("version") <= last).drop("version")
+    def read_partitions(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions to which the given rows belong."""
+        return self._read_only(self._partitions_of(rows)) if self.partition_by else self.read()
 
-    def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        layout = [self.partition_by] if self.partition_by else []
-        writer = rows.select(*self.columns).hint("rebalance", *layout).write
-        writer.option("partitionOverwriteMode", overwrite).parquet(f"{self.path}/{folder}", "overwrite", layout)
+    def _read_only(self, partitions: list[str]) -> DataFrame:
+        return self.read().where(F.col(self.partition_by).cast("string").isin(partitions))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         values = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
         return [value for (value,) in values.collect()]
 
-    def _in_partitions(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
-        return rows.where(F.col(self.partition_by).cast("string").isin(partitions))
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        rows = rows.select(*self.columns)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
 
 class AppendTable(_Table):
-    """A table that only gains rows. Each batch is a folder `data/version=N` that is never changed."""
-
-    def read(self) -> DataFrame:
-        version = self._committed()
-        if not version:
-            return no_rows(self.spark, self.schema)
-        return self._read_versions("data", self.schema, version).select(*self.columns)
-
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions to which the given rows belong."""
-        return self._in_partitions(self.read(), self._partitions_of(rows)) if self.partition_by else self.read()
+    """A table that only gains rows. Each batch is a subfolder that is never changed."""
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, each key once."""
-        version = self._committed()
         fresh = rows.select(*self.columns).dropDuplicates(list(self.key))
-        if version:
+        if self.folder.exists():
             fresh = cut_lineage(fresh)
             stored = self.read_partitions(fresh).where(within_range(fresh, self.key[0]))
             fresh = fresh.join(stored, list(self.key), "left_anti")
-        self._write(fresh, f"data/version={version + 1}")
-        self._commit(version + 1)
+        layout = [self.partition_by] if self.partition_by else []
+        write_output(self._laid_out(fresh), self.output, f"{self.name}/batch={unique_name()}", "parquet", layout)
 
 
 class MergeTable(_Table):
-    """A partitioned table in `data/` whose rows are updated by rewriting only the partitions concerned.
+    """A partitioned table whose rows are updated by rewriting only the partitions concerned.
 
-    The new content of those partitions is written to `staged/` before any of them is swapped, so that
-    the next run can finish a swap that was interrupted.
+    A finished draft first becomes the table's pending change, whose partitions are then swapped in one
+    by one. If a run stops in between, the next use of the table finishes the swap.
     """
 
     def read(self) -> DataFrame:
-        if not self._recover():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data").select(*self.columns)
+        self._apply_pending()
+        return super().read()
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own."""
         keys = (rows if keys is None else keys).select(*self.key).distinct()
-        self._rewrite(rows, keys, lambda stored: self._union(stored.join(keys, list(self.key), "left_anti"), rows))
-
-    def merge(self, rows: DataFrame, combine: Transform) -> None:
-        """Let `combine` reduce the union of new and stored rows; it must keep rows that have no partner."""
-        self._rewrite(rows, rows.select(*self.key).distinct(), lambda stored: combine(self._union(stored, rows)))
+        draft = self._draft(rows, keys, lambda old: self._union(old.join(keys, list(self.key), "left_anti"), rows))
+        self._commit(draft)
 
     def accumulate(self, batch: DataFrame, identity: Sequence[str], contribute: Transform, combine: Transform) -> None:
-        """Merge what each source row `contribute`s exactly once, in whichever batches the row comes.
+        """Merge what each source row adds to the table exactly once, in whichever batches the row comes.
 
-        `identity` tells the batch's rows apart and is remembered in `seen/`. That record only counts once
-        the merge of the same version is committed, so a stop in between neither loses nor doubles a row.
+        `contribute` turns source rows into table rows, and `combine` reduces their union with stored rows.
+        `identity` tells source rows apart. It is recorded as part of the same change, so a stop can
+        neither lose a row nor count it twice.
         """
-        version = self._recover()
-        if version:
-            seen = self._read_versions("seen", batch.select(*identity).schema.toNullable().toDDL(), version)
+        self._apply_pending()
+        ledger = self.state / "seen"
+        if ledger.exists():
+            seen = self.spark.read.schema(batch.select(*identity).schema).parquet(ledger.path)
             batch = batch.join(seen.where(within_range(batch, identity[0])), list(identity), "left_anti")
         fresh = cut_lineage(batch)
         if not fresh.isEmpty():
-            fresh.select(*identity).write.parquet(f"{self.path}/seen/version={version + 1}", "overwrite")
-            self.merge(contribute(fresh), combine)
-
-    def _union(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.unionByName(rows.select(*self.columns))
-
-    def _rewrite(self, rows: DataFrame, keys: DataFrame, revise: Transform) -> None:
-        stored = self.read()
-        version = self._committed() + 1
-        if version == 1:
-            self._write(revise(stored), "data")
-            self._commit(version)
-            return
+            rows = contribute(fresh)
+            draft = self._draft(rows, rows, lambda old: combine(self._union(old, rows)))
+            fresh.select(*identity).write.parquet((draft / "seen").path)
+            self._commit(draft)
+
+    def _union(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        return old.unionByName(rows.select(*self.columns))
 
+    def _affected_partitions(self, rows: DataFrame, keys: DataFrame) -> list[str]:
+        """The partitions that receive one of the rows or hold one of the keys."""
         if self.partition_by in self.key:
-            partitions = self._partitions_of(keys)
-        else:
-            partitions = self._partitions_of(self._union(stored.join(keys, list(self.key), "left_semi"), rows))
-        if partitions:
-            revised = revise(self._in_partitions(stored, partitions)).select(*self.columns)
-            revised.write.parquet(f"{self.path}/staged", "overwrite")
-            self._intent(version).write_lines(partitions)
-            self._swap(version)
-
-    def _intent(self, version: int) -> Location:
-        """The list of partitions that a version rewrites. It exists once their new rows are all staged."""
-        return Location(self.spark, f"{self.path}/staged/_version-{version}")
-
-    def _swap(self, version: int) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/staged")
-        self._write(staged, "data", overwrite="dynamic")
-        for emptied in set(self._intent(version).read_lines()) - set(self._partitions_of(staged)):
-            folder = f"{self.path}/data/{self.partition_by}={emptied}"
-            no_rows(self.spark, self.schema).drop(self.partition_by).write.parquet(folder, "overwrite")
-        self._commit(version)
-
-    def _recover(self) -> int:
-        """Finish an interrupted swap, if there is one, and return the table's version."""
-        version = self._committed()
-        if version and self._intent(version + 1).exists():
-            version += 1
-            self._swap(version)
-        return version
+            return self._partitions_of(keys)
+        # Hashes are far narrower than keys, and a chance match only rewrites a partition unchanged.
+        digest = F.xxhash64(*self.key).alias("digest")
+        homes = self.read().select(digest, self.partition_by).join(keys.select(digest).distinct(), "digest", "semi")
+        return self._partitions_of(homes.drop("digest").union(rows.select(self.partition_by)))
+
+    def _draft(self, rows: DataFrame, keys: DataFrame, revise: Transform) -> Location:
+        """Write the revised partitions. One that loses all its rows is drafted as an empty folder."""
+        self._apply_pending()
+        partitions = self._affected_partitions(rows, keys) if self.folder.exists() else []
+        draft = new_draft(self.spark, self.output)
+        revised = self._laid_out(revise(self._read_only(partitions)))
+        revised.write.partitionBy(self.partition_by).parquet((draft / "new").path)
+        for value in partitions:
+            (draft / "new" / f"{self.partition_by}={value}").create_folder()
+        return draft
+
+    def _commit(self, draft: Location) -> None:
+        draft.move_to(self.state / "pending")
+        self._apply_pending()
+
+    def _apply_pending(self) -> None:
+        """Every step takes its source away, so after a stop the remaining steps are simply what is left."""
+        pending = self.state / "pending"
+        if not pending.exists():
+            return
+        self.folder.create_folder()
+        for partition in (pending / "new").subfolders():
+            if (self.folder / partition).exists():
+                (self.folder / partition).move_to(pending / "old" / partition)
+            (pending / "new" / partition).move_to(self.folder / partition)
+        if (pending / "seen").exists():
+            (pending / "seen").move_to(self.state / "seen" / f"batch={unique_name()}")
+        set_aside(pending, self.output, self.name)

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import non_empty
+from queuelens.functions.columns import computed_once, non_empty
+from queuelens.functions.labels import fill
 from queuelens.functions.paths import file_name, folder_of
 from queuelens.functions.times import DATE_PATTERN, TIME_PATTERN
 from queuelens.operators.ordered import row_count, with_running
 from queuelens.sources.schemas import REPORT_COLUMNS
+from queuelens.sources.tables import on_all_cores, read_table
 
 HEADER = ",".join(REPORT_COLUMNS)
 FIGURES = ("num_prs", "estimated_clear_time_minutes", "top_job_ci_runtime_minutes")
 
 # A data line: date, time, an integer, and two numbers that may be empty. Nothing is quoted.
 _OPTIONAL_NUMBER = r"(?:-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)?"
-_DATA_LINE = rf"\A{DATE_PATTERN},{TIME_PATTERN},-?[0-9]+,{_OPTIONAL_NUMBER},{_OPTIONAL_NUMBER}\z"
+_DATA_LINE = rf"\A{DATE_PATTERN},{TIME_PATTERN},-?[0-9]+,{_OPTIONAL_NUMBER},{_OPTIONAL_NUMBER}\r?\z"
+
+
+def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "report_lines"), "report_path", "line_no")
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,29 +44,25 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `kind` (blank, header, data or bad) and, for data, `datetime_pst` and the figures."""
-    text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    fields = F.when(F.col("_text").rlike(_DATA_LINE), F.split("_text", ","))
+    text = F.col("line_text")
+    fields = F.when(text.rlike(_DATA_LINE), F.split(F.replace(text, F.lit("\r")), ","))
     typed = {
-        name: non_empty(F.get("_fields", place)).try_cast(kind)
+        name: non_empty(F.get("_fields", place)).try_cast(kind).alias(name)
         for place, (name, kind) in enumerate(REPORT_COLUMNS.items())
     }
-    kind = """
-        CASE
-            WHEN datetime_pst IS NOT NULL AND num_prs IS NOT NULL THEN 'data'
-            WHEN _text = '' THEN 'blank'
-            WHEN _text = '{header}' THEN 'header'
-            ELSE 'bad'
-        END"""
-    # The generator keeps the optimizer from copying the pattern match into later filters.
+    moment = fill("{} {}", typed.pop("date_pst"), typed.pop("time_pst")).try_cast("timestamp_ntz")
+    kind = (
+        F.when(F.expr("_row.datetime_pst IS NOT NULL AND _row.num_prs IS NOT NULL"), "data")
+        .when(text.isin("", "\r"), "blank")
+        .when(text.isin(HEADER, f"{HEADER}\r"), "header")
+        .otherwise("bad")
+    )
     return (
-        lines.withColumn("_text", text)
-        .withColumn("_fields", F.explode(F.array(fields)))
-        .withColumns(typed)
-        .withColumn("datetime_pst", F.expr("try_cast(concat(date_pst, ' ', time_pst) AS TIMESTAMP_NTZ)"))
-        .withColumn("kind", F.expr(kind.format(header=HEADER)))
-        .selectExpr(
-            *lines.columns, "kind", *(f"if(kind = 'data', {name}, NULL) AS {name}" for name in ("datetime_pst", *FIGURES))
-        )
+        lines.withColumn("_fields", fields)
+        .withColumn("_row", computed_once(F.struct(moment.alias("datetime_pst"), *typed.values())))
+        .withColumn("kind", kind)
+        .withColumn("_row", F.expr("if(kind = 'data', _row, NULL)"))
+        .select(*lines.columns, "kind", "_row.*")
     )
 
 

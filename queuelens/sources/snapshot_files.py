@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from queuelens.functions.columns import non_empty, or_default
+from queuelens.functions.columns import computed_once, non_empty, or_default
+from queuelens.functions.labels import fill
 from queuelens.functions.paths import is_snapshot_file
 from queuelens.functions.times import EPOCH, parse_instant
 from queuelens.sinks.filesystem import Location
 from queuelens.sources.schemas import SNAPSHOT
+from queuelens.sources.tables import on_all_cores, read_table
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,6 +23,10 @@ _STRICT_JSON = {
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "snapshot_files"), "file_path")
+
+
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder, in the shape of the `snapshot_files` table.
 
@@ -62,24 +68,22 @@ def inspect_files(files: DataFrame) -> DataFrame:
     `front_ci_started_at` is the stored CI start of the first listed entry. `parsed` is the document before
     its texts are decoded, which is cheaper for a plan that needs only its numbers.
     """
-    # A generator pins the parsed value. Left in a projection, the optimizer would copy the parse into
-    # every filter on `reason`.
-    enclosed = files.withColumn("_loose", F.explode(F.array(_parse_enclosed(F.col("content")))))
+    enclosed = files.withColumn("_loose", computed_once(_parse_enclosed(F.col("content"))))
     loose = F.get("_loose.items", 0)
     well_formed = _is_single_object(F.col("_loose"), F.col("content")) & _texts_fit(loose, StructType.fromDDL(SNAPSHOT))
+    has_text = F.col("content").rlike(r"[^ \t\r\n]")
     timestamp = loose["timestamp"].cast("string")
     ci_start = F.get(loose["entries"], 0)["ci_status"]["ci_started_at"].cast("string")
 
     reason = (
-        F.when(F.btrim(or_default("content", ""), F.lit(" \t\r\n")) == "", "empty")
-        .when(~or_default(well_formed, False), "malformed")
+        F.when(~or_default(well_formed, False), F.when(has_text, "malformed").otherwise("empty"))
         .when(non_empty(timestamp).isNull(), "no_timestamp")
         .when(F.col("taken_at").isNull(), "bad_timestamp")
         .when(non_empty(ci_start).isNotNull() & F.col("front_ci_started_at").isNull(), "bad_ci_start")
     )
     return (
         enclosed.withColumns({"taken_at": parse_instant(timestamp), "front_ci_started_at": parse_instant(ci_start)})
-        .withColumn("reason", F.explode(F.array(reason)))
+        .withColumn("reason", computed_once(reason))
         .withColumns({"parsed": loose, "document": loose.cast(f"STRUCT<{SNAPSHOT}>")})
         .drop("_loose")
     )
@@ -111,9 +115,9 @@ def _parse_enclosed(content: Column) -> Column:
     second if the text is exactly one value. And it reads any value into a string field; text fields are
     therefore read as variants, which keep their JSON type.
     """
-    seal = F.format_string(',{"total_prs":%d}]}', F.xxhash64(content))
+    enclosed = fill('{{"items": [{}, {{"total_prs": {}}}]}}', content, F.xxhash64(content))
     schema = f"items ARRAY<STRUCT<{SNAPSHOT.replace('STRING', 'VARIANT')}>>, damage STRING"
-    return F.from_json(F.concat(F.lit('{"items":['), content, seal), schema, _STRICT_JSON)
+    return F.from_json(enclosed, schema, _STRICT_JSON)
 
 
 def _is_single_object(enclosed: Column, content: Column) -> Column:

@@ -12,6 +12,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return spark.read.schema(schema or TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(texts: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan by its unique key if it has far fewer splits than there are cores, and only then.
+
+    Text compresses so well that a few splits can hold minutes of parsing.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores, *key) if texts.rdd.getNumPartitions() * 2 <= cores else texts
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:

@@ -30,13 +30,13 @@ def collect_snapshots(responses: DataFrame, output: str, every: str | None = Non
     A repeated delivery has the same poll date as the first, so only that date is searched for it.
     """
     key = ["response_id", "taken_date"]
-    store = AppendTable(responses.sparkSession, f"{output}/snapshot_store", STORED_SNAPSHOTS, key, "taken_date")
+    store = AppendTable(responses.sparkSession, output, "snapshot_store", STORED_SNAPSHOTS, key, "taken_date")
     snapshots = (
         snapshot_documents(responses)
         .withColumn("taken_at", parse_instant("timestamp"))
         .withColumn("taken_date", F.to_date("taken_at"))
     )
-    consume(snapshots, f"{store.path}/progress", lambda batch, _: store.append_new(batch), every)
+    consume(snapshots, store.state.path, lambda batch, _: store.append_new(batch), every)
     return store.read()
 
 
@@ -45,7 +45,7 @@ def keep_board(responses: DataFrame, output: str, every: str | None = None) -> D
 
     The stream's state is one row per queue, and a batch emits only the queues that it had polls for.
     """
-    board = MergeTable(responses.sparkSession, f"{output}/board", BOARD, [*QUEUE, "bucket"], "bucket")
+    board = MergeTable(responses.sparkSession, output, "board", BOARD, [*QUEUE, "bucket"], "bucket")
     known = """
         struct(
             polled_at, response_id, total_prs,
@@ -61,7 +61,7 @@ def keep_board(responses: DataFrame, output: str, every: str | None = None) -> D
         )
         .withColumn("bucket", F.pmod(F.hash(*QUEUE), F.lit(BOARD_BUCKETS)))
     )
-    consume(queues, f"{board.path}/progress", lambda changed, _: board.replace(cut_lineage(changed)), every, "update")
+    consume(queues, board.state.path, lambda changed, _: board.replace(cut_lineage(changed)), every, "update")
     return board.read().selectExpr(
         *QUEUE,
         "latest.polled_at AS last_polled_at",

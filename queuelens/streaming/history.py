@@ -34,7 +34,7 @@ ALERTS = f"{_OWNER}, {_FAILURE}"
 def keep_depth_windows(snapshots: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each queue's size over two-hour windows that start every half hour in the table `depth_windows/`."""
     key = [*QUEUE, "window_start", "window_date"]
-    table = MergeTable(snapshots.sparkSession, f"{output}/depth_windows", WINDOWS, key, "window_date")
+    table = MergeTable(snapshots.sparkSession, output, "depth_windows", WINDOWS, key, "window_date")
 
     def in_windows(fresh: DataFrame) -> DataFrame:
         return (
@@ -52,7 +52,7 @@ def keep_depth_windows(snapshots: DataFrame, output: str, every: str | None = No
     def merge(batch: DataFrame, _: int) -> None:
         table.accumulate(sized_polls(batch), ["snapshot_id"], in_windows, add_up)
 
-    consume(snapshots, f"{table.path}/progress", merge, every)
+    consume(snapshots, table.state.path, merge, every)
     return table.read().selectExpr(
         *QUEUE,
         "window_start",
@@ -100,13 +100,13 @@ def keep_pr_sessions(entries: DataFrame, output: str, every: str | None = None)
 
     A late entry extends a stored session, or joins two of them into one.
     """
-    table = MergeTable(entries.sparkSession, f"{output}/pr_sessions", SESSIONS, PULL_REQUEST, "first_date")
+    table = MergeTable(entries.sparkSession, output, "pr_sessions", SESSIONS, PULL_REQUEST, "first_date")
 
     def merge(batch: DataFrame, _: int) -> None:
         table.accumulate(distinct_entries(batch, *PULL_REQUEST, "taken_at"), ENTRY_KEY, _hourly_spells, _join_spells)
 
     sightings = entries.where("pr_number IS NOT NULL").select(*ENTRY_KEY, *PULL_REQUEST, "taken_at")
-    consume(sightings, f"{table.path}/progress", merge, every)
+    consume(sightings, table.state.path, merge, every)
     return table.read().drop("first_date")
 
 
@@ -116,10 +116,10 @@ def raise_failure_alerts(checks: DataFrame, entries: DataFrame, output: str, eve
     A failure and its entry can arrive in either order and any time apart. Both are therefore stored, in
     narrow form, and each batch matches what is known of the entries that it brought news about.
     """
-    spark, folder = checks.sparkSession, f"{output}/alerts"
-    listed = AppendTable(spark, f"{folder}/entries", LISTED_ENTRIES, ENTRY_KEY)
-    failed = AppendTable(spark, f"{folder}/failures", FAILED_CHECKS, CHECK_KEY)
-    alerts = AppendTable(spark, folder, ALERTS, [*PULL_REQUEST, "author", "commit_sha", "check_name"])
+    spark = checks.sparkSession
+    listed = AppendTable(spark, output, "listed_entries", LISTED_ENTRIES, ENTRY_KEY)
+    failed = AppendTable(spark, output, "failed_checks", FAILED_CHECKS, CHECK_KEY)
+    alerts = AppendTable(spark, output, "alerts", ALERTS, [*PULL_REQUEST, "author", "commit_sha", "check_name"])
 
     def match(batch: DataFrame, _: int) -> None:
         news = cut_lineage(batch)
@@ -127,13 +127,13 @@ def raise_failure_alerts(checks: DataFrame, entries: DataFrame, output: str, eve
         failed.append_new(news.where("check_index IS NOT NULL"))
         in_reach = within_range(news, "snapshot_id")
         failures = failed.read().where(in_reach).join(news.select(*ENTRY_KEY).distinct(), list(ENTRY_KEY), "left_semi")
-        alerts.append_new(cut_lineage(failures.join(listed.read().where(in_reach), list(ENTRY_KEY))))
+        alerts.append_new(failures.join(listed.read().where(in_reach), list(ENTRY_KEY)))
 
     failures = checks.where(is_failure("conclusion") & F.expr("upper(status) = 'COMPLETED'")).select(
         *CHECK_KEY, "commit_sha", known_name("check_name").alias("check_name")
     )
     owners = entries.where("pr_number IS NOT NULL").select(*ENTRY_KEY, *PULL_REQUEST, shown("author").alias("author"))
-    consume(failures.unionByName(owners, allowMissingColumns=True), f"{folder}/progress", match, every)
+    consume(failures.unionByName(owners, allowMissingColumns=True), alerts.state.path, match, every)
     return alerts.read()
 
 

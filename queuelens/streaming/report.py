@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.plans.report import file_facts, report_rows
-from queuelens.sinks.files import CSV_OPTIONS, no_rows, write_output
+from queuelens.sinks.files import CSV_OPTIONS, no_rows, state_folder, write_output
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
 from queuelens.sources.schemas import REPORT
 from queuelens.sources.snapshot_files import rejected_only
-from queuelens.sources.tables import stream_table
+from queuelens.sources.tables import on_all_cores, stream_table
 from queuelens.streaming.runner import consume
 
 _ROWS = f"file_path STRING, {REPORT}"
 
 
 def grow_report(files: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Append report rows to the CSV folder `live_report/rows/`, and bad files to `live_report/skipped_files/`.
+    """Append report rows to the CSV folder `live_report/`, and bad files to the table `live_skipped_files/`.
 
     Each batch has a subfolder of its own, which a repeat of that batch replaces. Returns all rows written.
     """
-    spark, folder = files.sparkSession, f"{output}/live_report"
+    spark = files.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        facts = cut_lineage(batch)
-        write_output(report_rows(facts), folder, f"rows/batch={batch_id}", "csv", **CSV_OPTIONS)
-        write_output(rejected_only(facts), folder, f"skipped_files/batch={batch_id}", "parquet")
+        facts = cut_lineage(file_facts(on_all_cores(batch, "file_path")))
+        write_output(report_rows(facts), output, f"live_report/batch={batch_id}", "csv", **CSV_OPTIONS)
+        write_output(rejected_only(facts), output, f"live_skipped_files/batch={batch_id}", "parquet")
 
-    consume(file_facts(files), f"{folder}/progress", append, every)
-    if not Location(spark, f"{folder}/rows").exists():
+    consume(files, state_folder(output, "live_report"), append, every)
+    report = Location(spark, output) / "live_report"
+    if not report.exists():
         return no_rows(spark, _ROWS)
-    return spark.read.schema(_ROWS).options(multiLine="true", **CSV_OPTIONS).csv(f"{folder}/rows").drop("batch")
+    return spark.read.schema(_ROWS).options(multiLine="true", **CSV_OPTIONS).csv(report.path).drop("batch")
 
 
 def run_stream_report(

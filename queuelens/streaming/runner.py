@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 def consume(
     stream: DataFrame,
-    progress_folder: str,
+    state_folder: str,
     handle_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
@@ -18,7 +18,7 @@ def consume(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", progress_folder).start()
+    query = writer.option("checkpointLocation", f"{state_folder}/progress").start()
     try:
         query.awaitTermination()
     finally:

@@ -1,5 +1,6 @@
 """Compare results regardless of row order, and run SQL over a data folder."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -63,9 +64,16 @@ class Stop(Exception):
     """Stands for the application being killed."""
 
 
-def stopping_at(owner, step: str):
-    """A context in which the application stops when it reaches the given function."""
-    return mock.patch.object(owner, step, side_effect=Stop)
+def stopping_at(owner, step: str, after: int = 0):
+    """A context in which the application stops at the given function, once that has run `after` times."""
+    original, calls = getattr(owner, step), itertools.count()
+
+    def run_or_stop(*arguments, **options):
+        if next(calls) >= after:
+            raise Stop
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, step, run_or_stop)
 
 
 @contextmanager

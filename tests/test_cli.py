@@ -66,12 +66,13 @@ def test_report_is_in_file_name_order_and_names_what_it_skipped(spark, stats, tm
     assert "|4|1.0|46.3|0.8|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_rerun_replaces_the_report_and_nothing_else(stats, tmp_path):
+def test_a_rerun_replaces_the_report_and_deletes_nothing(stats, tmp_path):
     land(tmp_path, "keep.txt", "mine")
     command("report", snapshots=stats, output=tmp_path)
     command("report", snapshots=stats / "b", output=tmp_path)
     assert csv_lines(tmp_path / "report") == [REPORT[0], REPORT[3]]
     assert (tmp_path / "keep.txt").read_text() == "mine"
+    assert [csv_lines(earlier) for earlier in tmp_path.glob("_replaced/*/report")] == [REPORT]
 
 
 @pytest.mark.parametrize("names", [[], ["merge_queue_1.json"]])
@@ -102,22 +103,31 @@ def test_charts_read_the_report_that_was_written(spark, stats, tmp_path):
 
 def test_follow_reads_only_new_files(spark, stats, tmp_path):
     command("follow", snapshots=stats, output=tmp_path)
-    first = data_files(tmp_path / "live_report/rows")
+    first = data_files(tmp_path / "live_report")
     land(stats, "a/merge_queue_0.json", '{"timestamp": "2026-01-01T08:00:00", "total_prs": 7}')
     command("follow", snapshots=stats, output=tmp_path)
-    assert first.items() < data_files(tmp_path / "live_report/rows").items()
-    rows = spark.read.csv(str(tmp_path / "live_report/rows"), header=True).collect()
+    assert first.items() < data_files(tmp_path / "live_report").items()
+    rows = spark.read.csv(str(tmp_path / "live_report"), header=True).collect()
     assert sorted((row.batch, row.num_prs) for row in rows) == [(0, "0"), (0, "1"), (0, "1"), (0, "2"), (1, "7")]
 
 
-@pytest.mark.parametrize(("name", "table"), [("load", "snapshots"), ("compact", "archive")])
+@pytest.mark.parametrize(("name", "table"), [("load", "queue_snapshots.parquet"), ("compact", "archive")])
 def test_folders_can_be_loaded_and_compacted(spark, stats, tmp_path, name, table):
     before = {file: file.read_bytes() for file in stats.rglob("*.*")}
     command(name, snapshots=stats, output=tmp_path)
-    assert spark.read.parquet(str(tmp_path / table / "data")).count() == len(POLLS)
+    assert spark.read.parquet(str(tmp_path / table)).count() == len(POLLS)
     assert {file: file.read_bytes() for file in stats.rglob("*.*")} == before
 
 
+def test_loaded_files_are_a_data_folder_for_the_analyses(spark, stats, tmp_path):
+    command("load", snapshots=stats, output=tmp_path / "history")
+    command("history_report", data_dir=tmp_path / "history", output=tmp_path)
+    rows = spark.read.parquet(str(tmp_path / "history_report")).collect()
+    assert sorted([row.date_pst, row.time_pst, str(row.num_prs)] for row in rows) == sorted(
+        line.split(",")[:3] for line in REPORT
+    )
+
+
 def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     command("poll_gaps", data_dir=awkward_dir, output=tmp_path)
     assert assert_matches_definition(spark.read.parquet(str(tmp_path / "poll_gaps")), "poll_gaps", awkward_dir)

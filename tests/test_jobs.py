@@ -27,7 +27,6 @@ from queuelens.plans.report import file_facts, report_rows, stored_rollup_audit
 from queuelens.sinks.tables import MergeTable
 from queuelens.sources.report_lines import read_report_files
 from queuelens.sources.schemas import SNAPSHOT, TABLES
-from queuelens.sources.tables import read_table
 from tests.helpers import Stop, assert_matches_definition, assert_same_rows, data_files, rows_of, settings, stopping_at
 
 
@@ -120,7 +119,7 @@ def test_reloading_a_file_replaces_its_rows_wherever_they_were(spark, tmp_path):
     history = History(spark, str(tmp_path))
     first = [snapshot_file("moves", 1, 3), snapshot_file("breaks", 2), snapshot_file("heals", None)]
     history.load(frame(spark, "snapshot_files", [*first, snapshot_file("near", 2), snapshot_file("far", 9)]))
-    untouched = data_files(tmp_path / "checks/data/taken_date=2026-01-09")
+    untouched = data_files(tmp_path / "entry_checks.parquet/taken_date=2026-01-09")
 
     second = [snapshot_file("moves", 3, 2), snapshot_file("breaks", None), snapshot_file("heals", 2, 0)]
     history.load(frame(spark, "snapshot_files", second))
@@ -128,21 +127,14 @@ def test_reloading_a_file_replaces_its_rows_wherever_they_were(spark, tmp_path):
     assert loaded == {"moves": (3, 2), "heals": (2, 0), "near": (2, 1), "far": (9, 1)}
     assert (history.entries.read().count(), history.checks.read().count()) == (4, 4)
     assert [row[:2] for row in history.quarantine.read().collect()] == [("merge_queue_breaks.json", "malformed")]
-    assert data_files(tmp_path / "checks/data/taken_date=2026-01-09") == untouched != {}
+    assert data_files(tmp_path / "entry_checks.parquet/taken_date=2026-01-09") == untouched != {}
 
 
-def test_a_load_that_stopped_halfway_can_be_repeated(spark, tmp_path, monkeypatch):
-    history, replace = History(spark, str(tmp_path)), MergeTable.replace
+def test_a_load_that_stopped_halfway_can_be_repeated(spark, tmp_path):
+    history = History(spark, str(tmp_path))
     history.load(frame(spark, "snapshot_files", [snapshot_file("a", 1, 3), snapshot_file("b", 1)]))
     changed = frame(spark, "snapshot_files", [snapshot_file("a", 2, 2)])
-
-    def stop_at_entries(table, *arguments, **options):
-        if table is history.entries:
-            raise Stop
-        replace(table, *arguments, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(MergeTable, "replace", stop_at_entries)
+    with stopping_at(MergeTable, "replace", after=2), pytest.raises(Stop):
         history.load(changed)
     history.load(changed)
     assert sorted(row.taken_date.day for row in history.entries.read().collect()) == [1, 2]
@@ -161,11 +153,11 @@ def test_compaction_in_batches_equals_one_pass(spark, awkward_dir, awkward_table
 def test_a_late_copy_changes_only_its_own_date(spark, tmp_path):
     archive = archive_table(spark, str(tmp_path))
     compact_snapshots(frame(spark, "snapshot_files", [snapshot_file("a", 1), snapshot_file("b", 2)]), archive)
-    other_date = data_files(tmp_path / "archive/data/taken_date=2026-01-02")
+    other_date = data_files(tmp_path / "archive/taken_date=2026-01-02")
     compact_snapshots(frame(spark, "snapshot_files", [snapshot_file("z", 1, checks=4, landed=9)]), archive)
     kept = archive.read().where(F.col("taken_date") == date(2026, 1, 1)).first()
     assert (kept.file_path, kept.copies, len(kept.document.entries[0].ci_status.checks)) == ("merge_queue_z.json", 2, 4)
-    assert data_files(tmp_path / "archive/data/taken_date=2026-01-02") == other_date
+    assert data_files(tmp_path / "archive/taken_date=2026-01-02") == other_date
     assert len(other_date) == 1
 
 
@@ -199,10 +191,10 @@ def test_a_late_snapshot_with_an_earlier_name_wins_its_hour_only(spark, tmp_path
 
     table = hour_first_table(spark, str(tmp_path))
     merge_hour_firsts(frame(spark, "queue_snapshots", [poll(1, 1, "b", 4), poll(2, 2, "c", 5)]), table)
-    other_date = data_files(Path(table.path, "data/date_pst=2026-01-02"))
+    other_date = data_files(tmp_path / "hour_first/date_pst=2026-01-02")
     merge_hour_firsts(frame(spark, "queue_snapshots", [poll(3, 1, "a", None)]), table)
     assert sorted(row[4:] for row in table.read().collect()) == [(2, "c", 5, 1), (3, "a", None, 2)]
-    assert data_files(Path(table.path, "data/date_pst=2026-01-02")) == other_date != {}
+    assert data_files(tmp_path / "hour_first/date_pst=2026-01-02") == other_date != {}
 
 
 def test_late_entries_revise_the_state_history(spark, awkward_dir, awkward_tables, tmp_path):
@@ -216,7 +208,7 @@ def test_late_entries_revise_the_state_history(spark, awkward_dir, awkward_table
     assert assert_matches_definition(history.versions.read().drop("enqueued_date"), "entry_state_history", awkward_dir)
 
     one = next(row for row in late if row["pr_number"] and row["enqueued_at"])
-    before = data_files(tmp_path / "state_versions/data")
+    before = data_files(tmp_path / "state_versions")
     history.merge(frame(spark, "queue_entries", [{**one, "snapshot_id": 10**6, "state": "LOCKED"}]))
-    changed = before.items() ^ data_files(tmp_path / "state_versions/data").items()
+    changed = before.items() ^ data_files(tmp_path / "state_versions").items()
     assert {Path(file).parent.name for file, _ in changed} == {f"enqueued_date={one['enqueued_at'].date()}"}

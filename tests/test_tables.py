@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from queuelens.sinks.files import write_table
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.tables import AppendTable, MergeTable
 from queuelens.sinks.workspace import scratch_folder, shared_folder
@@ -29,20 +30,20 @@ def count_visits(table, visits):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergeTable(spark, str(tmp_path), SCHEMA, ["name"], "day")
+    return MergeTable(spark, str(tmp_path), "visits", SCHEMA, ["name"], "day")
 
 
 def test_a_missing_table_is_empty(spark, table):
-    assert contents(table) == contents(AppendTable(spark, table.path, SCHEMA, ["name"])) == []
+    assert contents(table) == contents(AppendTable(spark, table.output, "log", SCHEMA, ["name"])) == []
     assert table.read().columns == ["name", "total", "day"]
 
 
 def test_rows_move_between_partitions_and_other_partitions_stay(table, tmp_path):
     count_visits(table, [(1, "ada", 5), (2, "bo", 7)])
-    untouched = data_files(tmp_path / "data/day=7")
+    untouched = data_files(tmp_path / "visits/day=7")
     count_visits(table, [(1, "ada", 5), (3, "ada", 2)])
     assert contents(table) == [("ada", 2, 2), ("bo", 1, 7)]
-    assert data_files(tmp_path / "data/day=7") == untouched != {}
+    assert data_files(tmp_path / "visits/day=7") == untouched != {}
 
 
 def test_a_repeated_batch_writes_nothing(table, tmp_path):
@@ -52,30 +53,18 @@ def test_a_repeated_batch_writes_nothing(table, tmp_path):
     assert data_files(tmp_path) == before
 
 
-@pytest.mark.parametrize(
-    ("owner", "step"),
-    [(MergeTable, "_rewrite"), (Location, "write_lines"), (MergeTable, "_swap"), (Location, "create_marker")],
-)
-def test_a_stopped_merge_can_resume_with_other_batches(table, owner, step):
+@pytest.mark.parametrize("moves", range(8))
+def test_a_merge_stopped_at_any_step_can_resume_with_other_batches(table, moves):
     count_visits(table, [(1, "ada", 5), (2, "bo", 7)])
-    with stopping_at(owner, step), pytest.raises(Stop):
+    with stopping_at(Location, "move_to", after=moves), pytest.raises(Stop):
         count_visits(table, [(3, "ada", 2), (4, "bo", 8)])
     count_visits(table, [(4, "bo", 8), (5, "cy", 7)])
     count_visits(table, [(3, "ada", 2)])
     assert contents(table) == [("ada", 2, 2), ("bo", 2, 7), ("cy", 1, 7)]
 
 
-def test_a_partition_damaged_during_a_swap_is_restored(table, tmp_path):
-    count_visits(table, [(1, "ada", 5), (2, "bo", 5)])
-    with stopping_at(MergeTable, "_swap"), pytest.raises(Stop):
-        count_visits(table, [(3, "ada", 6)])
-    for file in (tmp_path / "data/day=5").glob("part-*"):
-        file.write_bytes(b"")
-    assert contents(table) == [("ada", 2, 5), ("bo", 1, 5)]
-
-
 def test_a_stopped_first_write_does_not_count(table):
-    with stopping_at(Location, "create_marker"), pytest.raises(Stop):
+    with stopping_at(Location, "move_to"), pytest.raises(Stop):
         count_visits(table, [(1, "ada", 5)])
     assert contents(table) == []
     count_visits(table, [(2, "bo", 7)])
@@ -92,10 +81,10 @@ def test_replace_can_remove_a_key(spark, table):
 
 
 def test_append_keeps_each_key_once_across_a_stop(spark, tmp_path):
-    log = AppendTable(spark, str(tmp_path), SCHEMA, ["name", "day"], "day")
+    log = AppendTable(spark, str(tmp_path), "log", SCHEMA, ["name", "day"], "day")
     log.append_new(spark.createDataFrame([("ada", 1, 1)] * 2, SCHEMA))
     second = spark.createDataFrame([("ada", 1, 1), ("bo", 2, 1)], SCHEMA)
-    with stopping_at(Location, "create_marker"), pytest.raises(Stop):
+    with stopping_at(Location, "move_to"), pytest.raises(Stop):
         log.append_new(second)
     assert contents(log) == [("ada", 1, 1)]
     log.append_new(second)
@@ -103,6 +92,13 @@ def test_append_keeps_each_key_once_across_a_stop(spark, tmp_path):
     assert contents(log) == [("ada", 1, 1), ("bo", 2, 1)]
 
 
+def test_a_failed_write_leaves_the_last_output(spark, tmp_path):
+    written = write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(3).where("assert_true(id < 2, 'made to fail') IS NULL"), str(tmp_path), "numbers")
+    assert written.count() == 3
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
