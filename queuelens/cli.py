@@ -26,7 +26,8 @@ def report(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     for reason, count in result.skipped.groupBy("reason").count().orderBy("reason").collect():
         print(f"Skipped {count} file(s): {reason}")
     print(f"Wrote {result.path}" if result.path else "No valid snapshot file, so no report was written.")
-    return result.summary.where("scope = 'all'").select("snapshots", "avg_prs_text", "avg_clear_text", "avg_runtime_text")
+    overall = result.summary.where("scope = 'all'")
+    return overall.select("snapshots", "avg_prs_text", "avg_clear_text", "avg_runtime_text")
 
 
 def follow(spark: SparkSession, snapshots: str, output: str, every: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.columns import ColumnOrName, as_column
 
-# Reports call UTC minus eight hours "PST" all year round.
+# Reports call UTC minus eight hours "PST" all year.
 PST_OFFSET = "INTERVAL 8 HOURS"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

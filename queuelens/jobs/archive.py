@@ -10,7 +10,13 @@ from queuelens.sinks.tables import MergeTable
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
 from queuelens.sources.history import QUEUE
 from queuelens.sources.schemas import SNAPSHOT, TABLES
-from queuelens.sources.snapshot_files import inspect_snapshots, read_snapshot_files, rejected_content, rejected_only, valid_only
+from queuelens.sources.snapshot_files import (
+    inspect_snapshots,
+    read_snapshot_files,
+    rejected_content,
+    rejected_only,
+    valid_only,
+)
 
 # The history tables, with the fields that only files have.
 _ORIGIN = "file_path STRING, taken_date DATE"

@@ -12,8 +12,8 @@ from queuelens.sources.report_lines import classify_lines, data_lines, read_repo
 
 def load_reports(lines: DataFrame, output: str) -> DataFrame:
     """Write data lines to the table `report_rows/` and damaged ones to `bad_lines/`; return every line's kind."""
-    parsed = classify_lines(lines)
-    classified = cut_lineage(parsed.selectExpr("* EXCEPT (line_text)", "if(kind = 'bad', line_text, NULL) AS line_text"))
+    only_if_bad = F.expr("if(kind = 'bad', line_text, NULL)")
+    classified = cut_lineage(classify_lines(lines).withColumn("line_text", only_if_bad))
     write_table(classified.where("kind = 'data'").drop("kind", "line_text"), output, "report_rows")
     write_table(classified.where("kind = 'bad'").select("report_path", "line_no", "line_text"), output, "bad_lines")
     return classified.drop("line_text")

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT report_path, datetime_pst::DATE AS date_pst, hour(datetime_pst) AS hour_pst, arg_min(num_prs, line_no) AS size
+    SELECT report_path, datetime_pst::DATE AS date_pst, hour(datetime_pst) AS hour_pst,
+           arg_min(num_prs, line_no) AS size
     FROM $report_data
     GROUP BY ALL
 ), grid AS (

@@ -1,5 +1,6 @@
 WITH summaries AS (
-    SELECT snapshot_id, entry_index, strftime(min(started_at), '%Y-%m-%dT%H:%M:%SZ') AS ci_started_at, count(*) AS total,
+    SELECT snapshot_id, entry_index, strftime(min(started_at), '%Y-%m-%dT%H:%M:%SZ') AS ci_started_at,
+           count(*) AS total,
            count(*) FILTER (upper(status) = 'IN_PROGRESS') AS running,
            count(*) FILTER (upper(status) = 'COMPLETED') AS completed,
            count(*) FILTER (upper(status) = 'QUEUED') AS queued,

@@ -13,7 +13,7 @@ from queuelens.functions.checks import known_name
 from queuelens.functions.times import hour_number, pst_date, pst_hour
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.sinks.tables import AppendTable, MergeTable
-from queuelens.sinks.workspace import cut_lineage, scratch_folder
+from queuelens.sinks.workspace import cut_lineage, materialize, scratch_folder
 from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE, SIGHTING_ORDER, STAY, in_stays
 from queuelens.sources.tables import read_table
 
@@ -55,7 +55,8 @@ def merge_hour_firsts(snapshots: DataFrame, table: MergeTable) -> None:
     """Keep each queue's first snapshot per hour. First means by file name, so a late file can take over."""
 
     def as_cells(fresh: DataFrame) -> DataFrame:
-        return fresh.withColumns({"date_pst": pst_date("taken_at"), "hour_pst": pst_hour("taken_at"), "polls": F.lit(1)})
+        cell = {"date_pst": pst_date("taken_at"), "hour_pst": pst_hour("taken_at")}
+        return fresh.withColumns({**cell, "polls": F.lit(1)})
 
     def first_by_name(cells: DataFrame) -> DataFrame:
         winners = cells.groupBy(*table.key).agg(
@@ -133,7 +134,8 @@ class StateHistory:
         enqueued_date = F.to_date("enqueued_at")
         batch = in_stays(entries).withColumn("enqueued_date", enqueued_date).select(*self.sightings.columns)
         self.sightings.append_new(batch)
-        stays = batch.select(*self.versions.key).distinct()
+        # Written out, the stays have a known size and are shuffled afresh, so a skewed join can be split.
+        stays = materialize(batch.select(*self.versions.key).distinct())
         known = self.sightings.read_partitions(stays).join(stays, list(self.versions.key), "left_semi")
         self.versions.replace(state_versions(known).withColumn("enqueued_date", enqueued_date), keys=stays)
 

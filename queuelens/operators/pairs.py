@@ -10,7 +10,7 @@ from queuelens.operators.joins import with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.sinks.workspace import cut_lineage
 
-# How many partners share one join key. Larger groups are tiled over several keys; nothing is left out.
+# About how many partners a row meets under one join key. More are tiled over further keys, never left out.
 TILE_ROWS = 256
 _PLACES_PER_BLOCK = 4096
 
@@ -57,7 +57,7 @@ def inversions(rows: DataFrame, keys: Sequence[str], place: str, time: str, tile
         *one_range, "_row AS ahead", "_number AS _partners", f"explode(sequence(0, {last_tile})) AS _tile"
     )
     back = numbered.where("_in_back = 1").selectExpr(*one_range, "_row AS behind", "_number", f"{last_tile} AS _tile")
-    return _tiled_join(front, back, [*one_range, "_tile"]).where("_number <= _partners").select("ahead", "behind")
+    return front.join(back, [*one_range, "_tile"]).where("_number <= _partners").select("ahead", "behind")
 
 
 def repeated_pairs(
@@ -87,11 +87,8 @@ def repeated_pairs(
     last_tile = f"_size div {tile_rows}"
     pair = [*keys, "item_a", "item_b", "baskets_a", "baskets_b"]
     candidates = (
-        _tiled_join(
-            side("a", f"explode(sequence(0, {last_tile}))"),
-            side("b", f"pmod(xxhash64({item}), {last_tile} + 1)"),
-            [*keys, basket, "_tile"],
-        )
+        side("a", f"explode(sequence(0, {last_tile}))")
+        .join(side("b", f"pmod(xxhash64({item}), {last_tile} + 1)"), [*keys, basket, "_tile"])
         .where("item_a < item_b")
         .groupBy(
             *pair,
@@ -105,12 +102,3 @@ def repeated_pairs(
         .selectExpr(*pair, "_met + coalesce(_missed, 0) AS shared")
         .where("shared >= 2")
     )
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:
-    """Join tile by tile on a fixed number of tasks.
-
-    The output can be far larger than the input, by whose size adaptive execution would merge the tasks.
-    """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, *tile).join(right, list(tile))

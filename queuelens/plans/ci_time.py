@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.checks import is_failure, known_name
 from queuelens.functions.columns import computed_once, or_default
 from queuelens.functions.times import hour_number, hour_start, in_minutes, pst_date, seconds_between
-from queuelens.operators.joins import with_group_totals
+from queuelens.operators.joins import salted_join, with_group_totals
 from queuelens.operators.ordered import Total
 from queuelens.operators.quantiles import distribution
 from queuelens.sources.history import CHECK_KEY, STAY, check_runs, distinct_checks, in_stays, sighting
@@ -15,8 +15,9 @@ from queuelens.sources.tables import read_table
 CHECK = ("repository", "check_name")
 COMMIT = ("repository", "commit_sha")
 
-# The statuses of a check run that has not finished, and the same for any kind of check.
-ACTIVE_STATUSES = ("QUEUED", "WAITING", "IN_PROGRESS")
+# The statuses of a check run that has not started, of one that has not finished, and of any unfinished check.
+WAITING_STATUSES = ("QUEUED", "WAITING")
+ACTIVE_STATUSES = (*WAITING_STATUSES, "IN_PROGRESS")
 UNSETTLED_STATUSES = (*ACTIVE_STATUSES, "PENDING")
 
 STUCK_MINUTES = 120
@@ -48,9 +49,8 @@ def check_slowdowns(checks: DataFrame) -> DataFrame:
         check_runs(checks)
         .groupBy(*CHECK, pst_date("started_at").alias("date_pst"))
         .agg(F.expr("count(*) AS runs"), F.expr("sum(seconds) AS total"))
-        .withColumns(
-            {"base_runs": or_default(F.sum("runs").over(week_before), 0), "base_total": F.sum("total").over(week_before)}
-        )
+        .withColumn("base_runs", or_default(F.sum("runs").over(week_before), 0))
+        .withColumn("base_total", F.sum("total").over(week_before))
         .selectExpr(
             *CHECK,
             "date_pst",
@@ -137,13 +137,15 @@ def ci_concurrency(checks: DataFrame) -> DataFrame:
 
 def stuck_checks(checks: DataFrame, minutes: int = STUCK_MINUTES) -> DataFrame:
     """The checks that polls saw waiting or running for too long, two hours by default."""
-    status = F.upper("status")
-    stuck = checks.where(status.isin(*ACTIVE_STATUSES) & (seconds_between("started_at", "taken_at") >= minutes * 60))
+    stuck = (
+        checks.withColumns({"check_name": known_name("check_name"), "status": F.upper("status")})
+        .where(F.col("status").isin(*ACTIVE_STATUSES))
+        .where(seconds_between("started_at", "taken_at") >= minutes * 60)
+    )
+    episode = (*COMMIT, "check_name", "status", "started_at")
     return (
-        distinct_checks(
-            stuck, *COMMIT, known_name("check_name").alias("check_name"), status.alias("status"), "started_at", "taken_at"
-        )
-        .groupBy(*COMMIT, "check_name", "status", "started_at")
+        distinct_checks(stuck, *episode, "taken_at")
+        .groupBy(*episode)
         .agg(
             F.expr("count(*) AS sightings"),
             F.expr("min(taken_at) AS first_flagged_at"),
@@ -152,6 +154,35 @@ def stuck_checks(checks: DataFrame, minutes: int = STUCK_MINUTES) -> DataFrame:
     )
 
 
+def _job_sightings(checks: DataFrame) -> DataFrame:
+    """The checks whose link names a job, with that link's end as `run_and_job`."""
+    run_and_job = computed_once(F.regexp_extract("details_url", JOB_LINK, 1))
+    return checks.withColumn("run_and_job", run_and_job).where("run_and_job != ''")
+
+
+def runner_waits(checks: DataFrame) -> DataFrame:
+    """How long each check waits for a runner, from the jobs that one poll saw waiting and a later one started.
+
+    A waiting job gives its creation as `started_at`, and a started one its real start. Polls catch long
+    waits more often than short ones, so the figures rank checks rather than describe a typical job.
+    """
+    status = F.upper("status")
+    created_at = F.min(F.when(status.isin(*WAITING_STATUSES), F.col("started_at")))
+    started_at = F.min(F.when(status.isin("IN_PROGRESS", "COMPLETED"), F.col("started_at")))
+    return (
+        _job_sightings(checks)
+        .groupBy("repository", known_name("check_name").alias("check_name"), "run_and_job")
+        .agg(F.when(started_at >= created_at, seconds_between(created_at, started_at)).alias("seconds"))
+        .groupBy(*CHECK)
+        .agg(
+            F.expr("count(*) AS jobs"),
+            F.expr("count(seconds) AS measured_jobs"),
+            F.expr("try_divide(double(sum(seconds)), count(seconds)) AS avg_wait_seconds"),
+            F.expr("double(max(seconds)) AS max_wait_seconds"),
+        )
+    )
+
+
 def workflow_run_totals(checks: DataFrame) -> DataFrame:
     """Checks grouped into the workflow runs that their links name, each job as it was last seen."""
     state = F.struct(
@@ -162,8 +193,7 @@ def workflow_run_totals(checks: DataFrame) -> DataFrame:
     )
     seconds = F.greatest(seconds_between("job.started_at", "job.completed_at"), F.lit(0))
     return (
-        checks.withColumn("run_and_job", computed_once(F.regexp_extract("details_url", JOB_LINK, 1)))
-        .where("run_and_job != ''")
+        _job_sightings(checks)
         .groupBy("repository", "run_and_job")
         .agg(F.max_by(state, F.struct("taken_at", *CHECK_KEY)).alias("job"))
         .groupBy("repository", F.substring_index("run_and_job", "/", 1).alias("run_id"))
@@ -207,6 +237,27 @@ def wasted_ci_minutes(entries: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def fail_fast_savings(checks: DataFrame) -> DataFrame:
+    """The CI time each repository would save by cancelling a commit's other checks at its first failure."""
+    first_failures = (
+        checks.where(is_failure("conclusion") & F.col("completed_at").isNotNull())
+        .groupBy(*COMMIT)
+        .agg(F.expr("min(completed_at) AS failed_at"))
+    )
+    too_late = F.greatest(seconds_between(F.greatest("started_at", "failed_at"), "completed_at"), F.lit(0))
+    return (
+        salted_join(check_runs(checks), first_failures, COMMIT, ["check_name", "started_at"], "left")
+        .withColumn("avoidable", F.when(F.col("failed_at").isNotNull(), too_late).otherwise(0))
+        .groupBy("repository")
+        .agg(
+            F.expr("count(DISTINCT if(failed_at IS NULL, NULL, commit_sha)) AS failed_commits"),
+            in_minutes(F.sum("seconds")).alias("total_minutes"),
+            in_minutes(F.sum("avoidable")).alias("avoidable_minutes"),
+        )
+        .withColumn("avoidable_share", F.expr("avoidable_minutes / total_minutes"))
+    )
+
+
 def run_check_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_duration_stats(read_table(spark, data_dir, "entry_checks"))
 
@@ -227,9 +278,17 @@ def run_stuck_checks(spark: SparkSession, data_dir: str, minutes: int = STUCK_MI
     return stuck_checks(read_table(spark, data_dir, "entry_checks"), minutes)
 
 
+def run_runner_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runner_waits(read_table(spark, data_dir, "entry_checks"))
+
+
 def run_workflow_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow_run_totals(read_table(spark, data_dir, "entry_checks"))
 
 
 def run_wasted_ci_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wasted_ci_minutes(read_table(spark, data_dir, "queue_entries"), read_table(spark, data_dir, "entry_checks"))
+
+
+def run_fail_fast_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fail_fast_savings(read_table(spark, data_dir, "entry_checks"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import hour_number, in_minutes, seconds_between
+from queuelens.functions.checks import is_failure
+from queuelens.functions.times import hour_number, in_minutes, pst_date, seconds_between
 from queuelens.operators.graphs import find_roots
+from queuelens.operators.intervals import with_next_time
 from queuelens.operators.joins import with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.operators.pairs import inversions
@@ -19,7 +21,7 @@ def queue_flow(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Each snapshot against the one before it: how many pull requests joined, left and stayed.
 
     Every listed number is offered to two comparisons, as present and as past, and counted there. No
-    snapshot's numbers are ever gathered into a list.
+    snapshot's numbers are gathered into a list, and adaptive execution can split the join for a long one.
     """
     steps = with_running(
         snapshots.select("snapshot_id", *QUEUE, "taken_at").distinct(),
@@ -49,6 +51,30 @@ def queue_flow(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     return steps.join(changes, "snapshot_id", "left").fillna(0, ["prs_joined", "prs_left", "prs_stayed"])
 
 
+def queue_exits(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each queue's daily throughput: how many stays ended, and how many of those had failing CI when last seen.
+
+    Polls do not tell why an entry left. One that left without a failing verdict was merged, withdrawn, or
+    failed after its last poll. A stay ends on the date of the first poll that no longer saw it.
+    """
+    stays = (
+        in_stays(entries)
+        .groupBy(*STAY)
+        .agg(F.max(sighting("overall_state")).alias("last"))
+        .select(*QUEUE, "enqueued_at", "last.taken_at", is_failure("last.overall_state").alias("failing"))
+    )
+    return (
+        with_next_time(stays, snapshots, QUEUE, "taken_at", "taken_at", "gone_at")
+        .where("gone_at IS NOT NULL")
+        .groupBy(*QUEUE, pst_date("gone_at").alias("date_pst"))
+        .agg(
+            F.expr("count(*) AS exits"),
+            F.expr("count_if(failing) AS failing_exits"),
+            (in_minutes(F.sum(seconds_between("enqueued_at", "gone_at"))) / F.count("*")).alias("avg_stay_minutes"),
+        )
+    )
+
+
 def queue_jumps(entries: DataFrame) -> DataFrame:
     """The stays that cut in ahead of pull requests that had joined earlier."""
     return (
@@ -119,6 +145,10 @@ def run_queue_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_flow(read_table(spark, data_dir, "queue_snapshots"), read_table(spark, data_dir, "queue_entries"))
 
 
+def run_queue_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return queue_exits(read_table(spark, data_dir, "queue_entries"), read_table(spark, data_dir, "queue_snapshots"))
+
+
 def run_queue_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_jumps(read_table(spark, data_dir, "queue_entries"))
 

@@ -1,12 +1,13 @@
-"""Where collection went wrong: polls that are missing, and polls that only look empty."""
+"""Where collection went wrong: polls that are missing, that failed or came late, or that only look empty."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import hour_number, seconds_between
+from queuelens.functions.times import hour_number, in_minutes, pst_date, seconds_between
 from queuelens.operators.intervals import covered_points
 from queuelens.operators.ordered import Total, row_count
 from queuelens.sources.history import POLL_SECONDS, QUEUE, STAY, in_stays, sized_polls
+from queuelens.sources.responses import polls, read_responses
 from queuelens.sources.tables import read_table
 
 
@@ -49,6 +50,32 @@ def false_empty_polls(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def collector_health(responses: DataFrame) -> DataFrame:
+    """How well each queue was collected each day: failed fetches, repeated deliveries and landing delays.
+
+    A fetch is late if it landed only after the next poll was due.
+    """
+    return (
+        polls(responses)
+        .groupBy("response_id", *QUEUE, "polled_at", "landed_at", "fetched")
+        .count()
+        .withColumn("delay", seconds_between("polled_at", "landed_at"))
+        .groupBy(*QUEUE, pst_date("polled_at").alias("date_pst"))
+        .agg(
+            F.expr("count(*) AS fetches"),
+            F.expr("count_if(NOT fetched) AS failed_fetches"),
+            F.expr("sum(count - 1) AS repeated_deliveries"),
+            F.expr(f"count_if(delay > {POLL_SECONDS}) AS late_fetches"),
+            in_minutes(F.max("delay")).alias("max_delay_minutes"),
+            F.expr("max(polled_at) FILTER (WHERE fetched) AS last_good_at"),
+        )
+    )
+
+
+def run_collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collector_health(read_responses(spark, data_dir, check_fields=()))
+
+
 def run_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_gaps(read_table(spark, data_dir, "queue_snapshots"))
 

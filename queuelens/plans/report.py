@@ -8,7 +8,13 @@ from queuelens.functions.columns import list_length, or_default
 from queuelens.functions.labels import one_decimal
 from queuelens.functions.paths import folder_of, is_snapshot_file
 from queuelens.functions.times import date_text, in_minutes, parse_instant, seconds_between, time_text, to_pst
-from queuelens.sources.snapshot_files import inspect_files, inspect_snapshots, read_snapshot_files, rejected_content, valid_only
+from queuelens.sources.snapshot_files import (
+    inspect_files,
+    inspect_snapshots,
+    read_snapshot_files,
+    rejected_content,
+    valid_only,
+)
 
 
 def document_facts(total_prs: Column, entries: Column) -> list[Column]:

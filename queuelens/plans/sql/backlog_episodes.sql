@@ -1,10 +1,10 @@
 WITH marked AS (
-    SELECT *, coalesce(lag(total_prs) OVER queue >= 5 AND taken_at < lag(taken_at) OVER queue + INTERVAL 60 MINUTE, false)
-                  AS goes_on
+    SELECT *, lag(total_prs) OVER queue >= 5 AND taken_at < lag(taken_at) OVER queue + INTERVAL 60 MINUTE AS goes_on
     FROM $sized_polls
     WINDOW queue AS (PARTITION BY repository, branch ORDER BY taken_at, snapshot_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY repository, branch ORDER BY taken_at, snapshot_id) AS episode
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE)
+                  OVER (PARTITION BY repository, branch ORDER BY taken_at, snapshot_id) AS episode
     FROM marked
     WHERE total_prs >= 5
 )

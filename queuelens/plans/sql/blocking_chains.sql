@@ -11,7 +11,8 @@ WITH RECURSIVE links AS (
     FROM links
     WHERE parent_number IS NULL
     UNION ALL
-    SELECT links.repository, links.branch, links.pr_number, links.enqueued_at, root_pr_number, root_enqueued_at, hops + 1
+    SELECT links.repository, links.branch, links.pr_number, links.enqueued_at,
+           root_pr_number, root_enqueued_at, hops + 1
     FROM links JOIN chains
         ON links.repository = chains.repository AND links.branch = chains.branch
         AND parent_number = chains.pr_number AND parent_enqueued_at = chains.enqueued_at

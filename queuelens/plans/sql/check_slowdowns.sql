@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT repository, check_name, (started_at - INTERVAL 8 HOUR)::DATE AS date_pst, count(*) AS runs, sum(micros) AS micros
+    SELECT repository, check_name, (started_at - INTERVAL 8 HOUR)::DATE AS date_pst,
+           count(*) AS runs, sum(micros) AS micros
     FROM $runs
     GROUP BY ALL
 ), compared AS (

@@ -3,7 +3,8 @@ WITH errors AS (
            estimated_time_to_merge_seconds - (epoch_us(last_seen) - epoch_us(taken_at)) / 1e6 AS error
     FROM $stay_entries
     JOIN $stays USING (repository, branch, pr_number, enqueued_at)
-    JOIN (SELECT repository, branch, max(taken_at) AS last_poll FROM queue_snapshots GROUP BY ALL) USING (repository, branch)
+    JOIN (SELECT repository, branch, max(taken_at) AS last_poll FROM queue_snapshots GROUP BY ALL)
+        USING (repository, branch)
     WHERE estimated_time_to_merge_seconds > 0 AND last_poll > last_seen
 )
 SELECT repository, branch, entry_index, count(*) AS estimates, avg(error) AS mean_error_seconds,

@@ -1,5 +1,6 @@
 WITH offered AS (
-    SELECT *, unnest(generate_series(date_trunc('hour', taken_at), taken_at + INTERVAL 2 HOUR, INTERVAL 30 MINUTE)) AS tick
+    SELECT *,
+           unnest(generate_series(date_trunc('hour', taken_at), taken_at + INTERVAL 2 HOUR, INTERVAL 30 MINUTE)) AS tick
     FROM $sized_polls
 ), sizes AS (
     SELECT repository, branch, tick, last(total_prs ORDER BY taken_at, snapshot_id) AS size

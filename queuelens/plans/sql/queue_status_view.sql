@@ -26,5 +26,6 @@ WITH newest AS (
            if(has_commit, queued, NULL) AS queued
     FROM waiting
 )
-SELECT repository, coalesce(entry_index + 1, 0) AS ordinal, size AS total_prs, shown.* EXCLUDE (response_id, entry_index)
+SELECT repository, coalesce(entry_index + 1, 0) AS ordinal, size AS total_prs,
+       shown.* EXCLUDE (response_id, entry_index)
 FROM newest LEFT JOIN shown USING (response_id)

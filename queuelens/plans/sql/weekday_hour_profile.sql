@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT repository, branch, isodow(pst)::INT AS weekday_pst, hour(pst)::INT AS hour_pst, count(*) AS n,
-           avg(total_prs) AS avg_prs, list(total_prs ORDER BY total_prs) AS sizes, avg((total_prs > 0)::INT) AS busy_share
+           avg(total_prs) AS avg_prs, list(total_prs ORDER BY total_prs) AS sizes,
+           avg((total_prs > 0)::INT) AS busy_share
     FROM $sized_polls
     GROUP BY ALL
 ), grid AS (

@@ -3,7 +3,8 @@ WITH jobs AS (
     FROM entry_checks
     WHERE regexp_matches(details_url, '/runs/[0-9]+/job/[0-9]+$')
     QUALIFY row_number() OVER (
-        PARTITION BY repository, run_id, job_id ORDER BY taken_at DESC, snapshot_id DESC, entry_index DESC, check_index DESC
+        PARTITION BY repository, run_id, job_id
+        ORDER BY taken_at DESC, snapshot_id DESC, entry_index DESC, check_index DESC
     ) = 1
 )
 SELECT repository, run_id, count(*) AS jobs, count(*) FILTER (upper(status) = 'COMPLETED') AS completed_jobs,

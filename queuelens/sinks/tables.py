@@ -100,7 +100,7 @@ class MergeTable(_Table):
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own."""
-        keys = (rows if keys is None else keys).select(*self.key).distinct()
+        keys = (rows if keys is None else keys).select(*self.key)
         draft = self._draft(rows, keys, lambda old: self._union(old.join(keys, list(self.key), "left_anti"), rows))
         self._commit(draft)
 

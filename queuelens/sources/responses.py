@@ -13,15 +13,15 @@ from queuelens.sources.tables import read_table
 
 _LIST = "body.data.repository.mergeQueue.entries"
 
-# One field of the entries is enough to tell whether the list exists and how long it is.
-_POSITIONS = f"{_LIST}.nodes.position"
+# Reading one field of the entries is enough to tell whether the list exists and how long it is.
+_LENGTH = f"array_size({_LIST}.nodes.position)"
 _FAULT = f"""
     CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status >= 400 THEN 'http_error'
         WHEN body IS NULL THEN 'no_body'
         WHEN body.errors IS NOT NULL THEN 'api_errors'
-        WHEN {_POSITIONS} IS NULL THEN 'no_queue'
+        WHEN {_LENGTH} IS NULL THEN 'no_queue'
     END"""
 
 
@@ -42,11 +42,12 @@ def polls(responses: DataFrame) -> DataFrame:
         "concat(repo_owner, '/', repo_name) AS repository",
         "branch",
         "polled_at",
+        "landed_at",
         "http_status",
         f"{_FAULT} AS fault",
         "get(body.errors, 0) AS first_error",
         f"{_LIST}.totalCount AS total_count",
-        f"bigint(coalesce(array_size({_POSITIONS}), 0)) AS listed",
+        f"bigint(coalesce({_LENGTH}, 0)) AS listed",
         f"{_LIST}.nodes AS nodes",
     ).selectExpr("*", "fault IS NULL AS fetched", "if(fault IS NULL, listed, 0) AS total_prs")
 

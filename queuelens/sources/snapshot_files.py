@@ -13,7 +13,7 @@ from queuelens.functions.paths import is_snapshot_file
 from queuelens.functions.times import EPOCH, parse_instant
 from queuelens.sinks.filesystem import Location
 from queuelens.sources.schemas import SNAPSHOT
-from queuelens.sources.tables import on_all_cores, read_table
+from queuelens.sources.tables import FILE_STREAM_OPTIONS, on_all_cores, read_table
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,7 +46,8 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land below a folder. Collectors must move them in whole; zero-byte files go unseen."""
     _require_folder(spark, folder)
-    return _as_file_rows(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True))
+    scan = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
+    return _as_file_rows(scan)
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:

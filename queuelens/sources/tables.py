@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.sources.schemas import TABLES
 
-# A stream that starts on a long backlog works through it in batches of about this size.
-STREAM_BATCH_BYTES = 64 * 1024**3
+FILE_STREAM_OPTIONS = {
+    # A stream that starts on a long backlog works through it in batches of about this size.
+    "maxBytesPerTrigger": str(256 * 1024**3),
+    # By default Spark passes over a file that lands with a modification time more than a week old.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
@@ -21,10 +25,8 @@ def on_all_cores(texts: DataFrame, *key: str) -> DataFrame:
     return texts.repartition(cores, *key) if texts.rdd.getNumPartitions() * 2 <= cores else texts
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, batch_bytes: int = STREAM_BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None, **options: str) -> DataFrame:
     """The table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(schema or TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema or TABLES[name]).options(**FILE_STREAM_OPTIONS | options)
     # A stream's path has to be a folder or a pattern; this pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -14,7 +14,8 @@ from queuelens.sources.tables import stream_table
 from queuelens.streaming.runner import consume
 
 STORED_SNAPSHOTS = f"""
-    response_id BIGINT, file_name STRING, fetched BOOLEAN, taken_at TIMESTAMP_NTZ, {schemas.SNAPSHOT}, taken_date DATE"""
+    response_id BIGINT, file_name STRING, fetched BOOLEAN, taken_at TIMESTAMP_NTZ,
+    {schemas.SNAPSHOT}, taken_date DATE"""
 BOARD = """
     repository STRING, branch STRING,
     latest STRUCT<polled_at TIMESTAMP_NTZ, response_id BIGINT, fetched BOOLEAN>,

@@ -8,7 +8,7 @@ from queuelens.functions.labels import shown
 from queuelens.functions.times import half_hour_number, half_hour_start, hour_number
 from queuelens.sinks.tables import AppendTable, MergeTable, within_range
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE, distinct_entries, sized_polls
+from queuelens.sources.history import ENTRY_KEY, QUEUE, distinct_entries, sized_polls
 from queuelens.sources.tables import stream_table
 from queuelens.streaming.runner import consume
 
@@ -17,6 +17,7 @@ WINDOW_HALF_HOURS = 4
 SESSION_GAP = "INTERVAL 75 MINUTES"
 
 PULL_REQUEST = (*QUEUE, "pr_number")
+FAILURE = ("commit_sha", "check_name")
 
 WINDOWS = """
     repository STRING, branch STRING, window_start TIMESTAMP_NTZ, polls BIGINT, summed_prs DOUBLE, max_prs BIGINT,
@@ -24,11 +25,11 @@ WINDOWS = """
 SESSIONS = """
     repository STRING, branch STRING, pr_number BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ,
     sightings BIGINT, best_index INT, first_date DATE"""
-_OWNER = "repository STRING, branch STRING, pr_number BIGINT, author STRING"
-_FAILURE = "commit_sha STRING, check_name STRING"
-LISTED_ENTRIES = f"snapshot_id BIGINT, entry_index INT, {_OWNER}"
-FAILED_CHECKS = f"snapshot_id BIGINT, entry_index INT, check_index INT, {_FAILURE}"
-ALERTS = f"{_OWNER}, {_FAILURE}"
+_OWNER_COLUMNS = "repository STRING, branch STRING, pr_number BIGINT, author STRING"
+_FAILURE_COLUMNS = "commit_sha STRING, check_name STRING"
+LISTED_ENTRIES = f"snapshot_id BIGINT, entry_index INT, {_OWNER_COLUMNS}"
+FAILED_CHECKS = f"snapshot_id BIGINT, entry_index INT, {_FAILURE_COLUMNS}"
+ALERTS = f"{_OWNER_COLUMNS}, {_FAILURE_COLUMNS}"
 
 
 def keep_depth_windows(snapshots: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -118,19 +119,19 @@ def raise_failure_alerts(checks: DataFrame, entries: DataFrame, output: str, eve
     """
     spark = checks.sparkSession
     listed = AppendTable(spark, output, "listed_entries", LISTED_ENTRIES, ENTRY_KEY)
-    failed = AppendTable(spark, output, "failed_checks", FAILED_CHECKS, CHECK_KEY)
-    alerts = AppendTable(spark, output, "alerts", ALERTS, [*PULL_REQUEST, "author", "commit_sha", "check_name"])
+    failed = AppendTable(spark, output, "failed_checks", FAILED_CHECKS, [*ENTRY_KEY, *FAILURE])
+    alerts = AppendTable(spark, output, "alerts", ALERTS, [*PULL_REQUEST, "author", *FAILURE])
 
     def match(batch: DataFrame, _: int) -> None:
         news = cut_lineage(batch)
-        listed.append_new(news.where("check_index IS NULL"))
-        failed.append_new(news.where("check_index IS NOT NULL"))
+        listed.append_new(news.where("check_name IS NULL"))
+        failed.append_new(news.where("check_name IS NOT NULL"))
         in_reach = within_range(news, "snapshot_id")
         failures = failed.read().where(in_reach).join(news.select(*ENTRY_KEY).distinct(), list(ENTRY_KEY), "left_semi")
         alerts.append_new(failures.join(listed.read().where(in_reach), list(ENTRY_KEY)))
 
     failures = checks.where(is_failure("conclusion") & F.expr("upper(status) = 'COMPLETED'")).select(
-        *CHECK_KEY, "commit_sha", known_name("check_name").alias("check_name")
+        *ENTRY_KEY, "commit_sha", known_name("check_name").alias("check_name")
     )
     owners = entries.where("pr_number IS NOT NULL").select(*ENTRY_KEY, *PULL_REQUEST, shown("author").alias("author"))
     consume(failures.unionByName(owners, allowMissingColumns=True), alerts.state.path, match, every)

@@ -1,6 +1,7 @@
 """The commands, on plain folders of files. The snapshots, sound or damaged, are made up for the tests."""
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -101,10 +102,11 @@ def test_charts_read_the_report_that_was_written(spark, stats, tmp_path):
     assert len(list((tmp_path / "new/charts/images").rglob("*.svg"))) == 4
 
 
-def test_follow_reads_only_new_files(spark, stats, tmp_path):
+def test_follow_reads_only_new_files_however_old_they_look(spark, stats, tmp_path):
     command("follow", snapshots=stats, output=tmp_path)
     first = data_files(tmp_path / "live_report")
     land(stats, "a/merge_queue_0.json", '{"timestamp": "2026-01-01T08:00:00", "total_prs": 7}')
+    os.utime(stats / "a/merge_queue_0.json", (1, 1))
     command("follow", snapshots=stats, output=tmp_path)
     assert first.items() < data_files(tmp_path / "live_report").items()
     rows = spark.read.csv(str(tmp_path / "live_report"), header=True).collect()

@@ -143,7 +143,8 @@ def hourly_polls(spark, sizes_by_branch):
         for branch, sizes in sizes_by_branch.items()
         for hour, size in enumerate(sizes)
     ]
-    return spark.createDataFrame([{**poll, "snapshot_id": n} for n, poll in enumerate(polls)], TABLES["queue_snapshots"])
+    numbered = [{**poll, "snapshot_id": number} for number, poll in enumerate(polls)]
+    return spark.createDataFrame(numbered, TABLES["queue_snapshots"])
 
 
 def test_forecast_ignores_held_out_sizes_and_short_histories(spark):

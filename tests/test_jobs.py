@@ -87,7 +87,7 @@ def test_rebuilt_documents_are_valid_snapshots_that_give_the_same_report(spark,
 
 
 def test_report_lines_go_to_the_typed_table_or_to_quarantine(spark, awkward_dir, awkward_tables, tmp_path):
-    kinds = {(row.report_path, row.line_no): row.kind for row in run_report_read(spark, awkward_dir, str(tmp_path)).collect()}
+    kinds = {row[:2]: row.kind for row in run_report_read(spark, awkward_dir, str(tmp_path)).collect()}
     typed = spark.read.parquet(str(tmp_path / "report_rows")).collect()
     assert sorted(row[:2] for row in typed) == sorted(line for line, kind in kinds.items() if kind == "data")
     bad = [line for line in awkward_tables["report_lines"] if kinds[line["report_path"], line["line_no"]] == "bad"]

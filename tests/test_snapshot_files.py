@@ -24,19 +24,20 @@ CONTENTS = {
         document('"extra": {"branch": 1, "timestamp": [], "entries": "x"}, "Branch": 2, "damage": 3, "items": 4'),
         document('"branch": "a", "branch": "b"'),
         document(f'"total_prs": {2**63 - 1}'),
-        entry(r'"pr_title": "\"author\": 1 🐳"'),
+        entry(r'"pr_title": "\"author\": 1 \ud83d\udc33"'),
         entry('"ci_status": {"ci_started_at": ""}'),
     ],
     "empty": [None, "", " \t\r\n"],
     "malformed": [
-        *("\f", " ", "null", "7", '"text"', "[]", f"[{SOUND}]", SOUND[:-1], f"﻿{SOUND}"),
+        *("\f", "\N{NO-BREAK SPACE}", "null", "7", '"text"', "[]"),
+        *(f"[{SOUND}]", SOUND[:-1], "\N{BYTE ORDER MARK}" + SOUND),
         *(SOUND + tail for tail in (" x", SOUND, f",{SOUND}", "]}", ',{"total_prs":0}]}', "}", "\x00")),
         SOUND.replace('"', "'"),
         *map(document, ('"x": NaN', '"x": [1,]', '"x": 01', '"x": "a\tb"', r'"x": "\q"', "x: 1", '"x": 1 /* */')),
         *(document(f'"total_prs": {value}') for value in ('"1"', '""', "1.0", "1e2", "true", "[]", 2**63)),
         *(document(f'"repository": {value}') for value in ("1", "1.5", "false", "{}", '["a"]')),
         *(document(f'"entries": {value}') for value in ('"none"', '""', "{}", "[1]", "[[]]", '[""]')),
-        document(r'"branch": 1'),
+        document(r'"\u0062ranch": 1'),
         '{"timestamp": 20260101}',
         '{"branch": 1}',
         *map(entry, ('"commit": "abc"', '"commit": {"sha": 123}', '"ci_status": []', '"pr_number": "7"')),
@@ -56,7 +57,8 @@ def test_reason_to_skip(spark, reason):
 
 def test_texts_are_decoded_whole(spark):
     long_title = "é" * 300_000
-    files = spark.createDataFrame([(entry(rf'"pr_title": "{long_title}", "author": "🐳\n"'),)], ["content"])
+    content = entry(rf'"pr_title": "{long_title}", "author": "\ud83d\udc33\n"')
+    files = spark.createDataFrame([(content,)], "content STRING")
     decoded = inspect_files(files).first().document.entries[0]
     assert (decoded.pr_title, decoded.author, decoded.state) == (long_title, "🐳\n", None)
 

@@ -21,7 +21,8 @@ def response(response_id, branch, nodes, http_status=200):
 
 
 def pages_of(spark, *responses):
-    return dict(status_pages(spark.createDataFrame(responses, TABLES["api_responses"])).select("branch", "page").collect())
+    pages = status_pages(spark.createDataFrame(responses, TABLES["api_responses"]))
+    return dict(pages.select("branch", "page").collect())
 
 
 def test_a_page_shows_entries_summaries_and_previews(spark):
@@ -96,7 +97,7 @@ def test_an_empty_queue_is_told_from_an_unreachable_one(spark):
 
 
 def test_every_queue_gets_a_file_that_agrees_with_the_status_view(spark, awkward_dir, awkward_tables, tmp_path):
-    pages = {(row.repository, row.branch): row.page for row in run_status_text(spark, awkward_dir, str(tmp_path)).collect()}
+    pages = {row[:2]: row.page for row in run_status_text(spark, awkward_dir, str(tmp_path)).collect()}
     assert set(pages) == {(f"{r['repo_owner']}/{r['repo_name']}", r["branch"]) for r in awkward_tables["api_responses"]}
     written = [file.read_text("utf-8") for file in tmp_path.glob("status/queue=*/*.txt")]
     assert sorted(written) == sorted(f"{page}\n" for page in pages.values())

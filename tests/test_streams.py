@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from queuelens.catalog import all_queries
 from queuelens.sources.tables import stream_table
+from queuelens.streaming.report import run_stream_report
 from queuelens.streaming.runner import consume
 from tests.awkward_data import write_tables
 from tests.helpers import Stop, assert_matches_definition
@@ -54,9 +56,17 @@ def test_shuffled_arrivals_with_a_stop_in_between(spark, awkward_tables, tmp_pat
     assert assert_matches_definition(land_and_run(2), name, landing)
 
 
+def test_any_file_path_survives_the_csv(spark, tmp_path):
+    folders = ["\r", "a\r\nb", "\n", "\\", '\\"', '""', "#", " ", "\t", ",", "\N{BYTE ORDER MARK}", "\0", "x" * 9000]
+    made_up = {"modified_at": datetime(2026, 1, 1), "content": '{"timestamp": "2026-01-01T00:00:00"}'}
+    files = [{"file_path": f"{folder}/merge_queue_1.json", **made_up} for folder in folders]
+    landing = write_tables(tmp_path, {"snapshot_files": files})
+    assert assert_matches_definition(run_stream_report(spark, landing), "stream_report", landing) == len(folders)
+
+
 def test_a_backlog_is_worked_through_in_bounded_batches(spark, awkward_dir, awkward_tables, tmp_path):
     sizes = []
-    stream = stream_table(spark, awkward_dir, "queue_snapshots", batch_bytes=1)
+    stream = stream_table(spark, awkward_dir, "queue_snapshots", maxBytesPerTrigger="1")
     consume(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()))
     assert (len(sizes), sum(sizes)) == (3, len(awkward_tables["queue_snapshots"]))
 
