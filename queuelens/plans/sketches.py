@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import is_failure, known_name
 from queuelens.functions.times import pst_date
-from queuelens.operators.joins import with_group_totals
-from queuelens.operators.ordered import Total
 from queuelens.sources.history import check_runs, distinct_checks, distinct_entries
 from queuelens.sources.tables import read_table
 
@@ -77,7 +75,7 @@ def frequent_failing_checks(checks: DataFrame, min_percent: float = 1.0) -> Data
     """
     failures = distinct_checks(checks.where(is_failure("conclusion")), known_name("check_name").alias("check_name"))
     counts = failures.groupBy("check_name").agg(F.expr("count(*) AS failures"))
-    shares = with_group_totals(counts, [], ["check_name"], {"total_failures": Total("sum", "failures")})
+    shares = counts.withColumn("total_failures", failures.select(F.count("*")).scalar())
     return shares.where(F.col("failures") * 100 >= F.col("total_failures") * min_percent)
 
 

@@ -4,29 +4,25 @@ WITH named AS (
            CASE WHEN json_valid(content) THEN content END::JSON AS tree
     FROM snapshot_files
     WHERE regexp_matches(file_path, '(^|/)merge_queue_[^/]*\.json$')
-), declared (path, kind) AS (
-    VALUES
-        ('', 'OBJECT'),
-        ('\.(timestamp|repository|branch)', 'VARCHAR'),
-        ('\.total_prs', 'BIGINT'),
-        ('\.entries', 'ARRAY'),
-        ('\.entries#(\.commit|\.ci_status|\.ci_status\.checks#)?', 'OBJECT'),
-        ('\.entries#\.(position|pr_number|estimated_time_to_merge_seconds)', 'BIGINT'),
-        ('\.entries#\.(state|pr_title|pr_url|author|enqueued_at|time_in_queue|commit\.(sha|url))', 'VARCHAR'),
-        ('\.entries#\.ci_status\.(overall_state|ci_started_at)', 'VARCHAR'),
-        ('\.entries#\.ci_status\.(total_checks|running|completed|queued)', 'BIGINT'),
-        ('\.entries#\.ci_status\.checks', 'ARRAY'),
-        ('\.entries#\.ci_status\.checks#\.(name|status|conclusion|started_at|completed_at|details_url)', 'VARCHAR')
-), found AS (
-    SELECT DISTINCT file_path, regexp_replace(replace(substr(node.fullkey, 2), '"', ''), '\[\d+\]', '#', 'g') AS path,
-           CASE WHEN node.type = 'UBIGINT' AND try_cast(node.atom::VARCHAR AS BIGINT) IS NOT NULL THEN 'BIGINT'
-                ELSE node.type END AS kind
-    FROM named, json_tree(tree) AS node
-    WHERE node.type != 'NULL'
-), wrong AS (
-    SELECT shape.*
-    FROM (SELECT DISTINCT path, kind FROM found) AS shape
-    JOIN declared ON regexp_full_match(shape.path, declared.path) AND shape.kind != declared.kind
+), levels AS (
+    SELECT *, json_extract(tree, '$.entries[*]') AS entries, json_extract(tree, '$.entries[*].ci_status') AS statuses,
+           json_extract(tree, '$.entries[*].ci_status.checks[*]') AS checks
+    FROM named
+), typed AS (
+    SELECT * EXCLUDE (entries, statuses, checks),
+           json_type(tree, ['timestamp', 'repository', 'branch'])
+           || flatten([json_type(e, ['state', 'pr_title', 'pr_url', 'author', 'enqueued_at']) FOR e IN entries])
+           || flatten([json_type(e, ['time_in_queue', '$.commit.sha', '$.commit.url']) FOR e IN entries])
+           || flatten([json_type(s, ['overall_state', 'ci_started_at']) FOR s IN statuses])
+           || flatten([json_type(c, ['name', 'status', 'conclusion', 'started_at', 'completed_at', 'details_url'])
+                       FOR c IN checks]) AS text_types,
+           flatten([json_type(e, ['$', 'commit', 'ci_status']) FOR e IN entries])
+           || [json_type(c) FOR c IN checks] AS object_types,
+           [json_type(tree, 'entries')] || [json_type(s, 'checks') FOR s IN statuses] AS list_types,
+           [json_extract(tree, 'total_prs')]
+           || flatten([json_extract(e, ['position', 'pr_number', 'estimated_time_to_merge_seconds']) FOR e IN entries])
+           || flatten([json_extract(s, ['total_checks', 'running', 'completed', 'queued']) FOR s IN statuses]) AS counts
+    FROM levels
 ), parsed AS (
     SELECT *, json_transform(tree, '{
         "timestamp": "VARCHAR", "repository": "VARCHAR", "branch": "VARCHAR", "total_prs": "BIGINT",
@@ -39,13 +35,19 @@ WITH named AS (
             }
         }]
     }') AS doc
-    FROM named
+    FROM typed
 )
 SELECT file_path, folder, modified_at, content, doc, $instant(stamp) AS taken_at, $instant(start_text) AS ci_start,
        CASE
            WHEN regexp_full_match(coalesce(content, ''), '[ \t\r\n]*') THEN 'empty'
            WHEN json_type(tree) IS DISTINCT FROM 'OBJECT'
-               OR file_path IN (SELECT file_path FROM found JOIN wrong USING (path, kind)) THEN 'malformed'
+               OR NOT list_has_all(['VARCHAR', 'NULL'], text_types)
+               OR NOT list_has_all(['OBJECT', 'NULL'], object_types)
+               OR NOT list_has_all(['ARRAY', 'NULL'], list_types)
+               OR list_bool_or([
+                   json_type(n) != 'NULL' AND (json_type(n) NOT LIKE '%BIGINT' OR try_cast(n AS BIGINT) IS NULL)
+                   FOR n IN counts
+               ]) THEN 'malformed'
            WHEN coalesce(stamp, '') = '' THEN 'no_timestamp'
            WHEN taken_at IS NULL THEN 'bad_timestamp'
            WHEN start_text != '' AND ci_start IS NULL THEN 'bad_ci_start'
