@@ -6,20 +6,32 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuelens.catalog import all_queries
 from queuelens.jobs.archive import History, archive_table, compact_snapshots
+from queuelens.jobs.chain import write_queue_reports
 from queuelens.jobs.charts import write_chart_images, write_hour_chart
 from queuelens.jobs.report import write_report
+from queuelens.plans.status import DEFAULT_BRANCH, status_pages
 from queuelens.session import build_session
 from queuelens.sinks.files import write_table
 from queuelens.sources.report_lines import read_report_files
+from queuelens.sources.responses import read_responses
 from queuelens.sources.snapshot_files import read_snapshot_folder, stream_snapshot_folder
+from queuelens.streaming.collection import snapshot_store
 from queuelens.streaming.report import grow_report
 
 PREVIEW_ROWS = 20
 
 
+def status(spark: SparkSession, data_dir: str, repository: str, branch: str = DEFAULT_BRANCH) -> None:
+    """Print the status page of one queue."""
+    pages = status_pages(read_responses(spark, data_dir).where(F.col("branch") == branch))
+    found = pages.where(F.col("repository") == repository).first()
+    print(found.page if found else f"No poll of {repository} ({branch}) has landed.")
+
+
 def report(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     """Write the report CSV of a folder of snapshot files, and show its averages."""
     result = write_report(read_snapshot_folder(spark, snapshots), output)
@@ -49,6 +61,15 @@ def compact(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     return archive.read().drop("document")
 
 
+def store_reports(spark: SparkSession, output: str) -> DataFrame:
+    """Write one report CSV per queue from the snapshots that continuous_collection keeps in the same output."""
+    store = snapshot_store(spark, output)
+    if not store.folder.exists():
+        raise FileNotFoundError(f"Snapshot store {store.folder.path} does not exist.")
+    _, queues = write_queue_reports(store.read(), output)
+    return queues
+
+
 def charts(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Write the hour chart's data and all images for a report CSV, or for a folder of them."""
     lines = read_report_files(spark, reports)
@@ -56,30 +77,30 @@ def charts(spark: SparkSession, reports: str, output: str) -> DataFrame:
     return write_chart_images(lines, output).drop("svg")
 
 
-def _add_command(commands, name: str, function: Callable[..., DataFrame], purpose: str) -> None:
+def _add_command(commands, name: str, function: Callable, purpose: str) -> argparse.ArgumentParser:
     """Offer each of the function's parameters after the session as an option."""
     parser = commands.add_parser(name, help=purpose, description=purpose)
     parser.set_defaults(function=function)
-    parameters = list(inspect.signature(function).parameters.values())[1:]
-    for parameter in parameters:
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if default is parameter.empty or parameter.name == "output":
-            parser.add_argument(option, required=True, metavar="PATH")
+            parser.add_argument(option, required=True)
         elif default is None:
             parser.add_argument(option)
         else:
             parser.add_argument(option, type=type(default), default=default, help="default: %(default)s")
-    if all(parameter.name != "output" for parameter in parameters):
-        parser.add_argument("--output", dest="save_to", metavar="PATH", help=f"write the whole result to PATH/{name}")
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="queuelens", description="Merge-queue analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for function in (report, charts, follow, load, compact):
+    for function in (status, report, follow, store_reports, charts, load, compact):
         _add_command(commands, function.__name__, function, function.__doc__)
     for query in all_queries().values():
-        _add_command(commands, query.name, query.run, query.purpose)
+        command = _add_command(commands, query.name, query.run, query.purpose)
+        if "output" not in inspect.signature(query.run).parameters:
+            command.add_argument("--output", dest="save_to", metavar="OUTPUT", help=f"write to OUTPUT/{query.name}")
     return parser
 
 
@@ -93,5 +114,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if save_to:
         result = write_table(result, save_to, command)
-    result.show(PREVIEW_ROWS, truncate=40)
+    if result is not None:
+        result.show(PREVIEW_ROWS, truncate=40)
     return 0

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with the smallest node of its `component`.
 
     Every node hooks onto its smallest smaller neighbour, the resulting trees shrink to their roots, and
-    that repeats on the edges left between trees. Two such steps at least halve the number of nodes.
+    that repeats on the edges left between trees. A node that one step leaves alone is merged by the next,
+    so the number of steps is logarithmic.
     """
     links = materialize(edges.selectExpr(*keys, "stack(2, a, b, b, a) AS (node, neighbour)"))
     roots = labels = _hook(links, keys)

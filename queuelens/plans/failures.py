@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.checks import is_failure, known_name
 from queuelens.operators.graphs import connected_components
 from queuelens.operators.joins import with_group_totals
-from queuelens.operators.ordered import row_count
+from queuelens.operators.ordered import Total, row_count
 from queuelens.operators.pairs import repeated_pairs
 from queuelens.sinks.workspace import cut_lineage
 from queuelens.sources.tables import read_table
@@ -91,22 +91,37 @@ def check_cofailures(checks: DataFrame) -> DataFrame:
     return pairs.withColumn("overlap", F.expr("both_failed / either_failed")).drop("either_failed")
 
 
+def _names_with_delegates(failures: DataFrame) -> DataFrame:
+    """Each failing name with its `delegate`: the smallest name that fails on the very same two or more commits.
+
+    Such twins, like the jobs of one build matrix, are all linked with each other and with the same other
+    names, so only one of them has to be paired. A 128-bit fingerprint stands for the set of commits.
+    """
+    names = failures.groupBy("repository", "check_name").agg(
+        F.expr("count(*) AS failed_commits"),
+        F.expr("array(bit_xor(xxhash64(0, commit_sha)), bit_xor(xxhash64(1, commit_sha))) AS fingerprint"),
+    )
+    twins = ["repository", "failed_commits", "fingerprint"]
+    return with_group_totals(names, twins, ["check_name"], {"first_twin": Total("min", "check_name")}).selectExpr(
+        "repository", "check_name", "failed_commits", "if(failed_commits >= 2, first_twin, check_name) AS delegate"
+    )
+
+
 def failure_groups(checks: DataFrame) -> DataFrame:
     """Each repository's checks in families that fail together, directly or through other checks."""
     failures = _failures(checks)
+    names = cut_lineage(_names_with_delegates(failures))
+    delegates = names.where("check_name = delegate AND failed_commits >= 2")
     links = (
-        _failing_together(failures)
+        _failing_together(cut_lineage(failures.join(delegates, ["repository", "check_name"], "left_semi")))
         .where(f"both_failed * {LINK_ONE_IN} >= either_failed")
         .selectExpr("repository", "check_a AS a", "check_b AS b")
     )
-    components = connected_components(links, ["repository"]).withColumnRenamed("node", "check_name")
-    names = (
-        failures.groupBy("repository", "check_name")
-        .agg(F.expr("count(*) AS failed_commits"))
-        .join(components, ["repository", "check_name"], "left")
-        .withColumn("group_name", F.coalesce("component", "check_name"))
+    components = connected_components(links, ["repository"]).withColumnRenamed("node", "delegate")
+    grouped = names.join(components, ["repository", "delegate"], "left").withColumn(
+        "group_name", F.coalesce("component", "delegate")
     )
-    sized = with_group_totals(names, ["repository", "group_name"], ["check_name"], {"group_size": row_count()})
+    sized = with_group_totals(grouped, ["repository", "group_name"], ["check_name"], {"group_size": row_count()})
     return sized.select("repository", "check_name", "group_name", "group_size", "failed_commits")
 
 

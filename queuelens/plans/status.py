@@ -32,9 +32,16 @@ MORE_CHECKS = "        ... and {} more"
 
 
 def latest_snapshots(responses: DataFrame) -> DataFrame:
-    """Each queue's newest poll, failed or not. Every scan task passes on only one candidate per queue."""
+    """Each queue's newest poll, failed or not.
+
+    A narrow first pass finds how far back those polls reach, so that the scan of the bodies can skip older
+    files. Each of its tasks then passes on only one candidate per queue.
+    """
+    deliveries = polls(responses)
+    last_polls = deliveries.groupBy(*QUEUE).agg(F.expr("max(polled_at) AS last_poll"))
+    recent = deliveries.where(F.col("polled_at") >= last_polls.select(F.min("last_poll")).scalar())
     newest = F.expr("max_by(struct(polled_at, fault, fetched, total_prs, nodes), struct(polled_at, response_id))")
-    return with_snapshot_entries(polls(responses).groupBy(*QUEUE).agg(newest.alias("poll")).select(*QUEUE, "poll.*"))
+    return with_snapshot_entries(recent.groupBy(*QUEUE).agg(newest.alias("poll")).select(*QUEUE, "poll.*"))
 
 
 def _entry_view(entry: Column) -> dict[str, Column]:

@@ -64,6 +64,7 @@ class _Table:
         return self.read().where(F.col(self.partition_by).cast("string").isin(partitions))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values as folder names show them. Collecting is safe: there is only one per folder."""
         values = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
         return [value for (value,) in values.collect()]
 

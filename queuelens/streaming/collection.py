@@ -25,13 +25,16 @@ BOARD = """
 BOARD_BUCKETS = 8
 
 
+def snapshot_store(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, output, "snapshot_store", STORED_SNAPSHOTS, ["response_id", "taken_date"], "taken_date")
+
+
 def collect_snapshots(responses: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append one nested snapshot per fetch to the table `snapshot_store/`, and return the store.
 
     A repeated delivery has the same poll date as the first, so only that date is searched for it.
     """
-    key = ["response_id", "taken_date"]
-    store = AppendTable(responses.sparkSession, output, "snapshot_store", STORED_SNAPSHOTS, key, "taken_date")
+    store = snapshot_store(responses.sparkSession, output)
     snapshots = (
         snapshot_documents(responses)
         .withColumn("taken_at", parse_instant("timestamp"))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import date
 
 import pytest
@@ -130,6 +131,24 @@ def test_loaded_files_are_a_data_folder_for_the_analyses(spark, stats, tmp_path)
     )
 
 
+def test_status_prints_the_page_of_one_queue(spark, awkward_dir, capsys):
+    command("status", data_dir=awkward_dir, repository="acme/app", branch="Main")
+    assert re.findall("Status for .*", capsys.readouterr().out) == ["Status for acme/app (Main)"]
+    command("status", data_dir=awkward_dir, repository="acme/none")
+    assert capsys.readouterr().out == "No poll of acme/none (main) has landed.\n"
+
+
+def test_collected_snapshots_give_the_same_reports_as_the_chain(spark, awkward_dir, tmp_path):
+    def reports(output):
+        return {queue.name: csv_lines(queue) for queue in output.glob("reports/queue=*")}
+
+    assert command("store_reports", output=tmp_path / "live") == 1
+    command("continuous_collection", data_dir=awkward_dir, output=tmp_path / "live")
+    command("store_reports", output=tmp_path / "live")
+    command("responses_to_hour_chart", data_dir=awkward_dir, output=tmp_path / "chain")
+    assert reports(tmp_path / "live") == reports(tmp_path / "chain") != {}
+
+
 def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     command("poll_gaps", data_dir=awkward_dir, output=tmp_path)
     assert assert_matches_definition(spark.read.parquet(str(tmp_path / "poll_gaps")), "poll_gaps", awkward_dir)
