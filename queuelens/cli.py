@@ -64,8 +64,7 @@ def compact(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
 def store_reports(spark: SparkSession, output: str) -> DataFrame:
     """Write one report CSV per queue from the snapshots that continuous_collection keeps in the same output."""
     store = snapshot_store(spark, output)
-    if not store.folder.exists():
-        raise FileNotFoundError(f"Snapshot store {store.folder.path} does not exist.")
+    store.folder.required()
     _, queues = write_queue_reports(store.read(), output)
     return queues
 

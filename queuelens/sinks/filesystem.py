@@ -26,6 +26,16 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def required(self) -> "Location":
+        """This location, for an input that has to be there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist.")
+        return self
+
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def subfolders(self) -> list[str]:
         system, path = self._resolve()
         return [child.getPath().getName() for child in system.listStatus(path) if child.isDirectory()]

@@ -8,6 +8,7 @@ from queuelens.functions.labels import fill
 from queuelens.functions.paths import file_name, folder_of
 from queuelens.functions.times import DATE_PATTERN, TIME_PATTERN
 from queuelens.operators.ordered import row_count, with_running
+from queuelens.sinks.filesystem import Location
 from queuelens.sources.schemas import REPORT_COLUMNS
 from queuelens.sources.tables import on_all_cores, read_table
 
@@ -29,7 +30,8 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     A report is either one file or, as Spark writes it, a folder of part files that follow each other.
     Large files are read in splits, whose line counts carry the numbering on.
     """
-    pieces = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
+    reader = spark.read.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    pieces = reader.text(Location(spark, path).required().path).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_block_start AS first_byte",
         "monotonically_increasing_id() AS place",

@@ -33,8 +33,8 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's file scans pass over zero-byte files, so these are found as the names that were listed but
     not scanned. Their `modified_at` is unknown.
     """
-    _require_folder(spark, folder)
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    path = Location(spark, folder).required().path
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING").selectExpr(
         "url_decode(replace(regexp_replace(uri, '^([^/]+):///', '$1:/'), '+', '%2B')) AS file_path"
     )
@@ -45,16 +45,11 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land below a folder. Collectors must move them in whole; zero-byte files go unseen."""
-    _require_folder(spark, folder)
-    scan = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
+    path = Location(spark, folder).required().path
+    scan = spark.readStream.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
     return _as_file_rows(scan)
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"Snapshot folder {folder} does not exist.")
-
-
 def _as_file_rows(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "path AS file_path",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuelens.sinks.filesystem import Location
 from queuelens.sources.schemas import TABLES
 
 FILE_STREAM_OPTIONS = {
@@ -13,7 +14,8 @@ FILE_STREAM_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    return spark.read.schema(schema or TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = Location(spark, f"{data_dir}/{name}.parquet").required()
+    return spark.read.schema(schema or TABLES[name]).parquet(table.path)
 
 
 def on_all_cores(texts: DataFrame, *key: str) -> DataFrame:
@@ -27,6 +29,7 @@ def on_all_cores(texts: DataFrame, *key: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None, **options: str) -> DataFrame:
     """The table as a stream of the files that land in it."""
+    table = Location(spark, f"{data_dir}/{name}.parquet").required()
     reader = spark.readStream.schema(schema or TABLES[name]).options(**FILE_STREAM_OPTIONS | options)
-    # A stream's path has to be a folder or a pattern; this pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A stream's path has to be a folder or a pattern, so a single file is named by a pattern.
+    return reader.parquet(table.path if table.is_folder() else f"{data_dir}/{{{name}.parquet}}")

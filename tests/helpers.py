@@ -24,8 +24,12 @@ def run_sql(data_dir, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_table(result).to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -43,9 +47,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir) -> int:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir) -> int:
     """Check names, types and rows against the query's SQL definition; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql_definition(name))
+    actual, expected = _as_table(result), run_sql(data_dir, sql_definition(name))
 
     def shape(table):
         return [(field.name, "list" if pa.types.is_list(field.type) else field.type) for field in table.schema]

@@ -86,8 +86,12 @@ def test_no_report_without_a_valid_file(spark, tmp_path, names):
     assert not (tmp_path / "report").exists()
 
 
-def test_a_missing_folder_fails_the_command(spark, tmp_path, capsys):
-    assert command("report", snapshots=tmp_path / "missing", output=tmp_path) == 1
+@pytest.mark.parametrize(
+    ("name", "option"),
+    [("report", "snapshots"), ("charts", "reports"), ("poll_gaps", "data_dir"), ("stream_report", "data_dir")],
+)
+def test_a_missing_input_fails_the_command(spark, tmp_path, capsys, name, option):
+    assert command(name, **{option: tmp_path / "missing"}, output=tmp_path) == 1
     assert "does not exist" in capsys.readouterr().err
 
 
@@ -131,6 +135,13 @@ def test_loaded_files_are_a_data_folder_for_the_analyses(spark, stats, tmp_path)
     )
 
 
+def test_loaded_files_can_be_streamed(spark, tmp_path):
+    land(tmp_path / "stats", "merge_queue_0.json", '{"timestamp": "2026-01-01T08:00:00", "total_prs": 7}')
+    command("load", snapshots=tmp_path / "stats", output=tmp_path / "history")
+    command("stream_depth_windows", data_dir=tmp_path / "history", output=tmp_path)
+    assert [row.max_prs for row in spark.read.parquet(str(tmp_path / "depth_windows")).collect()] == [7] * 4
+
+
 def test_status_prints_the_page_of_one_queue(spark, awkward_dir, capsys):
     command("status", data_dir=awkward_dir, repository="acme/app", branch="Main")
     assert re.findall("Status for .*", capsys.readouterr().out) == ["Status for acme/app (Main)"]

@@ -1,29 +1,48 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from queuelens.catalog import all_queries, sql_definition
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, assert_same_rows
 
 DEFINED = [name for name in all_queries() if sql_definition(name)]
 UNDEFINED = [name for name in all_queries() if name not in DEFINED]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_definition(all_queries()[name].run(spark, awkward_dir), name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert assert_matches_definition(all_queries()[name].run(spark, sample_dir), name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results that the selected tests need. One small query leaves most cores idle, so several run at once."""
+
+    def run(name, data):
+        return all_queries()[name].run(spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(all_queries()[name].run(spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+def test_result_equals_definition(results, folders, name, data):
+    rows = assert_matches_definition(results[name, data].result(), name, folders[data])
+    assert rows > 0 or data == "empty"
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_queries_return_nothing_on_empty_tables(spark, empty_dir, name):
-    assert all_queries()[name].run(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_other_queries_return_nothing(results, name, data):
+    assert results[name, data].result().num_rows == 0
+
+
+@pytest.mark.parametrize("other", [[], [{"a": 1, "b": 0.5}] * 2, [{"a": 2, "b": 0.5}], [{"a": 1, "b": 0.500001}]])
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([{"a": 1, "b": 0.5}], other)
