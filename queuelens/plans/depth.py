@@ -3,7 +3,7 @@
 Wherever a window spans a whole queue, it runs over daily or hourly summaries and never over the polls.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import (
@@ -34,6 +34,7 @@ def daily_queue_stats(snapshots: DataFrame) -> DataFrame:
             F.expr("count_if(total_prs = 0) AS empty_polls"),
             F.expr("avg(total_prs) AS avg_prs"),
             F.expr("max(total_prs) AS max_prs"),
+            # The complement reverses the order of sizes: greatest size first, then earliest time.
             F.expr("min_by(taken_at, struct(~total_prs, taken_at)) AS peak_at"),
         )
         .withColumn("avg_change", F.col("avg_prs") - F.max("avg_prs").over(day_before))
@@ -66,6 +67,14 @@ def weekday_hour_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _window_part(count: Column, total: Column, peak: Column, frame: WindowSpec) -> Column:
+    return F.struct(count.over(frame).alias("n"), total.over(frame).alias("sum"), peak.over(frame).alias("max"))
+
+
+def _sizes_over(size: str, frame: WindowSpec) -> Column:
+    return _window_part(F.count(size), F.sum(F.col(size).cast("double")), F.max(size), frame)
+
+
 def rolling_depth(snapshots: DataFrame) -> DataFrame:
     """Each poll with the count, mean and peak of its queue's sizes over the trailing 24 hours.
 
@@ -75,18 +84,11 @@ def rolling_depth(snapshots: DataFrame) -> DataFrame:
     """
     polls = sized_polls(snapshots).withColumn("hour", hour_number("taken_at"))
     cell = [*QUEUE, "hour"]
-
-    def figures(count: Column, total: Column, peak: Column, frame) -> Column:
-        return F.struct(*(part.over(frame).alias(name) for name, part in (("n", count), ("sum", total), ("max", peak))))
-
-    def of_sizes(size: str, frame) -> Column:
-        return figures(F.count(size), F.sum(F.col(size).cast("double")), F.max(size), frame)
-
     earlier_hours = Window.partitionBy(*QUEUE).orderBy("hour").rangeBetween(-23, -1)
     whole_hours = (
         polls.groupBy(*cell)
         .agg(F.expr("count(*) AS n"), F.expr("sum(double(total_prs)) AS sum"), F.expr("max(total_prs) AS max"))
-        .select(*cell, figures(F.sum("n"), F.sum("sum"), F.max("max"), earlier_hours).alias("middle"))
+        .select(*cell, _window_part(F.sum("n"), F.sum("sum"), F.max("max"), earlier_hours).alias("middle"))
     )
 
     # Each poll is seen twice: when it enters the window, and a day later, when it leaves.
@@ -98,9 +100,11 @@ def rolling_depth(snapshots: DataFrame) -> DataFrame:
     )
     in_hour = Window.partitionBy(*cell)
     entered = in_hour.orderBy("taken_at")
+    # A poll exactly 24 hours old has left, so at equal times the leaving ones sort beyond the frame.
     not_yet_left = in_hour.orderBy(F.desc("taken_at"), F.expr("leaving_prs IS NOT NULL"))
     return (
-        events.withColumns({"head": of_sizes("total_prs", entered), "tail": of_sizes("leaving_prs", not_yet_left)})
+        events.withColumn("head", _sizes_over("total_prs", entered))
+        .withColumn("tail", _sizes_over("leaving_prs", not_yet_left))
         .where("total_prs IS NOT NULL")
         .join(whole_hours, cell)
         .withColumn("polls_24h", F.expr("head.n + coalesce(middle.n, 0) + tail.n"))

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a job needs more than the default 100 generated classes, so each batch would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts to its session, and their class loader slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

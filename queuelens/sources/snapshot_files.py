@@ -64,12 +64,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
     `front_ci_started_at` is the stored CI start of the first listed entry. `parsed` is the document before
     its texts are decoded, which is cheaper for a plan that needs only its numbers.
     """
-    enclosed = files.withColumn("_loose", computed_once(_parse_enclosed(F.col("content"))))
-    loose = F.get("_loose.items", 0)
-    well_formed = _is_single_object(F.col("_loose"), F.col("content")) & _texts_fit(loose, StructType.fromDDL(SNAPSHOT))
-    has_text = F.col("content").rlike(r"[^ \t\r\n]")
-    timestamp = loose["timestamp"].cast("string")
-    ci_start = F.get(loose["entries"], 0)["ci_status"]["ci_started_at"].cast("string")
+    content, parsed = F.col("content"), F.get("_enclosed.items", 0)
+    well_formed = _is_single_object(F.col("_enclosed"), content) & _texts_fit(parsed, StructType.fromDDL(SNAPSHOT))
+    has_text = content.rlike(r"[^ \t\r\n]")
+    timestamp = parsed["timestamp"].cast("string")
+    ci_start = F.get(parsed["entries"], 0)["ci_status"]["ci_started_at"].cast("string")
 
     reason = (
         F.when(~or_default(well_formed, False), F.when(has_text, "malformed").otherwise("empty"))
@@ -78,10 +77,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(non_empty(ci_start).isNotNull() & F.col("front_ci_started_at").isNull(), "bad_ci_start")
     )
     return (
-        enclosed.withColumns({"taken_at": parse_instant(timestamp), "front_ci_started_at": parse_instant(ci_start)})
+        files.withColumn("_enclosed", computed_once(_parse_enclosed(content)))
+        .withColumns({"taken_at": parse_instant(timestamp), "front_ci_started_at": parse_instant(ci_start)})
         .withColumn("reason", computed_once(reason))
-        .withColumns({"parsed": loose, "document": loose.cast(f"STRUCT<{SNAPSHOT}>")})
-        .drop("_loose")
+        .withColumns({"parsed": parsed, "document": parsed.cast(f"STRUCT<{SNAPSHOT}>")})
+        .drop("_enclosed")
     )
 
 

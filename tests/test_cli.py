@@ -4,6 +4,7 @@ import json
 import os
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -172,6 +173,8 @@ def test_parameters_become_options(spark, awkward_dir, tmp_path):
     assert {row.avg_prs for row in spark.read.parquet(str(tmp_path / "backlog_episodes")).collect()} == {40}
 
 
-def test_help_lists_every_query():
+def test_help_and_documentation_list_every_query():
     text = build_parser().format_help()
     assert all(name in text for name in all_queries())
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == list(all_queries())
