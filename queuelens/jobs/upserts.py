@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import known_name
-from queuelens.functions.times import hour_number, pst_date, pst_hour
+from queuelens.functions.times import pst_date, pst_hour
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.sinks.tables import AppendTable, MergeTable
-from queuelens.sinks.workspace import cut_lineage, materialize, scratch_folder
+from queuelens.sinks.workspace import materialize, scratch_folder
 from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE, SIGHTING_ORDER, STAY, in_stays
 from queuelens.sources.tables import read_table
 
@@ -104,14 +104,11 @@ def state_versions(sightings: DataFrame) -> DataFrame:
     def unchanged(previous: Column, current: Column) -> Column:
         return F.array(*(previous[name] for name in TRACKED)) == F.array(*(current[name] for name in TRACKED))
 
-    periods = streaks(
-        sightings, STAY, SIGHTING_ORDER, hour_number("taken_at"), TRACKED, unchanged, {"sightings": row_count()}
-    )
+    periods = streaks(sightings, STAY, SIGHTING_ORDER, TRACKED, unchanged, {"sightings": row_count()})
     return with_running(
-        cut_lineage(periods.select(*STAY, "first.*", "sightings")),
+        periods.select(*STAY, "first.*", "sightings"),
         STAY,
         SIGHTING_ORDER,
-        hour_number("taken_at"),
         through={"number": row_count()},
         after={"valid_to": Total("min", "taken_at")},
     ).selectExpr(*STAY, "int(number) AS version_no", *TRACKED, "taken_at AS valid_from", "valid_to", "sightings")

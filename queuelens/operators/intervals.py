@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import hour_number
 from queuelens.operators.ordered import Total, with_running
 from queuelens.sinks.workspace import cut_lineage
 
@@ -22,9 +21,7 @@ def with_next_time(
         *keys, F.col(event_time).alias(row_time), F.col(event_time).alias("_event"), F.lit(False).alias("_asks")
     ).distinct()
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(timeline, allowMissingColumns=True)
-    answered = with_running(
-        merged, keys, [row_time, "_asks"], hour_number(row_time), after={name: Total("min", "_event")}
-    )
+    answered = with_running(merged, keys, [row_time, "_asks"], after={name: Total("min", "_event")})
     return answered.where("_asks").select(*rows.columns, name)
 
 
@@ -62,7 +59,6 @@ def covered_points(
         edges.unionByName(marks, allowMissingColumns=True),
         keys,
         ["_time", "_step"],
-        hour_number("_time"),
         through={"_number": Total("sum", F.expr("int(_step = 0)")), "_open": Total("sum", "_step")},
     )
     swept = cut_lineage(swept.where("_step != 0 OR _open > 0"))

@@ -2,8 +2,11 @@
 
 A window partitioned by queue would make a single task sort the busiest queue. These operators cut each
 key's rows into *blocks*, work inside the blocks in parallel, and let only one or two summary rows per
-block meet across the key. The block expression must not decrease along the order; the clock hour of a
-time and a line number divided by a constant are typical. Keys must not be null.
+block meet across the key. Keys must not be null.
+
+By default the blocks are ranges of about equal size, found by sampling, so that even a burst at a single
+instant is split. A caller whose order has small blocks by nature, such as a line number divided by a
+constant, can pass that `block` and save a shuffle. It must not decrease along the order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import ColumnOrName, as_column, or_default
+from queuelens.sinks.workspace import cut_lineage
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -39,6 +43,15 @@ def row_count() -> Total:
     return Total("sum", F.lit(1))
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: ColumnOrName | None) -> DataFrame:
+    if block is not None:
+        # A struct is never null, so a join on it adds no filter to one side, and both can share earlier shuffles.
+        return rows.withColumn("_block", F.struct(as_column(block).alias("number")))
+    # The hash lets a range end among rows that tie. The checkpoint fixes the ranges, which depend on the sample.
+    ranges = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    return cut_lineage(ranges.withColumn("_block", F.spark_partition_id()))
+
+
 def _growing(partition: Sequence[str], order: Sequence[str], backwards: bool, inclusive: bool) -> WindowSpec:
     """A frame that only ever gains rows, which Spark evaluates in one pass."""
     ordering = [F.desc(name) for name in order] if backwards else order
@@ -50,8 +63,8 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: ColumnOrName,
     *,
+    block: ColumnOrName | None = None,
     before: Mapping[str, Total] | None = None,
     through: Mapping[str, Total] | None = None,
     after: Mapping[str, Total] | None = None,
@@ -67,8 +80,7 @@ def with_running(
         for name, total in (totals or {}).items()
     ]
     cell = [*keys, "_block"]
-    # A struct is never null, so the join adds no filter to one side and both can share earlier shuffles.
-    blocked = rows.withColumn("_block", F.struct(as_column(block).alias("number")))
+    blocked = _in_blocks(rows, keys, order, block)
     summaries = blocked.groupBy(*cell).agg(*(total.of_rows().alias(name) for name, total, _, _ in wanted))
 
     carried, results = [], []
@@ -77,17 +89,18 @@ def with_running(
         own_block = total.of_rows().over(_growing(cell, order, backwards, inclusive))
         carried.append(other_blocks.alias(f"_carried_{name}"))
         results.append(total.of_both(F.col(f"_carried_{name}"), own_block).alias(name))
-    return blocked.join(summaries.select(*cell, *carried), cell).select(*rows.columns, *results)
+    # The windows need the rows shuffled by cell in any case. A broadcast could leave them grouped by key alone.
+    return blocked.join(summaries.select(*cell, *carried).hint("merge"), cell).select(*rows.columns, *results)
 
 
 def streaks(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: ColumnOrName,
     traits: Sequence[str],
     continues: Callable[[Column, Column], Column],
     totals: Mapping[str, Total],
+    block: ColumnOrName | None = None,
 ) -> DataFrame:
     """One row per longest run of consecutive rows in which each row `continues` the one before it.
 
@@ -106,7 +119,7 @@ def streaks(
         return flagged.withColumn("_streak", F.count_if("_starts").over(so_far))
 
     in_block = Window.partitionBy(*keys, "_block")
-    points = rows.withColumns({"_block": as_column(block), "_row": F.struct(*order, *traits)})
+    points = _in_blocks(rows, keys, order, block).withColumn("_row", F.struct(*order, *traits))
     pieces = (
         numbered(points, in_block.orderBy(*order), "_row", "_row", F.lit(True))
         .groupBy(*keys, "_block", F.col("_streak").alias("_piece"))

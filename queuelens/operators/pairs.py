@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import hour_number
 from queuelens.operators.joins import with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.sinks.workspace import cut_lineage
@@ -30,7 +29,7 @@ def inversions(rows: DataFrame, keys: Sequence[str], place: str, time: str, tile
         placed,
         keys,
         ["_place"],
-        F.expr(f"_place div {_PLACES_PER_BLOCK}"),
+        block=F.expr(f"_place div {_PLACES_PER_BLOCK}"),
         before={"_latest_ahead": Total("max", "_time"), "_first_place": Total("min", "_place")},
         after={"_earliest_behind": Total("min", "_time"), "_last_place": Total("max", "_place")},
     ).where("_time < _latest_ahead OR _time > _earliest_behind")
@@ -44,14 +43,8 @@ def inversions(rows: DataFrame, keys: Sequence[str], place: str, time: str, tile
     halves = out_of_order.selectExpr(*keys, "_row", "_place", "_time", levels_with_partners).withColumns(
         {"_range": F.expr("shiftright(_place, _level + 1)"), "_in_back": F.expr("getbit(_place, _level)")}
     )
-    one_range = [*keys, "_level", "_range"]
-    numbered = with_running(
-        cut_lineage(halves),
-        one_range,
-        ["_time", "_in_back", "_place"],
-        hour_number("_time"),
-        through={"_number": Total("sum", "_in_back")},
-    )
+    one_range, by_time = [*keys, "_level", "_range"], ["_time", "_in_back", "_place"]
+    numbered = with_running(halves, one_range, by_time, through={"_number": Total("sum", "_in_back")})
     last_tile = f"(_number - 1) div {tile_rows}"
     front = numbered.where("_in_back = 0 AND _number > 0").selectExpr(
         *one_range, "_row AS ahead", "_number AS _partners", f"explode(sequence(0, {last_tile})) AS _tile"

@@ -72,7 +72,7 @@ def time_series(lines: DataFrame, figure: str, lines_per_block: int = LINES_PER_
     """The points of one report column, numbered in file order; lines that leave it empty give none."""
     points = data_lines(lines).where(F.col(figure).isNotNull()).select("report_path", "line_no", "datetime_pst", figure)
     block = F.expr(f"line_no div {lines_per_block}")
-    return with_running(points, ["report_path"], ["line_no"], block, through={"point_no": row_count()}).select(
+    return with_running(points, ["report_path"], ["line_no"], block=block, through={"point_no": row_count()}).select(
         "report_path", "line_no", "point_no", "datetime_pst", tick_label("datetime_pst").alias("tick_label"), figure
     )
 

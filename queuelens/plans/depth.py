@@ -1,20 +1,13 @@
 """How long the queues are: by day, by hour of the week, smoothed, across the fleet, and when unusual.
 
-Wherever a window spans a whole queue, it runs over daily or hourly summaries and never over the polls.
+Wherever a window spans a whole queue, it runs over summaries and never over the polls.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import (
-    half_hour_number,
-    half_hour_start,
-    hour_number,
-    pst_date,
-    pst_hour,
-    seconds_between,
-)
-from queuelens.operators.ordered import Total, row_count, streaks
+from queuelens.functions.times import half_hour_number, half_hour_start, pst_date, pst_hour, seconds_between
+from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.operators.quantiles import with_percentiles
 from queuelens.sources.history import POLL_SECONDS, QUEUE, sized_polls
 from queuelens.sources.tables import read_table
@@ -67,56 +60,45 @@ def weekday_hour_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _window_part(count: Column, total: Column, peak: Column, frame: WindowSpec) -> Column:
-    return F.struct(count.over(frame).alias("n"), total.over(frame).alias("sum"), peak.over(frame).alias("max"))
-
-
-def _sizes_over(size: str, frame: WindowSpec) -> Column:
-    return _window_part(F.count(size), F.sum(F.col(size).cast("double")), F.max(size), frame)
-
-
 def rolling_depth(snapshots: DataFrame) -> DataFrame:
     """Each poll with the count, mean and peak of its queue's sizes over the trailing 24 hours.
 
-    A sliding frame would revisit every row of the window for every poll. Instead the window is put
-    together from three parts that are each read once: the poll's own clock hour so far, the 23 whole
-    hours before, and what is still in range of the same hour yesterday.
+    A sliding frame would revisit every row of the window for every poll. But the window is just the polls
+    that have entered it so far today, and those of yesterday that will leave it later today: two running
+    totals, one forwards and one backwards.
     """
-    polls = sized_polls(snapshots).withColumn("hour", hour_number("taken_at"))
-    cell = [*QUEUE, "hour"]
-    earlier_hours = Window.partitionBy(*QUEUE).orderBy("hour").rangeBetween(-23, -1)
-    whole_hours = (
-        polls.groupBy(*cell)
-        .agg(F.expr("count(*) AS n"), F.expr("sum(double(total_prs)) AS sum"), F.expr("max(total_prs) AS max"))
-        .select(*cell, _window_part(F.sum("n"), F.sum("sum"), F.max("max"), earlier_hours).alias("middle"))
-    )
 
-    # Each poll is seen twice: when it enters the window, and a day later, when it leaves.
-    events = polls.selectExpr(
+    def totals(size: str) -> dict[str, Total]:
+        return {
+            f"{size}_polls": Total("sum", F.expr(f"int({size} IS NOT NULL)")),
+            f"{size}_sum": Total("sum", F.expr(f"double({size})")),
+            f"{size}_max": Total("max", size),
+        }
+
+    # Each poll enters the window, asks what is in it, and leaves it. At equal times the asking comes last.
+    steps = """
+        stack(
+            3,
+            taken_at,                     false, total_prs, NULL,
+            taken_at,                     true,  NULL,      NULL,
+            taken_at + INTERVAL 24 HOURS, false, NULL,      total_prs
+        ) AS (taken_at, asks, entered, leaving)"""
+    events = sized_polls(snapshots).selectExpr("snapshot_id", *QUEUE, "total_prs", steps)
+    answered = with_running(
+        events.withColumn("day", F.to_date("taken_at")),
+        [*QUEUE, "day"],
+        ["taken_at", "asks"],
+        before=totals("entered"),
+        after=totals("leaving"),
+    )
+    return answered.where("asks").selectExpr(
         "snapshot_id",
         *QUEUE,
-        """stack(2, hour, taken_at, total_prs, NULL, hour + 24, taken_at + INTERVAL 24 HOURS, NULL, total_prs)
-           AS (hour, taken_at, total_prs, leaving_prs)""",
-    )
-    in_hour = Window.partitionBy(*cell)
-    entered = in_hour.orderBy("taken_at")
-    # A poll exactly 24 hours old has left, so at equal times the leaving ones sort beyond the frame.
-    not_yet_left = in_hour.orderBy(F.desc("taken_at"), F.expr("leaving_prs IS NOT NULL"))
-    return (
-        events.withColumn("head", _sizes_over("total_prs", entered))
-        .withColumn("tail", _sizes_over("leaving_prs", not_yet_left))
-        .where("total_prs IS NOT NULL")
-        .join(whole_hours, cell)
-        .withColumn("polls_24h", F.expr("head.n + coalesce(middle.n, 0) + tail.n"))
-        .selectExpr(
-            "snapshot_id",
-            *QUEUE,
-            "taken_at",
-            "total_prs",
-            "polls_24h",
-            "(head.sum + coalesce(middle.sum, 0) + coalesce(tail.sum, 0)) / polls_24h AS avg_prs_24h",
-            "greatest(head.max, middle.max, tail.max) AS max_prs_24h",
-        )
+        "taken_at",
+        "total_prs",
+        "entered_polls + leaving_polls AS polls_24h",
+        "(entered_sum + leaving_sum) / (entered_polls + leaving_polls) AS avg_prs_24h",
+        "greatest(entered_max, leaving_max) AS max_prs_24h",
     )
 
 
@@ -155,7 +137,6 @@ def backlog_episodes(snapshots: DataFrame, min_prs: int = BACKLOG_PRS) -> DataFr
         sized_polls(snapshots).withColumn("is_long", F.col("total_prs") >= min_prs),
         QUEUE,
         order=["taken_at", "snapshot_id"],
-        block=hour_number("taken_at"),
         traits=["is_long"],
         continues=continues,
         totals={

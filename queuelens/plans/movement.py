@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import is_failure
-from queuelens.functions.times import hour_number, in_minutes, pst_date, seconds_between
+from queuelens.functions.times import in_minutes, pst_date, seconds_between
 from queuelens.operators.graphs import find_roots
 from queuelens.operators.intervals import with_next_time
 from queuelens.operators.joins import with_group_totals
@@ -27,7 +27,6 @@ def queue_flow(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
         snapshots.select("snapshot_id", *QUEUE, "taken_at").distinct(),
         QUEUE,
         ["taken_at", "snapshot_id"],
-        hour_number("taken_at"),
         before={"previous": Total("max", F.struct("taken_at", "snapshot_id"))},
     )
     steps = cut_lineage(

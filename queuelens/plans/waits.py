@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import is_failure
 from queuelens.functions.labels import shown, wait_label
-from queuelens.functions.times import hour_number, in_minutes, pst_date, seconds_between
+from queuelens.functions.times import in_minutes, pst_date, seconds_between
 from queuelens.operators.intervals import with_next_time
 from queuelens.operators.joins import salted_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
@@ -88,7 +88,6 @@ def requeued_prs(entries: DataFrame) -> DataFrame:
         stays,
         [*QUEUE, "pr_number"],
         ["enqueued_at"],
-        hour_number("enqueued_at"),
         before={"earlier": row_count(), "previous": Total("max", F.struct("enqueued_at", "last_seen", "failed"))},
     )
     return attempts.where("earlier > 0").select(

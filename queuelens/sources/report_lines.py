@@ -40,7 +40,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     is_part = file_name("file_path").startswith("part-")
     lines = pieces.withColumn("report_path", F.when(is_part, folder_of("file_path")).otherwise(F.col("file_path")))
     split = F.expr("struct(length(file_path), file_path, first_byte)")
-    numbered = with_running(lines, ["report_path"], ["place"], split, through={"line_no": row_count()})
+    numbered = with_running(lines, ["report_path"], ["place"], block=split, through={"line_no": row_count()})
     return numbered.select("report_path", "line_no", "line_text")
 
 

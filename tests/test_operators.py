@@ -14,11 +14,19 @@ from queuelens.operators.joins import salted_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.operators.pairs import inversions, repeated_pairs
 from queuelens.operators.quantiles import distribution, with_percentiles
+from tests.helpers import settings
 
 KEYS = "aaaaab"
 PERCENTILES = {"p0": 0, "p50": 50, "p90": 90, "p99": 99}
 
 
+@pytest.fixture(autouse=True)
+def unmerged_partitions(spark):
+    """Otherwise Spark would merge the sampled ranges of these small inputs into a single block."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def chance():
     return random.Random(11)
@@ -32,14 +40,15 @@ def at(step):
     return datetime(2026, 3, 8) + timedelta(minutes=20 * step)
 
 
-def test_running_totals_carry_across_blocks(spark, chance):
+@pytest.mark.parametrize("block", [None, "place div 7"])
+def test_running_totals_carry_across_blocks(spark, chance, block):
     rows = [(chance.choice(KEYS), place, chance.choice([None, *range(-5, 50)])) for place in range(200)]
     rows.append(("lone", 0, None))
     result = with_running(
         spark.createDataFrame(rows, "key STRING, place INT, value INT"),
         ["key"],
         ["place"],
-        F.expr("place div 7"),
+        block=F.expr(block) if block else None,
         before={"earlier": row_count(), "highest": Total("max", "value")},
         through={"sum": Total("sum", "value")},
         after={"lowest": Total("min", "value")},
@@ -55,17 +64,17 @@ def test_running_totals_carry_across_blocks(spark, chance):
     assert tuples(result) == Counter(expected(*row) for row in rows)
 
 
-@pytest.mark.parametrize("block_rows", [1, 6, 1000])
-def test_streaks_do_not_depend_on_the_blocks(spark, chance, block_rows):
+@pytest.mark.parametrize("block", [None, "place", "place div 6", "place div 1000"])
+def test_streaks_do_not_depend_on_the_blocks(spark, chance, block):
     rows = [(chance.choice(KEYS), place, chance.choice("xxxy")) for place in range(300)]
     result = streaks(
         spark.createDataFrame(rows, "key STRING, place INT, colour STRING"),
         ["key"],
         ["place"],
-        F.expr(f"place div {block_rows}"),
         ["colour"],
         lambda previous, row: (previous["colour"] == row["colour"]) & (row["place"] - previous["place"] < 9),
         {"length": row_count()},
+        F.expr(block) if block else None,
     )
     expected = []
     for key, place, colour in sorted(rows):
@@ -77,6 +86,14 @@ def test_streaks_do_not_depend_on_the_blocks(spark, chance, block_rows):
     assert tuples(found) == Counter(map(tuple, expected))
 
 
+def test_a_burst_at_one_instant_is_spread_over_tasks(spark):
+    burst = spark.range(40_000).selectExpr("'a' AS key", "0 AS time", "id")
+    numbered = with_running(burst, ["key"], ["time"], through={"number": row_count()})
+    rows = numbered.select("number", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.number for row in rows) == list(range(1, 40_001))
+    assert len({row.task for row in rows}) >= 4
+
+
 def test_group_totals_reach_every_row(spark, chance):
     rows = [(chance.choice(KEYS), chance.randrange(3000)) for _ in range(3000)]
     frame = spark.createDataFrame(rows, "key STRING, value INT")

@@ -27,13 +27,16 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython|InPandas", plan_of(name))
 
 
-@pytest.mark.parametrize(
-    "name", ["check_duration_stats", "ci_concurrency", "frequent_failing_checks", "backlog_episodes", "rolling_depth"]
-)
+@pytest.mark.parametrize("name", ["check_duration_stats", "ci_concurrency", "frequent_failing_checks"])
 def test_the_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize("name", ["backlog_episodes", "rolling_depth", "pr_stays"])
+def test_the_table_is_not_scanned_again_after_the_checkpoint(plan_of, name):
+    assert "ReadSchema" not in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["queue_summary", "ingest_counts", "stored_rollup_audit"])
 def test_each_document_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
