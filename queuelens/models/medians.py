@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.operators.joins import salted_join
+from queuelens.operators.joins import lookup_join
 from queuelens.operators.quantiles import distribution
 
 
@@ -28,7 +28,7 @@ def predict_by_medians(
     )
     lookups = cases.select(F.struct("*").alias("subject"), F.posexplode(cells).alias(*cell))
     return (
-        salted_join(lookups, model, cell, ["subject"], "left")
+        lookup_join(lookups, model, cell, ["subject"], "left")
         .groupBy("subject")
         .agg(F.expr("coalesce(double(min_by(median, rung) FILTER (WHERE median IS NOT NULL)), 0) AS prediction"))
         .select("subject.*", "prediction")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.checks import is_failure
 from queuelens.functions.times import seconds_between
 from queuelens.models.medians import predict_by_medians
-from queuelens.operators.joins import salted_join
+from queuelens.operators.joins import lookup_join
 from queuelens.sinks.workspace import cut_lineage
 from queuelens.sources.history import QUEUE, STAY, in_stays, sighting
 from queuelens.sources.tables import read_table
@@ -49,7 +49,7 @@ def split_stays(entries: DataFrame, *first_columns: str) -> tuple[DataFrame, Dat
     )
     spans = entries.groupBy(*QUEUE).agg(F.expr("min(taken_at) AS since"), F.expr("max(taken_at) AS until"))
     dated = cut_lineage(
-        salted_join(stays, spans, QUEUE, ["pr_number", "enqueued_at"]).withColumn(
+        lookup_join(stays, spans, QUEUE, ["pr_number", "enqueued_at"]).withColumn(
             "actual_seconds", seconds_between("first_seen", "last_seen").cast("double")
         )
     )

@@ -1,7 +1,7 @@
 """Put per-group figures on the rows of a group, however large the group is.
 
 Adaptive execution does not split a skewed join whose other side was just aggregated on the join key,
-and a window over the group runs in one task. Both operators here add a salt to the key instead.
+and a window over the group runs in one task. The operators here add a salt to the key instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.operators.ordered import Total
+from queuelens.sinks.workspace import cut_lineage
 
 GROUP_SALTS = 1024
 LOOKUP_SALTS = 32
+BROADCAST_BYTES = 32 * 1024**2
 
 
 def _salt(spread_by: Sequence[str], salts: int) -> Column:
@@ -39,14 +41,19 @@ def with_group_totals(
     return salted.join(per_part, part).select(*rows.columns, *totals)
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join with a much smaller table that has one row per key.
 
-    The small side is copied `LOOKUP_SALTS` times. Both sides are then shuffled afresh, which also lets
-    adaptive execution split a hot key further, or broadcast the small side once it has measured it.
+    That table is measured, and broadcast if it is within `BROADCAST_BYTES`. Otherwise it is copied
+    `LOOKUP_SALTS` times and both sides are shuffled afresh, which lets adaptive execution split a hot key
+    further still. The copies are never broadcast, because the planner's size estimate does not count them.
     """
+    per_key = cut_lineage(per_key)
+    (size,) = per_key.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_key), list(keys), how)
     copies = per_key.withColumn("_salt", F.expr(f"explode(sequence(0L, {LOOKUP_SALTS - 1}L))"))
     salted = rows.withColumn("_salt", _salt(spread_by, LOOKUP_SALTS))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

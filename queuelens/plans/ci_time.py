@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.checks import is_failure, known_name
 from queuelens.functions.columns import computed_once, or_default
 from queuelens.functions.times import hour_number, hour_start, in_minutes, pst_date, seconds_between
-from queuelens.operators.joins import salted_join, with_group_totals
+from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total
 from queuelens.operators.quantiles import distribution
 from queuelens.sources.history import CHECK_KEY, STAY, check_runs, distinct_checks, in_stays, sighting
@@ -246,7 +246,7 @@ def fail_fast_savings(checks: DataFrame) -> DataFrame:
     )
     too_late = F.greatest(seconds_between(F.greatest("started_at", "failed_at"), "completed_at"), F.lit(0))
     return (
-        salted_join(check_runs(checks), first_failures, COMMIT, ["check_name", "started_at"], "left")
+        lookup_join(check_runs(checks), first_failures, COMMIT, ["check_name", "started_at"], "left")
         .withColumn("avoidable", F.when(F.col("failed_at").isNotNull(), too_late).otherwise(0))
         .groupBy("repository")
         .agg(

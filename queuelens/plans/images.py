@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.labels import fill, hour_label, tick_label
 from queuelens.functions.times import EPOCH, hour_start, in_hours, seconds_between
-from queuelens.operators.joins import salted_join
+from queuelens.operators.joins import lookup_join
 from queuelens.plans.charts import hour_grid
 
 
@@ -121,7 +121,7 @@ def _series_marks(rows: DataFrame) -> DataFrame:
 
     by_value = "struct(value, x)"
     columns = (
-        salted_join(points, axes, chart, ["line_no"])
+        lookup_join(points, axes, chart, ["line_no"])
         .withColumn("x", x_of(F.col("hours")))
         .withColumn("mark", F.expr("struct(x, value, double(NULL) AS label)"))
         .groupBy(*chart, "since", "until", F.floor("x"))

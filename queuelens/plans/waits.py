@@ -7,7 +7,7 @@ from queuelens.functions.checks import is_failure
 from queuelens.functions.labels import shown, wait_label
 from queuelens.functions.times import in_minutes, pst_date, seconds_between
 from queuelens.operators.intervals import with_next_time
-from queuelens.operators.joins import salted_join, with_group_totals
+from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.operators.quantiles import distribution
 from queuelens.sources.history import (
@@ -108,7 +108,7 @@ def estimate_accuracy(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     with_end = with_group_totals(sightings, STAY, ENTRY_KEY, {"last_seen": Total("max", "taken_at")})
     last_polls = snapshots.groupBy(*QUEUE).agg(F.expr("max(taken_at) AS last_poll"))
     return (
-        salted_join(with_end.where("estimate > 0"), last_polls, QUEUE, ENTRY_KEY)
+        lookup_join(with_end.where("estimate > 0"), last_polls, QUEUE, ENTRY_KEY)
         .where("last_seen < last_poll")
         .withColumn("error", F.col("estimate") - seconds_between("taken_at", "last_seen"))
         .groupBy(*QUEUE, "entry_index")

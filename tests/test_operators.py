@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.graphs import connected_components, find_roots
 from queuelens.operators.intervals import covered_points, with_next_time
-from queuelens.operators.joins import salted_join, with_group_totals
+from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.operators.pairs import inversions, repeated_pairs
 from queuelens.operators.quantiles import distribution, with_percentiles
@@ -103,10 +103,15 @@ def test_group_totals_reach_every_row(spark, chance):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_join(spark, chance, how):
+@pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_lookup_join_equals_the_plain_join(spark, chance, monkeypatch, capsys, how, limit, strategy):
+    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", limit)
     rows = spark.createDataFrame([(chance.choice(KEYS), n) for n in range(200)], "key STRING, n INT")
     per_key = spark.createDataFrame([("a", 1), ("z", 2)], "key STRING, extra INT")
-    assert tuples(salted_join(rows, per_key, ["key"], ["n"], how)) == tuples(rows.join(per_key, "key", how))
+    joined = lookup_join(rows, per_key, ["key"], ["n"], how)
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert tuples(joined) == tuples(rows.join(per_key, "key", how))
 
 
 def test_distribution_picks_exact_places(spark, chance):

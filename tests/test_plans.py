@@ -12,7 +12,9 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
+def plan_of(spark, awkward_dir, capsys, monkeypatch):
+    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", 0)
+
     def explain(name):
         result = all_queries()[name].run(spark, awkward_dir)
         with settings(spark, AS_IF_LARGE):
