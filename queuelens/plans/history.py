@@ -46,7 +46,8 @@ def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFram
     """The flat history as nested snapshot documents, each entry's CI summary recomputed from its checks.
 
     Nothing is gathered beyond what makes up one document. Entries and checks that belong to no snapshot
-    are left out.
+    are left out. The lists must never be broadcast: they are many times larger than the compressed files
+    by which the planner judges their size.
     """
     check = F.struct(
         known_name("check_name").alias("name"),
@@ -77,14 +78,14 @@ def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFram
     )
     entry_lists = (
         entries.distinct()
-        .join(check_lists, list(ENTRY_KEY), "left")
+        .join(check_lists.hint("merge"), list(ENTRY_KEY), "left")
         .groupBy("snapshot_id")
         .agg(_in_list_order("entry_index", entry).alias("entries"))
     )
     return (
         snapshots.select("snapshot_id", "file_name", "taken_at", *QUEUE)
         .distinct()
-        .join(entry_lists, "snapshot_id", "left")
+        .join(entry_lists.hint("merge"), "snapshot_id", "left")
         .select(
             "snapshot_id",
             "file_name",

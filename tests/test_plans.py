@@ -5,6 +5,7 @@ import re
 import pytest
 
 from queuelens.catalog import all_queries
+from queuelens.plans.history import read_history, rebuilt_documents
 from tests.helpers import settings
 
 ANALYSES = [name for name, query in all_queries().items() if ".plans." in query.run.__module__]
@@ -60,6 +61,11 @@ def test_unused_fields_stay_on_disk(plan_of, name, unread):
     assert schemas and not any(unread in schema for schema in schemas)
 
 
+def test_gathered_lists_are_not_broadcast_however_small_their_files(spark, awkward_dir, capsys):
+    rebuilt_documents(*read_history(spark, awkward_dir)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 
