@@ -15,7 +15,8 @@ from queuelens.sources.schemas import TABLES
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # Left to itself, DuckDB spills into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
