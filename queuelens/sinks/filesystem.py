@@ -32,6 +32,11 @@ class Location:
             raise FileNotFoundError(f"{self.path} does not exist.")
         return self
 
+    def qualified(self) -> "Location":
+        """The same location with its scheme and whole path, which mean the same on every machine."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
     def is_folder(self) -> bool:
         system, path = self._resolve()
         return system.getFileStatus(path).isDirectory()
@@ -44,12 +49,16 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def create_new_folder(self) -> "Location":
+        """Create a folder where there is nothing yet, and return it qualified."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create_folder()
+        return self.qualified()
+
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
+        system, path = self.create_new_folder()._resolve()
         system.deleteOnExit(path)
 
     def move_to(self, target: "Location") -> None:
