@@ -30,17 +30,26 @@ def _two_digits(number: ColumnOrName) -> Column:
     return F.lpad(as_column(number).cast("string"), 2, "0")
 
 
+def _small_decimal(number: Column) -> Column:
+    return F.call_function("format_number", number, F.lit("0.0"))
+
+
 def one_decimal(number: ColumnOrName) -> Column:
     """One decimal, no digit grouping. The exact binary value decides, and true ties go to even."""
-    return F.call_function("format_number", as_column(number), F.lit("0.0"))
+    number = as_column(number)
+    # Java prints only as many digits of a large double as tell it from its neighbours. Its two halves are exact.
+    high = F.floor(number / 2**32)
+    tenths = high.cast("decimal(20,0)") * (10 * 2**32) + F.rint((number - high * float(2**32)) * 10).cast("bigint")
+    exact = (tenths / 10).cast("decimal(32,1)").cast("string")
+    return F.when(F.abs(number).between(float(2**40), float(2**90)), exact).otherwise(_small_decimal(number))
 
 
 def wait_label(seconds: ColumnOrName) -> Column:
     """A waiting time in whole minutes below an hour, in hours below a day, and in days beyond."""
     hours = in_hours(seconds)
     return (
-        F.when(hours >= 24, fill("{} days", one_decimal(hours / 24)))
-        .when(hours >= 1, fill("{} hours", one_decimal(hours)))
+        F.when(hours >= 24, fill("{} days", _small_decimal(hours / 24)))
+        .when(hours >= 1, fill("{} hours", _small_decimal(hours)))
         .otherwise(fill("{} minutes", in_minutes(seconds).cast("bigint")))
     )
 

@@ -67,6 +67,7 @@ def test_wait_labels_change_unit_at_an_hour_and_a_day(spark):
 def test_one_decimal_goes_by_the_exact_binary_value(spark):
     chance = random.Random(3)
     numbers = [step / 20 for step in range(-500, 500)] + [chance.uniform(-1e9, 1e9) for _ in range(300)]
+    numbers += [2.0**62, -(2.0**63), 2**50 + 0.25, *(chance.uniform(-1, 1) * 2**power for power in range(35, 80))]
     assert apply(spark, labels.one_decimal, "DOUBLE", numbers) == {number: f"{number:.1f}" for number in numbers}
 
 
