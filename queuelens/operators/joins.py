@@ -15,6 +15,7 @@ from queuelens.sinks.workspace import cut_lineage
 GROUP_SALTS = 1024
 LOOKUP_SALTS = 32
 BROADCAST_BYTES = 32 * 1024**2
+LISTED_IDS = 10_000
 
 
 def _salt(spread_by: Sequence[str], salts: int) -> Column:
@@ -57,3 +58,14 @@ def lookup_join(
     copies = per_key.withColumn("_salt", F.expr(f"explode(sequence(0L, {LOOKUP_SALTS - 1}L))"))
     salted = rows.withColumn("_salt", _salt(spread_by, LOOKUP_SALTS))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The rows whose whole-number column `name` has one of some distinct ids.
+
+    Up to `LISTED_IDS` of them become a filter, by which a scan skips whatever holds none. More are joined.
+    """
+    listed = [f"{number}L" for (number,) in ids.limit(LISTED_IDS + 1).collect()]
+    if len(listed) > LISTED_IDS:
+        return lookup_join(rows, ids, [name], [name])
+    return rows.where(f"{name} IN ({', '.join(listed) or 'NULL'})")

@@ -7,8 +7,9 @@ from queuelens.functions.checks import PREVIEW_CHECKS, SUMMARY_COUNTS, UNKNOWN_S
 from queuelens.functions.columns import list_length, non_empty, or_default
 from queuelens.functions.labels import fill, shown
 from queuelens.functions.times import date_text, parse_instant, time_text
+from queuelens.operators.joins import with_ids
 from queuelens.sources.history import QUEUE
-from queuelens.sources.responses import polls, read_responses, with_snapshot_entries
+from queuelens.sources.responses import each_once, polls, read_responses, with_snapshot_entries
 
 DEFAULT_BRANCH = "main"
 SHORT_SHA_LENGTH = 7
@@ -31,17 +32,11 @@ CHECK = "        {} {}: {}"
 MORE_CHECKS = "        ... and {} more"
 
 
-def latest_snapshots(responses: DataFrame) -> DataFrame:
-    """Each queue's newest poll, failed or not.
-
-    A narrow first pass finds how far back those polls reach, so that the scan of the bodies can skip older
-    files. Each of its tasks then passes on only one candidate per queue.
-    """
-    deliveries = polls(responses)
-    last_polls = deliveries.groupBy(*QUEUE).agg(F.expr("max(polled_at) AS last_poll"))
-    recent = deliveries.where(F.col("polled_at") >= last_polls.select(F.min("last_poll")).scalar())
-    newest = F.expr("max_by(struct(polled_at, fault, fetched, total_prs, nodes), struct(polled_at, response_id))")
-    return with_snapshot_entries(recent.groupBy(*QUEUE).agg(newest.alias("poll")).select(*QUEUE, "poll.*"))
+def latest_snapshots(responses: DataFrame, with_checks: bool = True) -> DataFrame:
+    """Each queue's newest poll, failed or not. It is picked by narrow columns, so no other body is ever moved."""
+    newest = polls(responses).groupBy(*QUEUE).agg(F.expr("max(struct(polled_at, response_id)) AS newest"))
+    winners = with_ids(responses, newest.select("newest.response_id"), "response_id")
+    return with_snapshot_entries(each_once(polls(winners)), with_checks)
 
 
 def _entry_view(entry: Column) -> dict[str, Column]:
@@ -71,7 +66,7 @@ def queue_status_view(responses: DataFrame, branch: str = DEFAULT_BRANCH) -> Dat
 
     An empty or unreachable queue keeps one row, with ordinal 0.
     """
-    listed = latest_snapshots(responses.where(F.col("branch") == branch)).selectExpr(
+    listed = latest_snapshots(responses.where(F.col("branch") == branch), with_checks=False).selectExpr(
         "repository", "total_prs", "posexplode_outer(entries) AS (entry_index, entry)"
     )
     is_entry = F.col("entry_index").isNotNull()
@@ -123,4 +118,4 @@ def status_pages(responses: DataFrame) -> DataFrame:
 
 
 def run_queue_status_view(spark: SparkSession, data_dir: str, branch: str = DEFAULT_BRANCH) -> DataFrame:
-    return queue_status_view(read_responses(spark, data_dir), branch)
+    return queue_status_view(read_responses(spark, data_dir, check_fields=("status", "startedAt")), branch)

@@ -66,14 +66,14 @@ def checks_of(node: Column) -> Column:
     return node["headCommit"]["statusCheckRollup"]["contexts"]["nodes"]
 
 
-def snapshot_entry(node: Column, polled_at: Column) -> Column:
+def snapshot_entry(node: Column, polled_at: Column, with_checks: bool = True) -> Column:
     """A raw entry in the shape that snapshot documents have. Its wait is measured at the poll."""
     request, commit, checks = node["pullRequest"], node["headCommit"], checks_of(node)
     ci_status = F.struct(
         commit["statusCheckRollup"]["state"].alias("overall_state"),
         iso_text(earliest_start(checks["startedAt"])).alias("ci_started_at"),
         *status_counts(checks["status"]),
-        F.coalesce(F.transform(checks, common_check), F.array()).alias("checks"),
+        *([F.coalesce(F.transform(checks, common_check), F.array()).alias("checks")] if with_checks else []),
     )
     return F.struct(
         node["position"].alias("position"),
@@ -92,7 +92,7 @@ def snapshot_entry(node: Column, polled_at: Column) -> Column:
     )
 
 
-def with_snapshot_entries(unwrapped: DataFrame) -> DataFrame:
-    """Replace the `nodes` of `polls` by snapshot `entries`. A failed fetch has none."""
-    entries = F.transform("nodes", lambda node: snapshot_entry(node, F.col("polled_at")))
+def with_snapshot_entries(unwrapped: DataFrame, with_checks: bool = True) -> DataFrame:
+    """Replace the `nodes` of `polls` by snapshot `entries`, whose check lists are optional. A failed fetch has none."""
+    entries = F.transform("nodes", lambda node: snapshot_entry(node, F.col("polled_at"), with_checks))
     return unwrapped.withColumn("entries", F.when(F.col("fetched"), entries).otherwise(F.array())).drop("nodes")
