@@ -25,6 +25,33 @@ def with_next_time(
     return answered.where("_asks").select(*rows.columns, name)
 
 
+def busy_parts(spans: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each span once for every part of it in which some run of its key is active: `busy_from` and `busy_until`.
+
+    Both tables have a `start` before their `end`. Runs that overlap are merged into stretches, and a sweep
+    numbers those and tells each span its range of numbers. So a span meets only the stretches that it touches.
+    """
+    longest = runs.groupBy(*keys, "start").agg(F.max("end").alias("end"))
+    pieces = with_running(longest, keys, ["start"], before={"_reach": Total("max", "end")}).selectExpr(
+        *keys, "start AS _time", "end AS _end", "int(_reach IS NULL OR _reach < start) AS _opens", "false AS _asks"
+    )
+    edges = spans.selectExpr(*keys, "struct(*) AS _span", "stack(2, start, end) AS _time", "true AS _asks")
+    merged = pieces.unionByName(edges, allowMissingColumns=True)
+    swept = cut_lineage(with_running(merged, keys, ["_time", "_asks"], through={"_number": Total("sum", "_opens")}))
+
+    numbered = [*keys, "_number"]
+    bounds = F.min("_time").alias("_from"), F.max("_end").alias("_to")
+    # Shuffled afresh, the stretches let adaptive execution split the join for one that very many spans touch.
+    stretches = cut_lineage(swept.where("NOT _asks").groupBy(*numbered).agg(*bounds))
+    ranges = swept.where("_asks").groupBy("_span").agg(F.expr("sequence(min(_number), max(_number)) AS _numbers"))
+    return (
+        ranges.select("_span.*", F.explode("_numbers").alias("_number"))
+        .join(stretches, numbered)
+        .selectExpr(*spans.columns, "greatest(start, _from) AS busy_from", "least(end, _to) AS busy_until")
+        .where("busy_from < busy_until")
+    )
+
+
 def covered_points(
     points: DataFrame,
     spans: DataFrame,

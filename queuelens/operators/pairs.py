@@ -14,75 +14,113 @@ TILE_ROWS = 256
 _PLACES_PER_BLOCK = 4096
 
 
-def inversions(rows: DataFrame, keys: Sequence[str], place: str, time: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The pairs (`ahead`, `behind`) of a list in which the row ahead has the strictly later time.
+def out_of_order(rows: DataFrame, keys: Sequence[str], place: str, time: str, label: str) -> DataFrame:
+    """The rows of each list that are ahead of one with an earlier time, or behind one with a later time.
 
-    `keys` name the list and `place`, an int, orders it. The work grows with the number of such pairs,
-    not with the square of the list's length. Rows that are in order with all others are dropped first.
-    Then, as in merge sort, any two places part at exactly one level, into the front and back half of
-    an aligned range. With the back half numbered by time, a front row's partners are numbers 1 to k.
+    `keys` name the list and `place`, a whole number, orders it. The rows gain a `rank` among those that are left,
+    from 0, and `earliest_passed`: the earliest time behind them that is before their own and has another label.
+
+    The earliest row behind is a running minimum. Whenever that meets a row with another label, one of the two
+    loses, and the earliest loser is the earliest row whose label is not the minimum's.
+    """
+    block, own = F.expr(f"{place} div {_PLACES_PER_BLOCK}"), F.struct(time, label)
+    neighbours = with_running(
+        rows, keys, [place], block=block, before={"_latest": Total("max", time)}, after={"_first": Total("min", own)}
+    )
+    left = cut_lineage(neighbours.where(f"{time} < _latest OR {time} > _first.{time}"))
+    differs = F.col("_first")[label] != F.col(label)
+    loser = Total("min", F.when(differs, F.greatest(time, F.col("_first")[time])))
+    ranked = with_running(left, keys, [place], block=block, before={"rank": row_count()}, after={"_second": loser})
+    earliest = F.when(differs, F.col("_first")[time]).otherwise(F.col("_second"))
+    return ranked.select(*rows.columns, "rank", F.when(earliest < F.col(time), earliest).alias("earliest_passed"))
+
+
+def labels_passed(
+    rows: DataFrame, list_id: str, owner: Sequence[str], time: str, label: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """For each `owner` among the rows of `out_of_order`: how many other labels it has `passed`, in any list.
+
+    The owner's columns include the time and the label. Lists that hold the same owners in the same order count
+    once. As in merge sort, any two ranks part at exactly one level, into the front and back half of an aligned
+    range. With the back half numbered by time, a front row has passed numbers 1 to k. So k is simply added up,
+    unless a label could be counted twice: where the owner passes others more than once, or a label recurs in
+    its list. Only those pairs are listed.
     """
-    placed = rows.select(
-        *keys, F.struct("*").alias("_row"), F.expr(f"{place} + 2147483648 AS _place"), F.col(time).alias("_time")
+    prints = (F.bit_xor(F.xxhash64(F.lit(seed), "rank", *owner)).alias(f"_print_{seed}") for seed in range(2))
+    lists = rows.groupBy(list_id).agg(
+        *prints, F.max("rank").alias("_last"), (F.count_distinct(label) < F.count("*")).alias("_any_recurs")
     )
-    out_of_order = with_running(
-        placed,
-        keys,
-        ["_place"],
-        block=F.expr(f"_place div {_PLACES_PER_BLOCK}"),
-        before={"_latest_ahead": Total("max", "_time"), "_first_place": Total("min", "_place")},
-        after={"_earliest_behind": Total("min", "_time"), "_last_place": Total("max", "_place")},
-    ).where("_time < _latest_ahead OR _time > _earliest_behind")
-
-    levels_with_partners = """
-        explode(filter(sequence(0, 31), level -> if(
-            getbit(_place, level) = 1,
-            _time < _latest_ahead AND shiftright(_first_place, level) < shiftright(_place, level),
-            _time > _earliest_behind AND shiftright(_last_place, level) > shiftright(_place, level)
-        ))) AS _level"""
-    halves = out_of_order.selectExpr(*keys, "_row", "_place", "_time", levels_with_partners).withColumns(
-        {"_range": F.expr("shiftright(_place, _level + 1)"), "_in_back": F.expr("getbit(_place, _level)")}
+    firsts = lists.groupBy(*lists.columns[1:]).agg(F.min(list_id).alias(list_id)).drop("_print_0", "_print_1")
+    kept = with_group_totals(rows.join(cut_lineage(firsts), list_id), [list_id, label], ["rank"], {"_n": row_count()})
+    passes = F.col("earliest_passed").isNotNull()
+    kept = with_group_totals(kept, owner, [list_id, "rank"], {"_passings": Total("sum", passes.cast("int"))})
+
+    # Labels that recur are numbered apart from the others, and a front row looks at both kinds.
+    lanes = F.expr("if(_in_back = 1, array(_n > 1), array_distinct(array(false, _any_recurs)))")
+    halves = (
+        kept.withColumn("_level", F.expr("explode(sequence(0, length(bin(_last)) - 1))"))
+        .withColumns({"_range": F.expr("shiftright(rank, _level + 1)"), "_in_back": F.expr("getbit(rank, _level)")})
+        .where(F.expr("_in_back = 1") | passes)
+        .withColumn("_recurs", F.explode(lanes))
+        .select(list_id, *owner, "rank", "_passings", "_level", "_range", "_in_back", "_recurs")
     )
-    one_range, by_time = [*keys, "_level", "_range"], ["_time", "_in_back", "_place"]
-    numbered = with_running(halves, one_range, by_time, through={"_number": Total("sum", "_in_back")})
+    one_range, by_time = [list_id, "_level", "_range", "_recurs"], [time, "_in_back", "rank"]
+    numbered = cut_lineage(with_running(halves, one_range, by_time, through={"_number": Total("sum", "_in_back")}))
+    front, countable = numbered.where("_in_back = 0 AND _number > 0"), F.expr("_passings = 1 AND NOT _recurs")
+
     last_tile = f"(_number - 1) div {tile_rows}"
-    front = numbered.where("_in_back = 0 AND _number > 0").selectExpr(
-        *one_range, "_row AS ahead", "_number AS _partners", f"explode(sequence(0, {last_tile})) AS _tile"
+    back = numbered.where("_in_back = 1").selectExpr(
+        *one_range, f"{label} AS _other", "_number AS _its_number", f"{last_tile} AS _tile"
+    )
+    listed = (
+        front.where(~countable)
+        .withColumn("_tile", F.expr(f"explode(sequence(0, {last_tile}))"))
+        .join(back, [*one_range, "_tile"])
+        .where(f"_its_number <= _number AND _other != {label}")
+        .groupBy(*owner)
+        .agg(F.count_distinct("_other"))
     )
-    back = numbered.where("_in_back = 1").selectExpr(*one_range, "_row AS behind", "_number", f"{last_tile} AS _tile")
-    return front.join(back, [*one_range, "_tile"]).where("_number <= _partners").select("ahead", "behind")
+    counted = front.where(countable).select(*owner, "_number")
+    return counted.union(listed).groupBy(*owner).agg(F.sum("_number").alias("passed"))
 
 
 def repeated_pairs(
-    members: DataFrame, keys: Sequence[str], basket: str, item: str, tile_rows: int = TILE_ROWS
+    members: DataFrame,
+    keys: Sequence[str],
+    basket: str,
+    item: str,
+    tile_rows: int = TILE_ROWS,
+    group: str | None = None,
 ) -> DataFrame:
     """Per key, the pairs of items that share two or more baskets; `members` must have no repeated rows.
 
     The result has `item_a` < `item_b`, the `shared` number of baskets, and each item's own number of
-    baskets, `baskets_a` and `baskets_b`.
+    baskets, `baskets_a` and `baskets_b`. If the items have a `group`, only pairs across groups are wanted,
+    and it orders them instead. A basket's greatest group is never joined with itself.
 
     This is the prefix filter for set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each
     item sets its largest basket aside. Items that share two baskets still meet in the smaller one, so
     the largest basket of all yields no candidates. One lookup per candidate then settles the only
     shared basket that can have been missed: the smaller of the two that were set aside.
     """
-    sized = with_group_totals(members, [*keys, basket], [item], {"_size": row_count()})
+    group = group or item
+    sized = with_group_totals(members, [*keys, basket], [item], {"_size": row_count(), "_top": Total("max", group)})
     ranked = sized.withColumn("_rank", F.struct("_size", basket))
     described = with_group_totals(
         ranked, [*keys, item], [basket], {"_baskets": row_count(), "_aside": Total("max", "_rank")}
     )
     prefixes = cut_lineage(described.where("_size > 1 AND _rank < _aside"))
 
-    def side(suffix: str, tile: str) -> DataFrame:
+    def side(rows: DataFrame, suffix: str, tile: str) -> DataFrame:
         renamed = f"{item} AS item_{suffix}", f"_baskets AS baskets_{suffix}", f"_aside AS _aside_{suffix}"
-        return prefixes.selectExpr(*keys, basket, *renamed, f"{tile} AS _tile")
+        return rows.selectExpr(*keys, basket, *renamed, f"{group} AS _group_{suffix}", f"{tile} AS _tile")
 
     last_tile = f"_size div {tile_rows}"
     pair = [*keys, "item_a", "item_b", "baskets_a", "baskets_b"]
     candidates = (
-        side("a", f"explode(sequence(0, {last_tile}))")
-        .join(side("b", f"pmod(xxhash64({item}), {last_tile} + 1)"), [*keys, basket, "_tile"])
-        .where("item_a < item_b")
+        side(prefixes.where(f"{group} < _top"), "a", f"explode(sequence(0, {last_tile}))")
+        .join(side(prefixes, "b", f"pmod(xxhash64({item}), {last_tile} + 1)"), [*keys, basket, "_tile"])
+        .where("_group_a < _group_b")
         .groupBy(
             *pair,
             F.expr(f"least(_aside_a, _aside_b).{basket}").alias(basket),

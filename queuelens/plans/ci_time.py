@@ -7,14 +7,11 @@ from queuelens.functions.checks import is_failure, known_name
 from queuelens.functions.columns import computed_once, or_default
 from queuelens.functions.times import hour_number, hour_start, in_minutes, pst_date, seconds_between
 from queuelens.operators.joins import lookup_join, with_group_totals
-from queuelens.operators.ordered import Total
+from queuelens.operators.ordered import Total, with_running
 from queuelens.operators.quantiles import distribution
-from queuelens.sources.history import CHECK_KEY, STAY, check_runs, distinct_checks, in_stays, sighting
+from queuelens.sources.history import CHECK, CHECK_KEY, COMMIT, STAY, check_runs, distinct_checks, in_stays, sighting
 from queuelens.sources.tables import read_table
 
-CHECK = ("repository", "check_name")
-COMMIT = ("repository", "commit_sha")
-
 # The statuses of a check run that has not started, of one that has not finished, and of any unfinished check.
 WAITING_STATUSES = ("QUEUED", "WAITING")
 ACTIVE_STATUSES = (*WAITING_STATUSES, "IN_PROGRESS")
@@ -97,8 +94,8 @@ def critical_checks(checks: DataFrame) -> DataFrame:
 def ci_concurrency(checks: DataFrame) -> DataFrame:
     """Runner demand per repository and hour: active runs, busy time and the most runs at one instant.
 
-    A sweep over starts and ends runs inside each hour. Only the hours' net changes are then summed per
-    repository, to find how many runs each hour inherits; a long run is never copied into its hours.
+    A sweep over starts and ends runs inside each hour, and over several tasks in a busy one. Only the hours' net
+    changes are then summed per repository, to find how many runs each hour inherits; a long run is never copied.
     """
     # A run that ends on the full hour ends in the hour before.
     events = (
@@ -110,7 +107,7 @@ def ci_concurrency(checks: DataFrame) -> DataFrame:
     )
     rest_of_hour = seconds_between("instant", hour_start(F.expr("hour + 1")))
     hours = (
-        events.withColumn("level", F.sum("change").over(Window.partitionBy("repository", "hour").orderBy("instant")))
+        with_running(events, ["repository", "hour"], ["instant"], through={"level": Total("sum", "change")})
         .groupBy("repository", "hour")
         .agg(
             F.expr("sum(change) AS change"),
@@ -238,16 +235,21 @@ def wasted_ci_minutes(entries: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def fail_fast_savings(checks: DataFrame) -> DataFrame:
-    """The CI time each repository would save by cancelling a commit's other checks at its first failure."""
+    """The CI time each repository would save by cancelling a commit's other checks at its first failure.
+
+    The check that failed first saves nothing, and neither do its reruns; of several at one instant, that is the
+    first by name. Another check saves what it ran after the failure, which is all of it if it started later.
+    """
     first_failures = (
         checks.where(is_failure("conclusion") & F.col("completed_at").isNotNull())
         .groupBy(*COMMIT)
-        .agg(F.expr("min(completed_at) AS failed_at"))
+        .agg(F.min(F.struct("completed_at", known_name("check_name").alias("name"))).alias("first"))
+        .selectExpr(*COMMIT, "first.completed_at AS failed_at", "first.name AS failed_check")
     )
     too_late = F.greatest(seconds_between(F.greatest("started_at", "failed_at"), "completed_at"), F.lit(0))
     return (
         lookup_join(check_runs(checks), first_failures, COMMIT, ["check_name", "started_at"], "left")
-        .withColumn("avoidable", F.when(F.col("failed_at").isNotNull(), too_late).otherwise(0))
+        .withColumn("avoidable", F.when(F.expr("check_name != failed_check"), too_late).otherwise(0))
         .groupBy("repository")
         .agg(
             F.expr("count(DISTINCT if(failed_at IS NULL, NULL, commit_sha)) AS failed_commits"),

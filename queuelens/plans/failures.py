@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import is_failure, known_name
+from queuelens.functions.times import in_minutes, seconds_between
 from queuelens.operators.graphs import connected_components
 from queuelens.operators.joins import with_group_totals
-from queuelens.operators.ordered import Total, row_count
+from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.operators.pairs import repeated_pairs
 from queuelens.sinks.workspace import cut_lineage
+from queuelens.sources.history import CHECK, COMMIT, QUEUE
 from queuelens.sources.tables import read_table
 
 # The result columns of `check_failure_rates` and the conclusion that each one counts.
@@ -16,6 +18,7 @@ COUNTED_CONCLUSIONS = {"succeeded": "SUCCESS", "failed": "FAILURE", "cancelled":
 
 # Two checks are linked if they fail together on at least one in this many commits on which either fails.
 LINK_ONE_IN = 5
+BREAKAGE_COMMITS = 2
 
 
 def _named(checks: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def _failures(checks: DataFrame) -> DataFrame:
     return cut_lineage(failing.select("repository", "commit_sha", "check_name").distinct())
 
 
-def _failing_together(failures: DataFrame) -> DataFrame:
-    return repeated_pairs(failures, ["repository"], basket="commit_sha", item="check_name").selectExpr(
+def _failing_together(failures: DataFrame, group: str | None = None) -> DataFrame:
+    return repeated_pairs(failures, ["repository"], basket="commit_sha", item="check_name", group=group).selectExpr(
         "repository",
         "item_a AS check_a",
         "item_b AS check_b",
@@ -107,22 +110,92 @@ def _names_with_delegates(failures: DataFrame) -> DataFrame:
     )
 
 
+def _links_to_pivots(failures: DataFrame) -> DataFrame:
+    """Some links that need no pairing: those that a name's meetings with one pivot per commit already prove.
+
+    A commit's pivot is the name whose failures have most company on average, as the heart of a family has.
+    """
+    crowded = with_group_totals(failures, COMMIT, ["check_name"], {"crowd": row_count()})
+    rated = with_group_totals(crowded, CHECK, ["commit_sha"], {"company": Total("sum", "crowd")})
+    best = Total("max", F.expr("struct(company / failed_commits, failed_commits, check_name)"))
+    return (
+        with_group_totals(cut_lineage(rated), COMMIT, ["check_name"], {"pivot": best})
+        .where("check_name != pivot.check_name")
+        .selectExpr("*", "check_name AS a", "pivot.check_name AS b", "failed_commits + pivot.failed_commits AS n")
+        .groupBy("repository", "a", "b", "n")
+        .agg(F.count("*").alias("met"))
+        .where(f"met >= 2 AND met * {LINK_ONE_IN} >= n - met")
+    )
+
+
+def _regrouped(names: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the groups that links between their names connect, and count each group's names anew."""
+    merged = connected_components(links, ["repository"]).withColumnRenamed("node", "group_name")
+    moved = names.join(merged, ["repository", "group_name"], "left").selectExpr(
+        *CHECK, "delegate", "failed_commits", "coalesce(component, group_name) AS group_name"
+    )
+    return with_group_totals(moved, ["repository", "group_name"], ["check_name"], {"group_size": row_count()})
+
+
 def failure_groups(checks: DataFrame) -> DataFrame:
-    """Each repository's checks in families that fail together, directly or through other checks."""
+    """Each repository's checks in families that fail together, directly or through other checks.
+
+    Twins and pivots gather most of a large family in linear time. Names are then paired across groups only.
+    """
+
+    def of_delegates(names: DataFrame) -> DataFrame:
+        return cut_lineage(failures.join(names.where("check_name = delegate AND failed_commits >= 2"), list(CHECK)))
+
     failures = _failures(checks)
-    names = cut_lineage(_names_with_delegates(failures))
-    delegates = names.where("check_name = delegate AND failed_commits >= 2")
+    twins = cut_lineage(_names_with_delegates(failures).withColumn("group_name", F.col("delegate")))
+    names = cut_lineage(_regrouped(twins, _links_to_pivots(of_delegates(twins))))
+    members = of_delegates(names).selectExpr(
+        *COMMIT, "struct(group_name, check_name) AS check_name", "struct(group_size, group_name) AS family"
+    )
     links = (
-        _failing_together(cut_lineage(failures.join(delegates, ["repository", "check_name"], "left_semi")))
+        _failing_together(members, group="family")
         .where(f"both_failed * {LINK_ONE_IN} >= either_failed")
-        .selectExpr("repository", "check_a AS a", "check_b AS b")
+        .selectExpr("repository", "check_a.group_name AS a", "check_b.group_name AS b")
     )
-    components = connected_components(links, ["repository"]).withColumnRenamed("node", "delegate")
-    grouped = names.join(components, ["repository", "delegate"], "left").withColumn(
-        "group_name", F.coalesce("component", "delegate")
+    return _regrouped(names, links.distinct()).select(*CHECK, "group_name", "group_size", "failed_commits")
+
+
+def check_breakages(checks: DataFrame, min_commits: int = BREAKAGE_COMMITS) -> DataFrame:
+    """The periods in which a check failed on one commit after another, and how long it took to pass again.
+
+    A commit's verdict is its last result, so a rerun that passes clears a failure. The failures of one breakage
+    are exactly those that have the same next success.
+    """
+    check, order = [*QUEUE, "check_name"], ["completed_at", "commit_sha"]
+    verdicts = (
+        _named(checks)
+        .where("completed_at IS NOT NULL AND conclusion IN ('SUCCESS', 'FAILURE')")
+        .groupBy(*check, "commit_sha")
+        .agg(
+            F.expr("max(completed_at) AS completed_at"),
+            F.expr("max(completed_at) <=> max(completed_at) FILTER (WHERE conclusion = 'FAILURE') AS failed"),
+        )
     )
-    sized = with_group_totals(grouped, ["repository", "group_name"], ["check_name"], {"group_size": row_count()})
-    return sized.select("repository", "check_name", "group_name", "group_size", "failed_commits")
+    next_success = Total("min", F.when(~F.col("failed"), F.struct(*order)))
+    return (
+        with_running(verdicts, check, order, after={"recovery": next_success})
+        .where("failed")
+        .groupBy(*check, "recovery")
+        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failed_commits"))
+        .where(F.col("failed_commits") >= min_commits)
+        .selectExpr(
+            *check,
+            "first.commit_sha AS first_commit_sha",
+            "first.completed_at AS broken_at",
+            "failed_commits",
+            "recovery.completed_at AS recovered_at",
+        )
+        .withColumn("recovery_minutes", in_minutes(seconds_between("broken_at", "recovered_at")))
+    )
+
+
+def run_check_breakages(spark: SparkSession, data_dir: str, min_commits: int = BREAKAGE_COMMITS) -> DataFrame:
+    return check_breakages(read_table(spark, data_dir, "entry_checks"), min_commits)
 
 
 def run_check_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from queuelens.operators.graphs import find_roots
 from queuelens.operators.intervals import with_next_time
 from queuelens.operators.joins import with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
-from queuelens.operators.pairs import inversions
+from queuelens.operators.pairs import labels_passed, out_of_order
 from queuelens.sinks.workspace import cut_lineage
 from queuelens.sources.history import ENTRY_KEY, QUEUE, STAY, distinct_entries, in_stays, sighting, stay_sightings
 from queuelens.sources.tables import read_table
@@ -76,17 +76,18 @@ def queue_exits(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def queue_jumps(entries: DataFrame) -> DataFrame:
     """The stays that cut in ahead of pull requests that had joined earlier."""
-    return (
-        inversions(stay_sightings(entries), ["snapshot_id"], "entry_index", "enqueued_at")
-        .where("ahead.pr_number != behind.pr_number")
-        .selectExpr("ahead.*", "behind.pr_number AS overtaken", "behind.enqueued_at AS overtaken_since")
+    listed = stay_sightings(entries)
+    unruly = cut_lineage(out_of_order(listed, ["snapshot_id"], "entry_index", "enqueued_at", "pr_number"))
+    jumps = (
+        unruly.where("earliest_passed IS NOT NULL")
         .groupBy(*STAY)
         .agg(
-            F.expr("count(DISTINCT overtaken) AS prs_overtaken"),
             F.expr("min(taken_at) AS first_seen_ahead"),
-            in_minutes(seconds_between(F.min("overtaken_since"), "enqueued_at")).alias("max_lead_minutes"),
+            in_minutes(seconds_between(F.min("earliest_passed"), "enqueued_at")).alias("max_lead_minutes"),
         )
     )
+    overtaken = labels_passed(unruly, "snapshot_id", STAY, "enqueued_at", "pr_number")
+    return overtaken.withColumnRenamed("passed", "prs_overtaken").join(jumps, list(STAY))
 
 
 def head_blockers(entries: DataFrame, top: int = TOP_BLOCKERS) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from queuelens.functions.checks import is_failure
 from queuelens.functions.labels import shown, wait_label
 from queuelens.functions.times import in_minutes, pst_date, seconds_between
-from queuelens.operators.intervals import with_next_time
+from queuelens.operators.intervals import busy_parts, with_next_time
 from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.operators.quantiles import distribution
+from queuelens.sinks.workspace import cut_lineage
 from queuelens.sources.history import (
+    COMMIT,
     ENTRY_KEY,
     POLL_SECONDS,
     QUEUE,
@@ -57,6 +59,37 @@ def pr_stays(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     return with_next_time(stays, snapshots, QUEUE, "last_seen", "taken_at", "gone_at")
 
 
+def wait_breakdown(entries: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each stay's wait, split into the time before CI, with checks running, between checks and after CI.
+
+    A stay's checks are those of all its test commits. One that a poll saw in progress ran at least until then.
+    """
+    seen = in_stays(entries).groupBy(*STAY, "commit_sha").agg(F.max("taken_at").alias("last_seen"))
+    commits = with_group_totals(seen, STAY, ["commit_sha"], {"end": Total("max", "last_seen")})
+    spans = cut_lineage(commits.selectExpr(*STAY, "commit_sha", "enqueued_at AS start", "end").where("start < end"))
+    run_end = "CASE upper(status) WHEN 'COMPLETED' THEN completed_at WHEN 'IN_PROGRESS' THEN taken_at END"
+    runs = checks.selectExpr(*COMMIT, "started_at AS start", f"{run_end} AS end").where("start < end")
+
+    # The parts that a stay has from different commits may overlap, so each counts only beyond the earlier ones.
+    parts = busy_parts(spans.where("commit_sha IS NOT NULL"), runs, COMMIT)
+    unseen = seconds_between(F.greatest("busy_from", "reach"), F.greatest("busy_until", "reach"))
+    ci = (
+        with_running(parts, STAY, ["busy_from", "commit_sha"], before={"reach": Total("max", "busy_until")})
+        .groupBy(*STAY)
+        .agg(F.min("busy_from").alias("ci_from"), F.max("busy_until").alias("ci_until"), F.sum(unseen).alias("busy"))
+    )
+    ci_from, ci_until, busy = F.coalesce("ci_from", "end"), F.coalesce("ci_until", "end"), F.expr("coalesce(busy, 0)")
+    seconds = {
+        "waited_seconds": seconds_between("enqueued_at", "end"),
+        "before_seconds": seconds_between("enqueued_at", ci_from),
+        "ci_seconds": busy,
+        "between_seconds": seconds_between(ci_from, ci_until) - busy,
+        "after_seconds": seconds_between(ci_until, "end"),
+    }
+    stays = spans.select(*STAY, "end").distinct().join(ci, list(STAY), "left")
+    return stays.select(*STAY, *(exact.cast("double").alias(name) for name, exact in seconds.items()))
+
+
 def wait_percentiles(entries: DataFrame) -> DataFrame:
     """Weekly waiting times for each queue: mean, median, tail and maximum."""
     waits = (
@@ -180,6 +213,10 @@ def run_pr_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr_stays(read_table(spark, data_dir, "queue_entries"), read_table(spark, data_dir, "queue_snapshots"))
 
 
+def run_wait_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wait_breakdown(read_table(spark, data_dir, "queue_entries"), read_table(spark, data_dir, "entry_checks"))
+
+
 def run_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_percentiles(read_table(spark, data_dir, "queue_entries"))
 

@@ -12,7 +12,7 @@ from queuelens.operators.graphs import connected_components, find_roots
 from queuelens.operators.intervals import covered_points, with_next_time
 from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
-from queuelens.operators.pairs import inversions, repeated_pairs
+from queuelens.operators.pairs import labels_passed, out_of_order, repeated_pairs
 from queuelens.operators.quantiles import distribution, with_percentiles
 from tests.helpers import settings
 
@@ -172,14 +172,28 @@ def test_points_see_all_spans_strictly_around_them(spark, chance, top_level):
     assert tuples(result) == Counter((k, t, len(values), min(values)) for k, t, values in around if values)
 
 
-def test_inversions_lists_each_pair_once(spark, chance):
+def overtaking(rows, **options):
+    unruly = out_of_order(rows, ["key"], "place", "time", "label")
+    return unruly, labels_passed(unruly, "key", ["label", "time"], "time", "label", **options)
+
+
+def test_overtaking_is_counted_once_per_label_over_all_lists(spark, chance):
     places = [-(2**31), 2**31 - 1, *chance.sample(range(-20, 20_000), 40), *range(20_000, 20_060)]
-    rows = [(chance.choice(KEYS), place, at(chance.randrange(25))) for place in places]
-    rows += [("sorted", place, at(place // 2)) for place in range(30)]
-    frame = spark.createDataFrame(rows, "key STRING, place INT, time TIMESTAMP_NTZ")
-    result = inversions(frame, ["key"], "place", "time", tile_rows=3).select("ahead.key", "ahead.place", "behind.place")
-    expected = [(a[0], a[1], b[1]) for a, b in combinations(sorted(rows), 2) if a[0] == b[0] and a[2] > b[2]]
-    assert tuples(result) == Counter(expected)
+    rows = [(chance.choice(KEYS), place, at(chance.randrange(8)), chance.randrange(30)) for place in places]
+    rows += [(f"{key} again", place - 1, time, label) for key, place, time, label in rows if place > 0]
+    rows += [(key, place, at(9 - place), 100 + place) for key in ("reversed", "the same") for place in range(9)]
+    rows += [("sorted", place, at(place // 2), place) for place in range(30)]
+    rows += [("namesakes", place, at(time), 1 + (time == 5)) for place, time in enumerate([9, 1, 5, 2])]
+    frame = spark.createDataFrame(rows, "key STRING, place INT, time TIMESTAMP_NTZ, label INT")
+    unruly, counts = overtaking(frame, tile_rows=3)
+    earliest, passed = {}, defaultdict(set)
+    for a, b in combinations(sorted(rows), 2):
+        if a[0] == b[0] and a[2] > b[2] and a[3] != b[3]:
+            earliest[a[:2]] = min(earliest.get(a[:2], b[2]), b[2])
+            passed[a[3], a[2]].add(b[3])
+    found = unruly.select("key", "place", "earliest_passed").dropna()
+    assert tuples(found) == Counter((*row, time) for row, time in earliest.items())
+    assert tuples(counts) == Counter((*owner, len(labels)) for owner, labels in passed.items())
 
 
 def test_repeated_pairs_count_all_shared_baskets(spark, chance):
@@ -207,7 +221,8 @@ def test_one_long_list_costs_only_its_inversions(spark):
     rows = spark.range(length).selectExpr(
         "'a' AS key", "int(id) AS place", f"TIMESTAMP_NTZ '2026-01-01' + {minute} * INTERVAL 1 MINUTE AS time"
     )
-    assert inversions(rows, ["key"], "place", "time").count() == 2 * (length - 2) + 1
+    _, counts = overtaking(rows.selectExpr("*", "place AS label"))
+    assert counts.selectExpr("sum(passed)").first()[0] == 2 * (length - 2) + 1
 
 
 def test_roots_are_found_however_deep(spark, chance):

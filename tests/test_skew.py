@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from queuelens.plans.ci_time import ci_concurrency
 from queuelens.plans.depth import rolling_depth
 from queuelens.plans.failures import failure_groups
+from queuelens.plans.movement import queue_jumps
 from queuelens.plans.outages import false_empty_polls
+from queuelens.plans.waits import wait_breakdown
 from queuelens.sinks.tables import MergeTable
 from tests.helpers import data_files, settings
 
@@ -46,6 +48,33 @@ def test_checks_that_always_fail_together_are_not_paired(spark):
     assert dict(groups.collect()) == {"0": ROWS // 3, str(ROWS // 3): 1}
 
 
+def test_checks_that_each_have_a_failure_of_their_own_are_not_paired(spark):
+    commit = "string(CASE id % 4 WHEN 2 THEN -id WHEN 3 THEN 2 + id div 8 ELSE id % 4 END) AS commit_sha"
+    failing = one_queue(spark, "string(id div 4) AS check_name", commit, "'FAILURE' AS conclusion")
+    assert dict(failure_groups(failing).select("group_name", "group_size").distinct().collect()) == {"0": ROWS // 4}
+
+
+def test_a_reversed_list_in_several_polls_is_counted_without_its_pairs(spark):
+    length = 20_000
+    entries = one_queue(spark, f"int(id % {length}) AS entry_index").withColumns(
+        {
+            "snapshot_id": F.expr(f"id div {length}"),
+            "pr_number": F.col("entry_index"),
+            "enqueued_at": F.expr("TIMESTAMP_NTZ '2026-01-01' - entry_index * INTERVAL 1 MINUTE"),
+        }
+    )
+    exact = f"prs_overtaken = {length - 1} - pr_number AND max_lead_minutes = prs_overtaken"
+    assert queue_jumps(entries).where(exact).count() == length - 1
+
+
+def test_stays_on_one_commit_meet_only_the_runs_of_their_own_time(spark):
+    shared = "'c' AS commit_sha", "taken_at - INTERVAL 2 SECONDS AS enqueued_at", "id AS pr_number"
+    run = "'COMPLETED' AS status", "taken_at AS started_at", "taken_at + INTERVAL 250 MILLISECONDS AS completed_at"
+    rows = one_queue(spark, *shared, *run)
+    exact = "ci_seconds = 0.5 AND between_seconds = 0.75 AND after_seconds = 0.75"
+    assert wait_breakdown(rows, rows).where(exact).count() == ROWS - 2
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "table", "id BIGINT, day INT", ["id"], "day")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
