@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.catalog import all_queries
-from queuelens.jobs.archive import History, archive_table, compact_snapshots
+from queuelens.jobs.archive import Archive, History
 from queuelens.jobs.chain import write_queue_reports
 from queuelens.jobs.charts import write_chart_images, write_hour_chart
-from queuelens.jobs.report import write_report
+from queuelens.jobs.report import Report, write_archive_report, write_report
+from queuelens.jobs.retention import KEEP_DAYS, BoundedHistory
 from queuelens.plans.status import DEFAULT_BRANCH, status_pages
 from queuelens.session import build_session
 from queuelens.sinks.files import write_table
-from queuelens.sources.report_lines import read_report_files
+from queuelens.sinks.filesystem import Location
+from queuelens.sources.report_lines import read_reports
 from queuelens.sources.responses import read_responses
-from queuelens.sources.snapshot_files import read_snapshot_folder, stream_snapshot_folder
+from queuelens.sources.snapshot_files import read_snapshot_folder
 from queuelens.streaming.collection import snapshot_store
-from queuelens.streaming.report import grow_report
+from queuelens.streaming.report import follow_folder
 
 PREVIEW_ROWS = 20
 
@@ -32,19 +34,28 @@ def status(spark: SparkSession, data_dir: str, repository: str, branch: str = DE
     print(found.page if found else f"No poll of {repository} ({branch}) has landed.")
 
 
-def report(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
-    """Write the report CSV of a folder of snapshot files, and show its averages."""
-    result = write_report(read_snapshot_folder(spark, snapshots), output)
+def _outcome(result: Report) -> DataFrame:
     for reason, count in result.skipped.groupBy("reason").count().orderBy("reason").collect():
         print(f"Skipped {count} file(s): {reason}")
-    print(f"Wrote {result.path}" if result.path else "No valid snapshot file, so no report was written.")
+    if result.path:
+        print(f"Wrote {result.path}")
     overall = result.summary.where("scope = 'all'")
     return overall.select("snapshots", "avg_prs_text", "avg_clear_text", "avg_runtime_text")
 
 
+def report(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
+    """Write the report CSV of a folder of snapshot files or exported snapshots, and show its averages."""
+    return _outcome(write_report(read_snapshot_folder(spark, snapshots), output))
+
+
+def report_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Write the report CSV of a compacted archive, and show its averages."""
+    return _outcome(write_archive_report(spark, archive, output))
+
+
 def follow(spark: SparkSession, snapshots: str, output: str, every: str | None = None) -> DataFrame:
     """Add the files that landed in a snapshot folder since the last run to a growing report."""
-    return grow_report(stream_snapshot_folder(spark, snapshots), output, every)
+    return follow_folder(spark, snapshots, output, every)
 
 
 def load(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
@@ -56,9 +67,16 @@ def load(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
 
 def compact(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     """Fold a folder of snapshot files into a daily archive."""
-    archive = archive_table(spark, output)
-    compact_snapshots(read_snapshot_folder(spark, snapshots), archive)
-    return archive.read().drop("document")
+    archive = Archive(spark, output)
+    archive.add(read_snapshot_folder(spark, snapshots))
+    return archive.polls.read().drop("document")
+
+
+def expire(spark: SparkSession, history: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Replace the old dates of a loaded or stored history by daily totals."""
+    bounded = BoundedHistory(spark, Location(spark, history).required().path)
+    bounded.expire(keep_days)
+    return bounded.days()
 
 
 def store_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -70,10 +88,15 @@ def store_reports(spark: SparkSession, output: str) -> DataFrame:
 
 
 def charts(spark: SparkSession, reports: str, output: str) -> DataFrame:
-    """Write the hour chart's data and all images for a report CSV, or for a folder of them."""
-    lines = read_report_files(spark, reports)
-    write_hour_chart(lines, output)
-    return write_chart_images(lines, output).drop("svg")
+    """Write the hour chart's data and all images for a report CSV, a folder of them, or a growing report."""
+    found = read_reports(spark, reports)
+    write_hour_chart(found.rows, output)
+    catalog = write_chart_images(found, output).catalog
+    notices = dict(catalog.groupBy("notice").count().collect())
+    print(f"Drew {notices.pop(None)} chart(s)." if None in notices else "No report has data, so nothing was drawn.")
+    for notice, count in sorted(notices.items()):
+        print(f"{notice} in {count} report(s).")
+    return catalog
 
 
 def _add_command(commands, name: str, function: Callable, purpose: str) -> argparse.ArgumentParser:
@@ -94,7 +117,7 @@ def _add_command(commands, name: str, function: Callable, purpose: str) -> argpa
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="queuelens", description="Merge-queue analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for function in (status, report, follow, store_reports, charts, load, compact):
+    for function in (status, report, report_archive, follow, store_reports, charts, load, compact, expire):
         _add_command(commands, function.__name__, function, function.__doc__)
     for query in all_queries().values():
         command = _add_command(commands, query.name, query.run, query.purpose)

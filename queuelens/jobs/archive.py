@@ -1,12 +1,14 @@
 """Move snapshot files into Parquet: as flat history tables, or as a compact daily archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.columns import list_length
-from queuelens.functions.paths import file_name
+from queuelens.functions.columns import list_length, or_default
+from queuelens.functions.paths import SNAPSHOT_PREFIX, file_name
 from queuelens.functions.times import EPOCH, parse_instant
-from queuelens.sinks.tables import MergeTable
+from queuelens.operators.ordered import row_count, with_running
+from queuelens.sinks.filesystem import Location
+from queuelens.sinks.tables import AppendTable, MergeTable
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
 from queuelens.sources.history import QUEUE
 from queuelens.sources.schemas import SNAPSHOT, TABLES
@@ -29,8 +31,12 @@ QUARANTINE_ROWS = "file_path STRING, reason STRING, modified_at TIMESTAMP_NTZ, c
 ARCHIVE_ROWS = f"""
     repository STRING, branch STRING, taken_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ, copies BIGINT,
     document STRUCT<{SNAPSHOT}>, {_ORIGIN}"""
+ARCHIVED_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, taken_date DATE, name_month DATE"
+SNAPSHOT_IDS = "file_path STRING, snapshot_id BIGINT, name_month DATE"
 
 _FILE = ("file_path", "taken_date")
+_NAMED_FILE = ("file_path", "name_month")
+_SAME_POLL = ("taken_at", "taken_date", *QUEUE)
 _POLL = (*_FILE, "snapshot_id", *QUEUE, "taken_at")
 
 
@@ -38,10 +44,17 @@ def _with_instants(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: parse_instant(name) for name in names})
 
 
+def _name_month() -> Column:
+    """The month in a file's name, or the first of the epoch. Lists of files are laid out by it, to be found by path."""
+    month = F.regexp_extract(file_name("file_path"), f"^{SNAPSHOT_PREFIX}(20[0-9]{{2}}(0[1-9]|1[0-2]))", 1)
+    digits = or_default(month.try_cast("int"), 197001)
+    return F.make_date(F.floor(digits / 100), digits % 100, F.lit(1)).alias("name_month")
+
+
 def _snapshot_rows(valid: DataFrame) -> DataFrame:
-    """The id is a hash of the path, so a reloaded file keeps it. A queue that is not named gets empty names."""
+    """A queue that is not named gets empty names."""
     return valid.withColumn("file_name", file_name("file_path")).selectExpr(
-        *("file_path", "file_name", "xxhash64(file_path) AS snapshot_id", "modified_at AS loaded_at"),
+        *("file_path", "file_name", "snapshot_id", "modified_at AS loaded_at"),
         *("taken_at", "date(taken_at) AS taken_date", "document.total_prs", "document.entries"),
         *(f"coalesce(document.{name}, '') AS {name}" for name in QUEUE),
         "struct(document.repository, document.branch) AS stated_queue",
@@ -79,6 +92,16 @@ class History:
         self.entries = MergeTable(spark, output, "queue_entries.parquet", ENTRY_ROWS, _FILE, "taken_date")
         self.checks = MergeTable(spark, output, "entry_checks.parquet", CHECK_ROWS, _FILE, "taken_date")
         self.quarantine = MergeTable(spark, output, "quarantine", QUARANTINE_ROWS, ["file_path"], "reason")
+        self._ids = AppendTable(spark, self.snapshots.state.path, "ids", SNAPSHOT_IDS, _NAMED_FILE, "name_month")
+
+    def _ids_for(self, files: DataFrame) -> DataFrame:
+        """A path keeps its `snapshot_id` for good. New paths get the next ones, in the order of landing."""
+        paths = files.select("file_path", "modified_at", _name_month())
+        new = paths.join(self._ids.read_partitions(paths), "file_path", "left_anti")
+        (last,) = self._ids.read().agg(F.max("snapshot_id")).first()
+        numbered = with_running(new, [], ["modified_at", "file_path"], through={"number": row_count()})
+        self._ids.append_new(numbered.withColumn("snapshot_id", F.col("number") + (last or 0)))
+        return self._ids.read_partitions(paths).drop("name_month")
 
     def load(self, files: DataFrame) -> None:
         """Load snapshot files. A file that was loaded before has its rows replaced, wherever they were.
@@ -88,7 +111,8 @@ class History:
         document = F.expr("if(reason IS NULL, document, NULL) AS document")
         kept = ("file_path", "modified_at", "reason", rejected_content(), "taken_at", document)
         inspected = cut_lineage(inspect_snapshots(files).select(*kept))
-        snapshots = _snapshot_rows(valid_only(inspected))
+        valid = valid_only(inspected)
+        snapshots = cut_lineage(_snapshot_rows(valid.join(self._ids_for(valid), "file_path")))
         entries = _entry_rows(snapshots)
         earlier = self.snapshots.read().join(inspected, "file_path", "left_semi")
         replaced = snapshots.select(*_FILE).union(earlier.select(*_FILE))
@@ -124,29 +148,71 @@ class History:
         )
 
 
-def archive_table(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, output, "archive", ARCHIVE_ROWS, [*QUEUE, "taken_at", "taken_date"], "taken_date")
+class Archive:
+    """The daily table `archive/`, which holds each poll once and counts its `copies`.
 
+    Beside it lie a list of the files that were taken in, and the files of those polls that have several. When
+    the kept file of such a poll is rewritten, another can thus take its place.
+    """
 
-def compact_snapshots(files: DataFrame, archive: MergeTable) -> None:
-    """Fold snapshot files into a daily archive that holds each poll once and counts its `copies`.
+    def __init__(self, spark: SparkSession, output: str):
+        self.polls = MergeTable(spark, output, "archive", ARCHIVE_ROWS, _SAME_POLL, "taken_date")
+        self._rivals = MergeTable(spark, self.polls.state.path, "rivals", ARCHIVE_ROWS, _FILE, "taken_date")
+        self._files = MergeTable(spark, self.polls.state.path, "files", ARCHIVED_FILES, _NAMED_FILE, "name_month")
 
-    Of a poll's files the one that landed last is kept, and of those the one with the smallest path. A
-    path that is already in the archive is passed over, so only the dates of new files are rewritten.
-    """
+    def add(self, files: DataFrame) -> None:
+        """Take in the files that are new, or have landed again since, and rewrite only the dates of their polls.
 
-    def as_rows(fresh: DataFrame) -> DataFrame:
-        return fresh.selectExpr(
-            "*", "document.repository", "document.branch", "date(taken_at) AS taken_date", "1L AS copies"
+        Of a poll's files the one that landed last is kept, and of those the one with the smallest path. The
+        list of files changes last, so a run that stops can be repeated.
+        """
+        news = self._news(files)
+        if not news.isEmpty():
+            fresh = valid_only(news).selectExpr("*", "document.repository", "document.branch", "1L AS copies")
+            outdated = news.where("earlier_date IS NOT NULL").selectExpr("file_path", "earlier_date AS taken_date")
+            self._revise(fresh.select(*self.polls.columns), outdated)
+            self._files.replace(news)
+        self.polls.folder.create_folder()
+
+    def _news(self, files: DataFrame) -> DataFrame:
+        inspected = cut_lineage(
+            inspect_snapshots(files).select(
+                *("file_path", "modified_at", "reason", "taken_at", _name_month()),
+                F.expr("if(reason IS NULL, document, NULL) AS document"),
+                F.expr("if(reason IS NULL, date(taken_at), NULL) AS taken_date"),
+            )
         )
+        known = self._files.read_partitions(inspected)
+        earlier = known.selectExpr("file_path", "modified_at AS earlier_landing", "taken_date AS earlier_date")
+        return inspected.join(earlier, "file_path", "left").where("(modified_at <= earlier_landing) IS NOT TRUE")
+
+    def _revise(self, fresh: DataFrame, outdated: DataFrame) -> None:
+        """Choose anew for the polls that gain one of the `fresh` files or lose one of the `outdated`."""
+        changed = fresh.select(*_FILE).union(outdated)
+        stored = self.polls.read_partitions(changed).union(self._rivals.read_partitions(changed))
+        polls = fresh.unionByName(stored.join(changed, list(_FILE), "left_semi")).select(*_SAME_POLL)
+        polls = cut_lineage(polls.distinct())
+        others = _of_polls(stored, polls).join(changed, list(_FILE), "left_anti").dropDuplicates(["file_path"])
+        candidates = fresh.unionByName(cut_lineage(others))
 
-    def keep_one(rows: DataFrame) -> DataFrame:
         kept = f"min_by(struct(file_path, modified_at, document), struct({EPOCH} - modified_at, file_path)) AS kept"
-        polls = rows.groupBy(*archive.key).agg(F.expr(kept), F.expr("sum(copies) AS copies"))
-        return polls.select(*archive.key, "kept.*", "copies")
+        chosen = candidates.groupBy(*_SAME_POLL).agg(F.expr(kept), F.expr("count(*) AS copies"))
+        rivals = _of_polls(candidates, chosen.where("copies > 1"))
+        # An outdated rival tells a repeated run which poll has lost it, so it may only go after that poll is revised.
+        self._rivals.replace(rivals.join(outdated, list(_FILE), "left_anti"))
+        self.polls.replace(chosen.select(*_SAME_POLL, "kept.*", "copies"), keys=polls)
+        if not outdated.isEmpty():
+            self._rivals.replace(rivals.join(outdated, list(_FILE), "left_semi"), keys=outdated)
+
+
+def _of_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """As structs, polls also match where their repository or branch is null."""
+    poll = F.struct(*_SAME_POLL).alias("poll")
+    return rows.select("*", poll).join(polls.select(poll), "poll", "left_semi").drop("poll")
+
 
-    documents = valid_only(inspect_snapshots(files)).select("file_path", "modified_at", "taken_at", "document")
-    archive.accumulate(documents, ["file_path"], as_rows, keep_one)
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_ROWS).parquet(Location(spark, folder).required().path)
 
 
 def run_history_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -158,8 +224,8 @@ def run_history_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 def run_snapshot_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold the many small snapshot files into a daily archive, and list what it holds."""
-    archive = archive_table(spark, output or scratch_folder(spark, "compaction"))
-    compact_snapshots(read_snapshot_files(spark, data_dir), archive)
-    return archive.read().select(
+    archive = Archive(spark, output or scratch_folder(spark, "compaction"))
+    archive.add(read_snapshot_files(spark, data_dir))
+    return archive.polls.read().select(
         "file_path", *QUEUE, "taken_at", "taken_date", "copies", list_length("document.entries").alias("num_entries")
     )

@@ -1,14 +1,17 @@
 """Jobs that start from report CSVs: the typed table, the hour chart's data, and the images."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.functions.labels import fill
 from queuelens.functions.paths import folder_name
 from queuelens.plans.charts import hour_grid
-from queuelens.plans.images import render_charts
-from queuelens.sinks.files import write_images, write_table
+from queuelens.plans.images import chart_catalog, render_charts
+from queuelens.sinks.files import write_named_files, write_table
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.report_lines import classify_lines, data_lines, read_report_lines
+from queuelens.sources.report_lines import Reports, classify_lines, data_lines, read_report_lines
 
 
 def load_reports(lines: DataFrame, output: str) -> DataFrame:
@@ -20,19 +23,27 @@ def load_reports(lines: DataFrame, output: str) -> DataFrame:
     return classified.drop("line_text")
 
 
-def write_hour_chart(lines: DataFrame, output: str) -> DataFrame:
-    """Write each report's date-by-hour grid to the table `hour_chart/`, and return it."""
-    return write_table(hour_grid(data_lines(lines)), output, "hour_chart")
+def write_hour_chart(rows: DataFrame, output: str) -> DataFrame:
+    """Write the date-by-hour grid of each report's typed rows to the table `hour_chart/`, and return it."""
+    return write_table(hour_grid(rows), output, "hour_chart")
+
+
+class Charts(NamedTuple):
+    images: DataFrame
+    catalog: DataFrame
 
 
-def write_chart_images(lines: DataFrame, output: str) -> DataFrame:
-    """Write each report's four charts as SVG files under `images/report=…/chart=…/`, and return them."""
-    rows = cut_lineage(data_lines(lines))
-    images = cut_lineage(render_charts(rows).withColumn("report", folder_name("report_path")))
-    write_images(images.select("report", "chart", "svg"), output, "images", ["report", "chart"])
-    return images.selectExpr(
-        "* EXCEPT (report, svg)", "concat('images/report=', report, '/chart=', chart) AS image_folder", "svg"
-    )
+def write_chart_images(reports: Reports, output: str) -> Charts:
+    """Write each report's four charts as `images/<report>/<chart>_<page>.svg`, and the table `chart_catalog/`.
+
+    The catalog has a row for every chart of every report: its first image, or a notice that it has no data.
+    """
+    page = F.lpad("page", F.greatest(F.length("page"), F.lit(3)), "0")
+    path = fill("{}/{}_{}.svg", folder_name("report_path"), "chart", page)
+    images = cut_lineage(render_charts(cut_lineage(reports.rows)).withColumn("path", path))
+    write_named_files(images.selectExpr("path", "svg AS text"), output, "images")
+    images = images.selectExpr("* EXCEPT (path, svg)", "concat('images/', path) AS image_path", "svg")
+    return Charts(images.drop("dates"), write_table(chart_catalog(reports.paths, images), output, "chart_catalog"))
 
 
 def run_report_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,10 +53,17 @@ def run_report_read(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def run_hour_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full date-by-hour grid of queue size, with its median labels, for each report."""
-    lines = read_report_lines(spark, data_dir)
-    return write_hour_chart(lines, output or scratch_folder(spark, "chart")).drop("polls")
+    rows = data_lines(read_report_lines(spark, data_dir))
+    return write_hour_chart(rows, output or scratch_folder(spark, "chart")).drop("polls")
 
 
 def run_chart_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw the hour chart and the three time series of every report."""
-    return write_chart_images(read_report_lines(spark, data_dir), output or scratch_folder(spark, "images"))
+    reports = Reports.of_lines(read_report_lines(spark, data_dir))
+    return write_chart_images(reports, output or scratch_folder(spark, "images")).images
+
+
+def run_chart_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every report's charts under stable names, and list what each shows or that it has no data."""
+    reports = Reports.of_lines(read_report_lines(spark, data_dir))
+    return write_chart_images(reports, output or scratch_folder(spark, "catalog")).catalog

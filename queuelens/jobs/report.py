@@ -1,14 +1,27 @@
 """The report job: from snapshot files to a CSV of queue size, clear time and front CI runtime."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.functions.paths import file_name
-from queuelens.plans.report import file_facts, report_rows, summarise_facts
+from queuelens.jobs.archive import Archive, read_archive
+from queuelens.jobs.snapshots import export_snapshots
+from queuelens.plans.report import archive_facts, file_facts, report_rows, summarise_facts
 from queuelens.sinks.files import CSV_OPTIONS, write_output, write_table
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.snapshot_files import inspect_snapshots, read_snapshot_files, rejected_only
+from queuelens.sources.history import QUEUE
+from queuelens.sources.responses import read_responses
+from queuelens.sources.schemas import REPORT_COLUMNS
+from queuelens.sources.snapshot_files import (
+    inspect_snapshots,
+    read_exported_snapshots,
+    read_snapshot_files,
+    rejected_only,
+)
+
+log = logging.getLogger(__name__)
 
 
 class Report(NamedTuple):
@@ -18,24 +31,51 @@ class Report(NamedTuple):
     path: str | None
 
 
+def _write_facts(facts: DataFrame, output: str) -> Report:
+    facts = cut_lineage(facts)
+    skipped = write_table(rejected_only(facts), output, "skipped_files")
+    rows, path = report_rows(facts, *QUEUE), None
+    if rows.isEmpty():
+        log.warning("No valid snapshot, so no report was written.")
+    else:
+        in_order = rows.orderBy(file_name("file_path"), "file_path").select(*REPORT_COLUMNS)
+        path = write_output(in_order, output, "report", "csv", **CSV_OPTIONS)
+    return Report(rows, skipped, summarise_facts(facts), path)
+
+
 def write_report(files: DataFrame, output: str) -> Report:
     """Write the CSV `report/` in file-name order, and the skipped files to the table `skipped_files/`.
 
     The report's part files follow each other in name order and each has the header. Without a valid
     file no report is written, an earlier one stays, and the returned `path` is None.
     """
-    facts = cut_lineage(file_facts(files))
-    skipped = write_table(rejected_only(facts), output, "skipped_files")
-    rows, path = report_rows(facts), None
-    if not rows.isEmpty():
-        in_order = rows.orderBy(file_name("file_path"), "file_path").drop("file_path")
-        path = write_output(in_order, output, "report", "csv", **CSV_OPTIONS)
-    return Report(rows, skipped, summarise_facts(facts), path)
+    return _write_facts(file_facts(files), output)
+
+
+def write_archive_report(spark: SparkSession, archive: str, output: str) -> Report:
+    """`write_report` for the folder of a compacted archive, in which each poll counts once."""
+    return _write_facts(archive_facts(read_archive(spark, archive)), output)
 
 
 def run_queue_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the report CSV of all snapshot files, and return its rows with the file that each came from."""
-    return write_report(read_snapshot_files(spark, data_dir), output or scratch_folder(spark, "report")).rows
+    files = read_snapshot_files(spark, data_dir)
+    return write_report(files, output or scratch_folder(spark, "report")).rows.drop(*QUEUE)
+
+
+def run_export_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export every fetch as a snapshot document, and write the report CSV from what was exported."""
+    output = output or scratch_folder(spark, "export-report")
+    export_snapshots(read_responses(spark, data_dir), output)
+    return write_report(read_exported_snapshots(spark, f"{output}/snapshots"), output).rows.drop("file_path")
+
+
+def run_archive_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold the snapshot files into the daily archive, and write the report CSV from that, each poll once."""
+    output = output or scratch_folder(spark, "archive-report")
+    archive = Archive(spark, output)
+    archive.add(read_snapshot_files(spark, data_dir))
+    return write_archive_report(spark, archive.polls.folder.path, output).rows
 
 
 def run_snapshot_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import known_name
-from queuelens.functions.times import pst_date, pst_hour
+from queuelens.functions.times import hour_start, pst_date, pst_hour
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.sinks.tables import AppendTable, MergeTable
 from queuelens.sinks.workspace import materialize, scratch_folder
@@ -38,13 +38,25 @@ STATE_VERSIONS = f"""
 TRACKED = ("state", "commit_sha", "overall_state")
 
 
+def _ranges(low: int, high: int, count: int) -> Iterator[tuple[int, int]]:
+    width = (high - low) // count + 1
+    return ((start, min(start + width - 1, high)) for start in range(low, high + 1, width))
+
+
 def in_batches(rows: DataFrame, position: Column, batches: int) -> Iterator[DataFrame]:
     """Cut the rows into at most `batches` ranges of a whole-number `position`, lowest first."""
     low, high = rows.agg(F.min(position), F.max(position)).first()
     if low is not None:
-        width = (high - low) // batches + 1
-        for start in range(low, high + 1, width):
-            yield rows.where(position.between(start, min(start + width - 1, high)))
+        yield from (rows.where(position.between(*bounds)) for bounds in _ranges(low, high, batches))
+
+
+def in_date_batches(rows: DataFrame, instant: str, batches: int) -> Iterator[DataFrame]:
+    """Cut the rows into ranges of whole dates. The instant is compared with constants, which a scan can use."""
+    low, high = rows.agg(*(F.unix_date(F.to_date(end(instant))) for end in (F.min, F.max))).first()
+    if low is not None:
+        for first, last in _ranges(low, high, batches):
+            start, end = hour_start(F.lit(24 * first)), hour_start(F.lit(24 * (last + 1)))
+            yield rows.where((F.col(instant) >= start) & (F.col(instant) < end))
 
 
 def hour_first_table(spark: SparkSession, output: str) -> MergeTable:
@@ -56,7 +68,7 @@ def merge_hour_firsts(snapshots: DataFrame, table: MergeTable) -> None:
 
     def as_cells(fresh: DataFrame) -> DataFrame:
         cell = {"date_pst": pst_date("taken_at"), "hour_pst": pst_hour("taken_at")}
-        return fresh.withColumns({**cell, "polls": F.lit(1)})
+        return first_by_name(fresh.withColumns({**cell, "polls": F.lit(1)}))
 
     def first_by_name(cells: DataFrame) -> DataFrame:
         winners = cells.groupBy(*table.key).agg(
@@ -64,30 +76,24 @@ def merge_hour_firsts(snapshots: DataFrame, table: MergeTable) -> None:
         )
         return winners.select(*table.key, "winner.*", "polls")
 
-    batch = snapshots.selectExpr("snapshot_id", *QUEUE, "taken_at", "file_name", "total_prs AS num_prs").distinct()
+    batch = snapshots.selectExpr("snapshot_id", *QUEUE, "taken_at", "file_name", "total_prs AS num_prs")
     table.accumulate(batch, ["snapshot_id"], as_cells, first_by_name)
 
 
 def check_run_table(spark: SparkSession, output: str) -> MergeTable:
     """Runs lie in the partition of the date they were first seen, so finished days are not rewritten."""
     key = ["repository", "commit_sha", "check_name", "details_url"]
-    return MergeTable(spark, output, "check_runs", CHECK_RUNS, key, "first_date")
+    return MergeTable(spark, output, "check_runs", CHECK_RUNS, key, "first_date", located_by=key[:2])
 
 
 def merge_check_runs(checks: DataFrame, table: MergeTable) -> None:
     """Keep one record per check run, as its newest sighting showed it.
 
-    A record names that sighting, so that an older one that arrives later is counted but changes no state.
+    A record names that sighting, so seeing any sighting again, or an older one later, changes no state. The wide
+    rows are therefore reduced per run as they come. Only counting needs each sighting exactly once, and for that
+    a 128-bit digest stands for its run.
     """
 
-    def as_runs(fresh: DataFrame) -> DataFrame:
-        return fresh.withColumn("check_name", known_name("check_name")).selectExpr(
-            *CHECK_KEY,
-            *("repository", "commit_sha", "check_name", "coalesce(details_url, '') AS details_url"),
-            *("upper(status) AS status", "upper(conclusion) AS conclusion", "started_at", "completed_at"),
-            *("taken_at AS first_seen", "taken_at AS last_seen", "1L AS sightings", "date(taken_at) AS first_date"),
-        )
-
     def keep_newest(runs: DataFrame) -> DataFrame:
         newest = F.max(F.struct("last_seen", *CHECK_KEY, "status", "conclusion", "started_at", "completed_at"))
         merged = runs.groupBy(*table.key).agg(
@@ -95,7 +101,19 @@ def merge_check_runs(checks: DataFrame, table: MergeTable) -> None:
         )
         return merged.selectExpr(*table.key, "newest.*", "first_seen", "sightings", "date(first_seen) AS first_date")
 
-    table.accumulate(checks.drop("branch").distinct(), CHECK_KEY, as_runs, keep_newest)
+    def counted(fresh: DataFrame) -> DataFrame:
+        counts = fresh.groupBy(*digest).agg(F.count("*").alias("sightings"))
+        return keep_newest(sightings).drop("sightings").withColumns(digest).join(counts, list(digest))
+
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *table.key) for seed in range(2)}
+    sightings = checks.withColumn("check_name", known_name("check_name")).selectExpr(
+        *CHECK_KEY,
+        *("repository", "commit_sha", "check_name", "coalesce(details_url, '') AS details_url"),
+        *("upper(status) AS status", "upper(conclusion) AS conclusion", "started_at", "completed_at"),
+        *("taken_at", "taken_at AS first_seen", "taken_at AS last_seen", "1L AS sightings"),
+    )
+    narrow = sightings.withColumns(digest).select(*CHECK_KEY, "taken_at", *digest)
+    table.accumulate(narrow, CHECK_KEY, counted, keep_newest)
 
 
 def state_versions(sightings: DataFrame) -> DataFrame:
@@ -142,8 +160,7 @@ def run_hour_first_upsert(
 ) -> DataFrame:
     """Keep the chart's first-value-per-hour table current, merging snapshots by the date they were loaded."""
     table = hour_first_table(spark, output or scratch_folder(spark, "hour-first"))
-    load_date = F.unix_date(F.to_date("loaded_at"))
-    for batch in in_batches(read_table(spark, data_dir, "queue_snapshots"), load_date, batches):
+    for batch in in_date_batches(read_table(spark, data_dir, "queue_snapshots"), "loaded_at", batches):
         merge_hour_firsts(batch, table)
     return table.read()
 

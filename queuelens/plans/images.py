@@ -1,19 +1,20 @@
 """Draw each report's charts as SVG images.
 
-A picture cannot show more detail than it has pixel columns, so Spark first reduces every chart's points,
-however many, to the few per column that decide how it looks (M4 aggregation; Jugel et al., VLDB 2014).
-What is gathered into one image is thus bounded by the image's width.
+Every bar and point is drawn. A chart runs over as many pages as it needs, so what is gathered into one image
+is bounded however long the report is. Medians are those of the whole report; axes are each page's own.
 """
 
+import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuelens.functions.columns import or_default
 from queuelens.functions.labels import fill, hour_label, tick_label
-from queuelens.functions.times import EPOCH, hour_start, in_hours, seconds_between
-from queuelens.operators.joins import lookup_join
+from queuelens.functions.times import EPOCH, hour_number, hour_start, in_hours, seconds_between
+from queuelens.operators.ordered import row_count, with_running
 from queuelens.plans.charts import hour_grid
 
 
@@ -45,21 +46,29 @@ SERIES_FIGURES = {
     "ci_runtime_over_time": "top_job_ci_runtime_minutes",
 }
 
+# What stands in the catalog for a chart that has nothing to draw.
+NO_DATA = "No data available for {} graph"
+SUBJECTS = dict(zip(STYLES, ("hour of day", "queue size", "estimated clear time", "CI runtime")))
+# The dates on one page of the hour chart, from light to dark.
+DATE_SHADES = ("#f98f68", "#e8734a", "#d05a30", "#b3441c", "#92330f", "#702509", "#4e1a08")
+
 WIDTH, HEIGHT = 1440, 420
-BARS_PER_HOUR = 48
+# A page holds a week, if there is a poll every half hour.
+DATES_PER_PAGE = len(DATE_SHADES)
+POINTS_PER_PAGE = 48 * DATES_PER_PAGE
 TICK_HOURS, MAX_TICKS = 3, 16
 
 # Coordinates are relative to the plot area, which is WIDTH by HEIGHT; the margins lie around it.
 _PAGE = (
-    f'<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH + 140}" height="{HEIGHT + 190}"'
-    f' viewBox="-100 -80 {WIDTH + 140} {HEIGHT + 190}" font-family="sans-serif" font-size="12">'
+    f'<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH + 220}" height="{HEIGHT + 190}"'
+    f' viewBox="-100 -80 {WIDTH + 220} {HEIGHT + 190}" font-family="sans-serif" font-size="12">'
     '<rect x="-100" y="-80" width="100%" height="100%" fill="white"/>'
     f'<g text-anchor="middle"><text x="{WIDTH // 2}" y="-48" font-size="20" font-weight="bold">{{title}}</text>'
     f'<text x="{WIDTH // 2}" y="-24" fill="dimgray">{{subtitle}}</text>'
     f'<text x="{WIDTH // 2}" y="{HEIGHT + 95}" font-size="16">{{x_label}}</text>'
     f'<text transform="translate(-70 {HEIGHT // 2}) rotate(-90)" font-size="16">{{y_label}}</text></g>'
     '<g class="axes" text-anchor="end">{grid_lines}{ticks}</g>'
-    '<g class="marks" color="{colour}" fill="currentColor" opacity="0.7">{marks}</g>'
+    '<g class="marks" color="{colour}" fill="currentColor">{marks}</g><g class="legend">{legend}</g>'
     '<g class="labels" text-anchor="middle" font-size="10" font-weight="bold">{labels}</g></svg>'
 )
 _GRID_LINE = f'<path d="M0 {{y}}h{WIDTH}" stroke="gainsboro"/><text x="-8" y="{{y}}" dy="4">{{text}}</text>'
@@ -67,98 +76,93 @@ _TICK = (
     f'<path d="M{{x}} {HEIGHT}v5" stroke="gray"/>'
     f'<text transform="translate({{x}} {HEIGHT + 16}) rotate(-45)">{{text}}</text>'
 )
-_BAR = '<rect x="{}" y="{}" width="{}" height="{}"/>'
-_DOT = '<circle cx="{}" cy="{}" r="2.5"/>'
+_BAR = '<rect x="{}" y="{}" width="{}" height="{}" fill="{}"><title>{}</title></rect>'
+_DOT = '<circle cx="{}" cy="{}" r="2.5"><title>{}</title></circle>'
+_KEY = (
+    f'<rect x="{WIDTH + 20}" y="{{y}}" width="12" height="12" fill="{{shade}}"/>'
+    f'<text x="{WIDTH + 38}" y="{{y}}" dy="10">{{date}}</text>'
+)
 _LINE = '<polyline fill="none" stroke="currentColor" stroke-width="1.5" points="{points}"/>{dots}'
 _LABEL = '<text x="{}" y="{}" dy="-4">{}</text>'
 
 
-def _hour_chart_marks(rows: DataFrame) -> DataFrame:
-    """One bar per date in each hour's group. Dates that would be thinner than a pixel share the tallest bar."""
-    group_width = WIDTH / 24
-    bars = (
-        hour_grid(rows)
-        .withColumn("slots", F.least("num_days", F.lit(BARS_PER_HOUR)))
-        .groupBy("report_path", "slots", "hour_pst", F.expr("bigint(day_idx) * slots div num_days AS slot"))
-        .agg(
-            F.expr("double(max(num_prs)) AS value"),
-            F.expr("double(max(num_prs) FILTER (WHERE is_labelled)) AS label"),
-            F.expr("sum(polls) AS points"),
-            F.expr("min(date_pst) AS first_date"),
-            F.expr("max(date_pst) AS last_date"),
-        )
-        .withColumn("x", F.expr(f"double((hour_pst + 0.1 + 0.8 * (slot + 0.5) / slots) * {group_width})"))
-    )
+def _mark(x: Column, value: Column, when: Column, shade: Column, label: Column) -> Column:
+    """A mark's `note`, which shows when it is pointed at, has its exact time and value."""
+    note = fill("{}: {}", when, value)
+    parts = {"x": x, "value": value.cast("double"), "note": note, "shade": shade, "label": label.cast("string")}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _hour_chart_pages(rows: DataFrame) -> DataFrame:
+    """One bar per date in each hour's group."""
+    group_width, slots = WIDTH / 24, F.size("dates")
+
+    def bar(cell: Column) -> Column:
+        slot = cell["day_idx"] % DATES_PER_PAGE
+        x = (cell["hour_pst"] + 0.1 + 0.8 * (slot + 0.5) / slots) * group_width
+        when, label = fill("{} {}", cell["date_pst"], cell["hour_label"]), F.when(cell["is_labelled"], cell["num_prs"])
+        return _mark(x, cell["num_prs"], when, F.lit(list(DATE_SHADES))[slot], label)
+
     ticks = F.transform(
         F.expr("sequence(0, 23)"),
         lambda hour: F.struct(((hour + 0.5) * group_width).alias("x"), hour_label(hour).alias("text")),
     )
+    cell = F.struct("hour_pst", "day_idx", "date_pst", "hour_label", "num_prs", "is_labelled")
     return (
-        bars.groupBy("report_path", "slots")
-        .agg(*_coverage(), F.expr("sort_array(collect_list(struct(x, value, label))) AS marks"))
-        .withColumns({"chart": F.lit(HOUR_CHART), "bar_width": 0.8 * group_width / F.col("slots"), "ticks": ticks})
-        .drop("slots")
+        hour_grid(rows)
+        .groupBy("report_path", F.lit(HOUR_CHART).alias("chart"), F.expr(f"day_idx div {DATES_PER_PAGE} + 1 AS page"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.sort_array(F.collect_set("date_pst")).alias("dates"))
+        .withColumns({"marks": F.transform("cells", bar), "bar_width": 0.8 * group_width / slots - 1, "ticks": ticks})
+        .drop("cells")
     )
 
 
-def _series_marks(rows: DataFrame) -> DataFrame:
-    """The first, last, lowest and highest point of each pixel column, on an axis of whole 3-hour steps."""
-    chart = ["report_path", "chart"]
-    figures = [F.col(figure).cast("double").alias(name) for name, figure in SERIES_FIGURES.items()]
-    points = (
-        rows.withColumn("hours", in_hours(seconds_between(F.expr(EPOCH), "datetime_pst")))
-        .unpivot(["report_path", "line_no", "datetime_pst", "hours"], figures, "chart", "value")
-        .where("value IS NOT NULL")
-        .withColumn("value", F.expr("greatest(least(value, 1e300D), -1e300D)"))
-    )
-    axes = points.groupBy(*chart).agg(
-        F.expr(f"floor(min(hours) / {TICK_HOURS}) * {TICK_HOURS} AS since"),
-        F.expr(f"(floor(max(hours) / {TICK_HOURS}) + 1) * {TICK_HOURS} AS until"),
-    )
+def _series_pages(rows: DataFrame) -> DataFrame:
+    """Each series' points in the order of time, on an axis of whole 3-hour steps."""
+    chart, order = ["report_path", "chart"], ["datetime_pst", "line_no"]
+    figures = [F.col(figure).cast("string").alias(name) for name, figure in SERIES_FIGURES.items()]
+    points = rows.unpivot(["report_path", *order], figures, "chart", "value").where("value IS NOT NULL")
 
     def x_of(hours: Column) -> Column:
         return (hours - F.col("since")) * F.expr(f"{WIDTH} / (until - since)")
 
-    by_value = "struct(value, x)"
-    columns = (
-        lookup_join(points, axes, chart, ["line_no"])
-        .withColumn("x", x_of(F.col("hours")))
-        .withColumn("mark", F.expr("struct(x, value, double(NULL) AS label)"))
-        .groupBy(*chart, "since", "until", F.floor("x"))
-        .agg(
-            F.expr(f"array(min(mark), max(mark), min_by(mark, {by_value}), max_by(mark, {by_value})) AS marks"),
-            F.expr("count(*) AS points"),
-            F.expr("date(min(datetime_pst)) AS first_date"),
-            F.expr("date(max(datetime_pst)) AS last_date"),
-        )
-    )
+    def point(row: Column) -> Column:
+        x = x_of(in_hours(seconds_between(F.expr(EPOCH), row["datetime_pst"])))
+        beyond_axis = F.when(~_is_finite(row["value"].cast("double")), row["value"])
+        return _mark(x, row["value"], row["datetime_pst"], F.lit("currentColor"), beyond_axis)
+
+    def step_of(instant: Column) -> Column:
+        return F.floor(hour_number(instant) / TICK_HOURS) * TICK_HOURS
+
     ticks = F.transform(
         F.expr(f"sequence(since, until, {TICK_HOURS} * ceil((until - since) / {TICK_HOURS * MAX_TICKS}))"),
         lambda hours: F.struct(x_of(hours).alias("x"), tick_label(hour_start(hours)).alias("text")),
     )
+    bar_width = F.expr(f"greatest(0.4D * {WIDTH} / (until - since), 1)")
     return (
-        columns.groupBy(*chart, "since", "until")
-        .agg(*_coverage(), F.expr("sort_array(flatten(collect_list(array_distinct(marks)))) AS marks"))
-        .withColumns({"bar_width": F.expr(f"greatest(0.48D * {WIDTH} / (until - since), 1)"), "ticks": ticks})
-        .drop("since", "until")
+        with_running(points, chart, order, before={"earlier": row_count()})
+        .groupBy(*chart, F.expr(f"earlier div {POINTS_PER_PAGE} + 1 AS page"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("points"),
+            F.sort_array(F.collect_set(F.to_date("datetime_pst"))).alias("dates"),
+            step_of(F.min("datetime_pst")).alias("since"),
+            (step_of(F.max("datetime_pst")) + TICK_HOURS).alias("until"),
+        )
+        .withColumns({"marks": F.transform("points", point), "bar_width": bar_width, "ticks": ticks})
+        .drop("points", "since", "until")
     )
 
 
-def _coverage() -> list[Column]:
-    return [
-        F.expr("sum(points) AS points"),
-        F.expr("min(first_date) AS first_date"),
-        F.expr("max(last_date) AS last_date"),
-    ]
+def _is_finite(value: Column) -> Column:
+    return F.abs(value) <= sys.float_info.max
 
 
 def _with_value_axis(charts: DataFrame) -> DataFrame:
     """Add grid lines `step` apart (1, 2 or 5 times a power of ten), from number `bottom` to number `top`."""
+    values = F.array_append(F.filter("marks.value", _is_finite), 0.0)
     return (
-        charts.selectExpr(
-            "*", "least(array_min(marks.value), 0) AS low", "greatest(array_max(marks.value), 0) AS high"
-        )
-        .withColumn("rough", F.expr("greatest((high - low) / 6, 1)"))
+        charts.withColumns({"low": F.array_min(values), "high": F.array_max(values)})
+        .withColumn("rough", F.expr("greatest(high / 6 - low / 6, 1)"))
         .withColumn("unit", F.expr("pow(10, floor(log10(rough)))"))
         .withColumn("step", F.expr("array_min(filter(array(1, 2, 5, 10, 20), m -> m * unit >= rough)) * unit"))
         .selectExpr("*", "floor(low / step) AS bottom", "floor(high / step) + 1 AS top")
@@ -177,7 +181,9 @@ def _pixels(length: Column) -> Column:
 
 
 def _y(value: Column) -> Column:
-    return _pixels((F.col("top") - value / F.col("step")) * F.expr(f"{HEIGHT} / (top - bottom)"))
+    """The axis spans all finite values. A number that was too large to read ends at its edge, with a label."""
+    y = (F.col("top") - value / F.col("step")) * F.expr(f"{HEIGHT} / (top - bottom)")
+    return _pixels(F.least(F.greatest(y, F.lit(0.0)), F.lit(HEIGHT)))
 
 
 def _whole(value: Column) -> Column:
@@ -186,42 +192,74 @@ def _whole(value: Column) -> Column:
 
 def _bar(mark: Column) -> Column:
     end, base, width = _y(mark["value"]), _y(F.lit(0.0)), F.col("bar_width")
-    return fill(_BAR, _pixels(mark["x"] - width / 2), F.least(end, base), _pixels(width), _pixels(F.abs(end - base)))
+    box = _pixels(mark["x"] - width / 2), F.least(end, base), _pixels(width), _pixels(F.abs(end - base))
+    return fill(_BAR, *box, mark["shade"], mark["note"])
+
+
+def _key(date: Column, slot: Column) -> Column:
+    return fill(_KEY, y=20 * slot, shade=F.lit(list(DATE_SHADES))[slot], date=date)
 
 
 def _svg() -> Column:
-    def each(items: str, draw: Callable[[Column], Column], separator: str = "") -> Column:
+    def each(items: str, draw: Callable[..., Column], separator: str = "") -> Column:
         return F.array_join(F.transform(F.expr(items), draw), separator)
 
     line = fill(
         _LINE,
         points=each("marks", lambda mark: fill("{},{}", _pixels(mark["x"]), _y(mark["value"])), " "),
-        dots=each("marks", lambda mark: fill(_DOT, _pixels(mark["x"]), _y(mark["value"]))),
+        dots=each("marks", lambda mark: fill(_DOT, _pixels(mark["x"]), _y(mark["value"]), mark["note"])),
     )
     return fill(
         _PAGE,
         **{name: f"style.{name}" for name in ("title", "x_label", "y_label", "colour")},
-        subtitle=fill("{}, {} to {}", _xml_text(F.col("report_path")), "first_date", "last_date"),
+        subtitle=fill("{}, {} to {}, page {}", _xml_text(F.col("report_path")), "first_date", "last_date", "page"),
         grid_lines=each(
             "transform(sequence(bottom, top), number -> number * step)",
             lambda level: fill(_GRID_LINE, y=_y(level), text=_whole(level)),
         ),
         ticks=each("ticks", lambda tick: fill(_TICK, x=_pixels(tick["x"]), text=tick["text"])),
-        marks=F.when(F.col("style.is_line"), line).otherwise(each("filter(marks, mark -> mark.value != 0)", _bar)),
+        marks=F.when(F.col("style.is_line"), line).otherwise(each("marks", _bar)),
+        legend=F.when(F.col("chart") == HOUR_CHART, each("dates", _key)).otherwise(""),
         labels=each(
             "filter(marks, mark -> mark.label IS NOT NULL)",
-            lambda mark: fill(_LABEL, _pixels(mark["x"]), _y(mark["label"]), _whole(mark["label"])),
+            lambda mark: fill(_LABEL, _pixels(mark["x"]), _y(mark["value"]), mark["label"]),
         ),
     )
 
 
 def render_charts(rows: DataFrame) -> DataFrame:
-    """One `svg` per report and `chart`, drawn from `points` typed report rows. An empty series gets no image."""
+    """From typed report rows, one `svg` per report, `chart` and `page`, with its number of `marks` and its `dates`."""
     styles = F.map_from_arrays(
         F.lit(list(STYLES)),
         F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in style._asdict().items())) for style in STYLES.values())),
     )
-    charts = _with_value_axis(_hour_chart_marks(rows).unionByName(_series_marks(rows)))
-    return charts.withColumn("style", styles[F.col("chart")]).select(
-        "report_path", "chart", "points", "first_date", "last_date", _svg().alias("svg")
+    pages = _with_value_axis(_hour_chart_pages(rows).unionByName(_series_pages(rows))).withColumns(
+        {"style": styles[F.col("chart")], "first_date": F.array_min("dates"), "last_date": F.array_max("dates")}
+    )
+    marks = F.size("marks").cast("bigint").alias("marks")
+    return pages.select("report_path", "chart", "page", marks, "first_date", "last_date", "dates", _svg().alias("svg"))
+
+
+def chart_catalog(report_paths: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each report's four charts: the dates and marks on their pages and the first `image_path`, or else a notice."""
+    chart = ["report_path", "chart"]
+    drawn = (
+        pages.select(*chart, "page", "marks", "image_path", F.posexplode("dates").alias("place", "date"))
+        .groupBy(*chart)
+        .agg(
+            F.expr("count(DISTINCT date) AS num_days"),
+            F.expr("sum(if(place = 0, marks, 0)) AS marks"),
+            F.expr("min_by(image_path, page) AS image_path"),
+        )
+    )
+    notices = F.map_from_arrays(F.lit(list(SUBJECTS)), F.lit([NO_DATA.format(one) for one in SUBJECTS.values()]))
+    return (
+        report_paths.select("report_path", F.explode(notices).alias("chart", "notice"))
+        .join(drawn, chart, "left")
+        .select(
+            *chart,
+            *(or_default(name, 0).alias(name) for name in ("num_days", "marks")),
+            F.expr("if(image_path IS NULL, notice, NULL) AS notice"),
+            "image_path",
+        )
     )

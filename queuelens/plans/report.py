@@ -8,6 +8,7 @@ from queuelens.functions.columns import list_length, or_default
 from queuelens.functions.labels import one_decimal
 from queuelens.functions.paths import folder_of, is_snapshot_file
 from queuelens.functions.times import date_text, in_minutes, parse_instant, seconds_between, time_text, to_pst
+from queuelens.sources.history import QUEUE
 from queuelens.sources.snapshot_files import (
     inspect_files,
     inspect_snapshots,
@@ -22,9 +23,10 @@ def document_facts(total_prs: Column, entries: Column) -> list[Column]:
 
     Estimates count from now and include the entries ahead, so the last entry's is the time to clear the queue.
     """
+    estimates = entries["estimated_time_to_merge_seconds"]
     return [
-        F.coalesce(total_prs, list_length(entries)).alias("num_prs"),
-        F.try_element_at(entries, F.lit(-1))["estimated_time_to_merge_seconds"].alias("clear_seconds"),
+        F.coalesce(total_prs, list_length(estimates)).alias("num_prs"),
+        F.try_element_at(estimates, F.lit(-1)).alias("clear_seconds"),
     ]
 
 
@@ -54,13 +56,24 @@ def file_facts(files: DataFrame) -> DataFrame:
         rejected_content(),
         "taken_at",
         "front_ci_started_at",
+        *(F.col("parsed")[name].cast("string").alias(name) for name in QUEUE),
         *document_facts(F.col("parsed.total_prs"), F.col("parsed.entries")),
     )
 
 
-def report_rows(facts: DataFrame) -> DataFrame:
-    """The report row of each valid file among `file_facts`, after its path."""
-    return valid_only(facts).select("file_path", *report_columns())
+def archive_facts(archive: DataFrame) -> DataFrame:
+    """`file_facts` of the documents in an archive, which are all valid. Only four of their fields are read."""
+    return archive.select(
+        *("file_path", "modified_at", "taken_at", *QUEUE),
+        *(F.lit(None).cast("string").alias(name) for name in ("reason", "content")),
+        parse_instant(F.expr("get(document.entries.ci_status.ci_started_at, 0)")).alias("front_ci_started_at"),
+        *document_facts(F.col("document.total_prs"), F.col("document.entries")),
+    )
+
+
+def report_rows(facts: DataFrame, *columns: str) -> DataFrame:
+    """The report row of each valid file among `file_facts`, after its path and the given columns."""
+    return valid_only(facts).select("file_path", *columns, *report_columns())
 
 
 def summarise_facts(facts: DataFrame) -> DataFrame:

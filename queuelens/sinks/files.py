@@ -5,13 +5,16 @@ under `_drafts/` and renamed into place when it is whole, so a failed run leaves
 What it replaces is kept under `_replaced/`, which no job reads again.
 """
 
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.sinks.filesystem import Location
+from queuelens.tasks import create_file, each_row, file_system, map_partitions
 
 # RFC 4180 quoting, with text kept exactly as it is. Nulls are written as empty fields.
 CSV_OPTIONS = {
@@ -46,16 +49,21 @@ def set_aside(folder: Location, output: str, name: str) -> None:
     folder.move_to(Location(folder.spark, output) / "_replaced" / unique_name() / name)
 
 
+def _publish(draft: Location, output: str, name: str) -> str:
+    target = Location(draft.spark, output) / name
+    if target.exists():
+        set_aside(target, output, name)
+    draft.move_to(target)
+    return target.path
+
+
 def write_output(
     rows: DataFrame, output: str, name: str, file_format: str, partition_by: Sequence[str] = (), **options: str
 ) -> str:
     """Write the rows to the folder `name` inside `output`, and return that folder."""
-    draft, target = new_draft(rows.sparkSession, output), Location(rows.sparkSession, output) / name
+    draft = new_draft(rows.sparkSession, output)
     rows.write.save(draft.path, file_format, partitionBy=list(partition_by), **options)
-    if target.exists():
-        set_aside(target, output, name)
-    draft.move_to(target)
-    return target.path
+    return _publish(draft, output, name)
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -79,7 +87,27 @@ def write_pages(rows: DataFrame, output: str, name: str, folders: Sequence[str])
     return write_output(_one_file_each(rows, folders), output, name, "text", folders)
 
 
-def write_images(rows: DataFrame, output: str, name: str, folders: Sequence[str]) -> str:
-    """`write_pages` for one-line SVG documents. Only the CSV writer lets one choose the file extension."""
-    unquoted = {"extension": "svg", "sep": "\t", "quote": "", "escapeQuotes": "false"}
-    return write_output(_one_file_each(rows, folders), output, name, "csv", folders, **unquoted)
+def write_named_files(rows: DataFrame, output: str, name: str) -> str:
+    """Write each row's `text` as a file at its `path` inside the folder `name`. Spark's writers choose their own names.
+
+    A file gets its name when it is whole, so a retried task only replaces it by the same text.
+    """
+    spark = rows.sparkSession
+    draft = new_draft(spark, output).create_new_folder()
+    root = draft.path
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = file_system(root)
+        for row in each_row(batches):
+            attempt, target = f"attempt-{uuid.uuid4().hex}", f"{folder}/{name}/{row['path']}"
+            with create_file(f"{root}/{attempt}") as file:
+                file.write(row["text"].encode())
+            system.create_dir(posixpath.dirname(target))
+            system.move(f"{folder}/{attempt}", target)
+        return iter(())
+
+    (draft / name).create_folder()
+    map_partitions(_one_file_each(rows, ["path"]), write, "path STRING").collect()
+    published = _publish(draft / name, output, name)
+    draft.remove_own()
+    return published

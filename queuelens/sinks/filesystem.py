@@ -1,10 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking them up takes more calls into the JVM than using them."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 @dataclass(frozen=True)
 class Location:
     """A path on whichever file system its scheme names."""
@@ -15,12 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-
     def _resolve(self):
-        path = self._hadoop_path()
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, settings = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(settings), path
 
     def exists(self) -> bool:
         system, path = self._resolve()
@@ -41,9 +47,17 @@ class Location:
         system, path = self._resolve()
         return system.getFileStatus(path).isDirectory()
 
-    def subfolders(self) -> list[str]:
+    def _children(self) -> list:
         system, path = self._resolve()
-        return [child.getPath().getName() for child in system.listStatus(path) if child.isDirectory()]
+        return list(system.listStatus(path)) if system.exists(path) else []
+
+    def subfolders(self) -> list[str]:
+        """The names of this folder's folders; none if it does not exist."""
+        return [child.getPath().getName() for child in self._children() if child.isDirectory()]
+
+    def files(self) -> dict[str, int]:
+        """The name and size of everything directly in this folder; nothing if it does not exist."""
+        return {child.getPath().getName(): child.getLen() for child in self._children()}
 
     def create_folder(self) -> None:
         system, path = self._resolve()
@@ -61,10 +75,15 @@ class Location:
         system, path = self.create_new_folder()._resolve()
         system.deleteOnExit(path)
 
+    def remove_own(self) -> None:
+        """Delete a folder. Only for one that this very run has made, and whose every file it has written."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def move_to(self, target: "Location") -> None:
-        """Rename this folder to a path at which there is nothing yet."""
+        """Rename this file or folder to a path at which there is nothing yet."""
         system, path = self._resolve()
-        destination = target._hadoop_path()
+        _, destination = target._resolve()
         system.mkdirs(system.makeQualified(destination).getParent())
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}.")

@@ -1,22 +1,33 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-A table is a plain Parquet folder `<output>/<name>` that anything can read. A change is written in full
-as a draft and takes effect by being renamed. Each table has one writer at a time.
+A table is a plain partitioned Parquet folder `<output>/<name>` that anything can read. A batch lists, reads
+and writes only the partitions that it concerns. A change is written in full as a draft, and counts from the
+moment it is renamed to be the table's pending change. Its parts are then moved in one by one; if a run stops
+in between, the next use of the table finishes that. Each table has one writer at a time.
+
+A run removes the partitions that it has itself written and since superseded. What an earlier run wrote goes
+to `_replaced/`, so a run leaves at most one old copy of a partition there, however many batches it has.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuelens.sinks.files import new_draft, no_rows, set_aside, state_folder, unique_name, write_output
+from queuelens.sinks.files import new_draft, no_rows, set_aside, state_folder
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# An append rewrites a partition in which this many files are small, and most are.
+MAX_SMALL_FILES = 12
+SMALL_FILE_BYTES = 4 * 1024**2
+INDEX_BUCKETS = 8
+
 
 def within_range(batch: DataFrame, column: str) -> Column:
     """Whether a value lies between the batch's least and greatest, as a filter by which scans skip files."""
@@ -24,12 +35,25 @@ def within_range(batch: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high)
 
 
+def _values(rows: DataFrame, column: str) -> set[str]:
+    """A partition column's values as folder names show them. Collecting is safe: there is one per folder."""
+    return {value for (value,) in rows.select(column).distinct().selectExpr(f"string({column})").collect()}
+
+
+def _read_partitions(folder: Location, schema: str, column: str, values: set[str]) -> DataFrame:
+    """Read some partitions without listing the others."""
+    paths = [partition.path for value in sorted(values) if (partition := folder / f"{column}={value}").exists()]
+    reader = folder.spark.read.schema(schema).option("basePath", folder.path)
+    return reader.parquet(*paths) if paths else no_rows(folder.spark, schema)
+
+
 @dataclass(frozen=True)
 class _Table:
     """`key` names the columns by which a batch is matched with stored rows.
 
-    `partition_by` is a non-null date, or a number or word with few values. If it is one of the key
-    columns, a batch reads only its own partitions.
+    `partition_by` is a non-null date, or a number or word with few values. If it is no key column, a narrow
+    index tells in which partitions a key may be. It has a row for each value of `located_by`, by default
+    the whole key.
     """
 
     spark: SparkSession
@@ -37,7 +61,9 @@ class _Table:
     name: str
     schema: str
     key: Sequence[str]
-    partition_by: str | None = None
+    partition_by: str
+    located_by: Sequence[str] = ()
+    _own_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def folder(self) -> Location:
@@ -47,120 +73,174 @@ class _Table:
     def state(self) -> Location:
         return Location(self.spark, state_folder(self.output, self.name))
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def read(self) -> DataFrame:
+        self._recover()
         if not self.folder.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.columns)
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows, as text."""
+        self._recover()
+        return {name.partition("=")[2] for name in self.folder.subfolders()}
+
+    def read_only(self, partitions: set[str]) -> DataFrame:
+        self._recover()
+        return _read_partitions(self.folder, self.schema, self.partition_by, partitions).select(*self.columns)
+
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """Only the partitions to which the given rows belong."""
-        return self._read_only(self._partitions_of(rows)) if self.partition_by else self.read()
+        return self.read_only(_values(rows, self.partition_by))
 
-    def _read_only(self, partitions: list[str]) -> DataFrame:
-        return self.read().where(F.col(self.partition_by).cast("string").isin(partitions))
+    @cached_property
+    def _index(self) -> "AppendTable":
+        schema, key = "digest BIGINT, home STRING, bucket BIGINT", ["digest", "home", "bucket"]
+        return AppendTable(self.spark, self.state.path, "homes", schema, key, "bucket")
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values as folder names show them. Collecting is safe: there is only one per folder."""
-        values = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
-        return [value for (value,) in values.collect()]
+    def _digest(self) -> list[Column]:
+        """Hashes are far narrower than keys, and a chance match only makes a batch read another partition."""
+        digest = F.xxhash64(*(self.located_by or self.key))
+        return [digest.alias("digest"), digest.bitwiseAND(INDEX_BUCKETS - 1).alias("bucket")]
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _homes(self, keys: DataFrame) -> set[str]:
+        """The partitions that may hold one of the keys."""
+        if self.partition_by in self.key:
+            return _values(keys, self.partition_by)
+        wanted = keys.select(*self._digest()).distinct()
+        return _values(self._index.read_partitions(wanted).join(wanted, "digest", "left_semi"), "home")
+
+    def _note_homes(self, rows: DataFrame) -> None:
+        """Index rows before they are stored. An entry too many, as a stop can leave it, does no harm."""
+        if self.partition_by not in self.key:
+            self._index.append_new(rows.select(*self._digest(), F.col(self.partition_by).cast("string").alias("home")))
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = rows.select(*self.columns)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        spread = rows.select(*self.columns).hint("rebalance", self.partition_by)
+        ordered = spread.sortWithinPartitions(self.partition_by, self.key[0])
+        ordered.write.partitionBy(self.partition_by).parquet(folder.path)
+
+    def _commit(self, draft: Location) -> None:
+        """A draft holds whole `new` partitions, files `added` to partitions, and files for the ledger, `seen`."""
+        for part in (draft / "new", draft / "added"):
+            self._own_files.update(name for partition in part.subfolders() for name in (part / partition).files())
+        pending = self.state / "pending"
+        draft.move_to(pending)
+        self._move_in(pending)
+        for partition in (pending / "old").subfolders():
+            if (superseded := (pending / "old" / partition).files().keys()) <= self._own_files:
+                (pending / "old" / partition).remove_own()
+            self._own_files.difference_update(superseded)
+        if (pending / "old").subfolders():
+            set_aside(pending / "old", self.output, self.name)
+        pending.remove_own()
+
+    def _recover(self) -> None:
+        """Finish the change at which an earlier run stopped."""
+        if (pending := self.state / "pending").exists():
+            self._move_in(pending)
+            set_aside(pending, self.output, self.name)
+
+    def _move_in(self, pending: Location) -> None:
+        """Every step takes its source away, so after a stop the remaining steps are simply what is left."""
+        self.folder.create_folder()
+        for partition in (pending / "new").subfolders():
+            new, live = pending / "new" / partition, self.folder / partition
+            if live.exists():
+                live.move_to(pending / "old" / partition)
+            new.move_to(live if new.files() else pending / "emptied" / partition)
+        for source, target in ((pending / "added", self.folder), (pending / "seen", self.state / "seen")):
+            for partition in source.subfolders():
+                for name in (source / partition).files():
+                    (source / partition / name).move_to(target / partition / name)
 
 
 class AppendTable(_Table):
-    """A table that only gains rows. Each batch is a subfolder that is never changed."""
+    """A table that only gains rows."""
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, each key once."""
-        fresh = rows.select(*self.columns).dropDuplicates(list(self.key))
+        """Add the rows whose key is not stored yet, each key once. Without such rows, nothing is written."""
+        self._recover()
+        fresh, draft = rows.select(*self.columns).dropDuplicates(list(self.key)), new_draft(self.spark, self.output)
         if self.folder.exists():
             fresh = cut_lineage(fresh)
-            stored = self.read_partitions(fresh).where(within_range(fresh, self.key[0]))
-            fresh = fresh.join(stored, list(self.key), "left_anti")
-        layout = [self.partition_by] if self.partition_by else []
-        write_output(self._laid_out(fresh), self.output, f"{self.name}/batch={unique_name()}", "parquet", layout)
-
+            stored = self.read_only(self._homes(fresh)).where(within_range(fresh, self.key[0]))
+            fresh = fresh.join(stored, list(self.key), "left_anti").select(*self.columns)
+            if not (touched := _values(fresh, self.partition_by)):
+                return
+            self._note_homes(fresh)
+            if littered := set(filter(self._is_littered, touched)):
+                belongs = F.col(self.partition_by).cast("string").isin(*littered)
+                self._write(self.read_only(littered).union(fresh.where(belongs)), draft / "new")
+                fresh = fresh.where(~belongs)
+        elif self.partition_by not in self.key:
+            fresh = cut_lineage(fresh)
+            self._note_homes(fresh)
+        self._write(fresh, draft / "added")
+        self._commit(draft)
 
-class MergeTable(_Table):
-    """A partitioned table whose rows are updated by rewriting only the partitions concerned.
+    def _is_littered(self, partition: str) -> bool:
+        sizes = (self.folder / f"{self.partition_by}={partition}").files().values()
+        return sum(size < SMALL_FILE_BYTES for size in sizes) >= max(MAX_SMALL_FILES, len(sizes) / 2)
 
-    A finished draft first becomes the table's pending change, whose partitions are then swapped in one
-    by one. If a run stops in between, the next use of the table finishes the swap.
-    """
 
-    def read(self) -> DataFrame:
-        self._apply_pending()
-        return super().read()
+class MergeTable(_Table):
+    """A table whose rows are updated by rewriting only the partitions concerned."""
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own."""
         keys = (rows if keys is None else keys).select(*self.key)
-        draft = self._draft(rows, keys, lambda old: self._union(old.join(keys, list(self.key), "left_anti"), rows))
-        self._commit(draft)
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+
+        def revise(old: DataFrame) -> DataFrame:
+            return old.alias("old").join(keys.alias("new"), same_key, "left_anti").union(rows.select(*self.columns))
+
+        self._commit(self._draft(rows, keys, revise))
 
     def accumulate(self, batch: DataFrame, identity: Sequence[str], contribute: Transform, combine: Transform) -> None:
         """Merge what each source row adds to the table exactly once, in whichever batches the row comes.
 
-        `contribute` turns source rows into table rows, and `combine` reduces their union with stored rows.
-        `identity` tells source rows apart. It is recorded as part of the same change, so a stop can
-        neither lose a row nor count it twice.
+        `contribute` turns source rows into table rows, and `combine` reduces those, also together with stored
+        ones. `identity` tells source rows apart. It goes into a ledger as part of the same change, so a stop can
+        neither lose a row nor count it twice. The ledger is laid out by the date of the rows' `taken_at`.
         """
-        self._apply_pending()
-        ledger = self.state / "seen"
+        self._recover()
+        ledger, noted = self.state / "seen", [*identity, "poll_date"]
+        fresh = batch.withColumn("poll_date", F.to_date("taken_at"))
         if ledger.exists():
-            seen = self.spark.read.schema(batch.select(*identity).schema).parquet(ledger.path)
-            batch = batch.join(seen.where(within_range(batch, identity[0])), list(identity), "left_anti")
-        fresh = cut_lineage(batch)
+            schema = ", ".join(map(" ".join, fresh.select(*noted).dtypes))
+            seen = _read_partitions(ledger, schema, "poll_date", _values(fresh, "poll_date"))
+            fresh = fresh.join(seen.select(*identity), list(identity), "left_anti")
+        fresh = cut_lineage(fresh.distinct())
         if not fresh.isEmpty():
-            rows = contribute(fresh)
-            draft = self._draft(rows, rows, lambda old: combine(self._union(old, rows)))
-            fresh.select(*identity).write.parquet((draft / "seen").path)
+            rows = cut_lineage(contribute(fresh))
+            draft = self._draft(rows, rows, lambda old: combine(old.union(rows.select(*self.columns))))
+            by_date = fresh.select(*noted).hint("rebalance", "poll_date").sortWithinPartitions("poll_date", *identity)
+            by_date.write.partitionBy("poll_date").parquet((draft / "seen").path)
             self._commit(draft)
 
-    def _union(self, old: DataFrame, rows: DataFrame) -> DataFrame:
-        return old.unionByName(rows.select(*self.columns))
-
-    def _affected_partitions(self, rows: DataFrame, keys: DataFrame) -> list[str]:
-        """The partitions that receive one of the rows or hold one of the keys."""
-        if self.partition_by in self.key:
-            return self._partitions_of(keys)
-        # Hashes are far narrower than keys, and a chance match only rewrites a partition unchanged.
-        digest = F.xxhash64(*self.key).alias("digest")
-        homes = self.read().select(digest, self.partition_by).join(keys.select(digest).distinct(), "digest", "semi")
-        return self._partitions_of(homes.drop("digest").union(rows.select(self.partition_by)))
+    def drop_partitions(self, partitions: set[str]) -> None:
+        self._recover()
+        if partitions:
+            self._commit(self._superseding(new_draft(self.spark, self.output), partitions))
 
     def _draft(self, rows: DataFrame, keys: DataFrame, revise: Transform) -> Location:
-        """Write the revised partitions. One that loses all its rows is drafted as an empty folder."""
-        self._apply_pending()
-        partitions = self._affected_partitions(rows, keys) if self.folder.exists() else []
+        """Write the partitions that hold one of the keys or receive one of the rows, revised."""
+        self._recover()
+        partitions = self._homes(keys) if self.folder.exists() else set()
+        if self.folder.exists() and self.partition_by not in self.key:
+            partitions |= _values(rows, self.partition_by)
+        self._note_homes(rows)
         draft = new_draft(self.spark, self.output)
-        revised = self._laid_out(revise(self._read_only(partitions)))
-        revised.write.partitionBy(self.partition_by).parquet((draft / "new").path)
+        self._write(revise(self.read_only(partitions)), draft / "new")
+        return self._superseding(draft, partitions)
+
+    def _superseding(self, draft: Location, partitions: set[str]) -> Location:
+        """A partition that loses all its rows is drafted as an empty folder."""
         for value in partitions:
             (draft / "new" / f"{self.partition_by}={value}").create_folder()
         return draft
-
-    def _commit(self, draft: Location) -> None:
-        draft.move_to(self.state / "pending")
-        self._apply_pending()
-
-    def _apply_pending(self) -> None:
-        """Every step takes its source away, so after a stop the remaining steps are simply what is left."""
-        pending = self.state / "pending"
-        if not pending.exists():
-            return
-        self.folder.create_folder()
-        for partition in (pending / "new").subfolders():
-            if (self.folder / partition).exists():
-                (self.folder / partition).move_to(pending / "old" / partition)
-            (pending / "new" / partition).move_to(self.folder / partition)
-        if (pending / "seen").exists():
-            (pending / "seen").move_to(self.state / "seen" / f"batch={unique_name()}")
-        set_aside(pending, self.output, self.name)

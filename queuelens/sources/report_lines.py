@@ -1,5 +1,7 @@
 """Report CSV files, read line by line so that line order and damaged lines are kept."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from queuelens.functions.labels import fill
 from queuelens.functions.paths import file_name, folder_of
 from queuelens.functions.times import DATE_PATTERN, TIME_PATTERN
 from queuelens.operators.ordered import row_count, with_running
+from queuelens.sinks.files import CSV_OPTIONS, no_rows
 from queuelens.sinks.filesystem import Location
-from queuelens.sources.schemas import REPORT_COLUMNS
+from queuelens.sources.folders import list_files, scan_roots
+from queuelens.sources.schemas import REPORT_COLUMNS, TABLES
 from queuelens.sources.tables import on_all_cores, read_table
 
+_REPORT_FILES = "*.csv"
 HEADER = ",".join(REPORT_COLUMNS)
 FIGURES = ("num_prs", "estimated_clear_time_minutes", "top_job_ci_runtime_minutes")
 
@@ -24,14 +29,14 @@ def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "report_lines"), "report_path", "line_no")
 
 
-def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or all CSV files below a folder, in the shape of the `report_lines` table.
+def read_report_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """CSV files, or those below some folders, in the shape of the `report_lines` table.
 
     A report is either one file or, as Spark writes it, a folder of part files that follow each other.
     Large files are read in splits, whose line counts carry the numbering on.
     """
-    reader = spark.read.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    pieces = reader.text(Location(spark, path).required().path).selectExpr(
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=_REPORT_FILES, recursiveFileLookup=True)
+    pieces = reader.text(list(paths)).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_block_start AS first_byte",
         "monotonically_increasing_id() AS place",
@@ -71,3 +76,37 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The typed rows of the reports; headers, blank lines and damaged lines are left out."""
     return classify_lines(lines).where("kind = 'data'").select("report_path", "line_no", "datetime_pst", *FIGURES)
+
+
+class Reports(NamedTuple):
+    """The typed `rows` of some reports, and the `paths` of all of them, also of those without a row."""
+
+    rows: DataFrame
+    paths: DataFrame
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Reports":
+        return cls(data_lines(lines), lines.select("report_path").distinct())
+
+
+def read_growing_report(spark: SparkSession, folder: str) -> Reports:
+    """The CSV folder that a stream appends to, as one report for each folder of snapshots. Columns go by name.
+
+    Its lines are in the order of landing, so the snapshot's path stands in for a row's `line_no`.
+    """
+    reader = spark.read.options(multiLine="true", enforceSchema="false", recursiveFileLookup="true", **CSV_OPTIONS)
+    rows = reader.csv(Location(spark, folder).required().path).select(
+        folder_of("file_path").alias("report_path"),
+        F.col("file_path").alias("line_no"),
+        fill("{} {}", "date_pst", "time_pst").cast("timestamp_ntz").alias("datetime_pst"),
+        *(F.col(name).cast(REPORT_COLUMNS[name]) for name in FIGURES),
+    )
+    return Reports(rows, rows.select("report_path").distinct())
+
+
+def read_reports(spark: SparkSession, path: str) -> Reports:
+    """A report CSV, all reports below a folder, or a growing report."""
+    if any(name.startswith("batch=") for name in Location(spark, path).required().subfolders()):
+        return read_growing_report(spark, path)
+    roots = scan_roots(list_files(spark, path), path, _REPORT_FILES)
+    return Reports.of_lines(read_report_files(spark, *roots) if roots else no_rows(spark, TABLES["report_lines"]))

@@ -9,9 +9,11 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from queuelens.functions.columns import computed_once, non_empty, or_default
 from queuelens.functions.labels import fill
-from queuelens.functions.paths import is_snapshot_file
+from queuelens.functions.paths import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX, file_name, folder_of, is_snapshot_file
 from queuelens.functions.times import EPOCH, parse_instant
+from queuelens.sinks.files import unique_name, write_output
 from queuelens.sinks.filesystem import Location
+from queuelens.sources.folders import LISTING, list_files, scan_roots, with_content
 from queuelens.sources.schemas import SNAPSHOT
 from queuelens.sources.tables import FILE_STREAM_OPTIONS, on_all_cores, read_table
 
@@ -20,7 +22,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_EXPORT_FILES = "part-*.json"
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,34 +30,48 @@ def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder, in the shape of the `snapshot_files` table.
+    """All snapshots below a folder, in the shape of the `snapshot_files` table.
 
-    Spark's file scans pass over zero-byte files, so these are found as the names that were listed but
-    not scanned. Their `modified_at` is unknown.
+    They are the files that are named like snapshots, and the documents in the part files of an export.
     """
-    path = Location(spark, folder).required().path
-    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri STRING").selectExpr(
-        "url_decode(replace(regexp_replace(uri, '^([^/]+):///', '$1:/'), '+', '%2B')) AS file_path"
-    )
-    files = _as_file_rows(scan)
-    zero_byte = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
-    return files.unionByName(zero_byte, allowMissingColumns=True)
-
+    listing = list_files(spark, folder)
+    files = with_content(listing.where(is_snapshot_file("file_path")))
+    exports = scan_roots(listing, folder, _EXPORT_FILES)
+    return files.union(read_exported_snapshots(spark, *exports)) if exports else files
 
-def stream_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that land below a folder. Collectors must move them in whole; zero-byte files go unseen."""
-    path = Location(spark, folder).required().path
-    scan = spark.readStream.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-    return _as_file_rows(scan)
 
+def read_exported_snapshots(spark: SparkSession, *folders: str) -> DataFrame:
+    """Each line of the JSON Lines files that an export or a rebuild wrote, as if it were a snapshot file.
 
-def _as_file_rows(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        "path AS file_path",
-        f"{EPOCH} + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS modified_at",
-        "string(content) AS content",
+    Its name is made of the document's time and id, so names sort in the order of polling and stay the same from
+    one export to the next. A line that lacks those is named by a hash of its text.
+    """
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=_EXPORT_FILES, recursiveFileLookup=True)
+    lines = reader.text(list(folders)).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS part_path",
+        f"{EPOCH} + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND AS modified_at",
+        "value AS content",
+        "json_tuple(value, 'timestamp', 'response_id', 'snapshot_id') AS (stamp, response_id, snapshot_id)",
     )
+    stamp = F.rpad(F.regexp_replace("stamp", "[^0-9]", ""), 20, "0")
+    number = F.lpad(F.coalesce("response_id", "snapshot_id").try_cast("bigint").cast("string"), 20, "0")
+    label = F.coalesce(fill("{}_{}", stamp, number), F.md5("content"))
+    path = fill(f"{{}}/{SNAPSHOT_PREFIX}{{}}{SNAPSHOT_SUFFIX}", folder_of("part_path"), label)
+    return lines.select(path.alias("file_path"), "modified_at", "content")
+
+
+def stream_snapshot_folder(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    """The snapshot files that are below a folder by now, as a stream. Collectors must move them in whole.
+
+    Each call adds the paths that are new to a log in the `state` folder, and the stream follows that log.
+    """
+    listing, log = list_files(spark, folder).where(is_snapshot_file("file_path")), Location(spark, state) / "landed"
+    log.create_folder()
+    new = listing.join(spark.read.schema(LISTING).parquet(log.path, recursiveFileLookup=True), "file_path", "left_anti")
+    if not new.isEmpty():
+        write_output(new, state, f"landed/{unique_name()}", "parquet")
+    landed = spark.readStream.schema(LISTING).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
+    return with_content(landed.parquet(log.path))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from queuelens.functions.labels import shown
 from queuelens.functions.times import half_hour_number, half_hour_start, hour_number
 from queuelens.sinks.tables import AppendTable, MergeTable, within_range
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
-from queuelens.sources.history import ENTRY_KEY, QUEUE, distinct_entries, sized_polls
+from queuelens.sources.history import ENTRY_KEY, QUEUE, sized_polls
 from queuelens.sources.tables import stream_table
 from queuelens.streaming.runner import consume
 
@@ -27,9 +27,14 @@ SESSIONS = """
     sightings BIGINT, best_index INT, first_date DATE"""
 _OWNER_COLUMNS = "repository STRING, branch STRING, pr_number BIGINT, author STRING"
 _FAILURE_COLUMNS = "commit_sha STRING, check_name STRING"
-LISTED_ENTRIES = f"snapshot_id BIGINT, entry_index INT, {_OWNER_COLUMNS}"
-FAILED_CHECKS = f"snapshot_id BIGINT, entry_index INT, {_FAILURE_COLUMNS}"
-ALERTS = f"{_OWNER_COLUMNS}, {_FAILURE_COLUMNS}"
+LISTED_ENTRIES = f"snapshot_id BIGINT, entry_index INT, {_OWNER_COLUMNS}, id_range BIGINT"
+FAILED_CHECKS = f"snapshot_id BIGINT, entry_index INT, {_FAILURE_COLUMNS}, id_range BIGINT"
+ALERTS = f"{_OWNER_COLUMNS}, {_FAILURE_COLUMNS}, id_range BIGINT"
+
+# Snapshot ids rise with loading, so a batch falls into few ranges of them. The ranges' numbers wrap around,
+# which bounds the number of folders even if the ids are scattered.
+IDS_PER_RANGE = 2**18
+ID_RANGES = 1024
 
 
 def keep_depth_windows(snapshots: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -104,7 +109,7 @@ def keep_pr_sessions(entries: DataFrame, output: str, every: str | None = None)
     table = MergeTable(entries.sparkSession, output, "pr_sessions", SESSIONS, PULL_REQUEST, "first_date")
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.accumulate(distinct_entries(batch, *PULL_REQUEST, "taken_at"), ENTRY_KEY, _hourly_spells, _join_spells)
+        table.accumulate(batch, ENTRY_KEY, _hourly_spells, _join_spells)
 
     sightings = entries.where("pr_number IS NOT NULL").select(*ENTRY_KEY, *PULL_REQUEST, "taken_at")
     consume(sightings, table.state.path, merge, every)
@@ -118,24 +123,26 @@ def raise_failure_alerts(checks: DataFrame, entries: DataFrame, output: str, eve
     narrow form, and each batch matches what is known of the entries that it brought news about.
     """
     spark = checks.sparkSession
-    listed = AppendTable(spark, output, "listed_entries", LISTED_ENTRIES, ENTRY_KEY)
-    failed = AppendTable(spark, output, "failed_checks", FAILED_CHECKS, [*ENTRY_KEY, *FAILURE])
-    alerts = AppendTable(spark, output, "alerts", ALERTS, [*PULL_REQUEST, "author", *FAILURE])
+    listed = AppendTable(spark, output, "listed_entries", LISTED_ENTRIES, [*ENTRY_KEY, "id_range"], "id_range")
+    failed = AppendTable(spark, output, "failed_checks", FAILED_CHECKS, [*ENTRY_KEY, *FAILURE, "id_range"], "id_range")
+    alert = [*PULL_REQUEST, "author", *FAILURE]
+    alerts = AppendTable(spark, output, "alerts", ALERTS, alert, "id_range", located_by=["repository", "commit_sha"])
 
     def match(batch: DataFrame, _: int) -> None:
-        news = cut_lineage(batch)
+        news = cut_lineage(batch.withColumn("id_range", F.expr(f"pmod(snapshot_id div {IDS_PER_RANGE}, {ID_RANGES})")))
         listed.append_new(news.where("check_name IS NULL"))
         failed.append_new(news.where("check_name IS NOT NULL"))
         in_reach = within_range(news, "snapshot_id")
-        failures = failed.read().where(in_reach).join(news.select(*ENTRY_KEY).distinct(), list(ENTRY_KEY), "left_semi")
-        alerts.append_new(failures.join(listed.read().where(in_reach), list(ENTRY_KEY)))
+        failures, owners = (table.read_partitions(news).where(in_reach) for table in (failed, listed))
+        failures = failures.join(news.select(*ENTRY_KEY).distinct(), list(ENTRY_KEY), "left_semi")
+        alerts.append_new(failures.join(owners, [*ENTRY_KEY, "id_range"]))
 
     failures = checks.where(is_failure("conclusion") & F.expr("upper(status) = 'COMPLETED'")).select(
         *ENTRY_KEY, "commit_sha", known_name("check_name").alias("check_name")
     )
     owners = entries.where("pr_number IS NOT NULL").select(*ENTRY_KEY, *PULL_REQUEST, shown("author").alias("author"))
     consume(failures.unionByName(owners, allowMissingColumns=True), alerts.state.path, match, every)
-    return alerts.read()
+    return alerts.read().drop("id_range")
 
 
 def run_stream_depth_windows(

@@ -1,16 +1,25 @@
 """The queue report as a stream: it grows as snapshot files land, and no file is read twice."""
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queuelens.functions.times import EPOCH, seconds_between
+from queuelens.plans.charts import hour_grid
 from queuelens.plans.report import file_facts, report_rows
-from queuelens.sinks.files import CSV_OPTIONS, no_rows, state_folder, write_output
+from queuelens.sinks.files import CSV_OPTIONS, no_rows, state_folder, write_output, write_table
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
+from queuelens.sources.report_lines import read_reports
 from queuelens.sources.schemas import REPORT
-from queuelens.sources.snapshot_files import rejected_only
+from queuelens.sources.snapshot_files import rejected_only, stream_snapshot_folder
 from queuelens.sources.tables import on_all_cores, stream_table
 from queuelens.streaming.runner import consume
 
+log = logging.getLogger(__name__)
+
 _ROWS = f"file_path STRING, {REPORT}"
 
 
@@ -33,6 +42,38 @@ def grow_report(files: DataFrame, output: str, every: str | None = None) -> Data
     return spark.read.schema(_ROWS).options(multiLine="true", **CSV_OPTIONS).csv(report.path).drop("batch")
 
 
+def follow_folder(spark: SparkSession, folder: str, output: str, every: str | None = None) -> DataFrame:
+    """`grow_report` for a plain folder of snapshot files: once, or with `every` ("30 minutes") until stopped."""
+    later = F.expr(EPOCH) + F.lit(every or "0 seconds").cast("interval")
+    (pause,) = spark.range(1).select(seconds_between(F.expr(EPOCH), later)).first()
+    while True:
+        due = time.monotonic() + float(pause)
+        report = grow_report(stream_snapshot_folder(spark, folder, state_folder(output, "live_report")), output)
+        if not every:
+            return report
+        time.sleep(max(due - time.monotonic(), 0))
+
+
+def chart_growing_report(spark: SparkSession, report: str, output: str) -> DataFrame:
+    """Write the hour chart of each snapshot folder in a growing report to the table `live_hour_chart/`."""
+    grid = hour_grid(read_reports(spark, report).rows).selectExpr(
+        "report_path AS folder", "date_pst", "hour_pst", "polls AS files", "num_prs", "median_prs", "is_labelled"
+    )
+    chart = write_table(grid, output, "live_hour_chart")
+    if chart.isEmpty():
+        log.warning("The report has no rows yet, so there is nothing to chart.")
+    return chart
+
+
+def run_live_report_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extend the growing report by the snapshot files that have landed, and bring its hour charts up to date."""
+    output = output or scratch_folder(spark, "live-chart")
+    report = Location(spark, output) / "live_report"
+    grow_report(stream_table(spark, data_dir, "snapshot_files"), output)
+    report.create_folder()
+    return chart_growing_report(spark, report.path, output)
+
+
 def run_stream_report(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

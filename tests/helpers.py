@@ -34,15 +34,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
-    def exact_part(row):
-        return repr([value for value in row.values() if not isinstance(value, float)])
+    def order(row):
+        floats = [value for value in row.values() if isinstance(value, float)]
+        return repr([float if isinstance(value, float) else value for value in row.values()]), floats
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float):
             return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9)
         return left == right
 
-    for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert list(got) == list(wanted)
         assert all(same(got[name], wanted[name]) for name in got), f"\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected)

@@ -5,13 +5,14 @@ import os
 import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from queuelens.catalog import all_queries
+from queuelens.catalog import all_queries, sql_definition
 from queuelens.cli import build_parser, main
 from queuelens.sources.report_lines import HEADER
-from tests.helpers import assert_matches_definition, data_files
+from tests.helpers import Stop, assert_matches_definition, data_files, rows_of, run_sql
 
 
 def queued(estimate, ci_started_at):
@@ -79,17 +80,23 @@ def test_a_rerun_replaces_the_report_and_deletes_nothing(stats, tmp_path):
 
 
 @pytest.mark.parametrize("names", [[], ["merge_queue_1.json"]])
-def test_no_report_without_a_valid_file(spark, tmp_path, names):
+def test_no_report_without_a_valid_file(spark, tmp_path, caplog, names):
     (tmp_path / "stats").mkdir()
     for name in names:
         land(tmp_path / "stats", name, "{}")
     assert command("report", snapshots=tmp_path / "stats", output=tmp_path) == 0
-    assert not (tmp_path / "report").exists()
+    assert not (tmp_path / "report").exists() and "no report was written" in caplog.text
 
 
 @pytest.mark.parametrize(
     ("name", "option"),
-    [("report", "snapshots"), ("charts", "reports"), ("poll_gaps", "data_dir"), ("stream_report", "data_dir")],
+    [
+        ("report", "snapshots"),
+        ("report_archive", "archive"),
+        ("charts", "reports"),
+        ("poll_gaps", "data_dir"),
+        ("stream_report", "data_dir"),
+    ],
 )
 def test_a_missing_input_fails_the_command(spark, tmp_path, capsys, name, option):
     assert command(name, **{option: tmp_path / "missing"}, output=tmp_path) == 1
@@ -108,6 +115,65 @@ def test_charts_read_the_report_that_was_written(spark, stats, tmp_path):
     assert len(list((tmp_path / "new/charts/images").rglob("*.svg"))) == 4
 
 
+def test_follow_accounts_for_every_file_and_its_report_can_be_charted(spark, stats, tmp_path):
+    (stats / "b").rename(stats / "_b")
+    (stats / "a").rename(stats / ".a")
+    command("follow", snapshots=stats, output=tmp_path)
+    skipped = spark.read.parquet(str(tmp_path / "live_skipped_files")).select("reason", "content").collect()
+    assert dict(skipped) == {"empty": "", "malformed": '{"timestamp": "2026-'}
+    command("charts", reports=tmp_path / "live_report", output=tmp_path)
+    grid = spark.read.parquet(str(tmp_path / "hour_chart")).where("polls > 0").collect()
+    cells = {(row.report_path[-2:], row.hour_pst): row.num_prs for row in grid}
+    assert cells == {("_b", 19): 0, (".a", 20): 1, (".a", 1): 2, ("_b", 1): 1}
+    assert len(list((tmp_path / "images").rglob("*.svg"))) == 7
+
+
+def test_a_timed_follow_lists_the_folder_again(spark, stats, tmp_path, monkeypatch):
+    pauses = []
+
+    def pause(seconds):
+        if pauses:
+            raise Stop
+        pauses.append(seconds)
+        land(stats, "merge_queue_0.json", '{"timestamp": "2026-01-01T08:00:00"}')
+
+    monkeypatch.setattr("queuelens.streaming.report.time", SimpleNamespace(sleep=pause, monotonic=lambda: 0))
+    with pytest.raises(Stop):
+        command("follow", snapshots=stats, output=tmp_path, every="30 minutes")
+    assert (pauses, spark.read.csv(str(tmp_path / "live_report"), header=True).count()) == ([1800], len(POLLS) + 1)
+
+
+def test_charts_find_hidden_folders_and_say_what_they_cannot_draw(spark, tmp_path, capsys):
+    for name in ("_old/report.csv", "_replaced/1/report.csv", ".swap.csv"):
+        land(tmp_path / "reports", name, HEADER)
+    with pytest.warns(UserWarning, match="Skipped 1 file"):
+        command("charts", reports=tmp_path / "reports", output=tmp_path)
+    said = capsys.readouterr().out
+    assert "nothing was drawn" in said and "No data available for CI runtime graph in 1 report(s)." in said
+
+
+@pytest.mark.parametrize(
+    ("job", "direct"), [("snapshot_export", "export_report"), ("snapshot_rebuild", "history_report")]
+)
+def test_exported_snapshots_can_be_reported_in_the_order_of_polling(spark, awkward_dir, tmp_path, job, direct):
+    command(job, data_dir=awkward_dir, output=tmp_path)
+    land(tmp_path / "snapshots", "part-99999-damaged.json", '{"timestamp": "2026-')
+    command("report", snapshots=tmp_path / "snapshots", output=tmp_path)
+    lines = [line.split(",") for line in csv_lines(tmp_path / "report")]
+    expected = rows_of(run_sql(awkward_dir, sql_definition(direct)))
+    assert [line[:2] for line in lines] == sorted([row["date_pst"], row["time_pst"]] for row in expected)
+    assert sorted(float(line[3]) for line in lines if line[3]) == pytest.approx(
+        sorted(minutes for row in expected if (minutes := row["estimated_clear_time_minutes"]) is not None)
+    )
+    assert [row.reason for row in spark.read.parquet(str(tmp_path / "skipped_files")).collect()] == ["malformed"]
+
+
+def test_the_archive_gives_the_report_of_its_files(stats, tmp_path):
+    command("compact", snapshots=stats, output=tmp_path)
+    command("report_archive", archive=tmp_path / "archive", output=tmp_path)
+    assert csv_lines(tmp_path / "report") == REPORT
+
+
 def test_follow_reads_only_new_files_however_old_they_look(spark, stats, tmp_path):
     command("follow", snapshots=stats, output=tmp_path)
     first = data_files(tmp_path / "live_report")

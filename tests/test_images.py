@@ -7,8 +7,17 @@ from xml.etree import ElementTree
 import pytest
 
 from queuelens.catalog import sql_definition
-from queuelens.jobs.charts import run_chart_images
-from queuelens.plans.images import BARS_PER_HOUR, HEIGHT, HOUR_CHART, SERIES_FIGURES, WIDTH, render_charts
+from queuelens.jobs.charts import run_chart_catalog, run_chart_images
+from queuelens.plans.charts import hour_grid
+from queuelens.plans.images import (
+    DATES_PER_PAGE,
+    HEIGHT,
+    HOUR_CHART,
+    POINTS_PER_PAGE,
+    SERIES_FIGURES,
+    STYLES,
+    render_charts,
+)
 from tests.helpers import run_sql
 
 ROWS = """
@@ -44,29 +53,47 @@ class Picture:
 @pytest.fixture(scope="module")
 def drawn(spark, awkward_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("images")
-    return output, run_chart_images(spark, awkward_dir, str(output)).collect()
+    return output, run_chart_images(spark, awkward_dir, str(output)).orderBy("page").collect()
 
 
-def test_each_series_with_points_is_written_as_one_file(drawn, awkward_dir):
+def test_the_catalog_accounts_for_every_chart_and_every_mark(spark, drawn, awkward_dir, awkward_tables):
     output, images = drawn
-    counts = run_sql(awkward_dir, sql_definition("report_data")).to_pandas().groupby("report_path").count()
-    assert {(image.report_path, image.chart): image.points for image in images} == {
-        (report, chart): points
-        for chart, figure in {HOUR_CHART: "num_prs", **SERIES_FIGURES}.items()
-        for report, points in counts[figure].items()
-        if points
-    }
-    for image in images:
-        assert [file.read_text("utf-8") for file in (output / image.image_folder).glob("*.svg")] == [f"{image.svg}\n"]
+    data = run_sql(awkward_dir, sql_definition("report_data")).to_pandas()
+    catalog = spark.read.parquet(str(output / "chart_catalog")).collect()
+    reports = {line["report_path"] for line in awkward_tables["report_lines"]}
+    assert sorted(row[:2] for row in catalog) == sorted((report, chart) for report in reports for chart in STYLES)
+    for row in catalog:
+        lines = data[data.report_path == row.report_path].dropna(subset=SERIES_FIGURES.get(row.chart, "num_prs"))
+        pages = [image for image in images if image[:2] == row[:2]]
+        assert row.num_days == len({instant.date() for instant in lines.datetime_pst})
+        assert row.marks == (24 * row.num_days if row.chart == HOUR_CHART else len(lines))
+        assert row.marks == sum(len(Picture(page.svg).values()) for page in pages)
+        assert (row.notice is None, row.image_path) == (bool(pages), pages[0].image_path if pages else None)
+    assert "No data available for hour of day graph" in {row.notice for row in catalog}
+
+
+def test_a_rerun_writes_the_same_files(spark, drawn, awkward_dir, tmp_path):
+    run_chart_catalog(spark, awkward_dir, str(tmp_path))
+    files = [file for file in (tmp_path / "images").rglob("*") if file.is_file()]
+    written = {str(file.relative_to(tmp_path)): file.read_text("utf-8") for file in files}
+    assert written == {image.image_path: image.svg for image in drawn[1]}
+    for image in drawn[1]:
+        assert image.image_path.endswith(f"/{image.chart}_{image.page:03d}.svg")
         assert image.report_path in "".join(Picture(image.svg).root.itertext())
 
 
-def test_the_hour_chart_shows_the_grid_and_its_labels(drawn, awkward_dir):
-    grid = run_sql(awkward_dir, sql_definition("hour_chart")).to_pandas().sort_values(["hour_pst", "day_idx"])
-    for image in (image for image in drawn[1] if image.chart == HOUR_CHART):
-        cells, picture = grid[grid.report_path == image.report_path], Picture(image.svg)
-        assert picture.values() == pytest.approx(list(cells.num_prs[cells.num_prs != 0]), abs=picture.precision)
+def assert_pages_show(images, grid):
+    for image in images:
+        own = grid[(grid.report_path == image.report_path) & (grid.day_idx // DATES_PER_PAGE == image.page - 1)]
+        cells, picture = own.sort_values(["hour_pst", "day_idx"]), Picture(image.svg)
+        assert picture.values() == pytest.approx(list(cells.num_prs), abs=picture.precision)
         assert picture.labels() == list(cells.num_prs[cells.is_labelled])
+        assert [text.text for text in picture.shapes("legend", "text")] == sorted(set(map(str, cells.date_pst)))
+
+
+def test_the_hour_chart_shows_the_grid_its_labels_and_its_dates(drawn, awkward_dir):
+    grid = run_sql(awkward_dir, sql_definition("hour_chart")).to_pandas()
+    assert_pages_show([image for image in drawn[1] if image.chart == HOUR_CHART], grid)
 
 
 def pictures_of(spark, rows):
@@ -85,21 +112,27 @@ def test_a_line_follows_time_and_leaves_out_empty_fields(spark):
     ]
 
 
-def test_a_long_report_keeps_its_peaks_in_an_image_of_bounded_size(spark):
-    chance = random.Random(2)
-    values = [chance.randrange(10, 20) for _ in range(30_000)]
-    values[12_344], values[20_002] = 77, -8
-    start = datetime(2025, 1, 1)
-    rows = [("r", n, start + timedelta(minutes=30 * n), size, float(size), None) for n, size in enumerate(values)]
-    pictures = pictures_of(spark, rows)
-    assert len(pictures[HOUR_CHART].values()) == 24 * BARS_PER_HOUR
-    for chart in ("prs_over_time", "clear_time_over_time"):
-        shown = pictures[chart].values()
-        assert len(shown) <= 4 * WIDTH
-        assert (min(shown), max(shown)) == pytest.approx((-8, 77), abs=pictures[chart].precision)
+def test_a_long_report_is_drawn_whole_on_pages_of_bounded_size(spark):
+    chance, start = random.Random(2), datetime(2025, 1, 1)
+    sizes = [chance.randrange(-3, 20) for _ in range(30_000)]
+    rows = [("r", -n, start + n * timedelta(days=1) / 75, size, size / 2, size / 4) for n, size in enumerate(sizes)]
+    report = spark.createDataFrame(rows, ROWS)
+    images = render_charts(report).orderBy("page").collect()
+    assert max(image.marks for image in images) == POINTS_PER_PAGE
+
+    hour_chart = [image for image in images if image.chart == HOUR_CHART]
+    assert sum(image.marks for image in hour_chart) == 24 * 400
+    assert_pages_show(hour_chart, hour_grid(report).toArrow().to_pandas())
+    for place, chart in enumerate(SERIES_FIGURES, 3):
+        shown = [value for image in images if image.chart == chart for value in Picture(image.svg).values()]
+        assert shown == pytest.approx([row[place] for row in rows], abs=0.02)
 
 
 def test_extreme_values_and_names_still_make_an_image(spark):
     rows = [("a\t\x00<", 1, datetime(1, 1, 1), 2**63 - 1, float("inf"), 1e-300)]
-    rows += [("a\t\x00<", 2, datetime(9999, 12, 31, 23, 59, 59), -(2**63), float("-inf"), 0.0)]
-    assert all(len(picture.values()) == 2 for picture in pictures_of(spark, rows).values())
+    rows += [("a\t\x00<", 2, datetime(9999, 12, 31, 23, 59, 59), -(2**63), float("-inf"), 1.5e305)]
+    pictures = pictures_of(spark, rows)
+    assert [len(pictures[chart].values()) for chart in STYLES] == [48, 2, 2, 2]
+    assert pictures["ci_runtime_over_time"].values()[1] == pytest.approx(1.5e305, rel=0.001)
+    labels = pictures["clear_time_over_time"].shapes("labels", "text")
+    assert [label.text for label in labels] == ["Infinity", "-Infinity"]

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from queuelens.catalog import sql_definition
 from queuelens.jobs import chain
-from queuelens.jobs.archive import History, archive_table, compact_snapshots, run_snapshot_compaction
+from queuelens.jobs.archive import Archive, History, run_snapshot_compaction
 from queuelens.jobs.charts import run_report_read
+from queuelens.jobs.retention import BoundedHistory, run_history_retention
 from queuelens.jobs.snapshots import run_response_quarantine, run_snapshot_export, run_snapshot_rebuild
 from queuelens.jobs.upserts import (
     StateHistory,
@@ -27,7 +29,16 @@ from queuelens.plans.report import file_facts, report_rows, stored_rollup_audit
 from queuelens.sinks.tables import MergeTable
 from queuelens.sources.report_lines import read_report_files
 from queuelens.sources.schemas import SNAPSHOT, TABLES
-from tests.helpers import Stop, assert_matches_definition, assert_same_rows, data_files, rows_of, settings, stopping_at
+from tests.helpers import (
+    Stop,
+    assert_matches_definition,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    run_sql,
+    settings,
+    stopping_at,
+)
 
 
 def frame(spark, name, rows):
@@ -143,7 +154,7 @@ def test_a_load_that_stopped_halfway_can_be_repeated(spark, tmp_path):
 
 def test_compaction_in_batches_equals_one_pass(spark, awkward_dir, awkward_tables, tmp_path):
     for files in overlapping_batches(awkward_tables["snapshot_files"]):
-        compact_snapshots(frame(spark, "snapshot_files", files), archive_table(spark, str(tmp_path)))
+        Archive(spark, str(tmp_path)).add(frame(spark, "snapshot_files", files))
     before = data_files(tmp_path)
     rerun = run_snapshot_compaction(spark, awkward_dir, str(tmp_path))
     assert assert_matches_definition(rerun, "snapshot_compaction", awkward_dir)
@@ -151,16 +162,63 @@ def test_compaction_in_batches_equals_one_pass(spark, awkward_dir, awkward_table
 
 
 def test_a_late_copy_changes_only_its_own_date(spark, tmp_path):
-    archive = archive_table(spark, str(tmp_path))
-    compact_snapshots(frame(spark, "snapshot_files", [snapshot_file("a", 1), snapshot_file("b", 2)]), archive)
+    archive = Archive(spark, str(tmp_path))
+    archive.add(frame(spark, "snapshot_files", [snapshot_file("a", 1), snapshot_file("b", 2)]))
     other_date = data_files(tmp_path / "archive/taken_date=2026-01-02")
-    compact_snapshots(frame(spark, "snapshot_files", [snapshot_file("z", 1, checks=4, landed=9)]), archive)
-    kept = archive.read().where(F.col("taken_date") == date(2026, 1, 1)).first()
+    archive.add(frame(spark, "snapshot_files", [snapshot_file("z", 1, checks=4, landed=9)]))
+    kept = archive.polls.read().where(F.col("taken_date") == date(2026, 1, 1)).first()
     assert (kept.file_path, kept.copies, len(kept.document.entries[0].ci_status.checks)) == ("merge_queue_z.json", 2, 4)
     assert data_files(tmp_path / "archive/taken_date=2026-01-02") == other_date
     assert len(other_date) == 1
 
 
+@pytest.mark.parametrize("steps", [1, 2, 3])
+def test_after_files_are_rewritten_the_archive_is_that_of_a_fresh_run(spark, tmp_path, steps):
+    first = [snapshot_file("grows", 1), snapshot_file("moves", 2, 5, landed=2), snapshot_file("heir", 2, 2)]
+    first += [snapshot_file("breaks", 4), snapshot_file("kept", 5, 7, landed=2), snapshot_file("spare", 5)]
+    again = [snapshot_file("grows", 1, 3, landed=9), snapshot_file("moves", 3, 6, landed=9)]
+    again += [snapshot_file("breaks", None, landed=9), snapshot_file("spare", None, landed=9), snapshot_file("kept", 6)]
+    archive = Archive(spark, str(tmp_path))
+    archive.add(frame(spark, "snapshot_files", first))
+    with stopping_at(MergeTable, "replace", after=steps), pytest.raises(Stop):
+        archive.add(frame(spark, "snapshot_files", again))
+    archive.add(frame(spark, "snapshot_files", again))
+    checks = "size(document.entries[0].ci_status.checks)"
+    polls = archive.polls.read().selectExpr("day(taken_date)", "substring(file_path, 13)", "copies", checks)
+    expected = [(1, "grows.json", 1, 3), (2, "heir.json", 1, 2), (3, "moves.json", 1, 6), (5, "kept.json", 1, 7)]
+    assert sorted(map(tuple, polls.collect())) == expected
+
+
+def test_snapshot_ids_rise_with_loading_and_stay_with_their_paths(spark, tmp_path):
+    history = History(spark, str(tmp_path))
+    history.load(frame(spark, "snapshot_files", [snapshot_file("z", 1), snapshot_file("20260101", 1, landed=2)]))
+    later = frame(spark, "snapshot_files", [snapshot_file("z", 2, landed=9), snapshot_file("a", 1, landed=3)])
+    with stopping_at(MergeTable, "replace"), pytest.raises(Stop):
+        history.load(later)
+    history.load(later)
+    for table in (history.snapshots, history.checks):
+        ids = {row.file_path[12:-5]: row.snapshot_id for row in table.read().collect()}
+        assert ids == {"z": 1, "20260101": 2, "a": 3}
+
+
+def test_expiring_survives_a_stop_and_a_rerun(spark, awkward_dir, tmp_path):
+    with stopping_at(MergeTable, "drop_partitions", after=1), pytest.raises(Stop):
+        run_history_retention(spark, awkward_dir, str(tmp_path), keep_days=1)
+    days = run_history_retention(spark, awkward_dir, str(tmp_path), keep_days=1)
+    expected = rows_of(run_sql(awkward_dir, sql_definition("history_retention").replace("::DATE - 7", "::DATE - 1")))
+    assert_same_rows(rows_of(days), expected)
+    assert {row["expired"] for row in expected} == {True, False}
+
+
+def test_a_late_file_adds_to_an_expired_date_and_a_reloaded_one_does_not(spark, tmp_path):
+    files, bounded = [snapshot_file("old", 1, 3), snapshot_file("new", 8)], BoundedHistory(spark, str(tmp_path))
+    for landed in (files, [*files, snapshot_file("late", 1, 2)]):
+        History(spark, str(tmp_path)).load(frame(spark, "snapshot_files", landed))
+        bounded.expire()
+    days = bounded.days().selectExpr("day(taken_date)", "expired", "snapshots", "entries", "checks", "rows_left")
+    assert sorted(map(tuple, days.collect())) == [(1, True, 2, 2, 5, 0), (8, False, 1, 1, 1, 3)]
+
+
 def test_batches_cover_all_rows_in_ascending_ranges(spark):
     values = [-(2**63), -1, 0, 5, 2**63 - 1]
     rows = spark.createDataFrame([(value,) for value in values], "id BIGINT")

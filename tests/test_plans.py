@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from queuelens.catalog import all_queries
+from queuelens.jobs.upserts import in_date_batches
 from queuelens.plans.history import read_history, rebuilt_documents
 from tests.helpers import settings
 
-ANALYSES = [name for name, query in all_queries().items() if ".plans." in query.run.__module__]
+# These broadcast one row per cluster, and a few per expired date.
+BOUNDED_BROADCASTS = {"queue_shape_clusters", "history_retention"}
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
@@ -25,17 +28,52 @@ def plan_of(spark, awkward_dir, capsys, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_forced_broadcast_or_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython|InPandas", plan_of(name))
+def test_no_step_of_any_query_has_a_cross_join_a_forced_broadcast_or_python_per_row(spark, awkward_dir, monkeypatch):
+    """Spark's record of what it ran also has the steps before checkpoints and those of jobs and streams."""
+    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("queuelens.operators.joins.LISTED_IDS", 0)
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans_of(names):
+        def run(name):
+            all_queries()[name].run(spark, awkward_dir).toArrow()
+
+        def count():
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            return history.executionsCount()
+
+        before = count()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(4) as pool:
+            list(pool.map(run, names))
+        steps = history.executionsList(before, count() - before)
+        assert steps.size() > 2 * len(names)
+        return "\n".join(steps.apply(number).physicalPlanDescription() for number in range(steps.size()))
+
+    never = "Cartesian|EvalPython|InPandas"
+    assert not re.findall(f"{never}|NestedLoop|Broadcast", plans_of(all_queries().keys() - BOUNDED_BROADCASTS))
+    assert not re.findall(f"{never}|NestedLoop", plans_of(BOUNDED_BROADCASTS))
+
+
+def test_a_busy_hour_is_swept_in_blocks(plan_of):
+    assert re.search(r"windowspecdefinition\(repository#\d+, hour#\w+, _block#\d+, instant", plan_of("ci_concurrency"))
+
+
+def test_only_the_newest_responses_are_read_whole(plan_of):
+    plan = plan_of("queue_status_view")
+    assert plan.count("ReadSchema") == 1 and re.search(r"PushedFilters: .*In\(response_id, ", plan)
+
+
+def test_the_dates_of_a_batch_reach_the_scan(spark, awkward_dir, capsys):
+    next(in_date_batches(read_history(spark, awkward_dir)[0], "loaded_at", 2)).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", ["check_duration_stats", "ci_concurrency", "frequent_failing_checks"])
+@pytest.mark.parametrize("name", ["check_duration_stats", "frequent_failing_checks"])
 def test_the_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
 
 
-@pytest.mark.parametrize("name", ["backlog_episodes", "rolling_depth", "pr_stays"])
+@pytest.mark.parametrize("name", ["backlog_episodes", "ci_concurrency", "rolling_depth", "pr_stays"])
 def test_the_table_is_not_scanned_again_after_the_checkpoint(plan_of, name):
     assert "ReadSchema" not in plan_of(name)
 
@@ -50,6 +88,7 @@ def test_each_document_is_parsed_once(plan_of, name):
     [
         ("entry_projection", "contexts"),
         ("ci_rollup", "detailsUrl"),
+        ("queue_status_view", "detailsUrl"),
         ("pr_lead_time", "title"),
         ("collector_health", "pullRequest"),
         ("history_integrity", "repository"),

@@ -1,5 +1,8 @@
 """Which snapshot files are usable. All documents here, sound or damaged, are made up for the tests."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from queuelens.sources.snapshot_files import inspect_files, read_snapshot_folder
@@ -63,13 +66,17 @@ def test_texts_are_decoded_whole(spark):
     assert (decoded.pr_title, decoded.author, decoded.state) == (long_title, "🐳\n", None)
 
 
-def test_a_folder_is_read_with_its_zero_byte_files(spark, tmp_path):
-    contents = {"a b+c/é%20.json": "{}", "a b+c/zero +%.json": "", "top (1).log": "x"}
-    (tmp_path / "a b+c").mkdir()
-    for name, content in contents.items():
+def test_a_folder_is_read_with_its_zero_byte_files_and_hidden_folders(spark, tmp_path):
+    contents = {"a b+c/merge_queue_é%20.json": "{}", "a b+c/merge_queue_ +%.json": "", "merge_queue_ (1).json": "x"}
+    contents |= {".github/merge_queue_1.json": "dot", "a/_infra/b/merge_queue_1.json": "underscore"}
+    for name, content in (contents | {"notes.log": "no snapshot"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(content)
-    files = read_snapshot_folder(spark, str(tmp_path)).select("file_path", "content").collect()
-    assert sorted(map(tuple, files)) == sorted((f"file:{tmp_path}/{name}", text) for name, text in contents.items())
+        os.utime(tmp_path / name, (86_400.5, 86_400.5))
+    landed = datetime(1970, 1, 2, microsecond=500_000)
+    assert sorted(map(tuple, read_snapshot_folder(spark, str(tmp_path)).collect())) == sorted(
+        (f"file:{tmp_path}/{name}", landed, text) for name, text in contents.items()
+    )
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):

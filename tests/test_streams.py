@@ -20,6 +20,7 @@ SOURCES = {
     "continuous_collection": ["api_responses"],
     "stream_current_queue": ["api_responses"],
     "stream_report": ["snapshot_files"],
+    "live_report_chart": ["snapshot_files"],
     "stream_depth_windows": ["queue_snapshots"],
     "stream_pr_sessions": ["queue_entries"],
     "stream_failure_alerts": ["entry_checks", "queue_entries"],

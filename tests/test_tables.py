@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from queuelens.sinks.files import write_table
@@ -21,7 +22,9 @@ def contents(table):
 def count_visits(table, visits):
     """Count visits per name; a name's row lies in the partition of its first day."""
     table.accumulate(
-        table.spark.createDataFrame(visits, "visit BIGINT, name STRING, day INT"),
+        table.spark.createDataFrame(visits, "visit BIGINT, name STRING, day INT").withColumn(
+            "taken_at", F.date_from_unix_date("day")
+        ),
         ["visit"],
         lambda fresh: fresh.withColumn("total", F.lit(1)),
         lambda rows: rows.groupBy("name").agg(F.expr("sum(total) AS total"), F.expr("min(day) AS day")),
@@ -34,7 +37,7 @@ def table(spark, tmp_path):
 
 
 def test_a_missing_table_is_empty(spark, table):
-    assert contents(table) == contents(AppendTable(spark, table.output, "log", SCHEMA, ["name"])) == []
+    assert contents(table) == contents(AppendTable(spark, table.output, "log", SCHEMA, ["name"], "day")) == []
     assert table.read().columns == ["name", "total", "day"]
 
 
@@ -53,7 +56,7 @@ def test_a_repeated_batch_writes_nothing(table, tmp_path):
     assert data_files(tmp_path) == before
 
 
-@pytest.mark.parametrize("moves", range(8))
+@pytest.mark.parametrize("moves", range(11))
 def test_a_merge_stopped_at_any_step_can_resume_with_other_batches(table, moves):
     count_visits(table, [(1, "ada", 5), (2, "bo", 7)])
     with stopping_at(Location, "move_to", after=moves), pytest.raises(Stop):
@@ -92,6 +95,52 @@ def test_append_keeps_each_key_once_across_a_stop(spark, tmp_path):
     assert contents(log) == [("ada", 1, 1), ("bo", 2, 1)]
 
 
+def test_a_run_keeps_one_old_copy_and_removes_only_what_it_wrote_itself(spark, table, tmp_path):
+    count_visits(table, [(1, "ada", 5)])
+    next_run = MergeTable(spark, str(tmp_path), "visits", SCHEMA, ["name"], "day")
+    for visit in range(2, 5):
+        count_visits(next_run, [(visit, "ada", 5)])
+    assert [spark.read.parquet(str(old)).first().total for old in tmp_path.glob("_replaced/*/visits")] == [1]
+    (tmp_path / "visits/day=5/_notes.txt").write_text("mine")
+    count_visits(next_run, [(5, "ada", 5)])
+    assert [notes.read_text() for notes in tmp_path.rglob("_notes.txt")] == ["mine"]
+    assert contents(next_run) == [("ada", 5, 5)]
+
+
+def test_appends_are_compacted_and_an_empty_one_writes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("queuelens.sinks.tables.MAX_SMALL_FILES", 2)
+    log = AppendTable(spark, str(tmp_path), "log", SCHEMA, ["name", "day"], "day")
+    rows = [(name, 1, day) for name, day in zip("abcdef", [1, 1, 1, 1, 1, 2])]
+    for batch in (rows[:2], rows[2:4], rows[3:]):
+        log.append_new(spark.createDataFrame(batch, SCHEMA))
+    before = data_files(tmp_path)
+    log.append_new(spark.createDataFrame(rows, SCHEMA))
+    assert contents(log) == rows and data_files(tmp_path) == before and len(before) == 2
+
+
+def test_a_batch_reads_as_many_files_of_a_long_history_as_of_a_short_one(spark, tmp_path, monkeypatch):
+    def files_read(days):
+        visits = MergeTable(spark, str(tmp_path / str(days)), "visits", SCHEMA, ["name"], "day")
+        log = AppendTable(spark, visits.output, "log", SCHEMA, ["name"], "day")
+        count_visits(visits, [(day, f"guest {day}", day) for day in range(days)])
+        log.append_new(visits.read())
+        files, read = set(), DataFrameReader.parquet
+
+        def noting_read(*arguments, **options):
+            rows = read(*arguments, **options)
+            files.update(rows.inputFiles())
+            return rows
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", noting_read)
+            count_visits(visits, [(-1, "guest 0", 1)])
+            log.append_new(spark.createDataFrame([("guest 0", 1, 1)], SCHEMA))
+        assert contents(visits)[0] == ("guest 0", 2, 0) and len(contents(log)) == days
+        return len(files)
+
+    assert 0 < files_read(2) == files_read(40)
+
+
 def test_a_failed_write_leaves_the_last_output(spark, tmp_path):
     written = write_table(spark.range(3), str(tmp_path), "numbers")
     with pytest.raises(Exception, match="made to fail"):
