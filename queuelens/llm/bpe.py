@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.llm.tasks import joined, map_texts, offsets_of, split_at, text_bytes
+from queuelens.llm.pieces import joined, map_texts, offsets_of, split_at, text_bytes
 from queuelens.llm.tokenizer import WordEncoder, ids_by_text, packed, unpacked
 from queuelens.sinks.workspace import materialize
 

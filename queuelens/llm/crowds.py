@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelens.llm.tasks import make_importable
 from queuelens.sinks.workspace import materialize
+from queuelens.tasks import make_importable
 
 # A tile compares two blocks of about this weight. A set weighs its size, and `SET_WEIGHT` for its row of results.
 BLOCK_WEIGHT = 200_000

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.llm.crowds import links_between_components
+from queuelens.llm.pieces import joined, map_texts, offsets_of, split_at, text_bytes
 from queuelens.llm.setsketch import Banding, Comparison, scramble, sketch
 from queuelens.llm.tables import broadcast_if_few
-from queuelens.llm.tasks import joined, map_partitions, map_texts, offsets_of, split_at, text_bytes
 from queuelens.operators.graphs import connected_components
 from queuelens.sinks.workspace import materialize
+from queuelens.tasks import map_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -1,41 +1,24 @@
-"""Run NumPy and Arrow code in Spark's tasks, on small pieces at a time, and reach shared storage from there."""
+"""Run NumPy and Arrow code on texts in Spark's tasks, a small piece at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
 from queuelens.functions.columns import or_default
+from queuelens.tasks import map_partitions
 
 PIECE_BYTES = 1024**2
 PIECE_ROWS = 1024
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers also look for this library where the application found it, such as in a checkout."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
-
-
 def text_bytes(name: str = "text") -> Column:
     """The UTF-8 of a text column, under the same name; none for a null."""
     return or_default(name, "").cast("binary").alias(name)
 
 
-def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str) -> DataFrame:
     """Turn each small piece of a table with a `text` column into columns of the result."""
     return map_partitions(rows, lambda batches: (pa.record_batch(function(piece)) for piece in pieces(batches)), schema)
@@ -73,21 +56,3 @@ def split_at(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The reverse of `joined`. The offsets count bytes."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop path, and the path within it. Local files are mapped."""
-    scheme, _, rest = path.partition(":")
-    if path.startswith("/") or scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    system, inner = file_system(path)
-    return system.open_input_file(inner)
-
-
-def create_file(path: str) -> pa.NativeFile:
-    system, inner = file_system(path)
-    return system.open_output_stream(inner, compression=None, buffer_size=PIECE_BYTES)

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.llm.tasks import create_file, map_partitions, open_file, pieces, split_at, text_bytes
+from queuelens.llm.pieces import pieces, split_at, text_bytes
 from queuelens.llm.tokenizer import WordEncoder
 from queuelens.operators.ordered import Total, with_running
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import materialize
+from queuelens.tasks import create_file, each_row, map_partitions, open_file, task_count
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
@@ -150,7 +151,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     root = Location(spark, folder).qualified().path
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        for shard in each_row(batches):
             start = shard["start"]
             for doc_ids, ids, offsets in TokenShard(f"{root}/{shard['file']}").documents():
                 columns = {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": np.diff(offsets)}
@@ -159,5 +160,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             if start != shard["start"] + shard["n_tokens"]:
                 raise ValueError(f"{shard['file']} does not hold the ids that the manifest lists for it.")
 
-    shards = read_manifest(spark, folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = read_manifest(spark, folder).repartition(task_count(spark))
     return map_partitions(shards, read_shards, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from queuelens.llm.tasks import joined, offsets_of, split_at
+from queuelens.llm.pieces import joined, offsets_of, split_at
 
 DEFAULT_FILE = "word_bpe_49k.json"
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm.expressions import lottery
-from queuelens.llm.tasks import map_texts, offsets_of, text_bytes
+from queuelens.llm.pieces import map_texts, offsets_of, text_bytes
 from queuelens.sinks.workspace import materialize
 
 NGRAM_SIZES = (4, 5, 6)

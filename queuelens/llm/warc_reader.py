@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from queuelens.llm.tasks import PIECE_BYTES, PIECE_ROWS, map_partitions, open_file
+from queuelens.llm.pieces import PIECE_BYTES, PIECE_ROWS
 from queuelens.llm.zip_directory import STORED, inflated, list_members, read_member
 from queuelens.sinks.workspace import materialize
+from queuelens.tasks import each_row, map_partitions, open_file, task_count
 
 # One task gets all records within a stretch of a package, and fetches close neighbours with one read.
 STRETCH_BYTES = 4 * 1024**2
@@ -114,10 +115,10 @@ def read_index(packages: DataFrame) -> DataFrame:
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        paths = (row["path"] for row in each_row(batches))
         return _in_batches(itertools.chain.from_iterable(map(_index_entries, paths)), _ENTRY)
 
-    paths = packages.select("path").dropna().repartition(_tasks(packages), "path").distinct()
+    paths = packages.select("path").dropna().repartition(task_count(packages.sparkSession), "path").distinct()
     return map_partitions(paths, entries, from_arrow_schema(_ENTRY))
 
 
@@ -125,8 +126,7 @@ def read_records(index: DataFrame) -> DataFrame:
     """The record for each row of `read_index`: its main WARC headers, its `http_headers` and its `payload`."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        entries = (entry for batch in batches for entry in batch.to_pylist())
-        for path, own in itertools.groupby(entries, lambda entry: entry["path"]):
+        for path, own in itertools.groupby(each_row(batches), lambda entry: entry["path"]):
             with open_file(path) as file:
                 for run in _neighbours((entry["offset"], entry["offset"] + entry["length"]) for entry in own):
                     first = run[0][0]
@@ -134,15 +134,10 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield from (parse_record(data[start - first : end - first]) for start, end in run)
 
     ranges, stretch = index.select("path", "offset", "length"), F.expr(f"offset div {STRETCH_BYTES}")
-    ordered = ranges.repartition(_tasks(index), "path", stretch).sortWithinPartitions("path", "offset")
+    ordered = ranges.repartition(task_count(index.sparkSession), "path", stretch).sortWithinPartitions("path", "offset")
     return map_partitions(ordered, lambda batches: _in_batches(records(batches), _RECORD), from_arrow_schema(_RECORD))
 
 
-def _tasks(rows: DataFrame) -> int:
-    """Named outright, since adaptive execution would take a few small rows for little work."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def describe_captures(records: DataFrame) -> DataFrame:
     """For each response and revisit: `page`, `url`, `record_type`, `payload_bytes` and `payload_digest` (SHA-256).
 

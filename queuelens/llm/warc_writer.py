@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.llm.tasks import create_file, map_partitions, pieces, text_bytes
+from queuelens.llm.pieces import pieces, text_bytes
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import materialize
+from queuelens.tasks import create_file, map_partitions
 
 REVISIT_BYTES = 100
 # A package is closed at either limit. Its index is sorted in memory.

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from queuelens.llm import bpe, tokenizer
 from queuelens.llm.bpe import ChunkEncoder, chunk_cuts, decode_documents, encode_documents, shared_chunks
+from queuelens.llm.pieces import joined, split_at, text_bytes
 from queuelens.llm.queries import run_bpe_round_trip
-from queuelens.llm.tasks import joined, split_at, text_bytes
 from queuelens.llm.tokenizer import WordEncoder, default_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, stored
 
