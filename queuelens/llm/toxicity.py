@@ -177,11 +177,11 @@ def _sample(docs: DataFrame, labels: DataFrame, shares: list[float], rows: int,
     texts = docs.select("doc_id", text_bytes()).join(chosen, "doc_id").select("text", "label").distinct()
     texts = materialize(texts.withColumn("draw", lottery(F.lit(seed), "text", "label")))
 
-    fitting = []
+    fitting, left = [], size
     for draw, length in texts.select("draw", F.length("text")).orderBy("draw").limit(rows).collect():
-        if length <= size:
+        if length <= min(left, size / 10):
             fitting.append(draw)
-            size -= length
+            left -= length
     draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.float64())}))
     return texts.join(F.broadcast(draws), "draw", "left_semi").toArrow().sort_by("draw")
 
@@ -192,8 +192,8 @@ def train_toxicity(
     """Learn from the documents that `labels` marks by `doc_id` as `toxic` (1) or not (0).
 
     The model is fitted in one process, on a seeded sample of at most `sample_rows` whole texts and
-    `sample_bytes`. Copies of a text count once, and rows with a null id or label not at all. If no sampled
-    text is toxic, every score will be near 0; if all are, near 1.
+    `sample_bytes`, of which no text takes more than a tenth. Copies of a text count once, and rows with a null
+    id or label not at all. If no sampled text is toxic, every score will be near 0; if all are, near 1.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
     totals = dict(labels.groupBy("label").count().collect())
