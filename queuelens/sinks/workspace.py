@@ -17,7 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="queuelens-")
+        folder = f"{tempfile.gettempdir()}/queuelens-{uuid.uuid4().hex}"
+        Location(spark, folder).create_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
