@@ -35,7 +35,7 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def task_count(spark: SparkSession) -> int:
     """How widely to spread rows that each stand for a file. Adaptive execution would take them for little work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 8, 2 * spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @cache
@@ -44,10 +44,10 @@ def _store(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop path, and the path within it. Local files are mapped."""
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    root, rest = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", path).groups()
+    """Arrow's file system for a local or fully qualified path, and the path within it. Local files are mapped."""
+    root, rest = re.fullmatch(r"(?s)([^:/]+:(?://[^/]*)?)?(.*)", path).groups()
+    if not root or root.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), os.path.abspath(rest)
     system, top = _store(f"{root}/")
     return system, top.rstrip("/") + rest
 
