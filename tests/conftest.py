@@ -13,7 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.retainedExecutions": "100000",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

@@ -11,17 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuelens.catalog import sql_definition
-from queuelens.sources.schemas import TABLES
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
     # Left to itself, DuckDB spills into the working directory.
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

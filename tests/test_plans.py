@@ -28,30 +28,28 @@ def plan_of(spark, awkward_dir, capsys, monkeypatch):
     return explain
 
 
-def test_no_step_of_any_query_has_a_cross_join_a_forced_broadcast_or_python_per_row(spark, awkward_dir, monkeypatch):
-    """Spark's record of what it ran also has the steps before checkpoints and those of jobs and streams."""
-    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("broadcasts", [False, True])
+def test_no_step_has_a_cross_join_a_forced_broadcast_or_python_per_row(spark, awkward_dir, monkeypatch, broadcasts):
+    """Whatever any query, job or stream checkpoints, writes or returns is explained first."""
+    frame, faults = type(spark.range(0)), []
+    unwanted = "Cartesian|NestedLoop|EvalPython|InPandas" + ("" if broadcasts else "|BroadcastExchange")
+
+    def explaining(step):
+        def explain_and_run(rows):
+            plan = rows._jdf.queryExecution().simpleString()
+            faults.append(re.findall(f".*(?:{unwanted}).*", plan))
+            return step(rows)
+
+        return explain_and_run
+
+    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("queuelens.operators.joins.LISTED_IDS", 0)
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def plans_of(names):
-        def run(name):
-            all_queries()[name].run(spark, awkward_dir).toArrow()
-
-        def count():
-            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            return history.executionsCount()
-
-        before = count()
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(4) as pool:
-            list(pool.map(run, names))
-        steps = history.executionsList(before, count() - before)
-        assert steps.size() > 2 * len(names)
-        return "\n".join(steps.apply(number).physicalPlanDescription() for number in range(steps.size()))
-
-    never = "Cartesian|EvalPython|InPandas"
-    assert not re.findall(f"{never}|NestedLoop|Broadcast", plans_of(all_queries().keys() - BOUNDED_BROADCASTS))
-    assert not re.findall(f"{never}|NestedLoop", plans_of(BOUNDED_BROADCASTS))
+    monkeypatch.setattr(frame, "checkpoint", explaining(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(explaining(frame.write.fget)))
+    names = [name for name in all_queries() if (name in BOUNDED_BROADCASTS) == broadcasts]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(4) as pool:
+        list(map(explaining(id), pool.map(lambda name: all_queries()[name].run(spark, awkward_dir), names)))
+    assert len(faults) > 2 * len(names) and not list(filter(None, faults))
 
 
 def test_a_busy_hour_is_swept_in_blocks(plan_of):
