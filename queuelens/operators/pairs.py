@@ -17,8 +17,9 @@ _PLACES_PER_BLOCK = 4096
 def out_of_order(rows: DataFrame, keys: Sequence[str], place: str, time: str, label: str) -> DataFrame:
     """The rows of each list that are ahead of one with an earlier time, or behind one with a later time.
 
-    `keys` name the list and `place`, a whole number, orders it. The rows gain a `rank` among those that are left,
-    from 0, and `earliest_passed`: the earliest time behind them that is before their own and has another label.
+    `keys` name the list and `place`, an int, orders it. The rows gain a `rank` among those that are left, from 0,
+    a 64-bit digest of their `followers` among those, and `earliest_passed`: the earliest time behind them that
+    is before their own and has another label.
 
     The earliest row behind is a running minimum. Whenever that meets a row with another label, one of the two
     loses, and the earliest loser is the earliest row whose label is not the minimum's.
@@ -30,9 +31,12 @@ def out_of_order(rows: DataFrame, keys: Sequence[str], place: str, time: str, la
     left = cut_lineage(neighbours.where(f"{time} < _latest OR {time} > _first.{time}"))
     differs = F.col("_first")[label] != F.col(label)
     loser = Total("min", F.when(differs, F.greatest(time, F.col("_first")[time])))
-    ranked = with_running(left, keys, [place], block=block, before={"rank": row_count()}, after={"_second": loser})
+    digest = {f"_half_{seed}": Total("sum", F.shiftright(F.xxhash64(F.lit(seed), own), 32)) for seed in range(2)}
+    behind = {"_second": loser, **digest}
+    ranked = with_running(left, keys, [place], block=block, before={"rank": row_count()}, after=behind)
     earliest = F.when(differs, F.col("_first")[time]).otherwise(F.col("_second"))
-    return ranked.select(*rows.columns, "rank", F.when(earliest < F.col(time), earliest).alias("earliest_passed"))
+    passed = F.when(earliest < F.col(time), earliest).alias("earliest_passed")
+    return ranked.select(*rows.columns, "rank", F.struct(*digest).alias("followers"), passed)
 
 
 def labels_passed(
@@ -40,27 +44,31 @@ def labels_passed(
 ) -> DataFrame:
     """For each `owner` among the rows of `out_of_order`: how many other labels it has `passed`, in any list.
 
-    The owner's columns include the time and the label. Lists that hold the same owners in the same order count
-    once. As in merge sort, any two ranks part at exactly one level, into the front and back half of an aligned
-    range. With the back half numbered by time, a front row has passed numbers 1 to k. So k is simply added up,
-    unless a label could be counted twice: where the owner passes others more than once, or a label recurs in
-    its list. Only those pairs are listed.
+    The owner's columns include the time and the label. Its rows that have the same followers count once. As in
+    merge sort, any two ranks part at exactly one level, into the front and back half of an aligned range. With
+    the back half numbered by time, a front row has passed numbers 1 to k. So k is simply added up, unless a
+    label could be counted twice: where the owner passes several sets of followers, or a label recurs in its
+    list. Only those pairs are listed.
     """
-    prints = (F.bit_xor(F.xxhash64(F.lit(seed), "rank", *owner)).alias(f"_print_{seed}") for seed in range(2))
-    lists = rows.groupBy(list_id).agg(
-        *prints, F.max("rank").alias("_last"), (F.count_distinct(label) < F.count("*")).alias("_any_recurs")
+    spread, own = [list_id, "rank"], F.struct(list_id, "rank")
+    alike = with_group_totals(rows, [*owner, "followers"], spread, {"_first": Total("min", own)})
+    counts = F.col("earliest_passed").isNotNull() & (own == F.col("_first"))
+    marked = cut_lineage(alike.select(*spread, *owner, counts.cast("int").alias("_passes")))
+    lists = marked.groupBy(list_id).agg(
+        F.max("rank").alias("_last"),
+        (F.count_distinct(label) < F.count("*")).alias("_any_recurs"),
+        F.max("_passes").alias("_any_passes"),
     )
-    firsts = lists.groupBy(*lists.columns[1:]).agg(F.min(list_id).alias(list_id)).drop("_print_0", "_print_1")
-    kept = with_group_totals(rows.join(cut_lineage(firsts), list_id), [list_id, label], ["rank"], {"_n": row_count()})
-    passes = F.col("earliest_passed").isNotNull()
-    kept = with_group_totals(kept, owner, [list_id, "rank"], {"_passings": Total("sum", passes.cast("int"))})
+    kept = marked.join(cut_lineage(lists.where("_any_passes = 1")), list_id)
+    kept = with_group_totals(kept, [list_id, label], ["rank"], {"_n": row_count()})
+    kept = with_group_totals(kept, owner, spread, {"_passings": Total("sum", "_passes")})
 
     # Labels that recur are numbered apart from the others, and a front row looks at both kinds.
     lanes = F.expr("if(_in_back = 1, array(_n > 1), array_distinct(array(false, _any_recurs)))")
     halves = (
         kept.withColumn("_level", F.expr("explode(sequence(0, length(bin(_last)) - 1))"))
         .withColumns({"_range": F.expr("shiftright(rank, _level + 1)"), "_in_back": F.expr("getbit(rank, _level)")})
-        .where(F.expr("_in_back = 1") | passes)
+        .where("_in_back = 1 OR _passes = 1")
         .withColumn("_recurs", F.explode(lanes))
         .select(list_id, *owner, "rank", "_passings", "_level", "_range", "_in_back", "_recurs")
     )

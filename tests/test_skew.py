@@ -54,7 +54,7 @@ def test_checks_that_each_have_a_failure_of_their_own_are_not_paired(spark):
     assert dict(failure_groups(failing).select("group_name", "group_size").distinct().collect()) == {"0": ROWS // 4}
 
 
-def test_a_reversed_list_in_several_polls_is_counted_without_its_pairs(spark):
+def test_a_reversed_list_that_loses_its_front_poll_by_poll_is_counted_without_its_pairs(spark):
     length = 20_000
     entries = one_queue(spark, f"int(id % {length}) AS entry_index").withColumns(
         {
@@ -64,7 +64,7 @@ def test_a_reversed_list_in_several_polls_is_counted_without_its_pairs(spark):
         }
     )
     exact = f"prs_overtaken = {length - 1} - pr_number AND max_lead_minutes = prs_overtaken"
-    assert queue_jumps(entries).where(exact).count() == length - 1
+    assert queue_jumps(entries.where("entry_index >= snapshot_id")).where(exact).count() == length - 1
 
 
 def test_stays_on_one_commit_meet_only_the_runs_of_their_own_time(spark):
