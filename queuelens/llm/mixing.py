@@ -162,7 +162,8 @@ def plan_mix(
     words. Nothing is taken of a document or source of size 0. Repeated rows and rows without an id each
     count as a document. The result depends on the `seed`, and not on the partitioning.
     """
-    row = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name.lower() not in _RESULTS))
+    replaced = ", ".join(name for name in docs.columns if name.lower() in _RESULTS)
+    row = F.expr(f"struct(* EXCEPT ({replaced}))") if replaced else F.struct("*")
     return _apportioned(docs, row, weights, size, share, max_passes, seed).select("row.*", *_RESULTS)
 
 

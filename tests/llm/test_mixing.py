@@ -47,6 +47,7 @@ def test_every_source_of_the_sample_corpus_comes_near_its_target(spark, corpus_d
 
 def test_a_large_source_is_sharded_and_only_the_seed_changes_the_choice(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 10 = 0, 'a', 'b') AS source", "1 + id % 97 AS n")
+    docs = docs.selectExpr("*", "'x' AS Taken", "'x' AS `with.dot`")
 
     def taken(rows, seed):
         return [row["taken"] for row in in_id_order(plan_mix(rows, repeating(1), F.col("n"), share=0.3, seed=seed))]
