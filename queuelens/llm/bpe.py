@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.llm.pieces import joined, map_texts, offsets_of, split_at, text_bytes
+from queuelens.llm.pieces import interleaved, joined, map_texts, offsets_of, split_at, text_bytes
 from queuelens.llm.tokenizer import WordEncoder, ids_by_text, packed, unpacked
 from queuelens.sinks.workspace import materialize
 
@@ -71,7 +71,7 @@ class ChunkEncoder:
         places = np.array([self._places.get(chunk, -1) for chunk in chunks.to_pylist()], np.int64)
         own = self.encoder.encode_words(chunks.filter(places < 0))
         reused = self._shared["words"].take(places[places >= 0]).cast(own.type)
-        return pa.concat_arrays([own, *reused.chunks]).take(np.argsort(np.argsort(places >= 0, kind="stable")))
+        return interleaved(places >= 0, reused.combine_chunks(), own)
 
     def _repaired(
         self, data: np.ndarray, words: pa.StructArray, text_starts: np.ndarray, joins: np.ndarray, margin: int

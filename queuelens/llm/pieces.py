@@ -56,3 +56,9 @@ def split_at(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The reverse of `joined`. The offsets count bytes."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def interleaved(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put the results for the two parts of a filtered array back into its order."""
+    places = np.where(mask, np.cumsum(mask), len(where_true) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)

@@ -5,7 +5,6 @@ space or line feed of a gap, and the ids of the pieces, called words here, add u
 Most words recur, and looking them up is about ten times as fast as encoding them again.
 """
 
-import itertools
 import json
 import os
 from functools import cached_property
@@ -16,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from queuelens.llm.pieces import joined, offsets_of, split_at
+from queuelens.llm.pieces import interleaved, joined, offsets_of, split_at
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -28,7 +27,8 @@ _KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8), -1).v
 _KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # The bytes with which no white space begins in UTF-8.
 _OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's  12 o'clock in the\n\nmorning , e\u0301h?\t \u00a0 of the END "
+_MARK, _LINE_WORDS = b" ~", 256
+_PROBE = "It's  12 o'clock in the\n\nmorning , e\u0301h?\t \u00a0 of the END.\nSo "
 
 
 def default_path() -> str:
@@ -62,7 +62,7 @@ class WordEncoder:
         self._definition = Path(path or default_path()).read_text("utf-8")
         added = json.loads(self._definition)["added_tokens"]
         spans_words = any(one["lstrip"] or one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
-        if spans_words or self.encode(pa.array([_PROBE])).to_pylist() != self._encode_anew([_PROBE.encode()]):
+        if spans_words or self.encode(pa.array([_PROBE])) != self._encode_each([_PROBE.encode()]):
             raise ValueError(f"The tokenizer in {path} does not split texts at white space.")
 
     def __getstate__(self) -> dict:
@@ -112,9 +112,23 @@ class WordEncoder:
             return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.values)), " ")
         return pa.array(self._tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
 
-    def _encode_anew(self, words: list[bytes]) -> list[list[int]]:
-        texts = [word.decode(errors="replace") for word in words]
-        return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_each(self, texts: list[bytes]) -> pa.ListArray:
+        decoded = [text.decode(errors="replace") for text in texts]
+        ids = [one.ids for one in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def _encode_in_lines(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Starting on a text costs the library as much as a word does, so words share lines, each before a mark."""
+        plain = pc.and_not(pc.starts_with(words, " "), pc.match_substring(words, _MARK.strip()))
+        lined = words.filter(plain).to_pylist()
+        lines = [_MARK.join(lined[first : first + _LINE_WORDS]) + _MARK for first in range(0, len(lined), _LINE_WORDS)]
+        ids, mark = (self._encode_each(texts).values.to_numpy() for texts in (lines, [_MARK]))
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(lined):
+            return self._encode_each(words.to_pylist())
+        together = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        alone = self._encode_each(words.filter(pc.invert(plain)).to_pylist())
+        return interleaved(plain.to_numpy(zero_copy_only=False), together, alone)
 
     def _ids(self, data: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of the words between the cuts. A slot counts only if it holds the very same bytes."""
@@ -126,11 +140,10 @@ class WordEncoder:
         unknown = np.flatnonzero(head | middle | tail | (sizes >= _KEY_BYTES))
 
         new_words = split_at(data, cuts).take(unknown).dictionary_encode()
-        encoded = self._encode_anew(new_words.dictionary.to_pylist())
-        new_offsets, which = offsets_of(np.fromiter(map(len, encoded), np.int64)), new_words.indices.to_numpy()
-        new_ids = np.fromiter(itertools.chain(*encoded, [0] * _SLOT_IDS), self.id_type)
+        encoded = self._encode_in_lines(new_words.dictionary)
+        new_offsets, which = encoded.offsets.to_numpy(), new_words.indices.to_numpy()
 
-        pool = np.concatenate([found["ids"].ravel(), new_ids])
+        pool = np.concatenate([found["ids"].ravel(), encoded.values.to_numpy(), np.zeros(_SLOT_IDS, self.id_type)])
         starts, counts = np.arange(len(sizes)) * _SLOT_IDS, found["ids"][:, -1].astype(np.int64)
         starts[unknown], counts[unknown] = found["ids"].size + new_offsets[which], np.diff(new_offsets)[which]
 

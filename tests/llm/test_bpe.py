@@ -18,7 +18,7 @@ from queuelens.llm.tokenizer import WordEncoder, default_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, stored
 
 FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "\x00", "'s", "'", "e", "\u0301", "Σ", "İ"]
-FRAGMENTS += ["7", "?!", "😀", "the", "<|endoftext|>", "<|", "abcdefghijklmnopqrstuvwxyz", "漢字"]
+FRAGMENTS += ["7", "~", "?!", "😀", "the", "<|endoftext|>", "<|", "abcdefghijklmnopqrstuvwxyz", "漢字"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
