@@ -39,6 +39,7 @@ SAMPLE_BYTES = 12 * 1024**2
 EPOCHS = 3
 LEAST_STEPS = 150
 BATCH_TEXTS = 32
+BATCH_NGRAMS = 500_000
 # An n-gram is one of hundreds in a mean, so its vector needs far larger steps than the softmax does.
 EMBEDDING_RATE = 150.0
 SOFTMAX_RATE = 0.05
@@ -139,6 +140,14 @@ def _step_sizes(texts: Sequence[Bags], labels: np.ndarray) -> np.ndarray:
     return 0.02 + np.maximum(log_ratio, 0) * (np.clip(z_score, 0, 6) / 3) ** 2
 
 
+def _batches(texts: Sequence[Bags], random: np.random.Generator) -> list[np.ndarray]:
+    """The texts of each step. A small sample gets more epochs, and long texts make for smaller batches."""
+    ngrams = sum(len(text.buckets) for text in texts)
+    per_epoch = min(math.ceil(max(len(texts) / BATCH_TEXTS, ngrams / BATCH_NGRAMS)), len(texts))
+    epochs = max(EPOCHS, math.ceil(LEAST_STEPS / per_epoch))
+    return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(len(texts)), per_epoch)]
+
+
 def fit(texts: Sequence[Bags], labels: np.ndarray, seed: int = 0) -> Model:
     """Minimise the cross-entropy by AdaGrad. Unless both labels occur, all scores are alike."""
     random = np.random.default_rng(seed)
@@ -152,10 +161,9 @@ def fit(texts: Sequence[Bags], labels: np.ndarray, seed: int = 0) -> Model:
     biases, step_sizes = sides * FIRST_LOG_ODDS / 2, _step_sizes(texts, labels)
     model = Model(embeddings, weights, biases)
     bucket_squares, weight_squares = np.full(len(embeddings), FIRST_GRADIENT**2), FIRST_GRADIENT**2
-    epochs = max(EPOCHS, math.ceil(LEAST_STEPS * BATCH_TEXTS / len(texts)))
-    order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
-    for start in range(0, len(order), BATCH_TEXTS):
-        batch, pace = order[start : start + BATCH_TEXTS], 1 - start / len(order)
+    batches = _batches(texts, random)
+    for step, batch in enumerate(batches):
+        pace = 1 - step / len(batches)
         reading = Reading([texts[one] for one in batch], *model.folded())
         errors = reading.scores() - labels[batch]
         slopes = reading.bucket_slopes(errors)

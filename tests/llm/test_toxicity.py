@@ -39,6 +39,11 @@ def test_the_gradient_matches_finite_differences():
     assert Reading(texts, table, 0).bucket_slopes(slopes) @ direction == pytest.approx(slopes @ change / 1e-6, rel=1e-3)
 
 
+def test_a_few_very_long_texts_are_not_all_put_into_every_step():
+    batches = toxicity._batches(bags(*["x" * 200_000] * 3), np.random.default_rng(0))
+    assert len(batches) == toxicity.LEAST_STEPS and {len(batch) for batch in batches} == {1}
+
+
 def test_unseen_misspellings_are_recognised(model):
     misspelt = [f"{prose(7000, 20)} {word} {prose(7001, 20)}" for word in ("dunderheaad", "NINCOMPOOOP", "bloockwit")]
     scores = Reading(bags(*misspelt, prose(7000, 40)), *model.folded()).scores()
