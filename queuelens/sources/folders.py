@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from queuelens.functions.paths import file_name
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage
-from queuelens.tasks import each_row, file_system, map_partitions, task_count
+from queuelens.tasks import as_work_list, each_row, file_system, map_partitions
 
 LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ"
 BATCH_BYTES = 8 * 1024**2
@@ -41,14 +41,14 @@ def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` and `modified_at` of all files below a folder. The folders of each level are listed at once."""
-    level = spark.range(1, numPartitions=1).select(F.lit(Location(spark, folder).required().qualified().path))
-    level, files = level.toDF("file_path"), None
+    top = F.lit(Location(spark, folder).required().qualified().path).alias("file_path")
+    level, files = as_work_list(spark.range(1).select(top)).coalesce(1), None
     while True:
         listed = cut_lineage(map_partitions(level, _children, from_arrow_schema(_LISTED, prefer_timestamp_ntz=True)))
         files = listed if files is None else files.union(listed)
         if listed.where("is_folder").isEmpty():
             return files.where("NOT is_folder").drop("is_folder")
-        level = listed.where("is_folder").repartition(task_count(spark), "file_path")
+        level = as_work_list(listed.where("is_folder"))
 
 
 def scan_roots(listing: DataFrame, folder: str, name_pattern: str) -> list[str]:
@@ -85,7 +85,7 @@ def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_content(listing: DataFrame) -> DataFrame:
-    """Add its text to each file of a listing or a stream of one. A file that has since vanished has a null."""
-    spread = listing.select(*_FILE).repartition(task_count(listing.sparkSession), "file_path")
+    """Add its text to each file of a listing. A file that has since vanished has a null."""
+    spread = as_work_list(listing.select(*_FILE))
     files = map_partitions(spread, _with_bytes, from_arrow_schema(_READ, prefer_timestamp_ntz=True))
     return files.withColumn("content", F.col("content").cast("string"))

@@ -61,7 +61,7 @@ def read_exported_snapshots(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 def stream_snapshot_folder(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    """The snapshot files that are below a folder by now, as a stream. Collectors must move them in whole.
+    """The listing of the snapshot files that are below a folder by now, as a stream. They must be moved in whole.
 
     Each call adds the paths that are new to a log in the `state` folder, and the stream follows that log.
     """
@@ -71,7 +71,7 @@ def stream_snapshot_folder(spark: SparkSession, folder: str, state: str) -> Data
     if not new.isEmpty():
         write_output(new, state, f"landed/{unique_name()}", "parquet")
     landed = spark.readStream.schema(LISTING).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-    return with_content(landed.parquet(log.path))
+    return landed.parquet(log.path)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:

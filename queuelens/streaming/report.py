@@ -12,6 +12,7 @@ from queuelens.plans.report import file_facts, report_rows
 from queuelens.sinks.files import CSV_OPTIONS, no_rows, state_folder, write_output, write_table
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage, scratch_folder
+from queuelens.sources.folders import with_content
 from queuelens.sources.report_lines import read_reports
 from queuelens.sources.schemas import REPORT
 from queuelens.sources.snapshot_files import rejected_only, stream_snapshot_folder
@@ -26,12 +27,14 @@ _ROWS = f"file_path STRING, {REPORT}"
 def grow_report(files: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append report rows to the CSV folder `live_report/`, and bad files to the table `live_skipped_files/`.
 
-    Each batch has a subfolder of its own, which a repeat of that batch replaces. Returns all rows written.
+    `files` is a stream of snapshot files, or of just their listing. Each batch has a subfolder of its own, which
+    a repeat of that batch replaces. Returns all rows written.
     """
     spark = files.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        facts = cut_lineage(file_facts(on_all_cores(batch, "file_path")))
+        texts = on_all_cores(batch, "file_path") if "content" in batch.columns else with_content(batch)
+        facts = cut_lineage(file_facts(texts))
         write_output(report_rows(facts), output, f"live_report/batch={batch_id}", "csv", **CSV_OPTIONS)
         write_output(rejected_only(facts), output, f"live_skipped_files/batch={batch_id}", "parquet")
 

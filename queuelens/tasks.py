@@ -11,6 +11,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from queuelens.functions.columns import ColumnOrName
+
 WRITE_BUFFER_BYTES = 1024**2
 
 
@@ -34,10 +36,20 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How widely to spread rows that each stand for a file. Adaptive execution would take them for little work."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def as_work_list(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Spread small rows that each stand for much data, such as a file to read, over the tasks.
+
+    Spark would judge by the rows: merge their tasks, and broadcast whatever is read. A stated number of tasks
+    prevents the one, and a union with an empty table of unknown size the other.
+    """
+    spark = rows.sparkSession
+    unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema)
+    return rows.union(unknown).repartition(task_count(spark), *keys)
+
+
 @cache
 def _store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://"))

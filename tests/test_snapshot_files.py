@@ -79,6 +79,13 @@ def test_a_folder_is_read_with_its_zero_byte_files_and_hidden_folders(spark, tmp
     )
 
 
+def test_a_folders_files_are_not_taken_to_be_as_small_as_their_listing(spark, tmp_path, capsys):
+    (tmp_path / "merge_queue_1.json").write_text("{}")
+    files = read_snapshot_folder(spark, str(tmp_path))
+    files.join(files, "file_path").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_snapshot_folder(spark, str(tmp_path / "missing"))
