@@ -27,7 +27,7 @@ from queuelens.llm.tokenizer import WordEncoder
 from queuelens.operators.ordered import Total, with_running
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import materialize
-from queuelens.tasks import create_file, each_row, map_partitions, open_file, task_count
+from queuelens.tasks import as_work_list, create_file, each_row, map_partitions, open_file
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
@@ -160,5 +160,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             if start != shard["start"] + shard["n_tokens"]:
                 raise ValueError(f"{shard['file']} does not hold the ids that the manifest lists for it.")
 
-    shards = read_manifest(spark, folder).repartition(task_count(spark))
+    shards = as_work_list(read_manifest(spark, folder))
     return map_partitions(shards, read_shards, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")

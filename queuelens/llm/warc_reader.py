@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from queuelens.llm.pieces import PIECE_BYTES, PIECE_ROWS
 from queuelens.llm.zip_directory import STORED, inflated, list_members, read_member
 from queuelens.sinks.workspace import materialize
-from queuelens.tasks import each_row, map_partitions, open_file, task_count
+from queuelens.tasks import as_work_list, each_row, map_partitions, open_file
 
 # One task gets all records within a stretch of a package, and fetches close neighbours with one read.
 STRETCH_BYTES = 4 * 1024**2
@@ -118,7 +118,7 @@ def read_index(packages: DataFrame) -> DataFrame:
         paths = (row["path"] for row in each_row(batches))
         return _in_batches(itertools.chain.from_iterable(map(_index_entries, paths)), _ENTRY)
 
-    paths = packages.select("path").dropna().repartition(task_count(packages.sparkSession), "path").distinct()
+    paths = as_work_list(packages.select("path").dropna().distinct())
     return map_partitions(paths, entries, from_arrow_schema(_ENTRY))
 
 
@@ -134,7 +134,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield from (parse_record(data[start - first : end - first]) for start, end in run)
 
     ranges, stretch = index.select("path", "offset", "length"), F.expr(f"offset div {STRETCH_BYTES}")
-    ordered = ranges.repartition(task_count(index.sparkSession), "path", stretch).sortWithinPartitions("path", "offset")
+    ordered = as_work_list(ranges, "path", stretch).sortWithinPartitions("path", "offset")
     return map_partitions(ordered, lambda batches: _in_batches(records(batches), _RECORD), from_arrow_schema(_RECORD))
 
 
