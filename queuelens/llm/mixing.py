@@ -2,8 +2,9 @@
 
 The mix has a number of seats, each one block. They go to the sources by highest quotients, and a source's
 seats go to its shards in the same way, so that every shard knows its whole number of blocks before any
-document is chosen. A shard lines its documents up in seeded order, again and again if it has to repeat them,
-and takes its blocks from the front of that line.
+document is chosen. A shard's documents lie on a ring, in the order of a hash, and the ring is cut into blocks.
+The seed picks a block, and the shard takes its quota from there on, going around again if it has to. Because
+its blocks are consecutive, at most two of its documents are cut.
 
 A large source has more shards, so no task gets a whole source. Only totals per source and shard are
 collected: at most `MAX_SOURCES` and `MAX_SOURCES + MAX_SHARDS` rows, whatever the number of documents.
@@ -12,6 +13,7 @@ collected: at most `MAX_SOURCES` and `MAX_SOURCES + MAX_SHARDS` rows, whatever t
 import heapq
 import itertools
 import math
+import random
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -34,7 +36,7 @@ Weights = Callable[[Sequence[str | None]], Sequence[float]]
 _RESULTS = ("size", "source_size", "target", "taken")
 _QUOTAS = pa.schema(
     {"source": pa.string(), "shard": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
-    | {"passes": pa.int64(), "rest": pa.int64()}
+    | dict.fromkeys(["passes", "since", "until", "wrapped"], pa.int64())
 )
 
 
@@ -104,8 +106,10 @@ def _with_shards(rows: DataFrame) -> DataFrame:
     return rows.join(known, F.col("source").eqNullSafe(F.col("name"))).select(*rows.columns, shard.alias("shard"))
 
 
-def _quotas(shard_sizes: dict[str | None, dict[int, int]], weights: Weights, share: float, max_passes: int) -> pa.Table:
-    """For each shard, the whole `passes` over its documents and the `rest` of its tokens after those."""
+def _quotas(
+    shard_sizes: dict[str | None, dict[int, int]], weights: Weights, share: float, max_passes: int, seed: int
+) -> pa.Table:
+    """Each shard's blocks: whole `passes`, then the tokens from `since` to `until`, and from 0 to `wrapped`."""
     sources = sorted(shard_sizes, key=lambda source: (source is None, source))
     votes = list(weights(sources))
     if len(votes) != len(sources) or any(vote < 0 for vote in votes):
@@ -125,31 +129,37 @@ def _quotas(shard_sizes: dict[str | None, dict[int, int]], weights: Weights, sha
         shards, tokens = zip(*sorted(shard_sizes[source].items()))
         for shard, count, blocks in zip(shards, tokens, sainte_lague(seats, tokens, capacities(tokens))):
             passes, rest = divmod(min(blocks * block, max_passes * count), max(count, 1))
-            quotas.append((source, shard, size, target, passes, rest))
+            since = block * int(random.Random(repr((seed, source, shard))).random() * count / block)
+            quotas.append((source, shard, size, target, passes, since, since + rest, since + rest - count))
     return pa.table(list(zip(*quotas)), schema=_QUOTAS) if quotas else _QUOTAS.empty_table()
 
 
+def _tokens_before(place: str) -> Column:
+    """How many of a document's tokens lie before a place on its shard's ring."""
+    return F.expr(f"greatest(0, least(size, {place} - ahead))")
+
+
 def _apportioned(
     docs: DataFrame, row: Column, weights: Weights, size: Column | None, share: float, max_passes: int, seed: int
 ) -> DataFrame:
     """Each document's `row` with the columns `_RESULTS`."""
     size = word_count() if size is None else or_default(size, 0).cast("bigint")
     sized = docs.select(row.alias("row"), "doc_id", "source", size.alias("size"))
-    rows = _with_shards(sized.select("row", "source", "size", F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw")))
+    rows = _with_shards(sized.select("row", "source", "size", F.xxhash64("doc_id", "size").alias("draw")))
 
     shard_sizes = {}
     for source, shard, tokens in rows.groupBy("source", "shard").agg(F.sum("size")).collect():
         shard_sizes.setdefault(source, {})[shard] = tokens
-    quotas = docs.sparkSession.createDataFrame(_quotas(shard_sizes, weights, share, max_passes))
+    quotas = docs.sparkSession.createDataFrame(_quotas(shard_sizes, weights, share, max_passes, seed))
     quotas = quotas.withColumnsRenamed({"source": "name", "shard": "number"})
 
     # Only rows with the same id, or none, tie in the draw; their content settles it.
     order = ("draw", F.xxhash64(F.col("row").cast("string")))
     line = Window.partitionBy("source", "shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     lined_up = rows.withColumn("ahead", or_default(F.sum("size").over(line), 0))
-    return lined_up.join(F.broadcast(quotas), F.expr("source <=> name AND shard <=> number")).selectExpr(
-        "row", "size", "source_size", "target", "passes * size + greatest(0, least(size, rest - ahead)) AS taken"
-    )
+    taken = F.expr("passes * size") + _tokens_before("until") - _tokens_before("since") + _tokens_before("wrapped")
+    planned = lined_up.join(F.broadcast(quotas), F.expr("source <=> name AND shard <=> number"))
+    return planned.withColumn("taken", taken).select("row", *_RESULTS)
 
 
 def plan_mix(
@@ -160,7 +170,8 @@ def plan_mix(
     `weights` gets the sources by code point, a null one last. They share `share` times the size of the corpus,
     but no document is taken more than `max_passes` times. `size` counts a document's tokens, by default its
     words. Nothing is taken of a document or source of size 0. Repeated rows and rows without an id each
-    count as a document. The result depends on the `seed`, and not on the partitioning.
+    count as a document. The result depends on the `seed`, and not on the partitioning. Columns with the
+    results' names are replaced, and an empty table gives an empty plan.
     """
     replaced = ", ".join(name for name in docs.columns if name.lower() in _RESULTS)
     row = F.expr(f"struct(* EXCEPT ({replaced}))") if replaced else F.struct("*")
@@ -172,7 +183,8 @@ def mix_documents(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: each row, unchanged, as many times as it is taken.
 
-    A shard's last block ends inside a document. That one is not cut, but kept if at least half of it is taken.
+    A document in which a shard's blocks begin or end is not cut, but counts if at least half of it is taken.
+    All columns stay as they are, whatever their names, and an empty table gives an empty mix.
     """
     plan = _apportioned(docs, F.struct("*"), weights, size, share, max_passes, seed)
     copies = F.expr("int((2 * taken + size) div greatest(2 * size, 1))")

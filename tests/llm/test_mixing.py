@@ -55,7 +55,7 @@ def test_a_large_source_is_sharded_and_only_the_seed_changes_the_choice(spark):
     first = taken(docs, 1)
     assert first == taken(docs.repartition(3), 1) != taken(docs, 2)
     assert sum(first[::10]) == pytest.approx(sum(first) / 2, rel=0.005)
-    assert sum(0 < count < 1 + number % 97 for number, count in enumerate(first)) in range(10, 28)
+    assert sum(0 < count < 1 + number % 97 for number, count in enumerate(first)) in range(20, 2 * 30 + 1)
 
 
 def test_the_mix_repeats_whole_rows_whatever_their_ids_and_columns(spark):
