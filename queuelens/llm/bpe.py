@@ -151,8 +151,8 @@ def encode_documents(
     """For each row: `doc_id`, `n_tokens`, `token_ids` and, if asked for, the text `decoded` from those.
 
     `token_ids` holds little-endian unsigned 32-bit integers, and none for a null or empty text. Repeated rows
-    and rows without an id are encoded like any other. Recurring chunks beyond `shared_bytes` are encoded where
-    they occur, with the same result.
+    and rows without an id are encoded like any other, and so is a text of any length. Other columns are ignored;
+    no rows give no rows. Recurring chunks beyond `shared_bytes` are encoded where they occur, with the same result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     context, encoder = docs.sparkSession.sparkContext, WordEncoder(tokenizer_path)

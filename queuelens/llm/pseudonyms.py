@@ -188,7 +188,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     It covers the mailboxes of email addresses, IBANs, card, social security and phone numbers, IPv4 addresses
     and dates from 1900 to 2099. A number that fails its validation stays, as does all other text. A null text
-    stays null and has no spans. Repeated rows and rows without an id are rewritten like any other.
+    stays null and has no spans. Repeated rows and rows without an id are rewritten like any other, and so is a
+    text of any length. Other columns stay, except one named `pii_spans`; no rows give no rows.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")

@@ -161,7 +161,7 @@ def assess_quality(
 
     Reported signals are computed for every row, all others only where the cascade gets to a rule that asks.
     A null or blank text has 0 for every signal and is too short. Repeated rows and rows without an id are
-    judged like any other.
+    judged like any other, and so is a text of any length. Other columns are ignored; no rows give no rows.
     """
     cascade = order_rules(rules, estimate_rules(docs, rules, sample_rows))
     verdicts = docs.select("doc_id", F.inline(F.array(_verdict(cascade, report))))
@@ -169,6 +169,6 @@ def assess_quality(
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
+    """The rows that `assess_quality` keeps, with all their columns, whatever those are named."""
     cascade = order_rules(rules, estimate_rules(docs, rules, sample_rows))
     return docs.where(_verdict(cascade)["rejected_by"].isNull())

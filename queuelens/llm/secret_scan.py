@@ -142,6 +142,7 @@ def scan_secrets(
     """The rows with their `secret_spans`. Spans of different kinds may overlap.
 
     The `allow_list` holds patterns that are searched for in a run; it never hides a match of the `SHAPES`.
-    A null or empty text has no spans. Repeated rows and rows without an id are scanned like any other.
+    A null or empty text has no spans. Repeated rows and rows without an id are scanned like any other, and so is
+    a text of any length. Other columns stay, except one named `secret_spans`; no rows give no rows.
     """
     return docs.withColumn("secret_spans", secret_spans(F.col("text"), classes, allow_list))

@@ -112,6 +112,7 @@ def write_token_files(
 
     A null or empty text is its end id alone. A long one runs on through as many sequences as it needs. Rows
     without an id come first, and rows with the same id are all written, in the order of a hash of their text.
+    Other columns are ignored, and no rows give a dataset without shards.
     """
     spark = docs.sparkSession
     root = Location(spark, folder).create_new_folder().path

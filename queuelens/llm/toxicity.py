@@ -216,7 +216,8 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """For each row, `doc_id` and a `score` from 0 to 1 that depends on nothing but its whole text.
 
     A null or empty text has the score of the model's bias. Repeated rows and rows without an id are scored
-    like any other. What is broadcast is one number for each of the 2 ** `BUCKET_BITS` buckets.
+    like any other, and so is a text of any length. Other columns are ignored; no rows give no rows. What is
+    broadcast is one number for each of the 2 ** `BUCKET_BITS` buckets.
     """
     folded = docs.sparkSession.sparkContext.broadcast(model.folded())
 

@@ -117,7 +117,8 @@ def write_archives(
 
     Of equal payloads of at least `revisit_bytes`, that with the least id is a response, and the others revisit
     it. A null html is an empty payload, and a null url is `urn:page:<id>`. A page without an id is never the
-    one that others revisit. A repeated row gives the same record again. `captured_at` is by default now.
+    one that others revisit. A repeated row gives the same record again. A page of any length is one record,
+    and no rows give no package. `captured_at` is by default now.
     """
     root = Location(pages.sparkSession, folder).create_new_folder().path
     captured_at = (captured_at or datetime.datetime.now()).astimezone(datetime.timezone.utc)
