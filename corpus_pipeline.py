@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents table.
+Each stage takes what the one before it kept. All but the last return the columns of the documents table,
+and leave out any others. Texts of any length are processed whole, and no rows give no rows. Unless a stage
+says otherwise, it treats repeated rows and rows with nulls like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
