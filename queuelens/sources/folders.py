@@ -16,10 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from queuelens.functions.paths import file_name
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage
-from queuelens.tasks import as_work_list, each_row, file_system, map_partitions
+from queuelens.tasks import BATCH_BYTES, as_work_list, each_row, file_system, map_partitions
 
 LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ"
-BATCH_BYTES = 8 * 1024**2
 
 _WORKING_FOLDER = "/_(replaced|drafts|state|temporary)/"
 _FILE = {"file_path": pa.string(), "modified_at": pa.timestamp("us")}

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from queuelens.functions.columns import computed_once, non_empty, or_default
 from queuelens.functions.labels import fill
-from queuelens.functions.paths import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX, file_name, folder_of, is_snapshot_file
+from queuelens.functions.paths import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX, folder_of, is_snapshot_file
 from queuelens.functions.times import EPOCH, parse_instant
 from queuelens.sinks.files import unique_name, write_output
 from queuelens.sinks.filesystem import Location
