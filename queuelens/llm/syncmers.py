@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.columns import ColumnOrName, or_default
-from queuelens.llm.expressions import bind, find_all, tabulate
+from queuelens.llm.expressions import bind, find_all, tabulate, words_of
 
 K = 6
 S = 2
@@ -20,13 +20,18 @@ _UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 TOKEN = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 
+def _tokens(text: Column) -> Column:
+    """Most texts have only words, and the pattern for those alone is matched far faster."""
+    return F.when(text.rlike(f"[{_UNSPACED}]"), find_all(text, TOKEN)).otherwise(words_of(text))
+
+
 def fingerprint(text: ColumnOrName, k: int = K, s: int = S) -> Column:
     """The anchors of a text, in order: each one's 64-bit `hash` and the `position` of its first token.
 
     A text that is too short to hold a syncmer, also an empty or null one, is a single anchor as a whole.
     """
-    if not 0 < s < k:
-        raise ValueError("Syncmers need 0 < s < k.")
+    if not 0 < s <= k - 3:
+        raise ValueError("Syncmers need 0 < s <= k - 3, or most k-mers would be anchors.")
 
     def anchor(value: Column, position: Column) -> Column:
         return F.struct(value.alias("hash"), position.alias("position"))
@@ -37,7 +42,8 @@ def fingerprint(text: ColumnOrName, k: int = K, s: int = S) -> Column:
                 return [smers[start + step] for step in range(k - s + 1)]
 
             def is_closed(start: Column) -> Column:
-                return F.least(smers[start], smers[start + (k - s)]) == F.least(*inner(start))
+                first, *middle, last = inner(start)
+                return F.least(first, last) <= F.least(*middle)
 
             starts = F.filter(tabulate(F.size(tokens) - (k - 1), lambda start: start), is_closed)
             return F.transform(starts, lambda start: anchor(F.xxhash64(*inner(start)), start))
@@ -46,7 +52,7 @@ def fingerprint(text: ColumnOrName, k: int = K, s: int = S) -> Column:
         whole = F.array(anchor(F.xxhash64(tokens), F.lit(0)))
         return bind(bind(smers, of_smers), lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
-    return bind(find_all(F.lower(or_default(text, "")), TOKEN), of_tokens)
+    return bind(bind(F.lower(or_default(text, "")), _tokens), of_tokens)
 
 
 def likeness(one: Column, other: Column) -> Column:
