@@ -104,5 +104,9 @@ def as_text(anchors: Column) -> Column:
 def fingerprint_documents(
     docs: DataFrame, k: int = K, s: int = S, text: str = "text", result: str = "fingerprint"
 ) -> DataFrame:
-    """The rows with the `fingerprint` of their text. It depends on nothing else, so copies get the same."""
+    """The rows with the `fingerprint` of their whole text, however long; a null text has that of an empty one.
+
+    It depends on nothing else, so repeated rows get the same, with or without an id. Other columns stay, except
+    one with the result's name; no rows give no rows.
+    """
     return docs.withColumn(result, fingerprint(text, k, s))
