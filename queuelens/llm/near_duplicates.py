@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from queuelens.llm.crowds import links_between_components
 from queuelens.llm.pieces import joined, map_texts, offsets_of, split_at, text_bytes
-from queuelens.llm.setsketch import Banding, Comparison, scramble, sketch
+from queuelens.llm.setsketch import REGISTER, Banding, Comparison, scramble, sketch
 from queuelens.llm.tables import broadcast_if_few
 from queuelens.operators.graphs import connected_components
 from queuelens.sinks.workspace import materialize
@@ -110,7 +110,7 @@ def _sketched(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFra
             "doc_id": piece["doc_id"],
             "size": pa.array([len(one) for one in sets], pa.int64()),
             "digest": pa.array([xxhash.xxh3_128_digest(one.tobytes()) for one in sets]),
-            "registers": split_at(registers.ravel(), np.arange(len(sets) + 1) * banding.registers),
+            "registers": split_at(registers.ravel(), np.arange(len(sets) + 1) * registers[0].nbytes),
         }
 
     return map_texts(texts, of_piece, "doc_id bigint, size bigint, digest binary, registers binary")
@@ -132,7 +132,8 @@ def _spokes(sketches: DataFrame, banding: Banding) -> DataFrame:
     The pivot is the member whose buckets are fullest in all. Among variants of one text, that is the one
     nearest to the original, which most of the others are linked with.
     """
-    bands = (F.substring("registers", 1 + band * banding.width, banding.width) for band in range(banding.bands))
+    width = banding.width * REGISTER.itemsize
+    bands = (F.substring("registers", 1 + band * width, width) for band in range(banding.bands))
     buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
     members = sketches.select("doc_id", F.explode(buckets).alias("bucket"))
     shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
@@ -150,7 +151,7 @@ def _with_both(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
 
 def _screened(pairs: DataFrame, sketches: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     def likely(batch: pa.RecordBatch) -> pa.RecordBatch:
-        registers = (joined(batch[f"registers_{side}"])[0].reshape(batch.num_rows, -1) for side in "ab")
+        registers = (joined(batch[f"registers_{side}"])[0].view(REGISTER).reshape(len(batch), -1) for side in "ab")
         comparison = Comparison.of(*registers, batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
         return batch.select(["a", "b"]).filter(comparison.may_reach(threshold, miss_rate))
 

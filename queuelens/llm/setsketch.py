@@ -1,7 +1,7 @@
 """SetSketch (Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog", VLDB 2021).
 
 Every element of a set gives each register an exponentially distributed value. A register keeps the least of
-them, truncated to a power of `BASE`, which takes one byte where MinHash needs four or eight. Two sets agree
+them, truncated to a power of `BASE`, which takes two bytes where MinHash needs four or eight. Two sets agree
 in a register at least as often as their Jaccard similarity says, and the sketch of their union is the
 greater of each pair of registers.
 """
@@ -12,9 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-BASE = 1.2
+# Unrelated sets agree in a register with a chance of about ln(BASE) / 4. A coarser base would fit into one byte,
+# but billions of documents would then fill every bucket of a band by chance alone.
+BASE = 1.001
 RATE = 20.0
-TOP_REGISTER = 255
+REGISTER = np.dtype("<u2")
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,7 +47,7 @@ def sketch(sets: Sequence[np.ndarray], registers: int) -> np.ndarray:
         np.minimum.at(minima.reshape(-1), cells.ravel(), points.ravel())
         alive = points[-1] < minima.max(axis=1)[owners]
         elements, owners, latest, drawn = elements[alive], owners[alive], points[-1][alive], drawn + count
-    return np.clip(np.floor(1 - np.log(minima) / math.log(BASE)), 0, TOP_REGISTER).astype(np.uint8)
+    return np.clip(np.floor(1 - np.log(minima) / math.log(BASE)), 0, np.iinfo(REGISTER).max).astype(REGISTER)
 
 
 def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:

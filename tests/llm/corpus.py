@@ -4,11 +4,10 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, run_sql
 
 SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "vé", "zo", "an", "ber", "ün", "pi", "sha")
 
@@ -53,9 +52,5 @@ def stored(data_dir, name: str = "documents") -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
-def assert_matches_sql(result, statement: str, **tables) -> None:
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name, path in tables.items():
-            files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        assert_same_rows(rows_of(result), rows_of(pa.table(connection.sql(statement))))
+def assert_matches_sql(result, statement: str, data_dir) -> None:
+    assert_same_rows(rows_of(result), rows_of(run_sql(data_dir, statement)))

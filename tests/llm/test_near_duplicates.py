@@ -46,6 +46,10 @@ def test_the_joint_estimate_is_unbiased_and_registers_agree_often_enough(common,
     assert comparison.equal.mean() / 252 >= similarity - 0.002
 
 
+def test_unrelated_sets_almost_never_agree_in_a_register():
+    assert compared(0, 100, 100).equal.mean() / 252 < 0.001
+
+
 def test_the_screen_passes_pairs_at_the_threshold_and_stops_distant_ones():
     assert compared(170, 15, 15).may_reach(0.85, 1e-6).all() and compared(17, 3, 0).may_reach(0.85, 1e-6).all()
     assert not compared(120, 40, 40).may_reach(0.85, 1e-6).any()
@@ -67,11 +71,12 @@ def test_shingles_fold_only_ascii_case_and_white_space():
 
 def test_groups_of_the_sample_corpus_match_their_definition(spark, corpus_dir):
     groups = run_near_duplicates(spark, corpus_dir)
-    assert_matches_sql(groups, NEAR_DUPLICATE_GROUPS_SQL, documents=f"{corpus_dir}/documents.parquet")
+    assert_matches_sql(groups, NEAR_DUPLICATE_GROUPS_SQL, corpus_dir)
 
 
 def test_a_crowd_near_the_threshold_and_a_chain_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(crowds, "BLOCK_WEIGHT", 15_000)
+    monkeypatch.setattr("queuelens.llm.tables.BROADCAST_IDS", 0)
     chance, template, long = random.Random(1), prose(1, 100).split(), prose(2, 400).split()
 
     def variant():

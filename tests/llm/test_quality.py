@@ -20,7 +20,7 @@ JUNK = {
 
 def test_verdicts_match_their_definition_and_the_labels(spark, corpus_dir):
     verdicts = run_quality_rules(spark, corpus_dir).toArrow()
-    assert_matches_sql(verdicts, QUALITY_VERDICTS_SQL, documents=f"{corpus_dir}/documents.parquet")
+    assert_matches_sql(verdicts, QUALITY_VERDICTS_SQL, corpus_dir)
     good = {row["doc_id"]: row["quality"] == 1 for row in stored(corpus_dir, "labels")}
     judged = [row for row in verdicts.to_pylist() if row["doc_id"] in good and not row["base_failed"]]
     assert sum(row["kept"] == good[row["doc_id"]] for row in judged) >= 0.99 * len(judged)

@@ -82,7 +82,7 @@ def test_a_package_that_cannot_be_read_by_range_is_an_error(spark, tmp_path):
 
 
 def test_the_sample_pages_match_their_definition(spark, corpus_dir):
-    assert_matches_sql(run_web_archives(spark, corpus_dir), ARCHIVED_PAGES_SQL, pages=f"{corpus_dir}/pages.parquet")
+    assert_matches_sql(run_web_archives(spark, corpus_dir), ARCHIVED_PAGES_SQL, corpus_dir)
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
