@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from queuelens.functions.columns import ColumnOrName
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024**2
 WRITE_BUFFER_BYTES = 1024**2
 
 
@@ -26,7 +28,15 @@ def make_importable(spark: SparkSession) -> None:
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    make_importable(rows.sparkSession)
+    """`mapInArrow`, with small batches unless the session states a size of its own.
+
+    A batch lies outside the heap, once in the executor and once in its Python worker. At Spark's default size,
+    that takes several hundred megabytes for each core.
+    """
+    spark = rows.sparkSession
+    make_importable(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(function, schema)
 
 
