@@ -47,7 +47,7 @@ SHAPES = (
     Shape("access", "AKIA[A-Z0-9]+", group=0, least=20, clues=("AKIA",)),
     Shape("hex", "[0-9a-f]{24,}+", group=0, least=24),
 )
-# Narrowest first. About 98 in 100 random strings of one window's length reach their class's threshold.
+# Narrowest first. 96 to 99 in 100 random strings of one window's length reach their class's threshold.
 CLASSES = (
     CharacterClass(string.hexdigits, 24, 3.0),
     CharacterClass(string.ascii_uppercase + string.digits + "=", 20, 3.45),
