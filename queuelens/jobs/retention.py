@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.plans.history import read_history
-from queuelens.sinks.tables import AppendTable, MergeTable
-from queuelens.sinks.workspace import materialize, scratch_folder
+from queuelens.sinks.tables import MergeTable
+from queuelens.sinks.workspace import cut_lineage, materialize, scratch_folder
 from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE
 from queuelens.sources.schemas import TABLES
 
@@ -24,6 +24,7 @@ _DAY = (*QUEUE, "taken_date")
 TOTALS = """
     repository STRING, branch STRING, kind STRING, last_id BIGINT, n_rows BIGINT, sized BIGINT,
     summed_prs DECIMAL(38, 0), max_prs BIGINT, taken_date DATE"""
+_MEASURES = {"n_rows": F.sum, "last_id": F.max, "sized": F.sum, "summed_prs": F.sum, "max_prs": F.max}
 
 
 class BoundedHistory:
@@ -34,7 +35,7 @@ class BoundedHistory:
             kind: MergeTable(spark, folder, f"{name}.parquet", f"{TABLES[name]}, {_STORED}", key, "taken_date", key[:1])
             for kind, (name, key) in _TABLES.items()
         }
-        self.totals = AppendTable(spark, folder, "daily_totals", TOTALS, ["last_id", "kind", *_DAY], "taken_date")
+        self.totals = MergeTable(spark, folder, "daily_totals", TOTALS, [*_DAY, "kind"], "taken_date")
 
     def store(self, snapshots: DataFrame, entries: DataFrame, checks: DataFrame) -> None:
         """Add flat history, each row once, under the queue and date of its snapshot if that is there.
@@ -52,8 +53,8 @@ class BoundedHistory:
         """Replace each date that lies `keep_days` or more before the newest snapshot's by its totals.
 
         The totals are stored first, and name the highest snapshot id that they cover. Ids rise with loading, so
-        a late poll of an expired date is added to them, while rows that a stop has left behind, or that were
-        loaded again, are not counted twice. Only the folders of expired dates are read.
+        a late poll of an expired date is added to them. Rows with covered ids were left by a stop or stored
+        again, and count only in the totals' place, if they are more. Only the folders of expired dates are read.
         """
         polled = self.tables["snapshots"].partitions()
         (totalled,) = self.totals.read().where("kind = 'snapshots'").agg(F.max("taken_date")).first()
@@ -69,13 +70,19 @@ class BoundedHistory:
         rows = _stacked({kind: table.read_only(expired[kind]) for kind, table in self.tables.items()})
         # At most three rows for each date.
         rows = rows.join(F.broadcast(covered), ["kind", "taken_date"], "left")
-        self.totals.append_new(_totals(rows.where("covered_id IS NULL OR snapshot_id > covered_id")))
+        counted = _added_up(rows.withColumn("is_covered", F.expr("(last_id <= covered_id) IS TRUE")), "is_covered")
+        fullest = (
+            counted.unionByName(earlier.withColumn("is_covered", F.lit(True)))
+            .groupBy(*self.totals.key, "is_covered")
+            .agg(F.max(F.struct(*_MEASURES)).alias("measures"))
+        )
+        self.totals.replace(cut_lineage(_added_up(fullest.select(*self.totals.key, "measures.*"))))
         for kind, table in reversed(self.tables.items()):
             table.drop_partitions(expired[kind])
 
     def days(self) -> DataFrame:
         """One row per queue and date, from the totals and from the history that is left."""
-        left = _totals(_stacked({kind: table.read() for kind, table in self.tables.items()}))
+        left = _added_up(_stacked({kind: table.read() for kind, table in self.tables.items()}))
         parts = self.totals.read().selectExpr("*", "true AS gone").unionByName(left.selectExpr("*", "false AS gone"))
         return parts.groupBy(*_DAY).agg(
             F.expr("bool_or(gone) AS expired"),
@@ -87,21 +94,18 @@ class BoundedHistory:
 
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each row of the three tables as a total of its own."""
     snapshots, entries, checks = (
         rows.selectExpr(*_DAY, f"'{kind}' AS kind", "snapshot_id", "total_prs" if kind == "snapshots" else "NULL")
         for kind, rows in tables.items()
     )
-    return snapshots.union(entries).union(checks)
+    sizes = "int(total_prs IS NOT NULL) AS sized", "total_prs::DECIMAL(28, 0) AS summed_prs", "total_prs AS max_prs"
+    rows = snapshots.union(entries).union(checks)
+    return rows.selectExpr(*_DAY, "kind", "snapshot_id AS last_id", "1 AS n_rows", *sizes)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_DAY, "kind").agg(
-        F.expr("max(snapshot_id) AS last_id"),
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(total_prs) AS sized"),
-        F.expr("sum(cast(total_prs AS DECIMAL(28, 0))) AS summed_prs"),
-        F.expr("max(total_prs) AS max_prs"),
-    )
+def _added_up(totals: DataFrame, *also_by: str) -> DataFrame:
+    return totals.groupBy(*_DAY, "kind", *also_by).agg(*(merge(name).alias(name) for name, merge in _MEASURES.items()))
 
 
 def run_history_retention(

@@ -29,6 +29,7 @@ from queuelens.plans.report import file_facts, report_rows, stored_rollup_audit
 from queuelens.sinks.tables import MergeTable
 from queuelens.sources.report_lines import read_report_files
 from queuelens.sources.schemas import SNAPSHOT, TABLES
+from tests.awkward_data import write_tables
 from tests.helpers import (
     Stop,
     assert_matches_definition,
@@ -201,7 +202,9 @@ def test_snapshot_ids_rise_with_loading_and_stay_with_their_paths(spark, tmp_pat
         assert ids == {"z": 1, "20260101": 2, "a": 3}
 
 
-def test_expiring_survives_a_stop_and_a_rerun(spark, awkward_dir, tmp_path):
+def test_expiring_survives_a_stop_and_a_rerun_on_fuller_tables(spark, awkward_dir, awkward_tables, tmp_path):
+    earlier = write_tables(tmp_path / "earlier", awkward_tables | {"entry_checks": awkward_tables["entry_checks"][::2]})
+    run_history_retention(spark, earlier, str(tmp_path), keep_days=1)
     with stopping_at(MergeTable, "drop_partitions", after=1), pytest.raises(Stop):
         run_history_retention(spark, awkward_dir, str(tmp_path), keep_days=1)
     days = run_history_retention(spark, awkward_dir, str(tmp_path), keep_days=1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.graphs import connected_components, find_roots
 from queuelens.operators.intervals import covered_points, with_next_time
-from queuelens.operators.joins import lookup_join, with_group_totals
+from queuelens.operators.joins import lookup_join, with_group_totals, with_ids
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.operators.pairs import labels_passed, out_of_order, repeated_pairs
 from queuelens.operators.quantiles import distribution, with_percentiles
@@ -172,6 +172,13 @@ def test_points_see_all_spans_strictly_around_them(spark, chance, top_level):
     assert tuples(result) == Counter((k, t, len(values), min(values)) for k, t, values in around if values)
 
 
+@pytest.mark.parametrize("listed", [10, 1])
+def test_rows_are_picked_by_few_ids_as_by_many(spark, monkeypatch, listed):
+    monkeypatch.setattr("queuelens.operators.joins.LISTED_IDS", listed)
+    rows = spark.createDataFrame([(-(2**63),), (1,), (1,), (2,)], "id BIGINT")
+    assert tuples(with_ids(rows, rows.where("id < 2").distinct(), "id")) == Counter({(-(2**63),): 1, (1,): 2})
+
+
 def overtaking(rows, **options):
     unruly = out_of_order(rows, ["key"], "place", "time", "label")
     return unruly, labels_passed(unruly, "key", ["label", "time"], "time", "label", **options)
