@@ -66,12 +66,14 @@ ALLOW_LIST = (
     r"^/?(([A-Z]?[a-z]++\d{0,2}+|[A-Z]++|\d++)([/_-]|$)){3,64}$",
 )
 KINDS = (*(shape.kind for shape in SHAPES), "entropy")
+# A run is searched in overlapping stretches of this many windows, which between them hold every window.
+STRETCH_WINDOWS = 128
 
 # Sums of n * log2(n) are kept as integers of this scale, so that a million updates leave no rounding drift.
 _SCALE = 2**40
 
 
-def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(value: Column, alphabet: Column | str, window: int) -> Column:
     """The highest entropy, in bits per character, of any window of the value; null if that is shorter.
 
     With n_i of each character in a window of w, the entropy is log2(w) - sum(n_i * log2(n_i)) / w. A step of
@@ -98,14 +100,32 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         return state(moved, weight, F.when(step["full"], F.least(before["lowest"], weight)))
 
     symbols = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
+    no_counts = F.array_repeat(F.lit(0), F.length(F.lit(alphabet)))
+    empty = state(no_counts, F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
     return math.log2(window) - F.aggregate(bind(symbols, steps), empty, slide)["lowest"] / float(_SCALE * window)
 
 
+def reaches_entropy(value: Column, window: int, bits: float) -> Column:
+    """Whether any window of the value has at least `bits` of entropy per character.
+
+    The search ends at the first stretch that has one, so an embedded file of megabytes costs little more than a
+    key. Only the characters that a stretch holds get a count, and n of them cannot have more than log2(n) bits.
+    """
+
+    def in_stretch(stretch: Column) -> Column:
+        def with_alphabet(held: Column) -> Column:
+            return or_default(F.when(F.length(held) >= 2**bits, peak_entropy(stretch, held, window) >= bits), False)
+
+        return bind(F.array_join(F.array_distinct(F.split(stretch, "")), ""), with_alphabet)
+
+    stretches = f"(?=(.{{{window},{STRETCH_WINDOWS + window - 1}}})).{{1,{STRETCH_WINDOWS}}}"
+    return F.exists(F.regexp_extract_all(value, F.lit(stretches), 1), in_stretch)
+
+
 def _looks_random(value: Column, classes: Sequence[CharacterClass]) -> Column:
     def verdict(alphabet: str, window: int, bits: float) -> Column:
         fits = value.rlike(f"^[{re.escape(alphabet)}]++$")
-        return F.when(fits, or_default(peak_entropy(value, alphabet, window), 0) >= bits)
+        return F.when(fits, reaches_entropy(value, window, bits))
 
     return F.coalesce(*(verdict(*one) for one in classes), F.lit(False))
 

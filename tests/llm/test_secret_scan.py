@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import base64
 import hashlib
 import math
 import random
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuelens.llm.queries import run_secret_scan
-from queuelens.llm.secret_scan import CLASSES, peak_entropy, scan_secrets
+from queuelens.llm.secret_scan import CLASSES, STRETCH_WINDOWS, peak_entropy, reaches_entropy, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, stored
 
 PATTERNS = (
@@ -43,10 +44,11 @@ def test_known_shapes_match_plain_regular_expressions(spark):
         assert [span for span in spans if span["kind"] != "entropy"] == known_shapes(text)
 
 
-def test_incremental_entropy_equals_recounting_every_window(spark):
-    def entropy(window):
-        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+def entropy(window):
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
 
+def test_incremental_entropy_equals_recounting_every_window(spark):
     chance = random.Random(2)
     texts = ["".join(chance.choices("abcdef"[: chance.randint(1, 6)], k=chance.randint(1, 60))) for _ in range(200)]
     found = documents(spark, texts).select("text", peak_entropy(F.col("text"), "abcdef", 8)).collect()
@@ -55,6 +57,22 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
         assert peak == (pytest.approx(max(map(entropy, windows)), abs=1e-9) if windows else None)
 
 
+def test_stretches_miss_no_window_wherever_it_lies(spark):
+    chance, length = random.Random(4), 2 * STRETCH_WINDOWS + 10
+    texts = ["a" * before + "abcdefgh" + "h" * after for before in range(length) for after in (0, length - before)]
+    texts += ["".join(chance.choices("abcdefgh", k=chance.randint(1, 3 * length))) for _ in range(200)]
+    found = documents(spark, texts).select("text", reaches_entropy(F.col("text"), 8, 2.9)).collect()
+    for text, reached in found:
+        assert reached == any(entropy(text[start : start + 8]) >= 2.9 for start in range(len(text) - 7))
+    assert {reached for _, reached in found} == {True, False}
+
+
+def test_runs_of_a_megabyte_are_searched_to_their_end(spark):
+    embedded, dull = base64.b64encode(random.Random(5).randbytes(750_000)).decode(), "aB1" * 333_320
+    whole = [{"kind": "entropy", "start": 0, "end": 1_000_000}]
+    assert spans_of(spark, [embedded, dull, dull + embedded[:40]], allow_list=[]) == [whole, [], whole]
+
+
 def test_random_keys_of_every_class_are_found_even_inside_padding(spark):
     chance = random.Random(3)
     keys = ["".join(chance.choices(one.alphabet.strip("="), k=40)) for one in CLASSES for _ in range(50)]
