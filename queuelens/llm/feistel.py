@@ -51,6 +51,11 @@ class Cipher(NamedTuple):
 
         return bind(radices, permuted).cast("array<int>")
 
+    def of_numbers(self, numbers: Column, least: Column, counts: Column) -> Column:
+        """Permute an array of numbers, each within a range of its own: one of `counts` values from its `least`."""
+        digits = self.of_digits(F.zip_with(numbers, least, lambda number, low: number - low), counts)
+        return F.zip_with(digits, least, lambda digit, low: digit + low)
+
     def of_text(self, text: Column) -> Column:
         """Permute the digits and letters of a text. Case and other characters stay, and don't affect the result."""
 

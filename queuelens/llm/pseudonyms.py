@@ -3,27 +3,27 @@
 A value that passes its kind's validation is sent through a keyed permutation of the valid values of its
 shape. So a card number stays a card number with a right check digit, a date stays a real date, and the text
 keeps its length. Equal values get equal pseudonyms in every document, however they are punctuated, and
-different values never share one. No table of values is kept, and nothing is shuffled.
+different values never share one. The exception is a date with its month's full name: that name stays, so
+such dates are linked only among themselves. No table of values is kept, and nothing is shuffled.
 
 The key undoes the mapping, and so do the values derived from it that appear in query plans and event logs.
 Keep those as private as the data.
 """
 
-import datetime
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.llm.expressions import bind, locate_all, replace_each, total
+from queuelens.llm.expressions import bind, find_all, locate_all, replace_each, tabulate, total
 from queuelens.llm.feistel import Cipher
 
-FIRST_DATE = datetime.date(1900, 1, 1)
-# The 73,049 days of the years 1900 to 2099, as two digits.
-DATE_RADICES = (17, 4297)
-# The layouts of dates, by their separator.
-DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+FIRST_YEAR, YEARS = 1900, 200
+MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+# A date is permuted again while it is none, like 30 February. That happens to under 4% in each step.
+DATE_STEPS = 16
 
 
 class Kind(NamedTuple):
@@ -110,86 +110,171 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
         def by_width(one: int, two: int, three: int) -> Column:
             return F.transform(octets, lambda octet: F.when(octet < 10, one).when(octet < 100, two).otherwise(three))
 
-        least = by_width(0, 10, 100)
-        digits = cipher.of_digits(F.zip_with(octets, least, lambda octet, low: octet - low), by_width(10, 90, 156))
-        new = F.zip_with(digits, least, lambda digit, low: (digit + low).cast("string"))
-        return F.when(F.array_max(octets) <= 255, F.array_join(new, "."))
+        new = cipher.of_numbers(octets, by_width(0, 10, 100), by_width(10, 90, 156))
+        return F.when(F.array_max(octets) <= 255, F.array_join(new.cast("array<string>"), "."))
 
     return bind(F.split(value, r"\.").cast("array<int>"), rewrite)
 
 
+def _ipv6_address(value: Column, cipher: Cipher) -> Column:
+    """The first group stays, and so do the zeros that a shorter notation would leave out."""
+    significant, rest = r"[1-9a-fA-F]\p{XDigit}*", F.substr(value, F.lit(5))
+    groups, gaps = (F.regexp_count(value, F.lit(part)) for part in ("[^:]+", "::"))
+
+    def rewrite(parts: Column) -> Column:
+        numbers = F.transform(parts, lambda part: F.conv(part, 16, 10).cast("int"))
+        least = F.transform(parts, lambda part: F.pow(16, F.length(part) - 1).cast("int"))
+        new = cipher.of_numbers(numbers, least, F.transform(least, lambda low: 15 * low))
+        return F.transform(new, lambda number: F.printf(F.when(rest.rlike("[A-F]"), "%X").otherwise("%x"), number))
+
+    new_rest = replace_each(rest, significant, bind(find_all(rest, significant), rewrite))
+    return F.when(gaps == (groups < 8).cast("int"), F.concat(F.left(value, F.lit(4)), new_rest))
+
+
+def _other_date(date: Column, keeps_month: Column, cipher: Cipher) -> Column:
+    """Permute an array of year, month and day; null if that is no date.
+
+    Month and day keep their number of digits, and a day that cannot be taken for a month stays such a day.
+    So the result fits every notation of the date, and is read in the same order.
+    """
+    month, day = date[1], date[2]
+    first_month = F.when(keeps_month, month).when(month < 10, 1).otherwise(10)
+    months = F.when(keeps_month, 1).when(month < 10, 9).otherwise(3)
+    first_day, days = (F.when(day < 10, a).when(day < 13, b).otherwise(c) for a, b, c in ((1, 10, 13), (9, 3, 19)))
+    least, counts = F.array(F.lit(FIRST_YEAR), first_month, first_day), F.array(F.lit(YEARS), months, days)
+
+    def is_real(parts: Column) -> Column:
+        return F.array_join(parts.cast("array<string>"), "-").try_cast("date").isNotNull()
+
+    def walk(parts: Column, step: Column) -> Column:
+        return F.when((step > 1) & is_real(parts), parts).otherwise(cipher.of_numbers(parts, least, counts))
+
+    return F.when(is_real(date), F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), date, walk))
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
-    def in_its_layout(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.contains(mark), convert(layout)) for mark, layout in DATE_LAYOUTS.items()))
+    """Where both orders are possible, the day comes first with dots, and the month with slashes or hyphens."""
+    field, names = r"\w+", F.lit(SHORT_MONTHS)
+    month_first = value.rlike(r"^(?:\D|(?:0?\d|1[0-2])[/-]\d)")
+    order = F.when(value.rlike(r"^\d{4}"), "ymd").when(month_first, "mdy").otherwise("dmy")
 
-    def iso_text(layout: str) -> Column:
-        parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *parts)
+    def number(part: Column) -> Column:
+        old = find_all(value, field)[F.position(part, order) - 1]
+        return F.coalesce(old.try_cast("int"), F.array_position(names, F.left(old, F.lit(3))).cast("int"))
 
-    def written(new: Column) -> Column:
-        date = F.date_add(F.lit(FIRST_DATE), new[0] * DATE_RADICES[1] + new[1])
+    def written(date: Column) -> Column:
+        def spelled(old: Column, part: Column) -> Column:
+            new = date[F.position(part, F.lit("ymd")) - 1]
+            name = F.overlay(old, names[new - 1], 1)
+            return F.when(old.rlike(r"\d"), F.lpad(new.cast("string"), F.length(old), "0")).otherwise(name)
 
-        def text(layout: str) -> Column:
-            template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-            return F.format_string(template, F.year(date), F.month(date), F.day(date))
+        fields = F.zip_with(find_all(value, field), F.split(order, ""), spelled)
+        return F.when(date.isNotNull(), replace_each(value, field, fields))
 
-        return in_its_layout(text)
+    parts, has_full_name = F.transform(F.lit(list("ymd")), number), value.rlike("[a-z]{3}")
+    return bind(bind(parts, lambda date: _other_date(date, has_full_name, cipher)), written)
 
-    def rewrite(day: Column) -> Column:
-        digits = F.array(F.floor(day / DATE_RADICES[1]), day % DATE_RADICES[1])
-        return F.when(day.isNotNull(), bind(cipher.of_digits(digits, F.lit(list(DATE_RADICES))), written))
 
-    return bind(F.datediff(in_its_layout(iso_text).try_cast("date"), F.lit(FIRST_DATE)), rewrite)
+def _apart(pattern: str, joiner: str = "-") -> str:
+    """The pattern, except where the joiner ties it to a further number."""
+    return rf"(?<!\d{joiner})(?:{pattern})(?!{joiner}\d)"
 
 
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+_PHONE = r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ -]?\(?\d\)??){7,14}"
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(MONTHS + SHORT_MONTHS)})"
+_DATES = (
+    _apart(rf"{_YEAR}-\d\d-\d\d|\d\d?-(?:\d\d?|{_MONTH})-{_YEAR}"),
+    _apart(rf"{_YEAR}/\d\d/\d\d|\d\d?/(?:\d\d?|{_MONTH})/{_YEAR}", "/"),
+    rf"\d\d?\.\d\d?\.{_YEAR}|\d\d? {_MONTH} {_YEAR}|{_MONTH} \d\d?,? {_YEAR}",
+)
 
 EMAIL = Kind("email", _MAILBOX + r"++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}+", _email)
 NUMBERS = (
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Kind("card", r"\d{4}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Kind("phone", r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ -]?\(?\d\)??){7,14}", _phone),
+    Kind("iban", _apart(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)"), _iban),
+    Kind("card", _apart(r"\d{4}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"), _card),
+    Kind("ssn", _apart(r"\d{3}-\d\d-\d{4}"), _social_security_number),
+    Kind("phone", _apart(_PHONE), _phone),
     Kind("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    Kind("date", rf"{_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}", _date),
+    Kind("ipv6_address", r"[23]\p{XDigit}{3}(?:::?\p{XDigit}{1,4}){2,7}(?!:\p{XDigit})", _ipv6_address),
+    Kind("date", "|".join(_DATES), _date),
 )
+# Five to seven groups of four digits may be a card number with other numbers beside it.
+_CARD_IN_COMPANY = _apart(r"\d{4}(?:[ -]\d{4}){4,6}(?! \d{4}\b)")
 # A number is no part of a longer word or number, except that a date may be followed by its time.
 _CANDIDATE = (
-    rf"(?<!{_MAILBOX}){EMAIL.pattern}|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d[.-])"
-    rf"(?:{'|'.join(kind.pattern for kind in NUMBERS)})(?:(?![0-9A-Za-z]|[.-]\d)|(?=T\d\d:))"
+    rf"(?<!{_MAILBOX}){EMAIL.pattern}|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)"
+    rf"(?:{_CARD_IN_COMPANY}|{'|'.join(kind.pattern for kind in NUMBERS)})(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
 )
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
+
+
+def _with_spans(text: Column, spans: Column) -> Column:
+    return F.struct(text.alias("text"), spans.alias("pii_spans"))
+
+
+def _readings(groups: Column) -> Column:
+    """The `offset` and `value` of every run of a match's groups: from the left, and the longest first."""
+
+    def from_group(first: Column) -> Column:
+        offset, left = F.length(F.array_join(F.slice(groups, 1, first), "")) + first, F.size(groups) - first
+
+        def reading(dropped: Column) -> Column:
+            value = F.array_join(F.slice(groups, first + 1, left - dropped), " ")
+            return F.struct(offset.alias("offset"), value.alias("value"))
+
+        return tabulate(left, reading)
+
+    return F.flatten(tabulate(F.size(groups), from_group))
 
 
 def _rewritten(text: Column, key: str, backwards: bool) -> Column:
     """A struct of the new `text` and its `pii_spans`."""
 
-    def judged(match: Column) -> Column:
+    def judged(value: Column) -> Column:
         def as_kind(kind: Kind) -> Column:
-            new = kind.pseudonym(match["value"], Cipher(key, kind.name, backwards))
-            span = F.struct(F.lit(kind.name).alias("kind"), match["start"].alias("start"), match["end"].alias("end"))
-            fits = match["value"].rlike(f"^(?:{kind.pattern})$")
-            return F.when(fits, F.struct(span.alias("span"), match["value"].alias("old"), new.alias("new")))
+            new = kind.pseudonym(value, Cipher(key, kind.name, backwards))
+            fits = value.rlike(f"^(?:{kind.pattern})$")
+            return F.when(fits, F.struct(F.lit(kind.name).alias("kind"), new.alias("new")))
 
         return F.coalesce(*map(as_kind, (EMAIL, *NUMBERS)))
 
-    def result(found: Column) -> Column:
-        replaced = replace_each(text, _CANDIDATE, F.transform(found, lambda one: F.coalesce(one["new"], one["old"])))
-        spans = F.filter(found, lambda one: one["new"].isNotNull())["span"]
-        return F.struct(F.when(F.size(spans) > 0, replaced).otherwise(text).alias("text"), spans.alias("pii_spans"))
+    def settled(match: Column) -> Column:
+        """A match that fails its validation may have swallowed a valid value, so its parts are tried as well."""
 
-    candidates = F.when(text.rlike("[0-9@]"), F.transform(locate_all(text, _CANDIDATE), judged)).otherwise(F.array())
+        def consider(so_far: Column, reading: Column) -> Column:
+            start, spans = match["start"] + reading["offset"], so_far["pii_spans"]
+
+            def applied(found: Column) -> Column:
+                new = found["new"]
+                span = F.struct(found["kind"].alias("kind"), start.alias("start"), (start + F.length(new)).alias("end"))
+                replaced = F.overlay(so_far["text"], new, reading["offset"] + 1)
+                return F.when(new.isNull(), so_far).otherwise(_with_spans(replaced, F.concat(spans, F.array(span))))
+
+            is_free = F.forall(spans, lambda span: span["end"] <= start)
+            return bind(F.when(is_free, judged(reading["value"])), applied)
+
+        untouched = _with_spans(match["value"], F.array().cast(_SPANS))
+        return F.aggregate(bind(F.split(match["value"], " "), _readings), untouched, consider)
+
+    def result(matches: Column) -> Column:
+        replaced, spans = replace_each(text, _CANDIDATE, matches["text"]), F.flatten(matches["pii_spans"])
+        return _with_spans(F.when(F.size(spans) > 0, replaced).otherwise(text), spans)
+
+    candidates = F.when(text.rlike("[0-9@]"), F.transform(locate_all(text, _CANDIDATE), settled)).otherwise(F.array())
     return bind(candidates, result)
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The rows with pseudonyms in `text`, and `pii_spans`: the `kind`, `start` and exclusive `end` of each.
 
-    It covers the mailboxes of email addresses, IBANs, card, social security and phone numbers, IPv4 addresses
-    and dates from 1900 to 2099. A number that fails its validation stays, as does all other text. A null text
-    stays null and has no spans. Repeated rows and rows without an id are rewritten like any other, and so is a
-    text of any length. Other columns stay, except one named `pii_spans`; no rows give no rows.
+    It covers the mailboxes of email addresses, IBANs, card, social security and phone numbers, IPv4 and global
+    IPv6 addresses, and dates from 1900 to 2099, in digits or with an English month. A number that fails its
+    validation stays, as does all other text. A null text stays null and has no spans. Repeated rows and rows
+    without an id are rewritten like any other, and so is a text of any length. Other columns stay, except one
+    named `pii_spans`; no rows give no rows.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
@@ -198,5 +283,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymize` in the `text` column."""
+    """Undo `pseudonymize` in the `text` column.
+
+    An IPv6 address may come back in the other case. Where a card number or IBAN stands amid further groups of
+    digits, its pseudonym can happen to validate together with those, and then comes back wrong.
+    """
     return docs.withColumn("text", _rewritten(F.col("text"), key, backwards=True)["text"])

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests, or are published test numbers."""
 
 import datetime
+import ipaddress
 import re
 
 import pytest
@@ -27,6 +28,16 @@ VALUES = {
     "2024-02-29": "date",
     "02/29/2024": "date",
     "29.02.2024": "date",
+    "29/02/2024": "date",
+    "2024/02/29": "date",
+    "29-Feb-2024": "date",
+    "Feb 29, 2024": "date",
+    "1984-03-07": "date",
+    "3/7/1984": "date",
+    "7.3.1984": "date",
+    "7 March 1984": "date",
+    "March 7, 1984": "date",
+    "BE68 5390 0754 7034": "iban",
 }
 HARMLESS = "4111111111111112, DE88370400440532013000, 666-45-6789, 192.0.2.256, 1.2.3.4.5, 2023-02-29, v2.0, a@b, 12345"
 
@@ -63,6 +74,43 @@ def test_equal_values_stay_linked_in_any_notation(pseudonyms):
     assert (pseudonyms["02/29/2024"], pseudonyms["29.02.2024"]) == (f"{date:%m/%d/%Y}", f"{date:%d.%m.%Y}")
 
 
+def test_dates_stay_linked_whatever_their_order_padding_and_spelling(pseudonyms):
+    late, early = (datetime.date.fromisoformat(pseudonyms[value]) for value in ("2024-02-29", "1984-03-07"))
+    for layout in ("%d/%m/%Y", "%Y/%m/%d", "%d-%b-%Y", "%b %d, %Y"):
+        assert pseudonyms[datetime.date(2024, 2, 29).strftime(layout)] == late.strftime(layout)
+    assert pseudonyms["3/7/1984"] == f"{early.month}/{early.day}/{early.year}"
+    assert pseudonyms["7.3.1984"] == f"{early.day}.{early.month}.{early.year}"
+    day, month, year = pseudonyms["7 March 1984"].split()
+    assert (month, pseudonyms["March 7, 1984"]) == ("March", f"March {day}, {year}")
+
+
+def test_the_dates_of_both_centuries_are_permuted_among_themselves(spark):
+    dates = spark.range(73_049).selectExpr("string(date_add(DATE'1900-01-01', int(id))) AS text", "text AS old")
+    rows = pseudonymize(dates, KEY).select("old", "text").collect()
+    assert sorted(row.text for row in rows) == sorted(row.old for row in rows)
+    assert sum(row.text == row.old for row in rows) < 30
+
+
+def test_neighbouring_numbers_hide_no_value(spark, pseudonyms):
+    card, iban, address, date = "4111 1111 1111 1111", "BE68 5390 0754 7034", "192.0.2.45", "29.02.2024"
+    cases = [("1234 {0}", card), ("2021 {0} 0925 0001", card), ("AB12 {0}", card), ("{0} {0}", card)]
+    cases += [("{0} 2021", iban), ("{0} 12 EUR", iban), ("{0} {0}", iban), ("{0}-{0}", address), ("{0}-{0}", date)]
+    rows = in_id_order(pseudonymize(documents(spark, [around.format(value) for around, value in cases]), KEY))
+    for (around, value), row in zip(cases, rows, strict=True):
+        assert row["text"] == around.format(pseudonyms[value])
+        marked = [row["text"][span["start"] : span["end"]] for span in row["pii_spans"]]
+        assert marked == [pseudonyms[value]] * around.count("{0}")
+
+
+def test_an_ipv6_address_has_one_pseudonym_in_all_its_notations(spark):
+    address = ipaddress.ip_address("2001:db8:85a3::8a2e:370:7334")
+    texts = [address.compressed, address.exploded, address.exploded.upper(), "2021:10:15:32 face::add 2001::1::2"]
+    hidden = [row["text"] for row in in_id_order(pseudonymize(documents(spark, texts), KEY))]
+    (new,) = set(map(ipaddress.ip_address, hidden[:3]))
+    assert new != address and hidden == [new.compressed, new.exploded, new.exploded.upper(), texts[3]]
+    assert [row["text"] for row in in_id_order(restore(documents(spark, hidden), KEY))] == texts
+
+
 def test_values_side_by_side_get_the_same_pseudonyms_and_only_the_key_restores_them(spark, pseudonyms):
     text = " ".join([*VALUES, HARMLESS] * 50)
     hidden = pseudonymize(documents(spark, [text]), KEY).first()["text"]
