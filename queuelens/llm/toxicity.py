@@ -6,8 +6,8 @@ insult shares most of its n-grams, and so its vectors, with those seen in traini
 
 One insult would vanish in the mean over a long text, and a hostile tone in that over a few words. So each
 text is read as overlapping passages, the softmax sees a passage's mean together with the whole text's, and
-the text's odds of being toxic are the sum of its passages'. Vectors and softmax are trained jointly, on
-labels of whole texts.
+the text's odds of being toxic are the sum of its worst passages'. Vectors and softmax are trained jointly,
+on labels of whole texts.
 """
 
 import math
@@ -33,6 +33,8 @@ STRIDE = 32
 # The whole text's mean counts this many times. It includes some blank vectors, which damp it for a short text.
 TEXT_WEIGHT = 10
 BLANK_NGRAMS = 500
+# Every passage is scored, and the highest add up. If all did, any text would turn toxic by its length alone.
+WORST_PASSAGES = 512
 
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 12 * 1024**2
@@ -49,23 +51,36 @@ FIRST_LOG_ODDS = -8.0
 _SEGMENT = 4096 * STRIDE
 
 
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint32(32 - BUCKET_BITS)).view(np.int32)
+
+
 class Bags(NamedTuple):
-    """The hash buckets of a text's n-grams, in order, and how many of them begin in each stride."""
+    """The hashes of a text's n-grams, in order, and how many of them begin in each stride."""
 
-    buckets: np.ndarray
+    hashes: np.ndarray
     counts: np.ndarray
 
+    @property
+    def buckets(self) -> np.ndarray:
+        return _bucket_of(self.hashes)
+
 
 class Model(NamedTuple):
-    """A vector for each bucket, and the softmax layer for the labels 0 and 1."""
+    """For each bucket a vector and the hash of the n-gram that owns it, and the softmax layer for the labels 0 and 1.
+
+    Any other n-gram has a blank vector. If it shared its bucket's, unfamiliar text would hit insults by chance.
+    """
 
     embeddings: np.ndarray
+    owners: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
-    def folded(self) -> tuple[np.ndarray, float]:
-        """Each bucket's log odds, and the bias. Their mean is the softmax of the mean vector, as that is linear."""
-        return self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]), float(self.biases[1] - self.biases[0])
+    def folded(self) -> tuple[np.ndarray, float, np.ndarray]:
+        """Each bucket's log odds, the bias and the owners. The softmax is linear, so log odds can be averaged."""
+        table = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        return table, float(self.biases[1] - self.biases[0]), self.owners
 
 
 @cache
@@ -76,7 +91,7 @@ def _in_words() -> np.ndarray:
 def subword_bags(text: bytes) -> Bags:
     """N-grams lie within one word of letters and digits, in lower case, and may include its two boundaries."""
     codes = np.frombuffer(f" {text.decode(errors='replace').lower()}".encode("utf-32-le"), np.uint32)
-    buckets, counts = [], []
+    ngrams, counts = [], []
     for start in range(0, len(codes), _SEGMENT):
         ahead = codes[start : start + _SEGMENT + NGRAM_SIZES[-1]]
         length = max(-(-min(len(ahead), _SEGMENT) // STRIDE), 2) * STRIDE
@@ -90,24 +105,30 @@ def subword_bags(text: bytes) -> Bags:
                 unbroken &= letters[size - 2 : size - 2 + length] > 0
             if size in NGRAM_SIZES:
                 found[:, NGRAM_SIZES.index(size)], whole[:, NGRAM_SIZES.index(size)] = hashes, unbroken
-        buckets.append((found[whole] >> np.uint32(32 - BUCKET_BITS)).view(np.int32))
+        ngrams.append(found[whole])
         counts.append(whole.reshape(length // STRIDE, -1).sum(axis=1))
-    return Bags(np.concatenate(buckets), np.concatenate(counts))
+    return Bags(np.concatenate(ngrams), np.concatenate(counts))
 
 
 class Reading:
     """The `log_odds` of some texts under a folded model, and the way back from those to the buckets."""
 
-    def __init__(self, texts: Sequence[Bags], table: np.ndarray, bias: float):
-        self._buckets, self._counts = (np.concatenate(parts) for parts in zip(*texts))
+    def __init__(self, texts: Sequence[Bags], table: np.ndarray, bias: float, owners: np.ndarray):
+        hashes, self._counts = (np.concatenate(parts) for parts in zip(*texts))
+        self._buckets = _bucket_of(hashes)
+        self._known = owners[self._buckets] == hashes
         self._strides = np.array([len(text.counts) for text in texts])
         stride_starts, text_starts = offsets_of(self._counts), offsets_of(self._strides)
-        sums = np.add.reduceat(np.append(table[self._buckets], 0), stride_starts[:-1]) * (self._counts > 0)
+        sums = np.add.reduceat(np.append(table[self._buckets] * self._known, 0), stride_starts[:-1]) * (self._counts > 0)
 
         self._openings = np.delete(np.arange(len(sums)), text_starts[1:] - 1)
         self._passage_sizes = np.maximum(self._counts[self._openings] + self._counts[self._openings + 1], 1)
         passages = (sums[self._openings] + sums[self._openings + 1]) / self._passage_sizes
-        pooled = np.logaddexp.reduceat(passages, offsets_of(self._strides - 1)[:-1])
+        passage_starts = offsets_of(self._strides - 1)
+        for long in np.flatnonzero(self._strides - 1 > WORST_PASSAGES):
+            own = passages[passage_starts[long] : passage_starts[long + 1]]
+            own[np.argpartition(own, -WORST_PASSAGES)[:-WORST_PASSAGES]] = -np.inf
+        pooled = np.logaddexp.reduceat(passages, passage_starts[:-1])
         self._passage_shares = np.exp(passages - np.repeat(pooled, self._strides - 1))
 
         self._text_factors = TEXT_WEIGHT / (np.diff(stride_starts[text_starts]) + BLANK_NGRAMS)
@@ -122,7 +143,17 @@ class Reading:
         strides = np.repeat(slopes * self._text_factors, self._strides)
         strides[self._openings] += passages
         strides[self._openings + 1] += passages
-        return np.bincount(self._buckets, np.repeat(strides, self._counts), 2**BUCKET_BITS)
+        return np.bincount(self._buckets, np.repeat(strides, self._counts) * self._known, 2**BUCKET_BITS)
+
+
+def bucket_owners(texts: Sequence[Bags]) -> np.ndarray:
+    """Of the n-grams in each bucket, the one that most texts hold."""
+    owners = np.zeros(2**BUCKET_BITS, np.uint32)
+    if texts:
+        hashes, holders = np.unique(np.concatenate([np.unique(text.hashes) for text in texts]), return_counts=True)
+        commonest_last = hashes[np.argsort(holders, kind="stable")]
+        owners[_bucket_of(commonest_last)] = commonest_last
+    return owners
 
 
 def _step_sizes(texts: Sequence[Bags], labels: np.ndarray) -> np.ndarray:
@@ -142,7 +173,7 @@ def _step_sizes(texts: Sequence[Bags], labels: np.ndarray) -> np.ndarray:
 
 def _batches(texts: Sequence[Bags], random: np.random.Generator) -> list[np.ndarray]:
     """The texts of each step. A small sample gets more epochs, and long texts make for smaller batches."""
-    ngrams = sum(len(text.buckets) for text in texts)
+    ngrams = sum(len(text.hashes) for text in texts)
     per_epoch = min(math.ceil(max(len(texts) / BATCH_TEXTS, ngrams / BATCH_NGRAMS)), len(texts))
     epochs = max(EPOCHS, math.ceil(LEAST_STEPS / per_epoch))
     return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(len(texts)), per_epoch)]
@@ -151,15 +182,15 @@ def _batches(texts: Sequence[Bags], random: np.random.Generator) -> list[np.ndar
 def fit(texts: Sequence[Bags], labels: np.ndarray, seed: int = 0) -> Model:
     """Minimise the cross-entropy by AdaGrad. Unless both labels occur, all scores are alike."""
     random = np.random.default_rng(seed)
-    embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
+    embeddings, owners = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32), bucket_owners(texts)
     weights = random.normal(size=(DIMENSIONS, 2)).astype(np.float32)
     weights /= np.linalg.norm(weights[:, 1] - weights[:, 0])
     sides = np.array([-1, 1], np.float32)
     if len(set(labels)) < 2:
-        return Model(embeddings, weights, sides * (50 if any(labels) else -50))
+        return Model(embeddings, owners, weights, sides * (50 if any(labels) else -50))
 
     biases, step_sizes = sides * FIRST_LOG_ODDS / 2, _step_sizes(texts, labels)
-    model = Model(embeddings, weights, biases)
+    model = Model(embeddings, owners, weights, biases)
     bucket_squares, weight_squares = np.full(len(embeddings), FIRST_GRADIENT**2), FIRST_GRADIENT**2
     batches = _batches(texts, random)
     for step, batch in enumerate(batches):
@@ -217,7 +248,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     A null or empty text has the score of the model's bias. Repeated rows and rows without an id are scored
     like any other, and so is a text of any length. Other columns are ignored; no rows give no rows. What is
-    broadcast is one number for each of the 2 ** `BUCKET_BITS` buckets.
+    broadcast is two numbers for each of the 2 ** `BUCKET_BITS` buckets.
     """
     folded = docs.sparkSession.sparkContext.broadcast(model.folded())
 

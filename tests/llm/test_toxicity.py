@@ -7,7 +7,7 @@ import pytest
 
 from queuelens.llm import toxicity
 from queuelens.llm.queries import run_toxicity
-from queuelens.llm.toxicity import Reading, fit, score_toxicity, subword_bags, train_toxicity
+from queuelens.llm.toxicity import Reading, bucket_owners, fit, score_toxicity, subword_bags, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, stored
 
 INSULTS = ("dunderhead", "nincompoop", "blockwit")
@@ -31,12 +31,16 @@ def test_ngrams_stay_within_words_and_ignore_case_punctuation_and_segments(monke
     assert np.array_equal(bags(prose(1, 500))[0].buckets, long.buckets)
 
 
-def test_the_gradient_matches_finite_differences():
+@pytest.mark.parametrize("worst_passages", [toxicity.WORST_PASSAGES, 3])
+def test_the_gradient_matches_finite_differences(monkeypatch, worst_passages):
+    monkeypatch.setattr(toxicity, "WORST_PASSAGES", worst_passages)
     random = np.random.default_rng(0)
     table, direction = random.normal(size=(2, 2**toxicity.BUCKET_BITS))
     texts, slopes = bags(prose(1, 80), "", prose(2, 3)), np.array([0.5, 1, -2])
-    change = Reading(texts, table + 1e-6 * direction, 0).log_odds - Reading(texts, table, 0).log_odds
-    assert Reading(texts, table, 0).bucket_slopes(slopes) @ direction == pytest.approx(slopes @ change / 1e-6, rel=1e-3)
+    owners = bucket_owners(bags(prose(1, 40), prose(2, 3)))
+    before, after = (Reading(texts, table + step * direction, 0, owners) for step in (0, 1e-6))
+    change = after.log_odds - before.log_odds
+    assert before.bucket_slopes(slopes) @ direction == pytest.approx(slopes @ change / 1e-6, rel=1e-3)
 
 
 def test_a_few_very_long_texts_are_not_all_put_into_every_step():
@@ -56,6 +60,11 @@ def test_an_outburst_at_the_very_end_of_a_long_text_counts(model):
     assert clean < 0.5 < toxic
 
 
+def test_neither_length_nor_unfamiliar_words_make_a_text_toxic(model):
+    blank, unknown = " " * 1_000_000, " ".join(map(str, range(150_000)))
+    assert Reading(bags(blank, unknown), *model.folded()).scores().max() < 0.5
+
+
 def test_odd_rows_get_scores_by_their_text_alone(spark, model):
     docs = documents(spark, [*ODD_TEXTS, *ODD_TEXTS], ids=[None] * len(ODD_TEXTS) + [1] * len(ODD_TEXTS), score="x")
     scores = [row["score"] for row in score_toxicity(docs, model).collect()]
