@@ -119,7 +119,8 @@ class Reading:
         self._known = owners[self._buckets] == hashes
         self._strides = np.array([len(text.counts) for text in texts])
         stride_starts, text_starts = offsets_of(self._counts), offsets_of(self._strides)
-        sums = np.add.reduceat(np.append(table[self._buckets] * self._known, 0), stride_starts[:-1]) * (self._counts > 0)
+        ngram_odds = table[self._buckets] * self._known
+        sums = np.add.reduceat(np.append(ngram_odds, 0), stride_starts[:-1]) * (self._counts > 0)
 
         self._openings = np.delete(np.arange(len(sums)), text_starts[1:] - 1)
         self._passage_sizes = np.maximum(self._counts[self._openings] + self._counts[self._openings + 1], 1)
