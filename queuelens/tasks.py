@@ -31,10 +31,12 @@ def map_partitions(
     """`mapInArrow`, with small batches unless the session states a size of its own.
 
     A batch lies outside the heap, once in the executor and once in its Python worker. At Spark's default size,
-    that takes several hundred megabytes for each core.
+    that takes several hundred megabytes for each core. Arrow's own allocator would keep tens more in reserve,
+    so workers use the one that NumPy does.
     """
     spark = rows.sparkSession
     make_importable(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(function, schema)
