@@ -24,6 +24,8 @@ from queuelens.sinks.workspace import materialize
 CHUNK_BYTES = 256
 HASH_WINDOW = 32
 SHARED_BYTES = 8 * 1024**2
+# Every worker also holds the shared chunks, so its memory of words is a small one, of 25 MB.
+WORD_SLOT_BITS = 19
 # The words on either side of a join that are encoded again at first: the broken one, and one to agree on.
 MARGIN_WORDS = 2
 
@@ -155,7 +157,7 @@ def encode_documents(
     no rows give no rows. Recurring chunks beyond `shared_bytes` are encoded where they occur, with the same result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    context, encoder = docs.sparkSession.sparkContext, WordEncoder(tokenizer_path)
+    context, encoder = docs.sparkSession.sparkContext, WordEncoder(tokenizer_path, WORD_SLOT_BITS)
     shared = shared_chunks(texts, context.broadcast(encoder), shared_bytes).toArrow().combine_chunks()
     chunked = context.broadcast(ChunkEncoder(encoder, shared))
 

@@ -7,7 +7,7 @@ Most words recur, and looking them up is about ten times as fast as encoding the
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from queuelens.llm.pieces import interleaved, joined, offsets_of, split_at
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# The memory has 2 ** SLOT_BITS slots. A slot holds a word and its length, then its ids and their number.
+# By default the memory has 2 ** SLOT_BITS slots. A slot holds a word and its length, then its ids and their number.
 SLOT_BITS = 21
 _KEY_BYTES = 24
 _SLOT_IDS = 12
@@ -36,6 +36,17 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> Tokenizer:
+    """A tokenizer takes some 60 MB, so the encoders of a process share it."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def ids_by_text(words: pa.StructArray, offsets: np.ndarray) -> pa.ListArray:
     """Join the ids of consecutive encoded words, where `offsets` gives each text's first word."""
     ids = words.field("ids")
@@ -58,7 +69,8 @@ class WordEncoder:
     Broadcast it: a Python worker then keeps its memory of words from one task to the next.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, slot_bits: int | None = None):
+        self._slot_bits = slot_bits or SLOT_BITS
         self._definition = Path(path or default_path()).read_text("utf-8")
         added = json.loads(self._definition)["added_tokens"]
         spans_words = any(one["lstrip"] or one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
@@ -66,16 +78,11 @@ class WordEncoder:
             raise ValueError(f"The tokenizer in {path} does not split texts at white space.")
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
+        return {"_definition": self._definition, "_slot_bits": self._slot_bits}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return _load(self._definition)
 
     @cached_property
     def _tokens(self) -> pa.StringArray:
@@ -88,7 +95,7 @@ class WordEncoder:
 
     @cached_property
     def _memory(self) -> np.ndarray:
-        return np.zeros(2**SLOT_BITS, [("key", np.uint64, _KEY_BYTES // 8), ("ids", self.id_type, _SLOT_IDS)])
+        return np.zeros(2**self._slot_bits, [("key", np.uint64, _KEY_BYTES // 8), ("ids", self.id_type, _SLOT_IDS)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -134,7 +141,7 @@ class WordEncoder:
         """The ids of the words between the cuts. A slot counts only if it holds the very same bytes."""
         sizes = np.diff(cuts)
         keys = _keys(data, cuts[:-1], sizes)
-        slots = ((keys @ _KEY_FACTORS) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        slots = ((keys @ _KEY_FACTORS) >> np.uint64(64 - self._slot_bits)).view(np.int64)
         found = self._memory.take(slots)
         head, middle, tail = (found["key"] != keys).T
         unknown = np.flatnonzero(head | middle | tail | (sizes >= _KEY_BYTES))
