@@ -85,6 +85,8 @@ class History:
     """Typed snapshot, entry and check tables, laid out by UTC date, and a quarantine for bad files.
 
     The tables have the names and columns that the analyses read, so `output` can serve as their data folder.
+    Both sides of every join have a row per file, so neither may be broadcast: the planner judges parsed
+    documents and their paths by compressed text, which is smaller by orders of magnitude.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -97,7 +99,7 @@ class History:
     def _ids_for(self, files: DataFrame) -> DataFrame:
         """A path keeps its `snapshot_id` for good. New paths get the next ones, in the order of landing."""
         paths = files.select("file_path", "modified_at", _name_month())
-        new = paths.join(self._ids.read_partitions(paths), "file_path", "left_anti")
+        new = paths.join(self._ids.read_partitions(paths).hint("merge"), "file_path", "left_anti")
         (last,) = self._ids.read().agg(F.max("snapshot_id")).first()
         numbered = with_running(new, [], ["modified_at", "file_path"], through={"number": row_count()})
         self._ids.append_new(numbered.withColumn("snapshot_id", F.col("number") + (last or 0)))
@@ -112,10 +114,10 @@ class History:
         kept = ("file_path", "modified_at", "reason", rejected_content(), "taken_at", document)
         inspected = cut_lineage(inspect_snapshots(files).select(*kept))
         valid = valid_only(inspected)
-        snapshots = cut_lineage(_snapshot_rows(valid.join(self._ids_for(valid), "file_path")))
+        snapshots = cut_lineage(_snapshot_rows(valid.join(self._ids_for(valid).hint("merge"), "file_path")))
         entries = _entry_rows(snapshots)
-        earlier = self.snapshots.read().join(inspected, "file_path", "left_semi")
-        replaced = snapshots.select(*_FILE).union(earlier.select(*_FILE))
+        earlier = self.snapshots.read().join(inspected.hint("merge"), "file_path", "left_semi")
+        replaced = cut_lineage(snapshots.select(*_FILE).union(earlier.select(*_FILE)))
 
         self.quarantine.replace(rejected_only(inspected), keys=inspected)
         self.checks.replace(_check_rows(entries), keys=replaced)
@@ -126,7 +128,7 @@ class History:
         """One row per loaded file, with the number and time span of its rows in the entry and check tables."""
 
         def per_file(table: MergeTable, *aggregates: str) -> DataFrame:
-            return table.read().groupBy(*_FILE).agg(*map(F.expr, aggregates))
+            return table.read().groupBy(*_FILE).agg(*map(F.expr, aggregates)).hint("merge")
 
         entries = per_file(self.entries, "count(*) AS entry_rows", "min(enqueued_at) AS first_enqueued_at")
         checks = per_file(self.checks, "count(*) AS check_rows", "max(completed_at) AS last_completed_at")

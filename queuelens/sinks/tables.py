@@ -7,6 +7,9 @@ in between, the next use of the table finishes that. Each table has one writer a
 
 A run removes the partitions that it has itself written and since superseded. What an earlier run wrote goes
 to `_replaced/`, so a run leaves at most one old copy of a partition there, however many batches it has.
+
+Keys are matched by merge joins. They grow with the batch or the table, and the planner, which knows only the
+size of compressed files, would otherwise gather them in one process to broadcast them.
 """
 
 from collections.abc import Callable, Sequence
@@ -111,7 +114,7 @@ class _Table:
         if self.partition_by in self.key:
             return _values(keys, self.partition_by)
         wanted = keys.select(*self._digest()).distinct()
-        return _values(self._index.read_partitions(wanted).join(wanted, "digest", "left_semi"), "home")
+        return _values(self._index.read_partitions(wanted).join(wanted.hint("merge"), "digest", "left_semi"), "home")
 
     def _note_homes(self, rows: DataFrame) -> None:
         """Index rows before they are stored. An entry too many, as a stop can leave it, does no harm."""
@@ -169,7 +172,7 @@ class AppendTable(_Table):
         if self.folder.exists():
             fresh = cut_lineage(fresh)
             stored = self.read_only(self._homes(fresh)).where(within_range(fresh, self.key[0]))
-            fresh = fresh.join(stored, list(self.key), "left_anti").select(*self.columns)
+            fresh = fresh.join(stored.hint("merge"), list(self.key), "left_anti").select(*self.columns)
             if not (touched := _values(fresh, self.partition_by)):
                 return
             self._note_homes(fresh)
@@ -197,7 +200,8 @@ class MergeTable(_Table):
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
 
         def revise(old: DataFrame) -> DataFrame:
-            return old.alias("old").join(keys.alias("new"), same_key, "left_anti").union(rows.select(*self.columns))
+            others = old.alias("old").join(keys.alias("new").hint("merge"), same_key, "left_anti")
+            return others.union(rows.select(*self.columns))
 
         self._commit(self._draft(rows, keys, revise))
 
@@ -214,7 +218,7 @@ class MergeTable(_Table):
         if ledger.exists():
             schema = ", ".join(map(" ".join, fresh.select(*noted).dtypes))
             seen = _read_partitions(ledger, schema, "poll_date", _values(fresh, "poll_date"))
-            fresh = fresh.join(seen.select(*identity), list(identity), "left_anti")
+            fresh = fresh.join(seen.select(*identity).hint("merge"), list(identity), "left_anti")
         fresh = cut_lineage(fresh.distinct())
         if not fresh.isEmpty():
             rows = cut_lineage(contribute(fresh))

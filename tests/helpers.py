@@ -64,6 +64,22 @@ def data_files(folder) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def noting_plans(spark):
+    """A context that lists the physical plan of everything that is checkpointed or written in it."""
+    frame, plans = type(spark.range(0)), []
+
+    def noting(step):
+        def note_and_run(rows):
+            plans.append(rows._jdf.queryExecution().simpleString())
+            return step(rows)
+
+        return note_and_run
+
+    with mock.patch.multiple(frame, checkpoint=noting(frame.checkpoint), write=property(noting(frame.write.fget))):
+        yield plans
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from queuelens.catalog import all_queries
+from queuelens.jobs.archive import run_history_load
 from queuelens.jobs.upserts import in_date_batches
 from queuelens.plans.history import read_history, rebuilt_documents
-from tests.helpers import settings
+from tests.helpers import noting_plans, settings
 
 # These broadcast one row per cluster, and a few per expired date.
 BOUNDED_BROADCASTS = {"queue_shape_clusters", "history_retention"}
@@ -103,6 +104,13 @@ def test_gathered_lists_are_not_broadcast_however_small_their_files(spark, awkwa
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_loaded_documents_and_their_paths_are_not_broadcast(spark, awkward_dir, tmp_path):
+    with noting_plans(spark) as plans:
+        for load in ("first", "again"):
+            run_history_load(spark, awkward_dir, str(tmp_path)).write.parquet(str(tmp_path / load))
+    assert plans and not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 
