@@ -1,6 +1,6 @@
 """Small general-purpose column helpers."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -33,3 +33,11 @@ def computed_once(value: Column) -> Column:
     parse or a pattern match would run several times for each row. It cannot see through a generator.
     """
     return F.explode(F.array(value))
+
+
+def is_first_copy(*names: str) -> Column:
+    """True for one row of those that agree in the named columns.
+
+    Unlike `distinct`, this builds no table of the rows, and leaves them sorted by those columns for the next step.
+    """
+    return F.row_number().over(Window.partitionBy(*names).orderBy(names[-1])) == 1

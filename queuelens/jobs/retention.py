@@ -1,13 +1,15 @@
 """Keep the history bounded: old polls go, with their entries and checks, and daily totals stay in their place."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.operators.joins import lookup_join
 from queuelens.plans.history import read_history
 from queuelens.sinks.tables import MergeTable
-from queuelens.sinks.workspace import cut_lineage, materialize, scratch_folder
+from queuelens.sinks.workspace import cut_lineage, scratch_folder
 from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE
 from queuelens.sources.schemas import TABLES
 
@@ -40,14 +42,16 @@ class BoundedHistory:
     def store(self, snapshots: DataFrame, entries: DataFrame, checks: DataFrame) -> None:
         """Add flat history, each row once, under the queue and date of its snapshot if that is there.
 
-        The queue that a row named itself stays in `stated_queue`.
+        The queue that a row named itself stays in `stated_queue`. Only those snapshots are looked up of which some
+        row names another queue or date, so that the wide rows need no shuffle for the join while these are few.
         """
         day = F.expr("struct(repository, branch, date(taken_at) AS taken_date)")
-        polls = materialize(snapshots.select("snapshot_id", day.alias("poll")).distinct())
+        disputed = snapshots.join(_disputed_ids(snapshots, entries, checks).hint("merge"), "snapshot_id", "left_semi")
+        polls = cut_lineage(disputed.select("snapshot_id", day.alias("poll")).distinct())
         for table, rows in zip(self.tables.values(), (snapshots, entries, checks)):
-            filed = rows.distinct().join(polls, "snapshot_id", "left").withColumn("poll", F.coalesce("poll", day))
-            columns = {"stated_queue": F.struct(*QUEUE), **{name: F.col("poll")[name] for name in _DAY}}
-            table.replace(filed.withColumns(columns))
+            filed = lookup_join(rows, polls, ["snapshot_id"], table.key, "left")
+            columns = {"stated_queue": F.struct(*QUEUE), **{name: F.coalesce("poll", day)[name] for name in _DAY}}
+            table.replace(filed.withColumns(columns), keys=rows, distinct=True)
 
     def expire(self, keep_days: int = KEEP_DAYS) -> None:
         """Replace each date that lies `keep_days` or more before the newest snapshot's by its totals.
@@ -93,6 +97,13 @@ class BoundedHistory:
         )
 
 
+def _disputed_ids(*tables: DataFrame) -> DataFrame:
+    """The snapshot ids whose rows do not all name the same queue and date."""
+    stated = (rows.selectExpr("snapshot_id", *QUEUE, "date(taken_at) AS taken_date") for rows in tables)
+    days = reduce(DataFrame.union, stated).distinct()
+    return days.groupBy("snapshot_id").count().where("count > 1").select("snapshot_id")
+
+
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     """Each row of the three tables as a total of its own."""
     snapshots, entries, checks = (

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from queuelens.functions.columns import is_first_copy
 from queuelens.sinks.files import new_draft, no_rows, set_aside, state_folder
 from queuelens.sinks.filesystem import Location
 from queuelens.sinks.workspace import cut_lineage
@@ -121,12 +122,19 @@ class _Table:
         if self.partition_by not in self.key:
             self._index.append_new(rows.select(*self._digest(), F.col(self.partition_by).cast("string").alias("home")))
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
+    def _write(self, rows: DataFrame, folder: Location, distinct: bool = False) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        spread = rows.select(*self.columns).hint("rebalance", self.partition_by)
+        rows = rows.select(*self.columns)
+        spread = self._once_in_ranges(rows) if distinct else rows.hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, self.key[0])
         ordered.write.partitionBy(self.partition_by).parquet(folder.path)
 
+    def _once_in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges of partition and key suit the writer and bring copies together, so one shuffle and sort serve both."""
+        layout = [self.partition_by, *self.key]
+        first = is_first_copy(*dict.fromkeys([*layout, *self.columns]))
+        return rows.repartitionByRange(*layout).withColumn("_first", first).where("_first").drop("_first")
+
     def _commit(self, draft: Location) -> None:
         """A draft holds whole `new` partitions, files `added` to partitions, and files for the ledger, `seen`."""
         for part in (draft / "new", draft / "added"):
@@ -194,8 +202,11 @@ class AppendTable(_Table):
 class MergeTable(_Table):
     """A table whose rows are updated by rewriting only the partitions concerned."""
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, distinct: bool = False) -> None:
+        """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own.
+
+        With `distinct`, the partitions that are written hold equal rows once.
+        """
         keys = (rows if keys is None else keys).select(*self.key)
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
 
@@ -203,7 +214,7 @@ class MergeTable(_Table):
             others = old.alias("old").join(keys.alias("new").hint("merge"), same_key, "left_anti")
             return others.union(rows.select(*self.columns))
 
-        self._commit(self._draft(rows, keys, revise))
+        self._commit(self._draft(rows, keys, revise, distinct))
 
     def accumulate(self, batch: DataFrame, identity: Sequence[str], contribute: Transform, combine: Transform) -> None:
         """Merge what each source row adds to the table exactly once, in whichever batches the row comes.
@@ -232,7 +243,7 @@ class MergeTable(_Table):
         if partitions:
             self._commit(self._superseding(new_draft(self.spark, self.output), partitions))
 
-    def _draft(self, rows: DataFrame, keys: DataFrame, revise: Transform) -> Location:
+    def _draft(self, rows: DataFrame, keys: DataFrame, revise: Transform, distinct: bool = False) -> Location:
         """Write the partitions that hold one of the keys or receive one of the rows, revised."""
         self._recover()
         partitions = self._homes(keys) if self.folder.exists() else set()
@@ -240,7 +251,7 @@ class MergeTable(_Table):
             partitions |= _values(rows, self.partition_by)
         self._note_homes(rows)
         draft = new_draft(self.spark, self.output)
-        self._write(revise(self.read_only(partitions)), draft / "new")
+        self._write(revise(self.read_only(partitions)), draft / "new", distinct)
         return self._superseding(draft, partitions)
 
     def _superseding(self, draft: Location, partitions: set[str]) -> Location:

@@ -65,13 +65,13 @@ def data_files(folder) -> dict[str, int]:
 
 
 @contextmanager
-def noting_plans(spark):
+def noting_plans(spark, describe=lambda execution: execution.simpleString()):
     """A context that lists the physical plan of everything that is checkpointed or written in it."""
     frame, plans = type(spark.range(0)), []
 
     def noting(step):
         def note_and_run(rows):
-            plans.append(rows._jdf.queryExecution().simpleString())
+            plans.append(describe(rows._jdf.queryExecution()))
             return step(rows)
 
         return note_and_run
@@ -80,6 +80,23 @@ def noting_plans(spark):
         yield plans
 
 
+@contextmanager
+def noting_shuffles(spark):
+    """A context that lists the schema of each shuffle behind what is checkpointed or written in it."""
+    shuffles = []
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            shuffles.append(node.schema().catalogString())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            walk(node.executedPlan())
+        for place in range(node.children().size()):
+            walk(node.children().apply(place))
+
+    with noting_plans(spark, lambda execution: walk(execution.executedPlan())):
+        yield shuffles
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

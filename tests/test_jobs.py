@@ -213,6 +213,30 @@ def test_expiring_survives_a_stop_and_a_rerun_on_fuller_tables(spark, awkward_di
     assert {row["expired"] for row in expected} == {True, False}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_rows_are_stored_once_under_the_queue_and_date_of_their_snapshot(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def row(snapshot_id, index, branch, day):
+        poll = {"snapshot_id": snapshot_id, "repository": "a/b", "branch": branch, "taken_at": datetime(2026, 1, day)}
+        return poll | {"entry_index": 0, "check_index": index}
+
+    monkeypatch.setattr("queuelens.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    polls = [row(snapshot_id, 0, "main", 1) for snapshot_id in (1, 1, 2, 3)]
+    checks = [*polls, row(1, 1, "Main", 1), row(2, 1, "main", 2), row(2, 1, "main", 2), row(9, 0, "dev", 3)]
+    history = BoundedHistory(spark, str(tmp_path))
+    history.store(
+        frame(spark, "queue_snapshots", polls), frame(spark, "queue_entries", []), frame(spark, "entry_checks", checks)
+    )
+    filing = "snapshot_id", "check_index", "branch", "stated_queue.branch", "day(taken_date)"
+    assert sorted(map(tuple, history.tables["checks"].read().selectExpr(*filing).collect())) == [
+        (1, 0, "main", "main", 1),
+        (1, 1, "main", "Main", 1),
+        (2, 0, "main", "main", 1),
+        (2, 1, "main", "main", 1),
+        (3, 0, "main", "main", 1),
+        (9, 0, "dev", "dev", 3),
+    ]
+
+
 def test_a_late_file_adds_to_an_expired_date_and_a_reloaded_one_does_not(spark, tmp_path):
     files, bounded = [snapshot_file("old", 1, 3), snapshot_file("new", 8)], BoundedHistory(spark, str(tmp_path))
     for landed in (files, [*files, snapshot_file("late", 1, 2)]):

@@ -7,9 +7,10 @@ import pytest
 
 from queuelens.catalog import all_queries
 from queuelens.jobs.archive import run_history_load
+from queuelens.jobs.retention import run_history_retention
 from queuelens.jobs.upserts import in_date_batches
 from queuelens.plans.history import read_history, rebuilt_documents
-from tests.helpers import noting_plans, settings
+from tests.helpers import noting_plans, noting_shuffles, settings
 
 # These broadcast one row per cluster, and a few per expired date.
 BOUNDED_BROADCASTS = {"queue_shape_clusters", "history_retention"}
@@ -111,6 +112,12 @@ def test_loaded_documents_and_their_paths_are_not_broadcast(spark, awkward_dir,
     assert plans and not [plan for plan in plans if "Broadcast" in plan]
 
 
+def test_storing_the_history_shuffles_its_wide_rows_once(spark, awkward_dir):
+    with noting_shuffles(spark) as shuffles:
+        run_history_retention(spark, awkward_dir)
+    assert [sum(wide in columns for columns in shuffles) for wide in ("pr_title", "details_url")] == [1, 1]
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 
