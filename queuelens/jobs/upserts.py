@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import known_name
+from queuelens.functions.columns import is_first_copy
 from queuelens.functions.times import hour_start, pst_date, pst_hour
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.sinks.tables import AppendTable, MergeTable
@@ -89,31 +90,27 @@ def check_run_table(spark: SparkSession, output: str) -> MergeTable:
 def merge_check_runs(checks: DataFrame, table: MergeTable) -> None:
     """Keep one record per check run, as its newest sighting showed it.
 
-    A record names that sighting, so seeing any sighting again, or an older one later, changes no state. The wide
-    rows are therefore reduced per run as they come. Only counting needs each sighting exactly once, and for that
-    a 128-bit digest stands for its run.
+    A record names that sighting, so seeing an older one later changes no state. Sightings and stored records meet
+    in one shuffle and one sort, which also finds the copies. It goes by ranges of the key: they keep the similar
+    rows of a commit together, which compress far better than scattered ones, and still split a large commit.
     """
 
     def keep_newest(runs: DataFrame) -> DataFrame:
+        once = F.when(is_first_copy(*table.key, "last_seen", *CHECK_KEY, "sightings"), F.col("sightings"))
+        counted = runs.repartitionByRange(*table.key).withColumn("sightings", once)
         newest = F.max(F.struct("last_seen", *CHECK_KEY, "status", "conclusion", "started_at", "completed_at"))
-        merged = runs.groupBy(*table.key).agg(
+        merged = counted.groupBy(*table.key).agg(
             newest.alias("newest"), F.expr("min(first_seen) AS first_seen"), F.expr("sum(sightings) AS sightings")
         )
         return merged.selectExpr(*table.key, "newest.*", "first_seen", "sightings", "date(first_seen) AS first_date")
 
-    def counted(fresh: DataFrame) -> DataFrame:
-        counts = fresh.groupBy(*digest).agg(F.count("*").alias("sightings"))
-        return keep_newest(sightings).drop("sightings").withColumns(digest).join(counts, list(digest))
-
-    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *table.key) for seed in range(2)}
     sightings = checks.withColumn("check_name", known_name("check_name")).selectExpr(
         *CHECK_KEY,
         *("repository", "commit_sha", "check_name", "coalesce(details_url, '') AS details_url"),
         *("upper(status) AS status", "upper(conclusion) AS conclusion", "started_at", "completed_at"),
         *("taken_at", "taken_at AS first_seen", "taken_at AS last_seen", "1L AS sightings"),
     )
-    narrow = sightings.withColumns(digest).select(*CHECK_KEY, "taken_at", *digest)
-    table.accumulate(narrow, CHECK_KEY, counted, keep_newest)
+    table.absorb(sightings.withColumn("first_date", F.to_date("taken_at")), CHECK_KEY, keep_newest)
 
 
 def state_versions(sightings: DataFrame) -> DataFrame:

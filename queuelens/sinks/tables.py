@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from queuelens.functions.columns import is_first_copy
 from queuelens.sinks.files import new_draft, no_rows, set_aside, state_folder
 from queuelens.sinks.filesystem import Location
-from queuelens.sinks.workspace import cut_lineage
+from queuelens.sinks.workspace import cut_lineage, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -224,19 +224,41 @@ class MergeTable(_Table):
         neither lose a row nor count it twice. The ledger is laid out by the date of the rows' `taken_at`.
         """
         self._recover()
-        ledger, noted = self.state / "seen", [*identity, "poll_date"]
         fresh = batch.withColumn("poll_date", F.to_date("taken_at"))
-        if ledger.exists():
-            schema = ", ".join(map(" ".join, fresh.select(*noted).dtypes))
-            seen = _read_partitions(ledger, schema, "poll_date", _values(fresh, "poll_date"))
-            fresh = fresh.join(seen.select(*identity).hint("merge"), list(identity), "left_anti")
+        fresh = fresh.join(self._seen(fresh, identity).hint("merge"), list(identity), "left_anti")
         fresh = cut_lineage(fresh.distinct())
         if not fresh.isEmpty():
-            rows = cut_lineage(contribute(fresh))
-            draft = self._draft(rows, rows, lambda old: combine(old.union(rows.select(*self.columns))))
-            by_date = fresh.select(*noted).hint("rebalance", "poll_date").sortWithinPartitions("poll_date", *identity)
-            by_date.write.partitionBy("poll_date").parquet((draft / "seen").path)
-            self._commit(draft)
+            self._merge(fresh, identity, cut_lineage(contribute(fresh)), combine)
+
+    def absorb(self, batch: DataFrame, identity: Sequence[str], combine: Transform) -> None:
+        """`accumulate` for wide source rows that have the table's columns, and whose copies `combine` counts once.
+
+        The batch is read several times. It is matched with the ledger, and stored in between, only if the ledger
+        reaches into its range of the first `identity` column, which is a number.
+        """
+        self._recover()
+        fresh = batch.withColumn("poll_date", F.to_date("taken_at"))
+        seen = self._seen(fresh, identity).where(within_range(fresh, identity[0]))
+        if overlaps := not seen.isEmpty():
+            fresh = fresh.join(seen.hint("merge"), list(identity), "left_anti")
+        if not fresh.isEmpty():
+            fresh = materialize(fresh) if overlaps else fresh
+            self._merge(fresh, identity, fresh, combine)
+
+    def _seen(self, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The identities that the ledger holds for the dates of a batch."""
+        ledger = self.state / "seen"
+        schema = ", ".join(map(" ".join, batch.select(*identity, "poll_date").dtypes))
+        dates = _values(batch, "poll_date") if ledger.exists() else set()
+        return _read_partitions(ledger, schema, "poll_date", dates).select(*identity)
+
+    def _merge(self, fresh: DataFrame, identity: Sequence[str], rows: DataFrame, combine: Transform) -> None:
+        """In one change, combine `rows` with the stored ones and enter their sources, `fresh`, in the ledger."""
+        draft = self._draft(rows, rows, lambda old: combine(old.union(rows.select(*self.columns))))
+        by_date = fresh.select(*identity, "poll_date").hint("rebalance", "poll_date")
+        ordered = by_date.sortWithinPartitions("poll_date", *identity)
+        ordered.write.partitionBy("poll_date").parquet((draft / "seen").path)
+        self._commit(draft)
 
     def drop_partitions(self, partitions: set[str]) -> None:
         self._recover()
