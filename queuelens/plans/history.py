@@ -11,6 +11,13 @@ from queuelens.plans.report import report_columns
 from queuelens.sources.history import CHECK_KEY, ENTRY_KEY, QUEUE
 from queuelens.sources.tables import read_table
 
+# The columns, besides the keys, that a snapshot document is made from.
+_CHECK_FIELDS = ("check_name", "status", "conclusion", "started_at", "completed_at", "details_url")
+_ENTRY_FIELDS = (
+    *("taken_at", "queue_position", "state", "pr_number", "pr_title", "pr_url", "author", "enqueued_at"),
+    *("estimated_time_to_merge_seconds", "commit_sha", "overall_state"),
+)
+
 
 def read_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The snapshot, entry and check tables, in that order."""
@@ -37,9 +44,10 @@ def history_report(snapshots: DataFrame, entries: DataFrame, checks: DataFrame)
     )
 
 
-def _in_list_order(index: str, item: Column) -> Column:
-    """Aggregate one list of a document. Copies of a row fall away in the set."""
-    return F.sort_array(F.collect_set(F.struct(index, item.alias("item"))))["item"]
+def _in_list_order(index: str, item: Column, belongs: Column | None = None) -> Column:
+    """Aggregate one list of a document, from all rows or those that belong. Copies of a row fall away in the set."""
+    placed = F.struct(index, item.alias("item"))
+    return F.sort_array(F.collect_set(placed if belongs is None else F.when(belongs, placed)))["item"]
 
 
 def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFrame) -> DataFrame:
@@ -48,6 +56,8 @@ def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFram
     Nothing is gathered beyond what makes up one document. Entries and checks that belong to no snapshot
     are left out. The lists must never be broadcast: they are many times larger than the compressed files
     by which the planner judges their size.
+
+    Entries and checks are stacked and shuffled once, by snapshot, and both levels of lists are built from that.
     """
     check = F.struct(
         known_name("check_name").alias("name"),
@@ -57,16 +67,26 @@ def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFram
         iso_text("completed_at").alias("completed_at"),
         "details_url",
     )
-    check_lists = checks.groupBy(*ENTRY_KEY).agg(
-        _in_list_order("check_index", check).alias("checks"), F.min("started_at").alias("ci_started_at")
+    check_rows = checks.dropna(subset=list(ENTRY_KEY)).select(*CHECK_KEY, *_CHECK_FIELDS)
+    entry_rows = entries.select(*ENTRY_KEY, F.struct(*_ENTRY_FIELDS).alias("listed"))
+    with_checks = (
+        check_rows.unionByName(entry_rows, allowMissingColumns=True)
+        .repartition("snapshot_id")
+        .groupBy(*ENTRY_KEY)
+        .agg(
+            F.collect_set("listed").alias("listed"),
+            _in_list_order("check_index", check, F.isnull("listed")).alias("checks"),
+            F.min("started_at").alias("ci_started_at"),
+        )
+        .select(*ENTRY_KEY, "checks", "ci_started_at", F.inline("listed"))
     )
     ci_status = F.struct(
         "overall_state",
         iso_text("ci_started_at").alias("ci_started_at"),
         *status_counts(F.col("checks.status")),
-        F.expr("coalesce(checks, array()) AS checks"),
+        "checks",
     )
-    has_ci = F.expr("commit_sha IS NOT NULL OR overall_state IS NOT NULL OR checks IS NOT NULL")
+    has_ci = F.expr("commit_sha IS NOT NULL OR overall_state IS NOT NULL OR size(checks) > 0")
     entry = F.struct(
         F.col("queue_position").alias("position"),
         *("state", "pr_number", "pr_title", "pr_url", "author"),
@@ -76,12 +96,7 @@ def rebuilt_documents(snapshots: DataFrame, entries: DataFrame, checks: DataFram
         F.expr("if(commit_sha IS NULL, NULL, struct(commit_sha AS sha, string(NULL) AS url))").alias("commit"),
         F.when(has_ci, ci_status).alias("ci_status"),
     )
-    entry_lists = (
-        entries.distinct()
-        .join(check_lists.hint("merge"), list(ENTRY_KEY), "left")
-        .groupBy("snapshot_id")
-        .agg(_in_list_order("entry_index", entry).alias("entries"))
-    )
+    entry_lists = with_checks.groupBy("snapshot_id").agg(_in_list_order("entry_index", entry).alias("entries"))
     return (
         snapshots.select("snapshot_id", "file_name", "taken_at", *QUEUE)
         .distinct()

@@ -23,7 +23,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Documents repeat their field names for every check, and would take many times the space of their source.
+JSON_OPTIONS = {"ignoreNullFields": "false", "compression": "gzip"}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -72,7 +73,7 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def write_documents(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write one JSON document per row, one to a line, and return them as read back."""
+    """Write one JSON document per row, one to a line, in gzipped files, and return them as read back."""
     path = write_output(rows, output, name, "json", **JSON_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 

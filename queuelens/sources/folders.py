@@ -50,7 +50,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         level = as_work_list(listed.where("is_folder"))
 
 
-def scan_roots(listing: DataFrame, folder: str, name_pattern: str) -> list[str]:
+def scan_roots(listing: DataFrame, folder: str, *name_patterns: str) -> list[str]:
     """The folders that a recursive Spark scan needs, in order to see the listed files whose names match a pattern.
 
     They are the folder itself and those that Spark would pass over, except for the working folders of jobs.
@@ -58,7 +58,8 @@ def scan_roots(listing: DataFrame, folder: str, name_pattern: str) -> list[str]:
     """
     top = Location(listing.sparkSession, folder).qualified().path
     below = F.substr("file_path", F.lit(len(top) + 1))
-    wanted = listing.where(file_name("file_path").like(name_pattern.replace("*", "%")) & ~below.rlike(_WORKING_FOLDER))
+    matches = F.array(*(file_name("file_path").like(pattern.replace("*", "%")) for pattern in name_patterns))
+    wanted = listing.where(F.array_contains(matches, True) & ~below.rlike(_WORKING_FOLDER))
     root = F.when(~below.rlike("/[._][^/]*$"), F.regexp_extract(below, "(?s)^.*/[._][^/]*(?=/)", 0))
     roots = dict(wanted.groupBy(root).count().collect())
     if hidden := roots.pop(None, 0):

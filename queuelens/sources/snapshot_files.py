@@ -22,7 +22,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_EXPORT_FILES = "part-*.json"
+_EXPORT_FILES = ("part-*.json", "part-*.json.gz")
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +36,18 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     listing = list_files(spark, folder)
     files = with_content(listing.where(is_snapshot_file("file_path")))
-    exports = scan_roots(listing, folder, _EXPORT_FILES)
+    exports = scan_roots(listing, folder, *_EXPORT_FILES)
     return files.union(read_exported_snapshots(spark, *exports)) if exports else files
 
 
 def read_exported_snapshots(spark: SparkSession, *folders: str) -> DataFrame:
-    """Each line of the JSON Lines files that an export or a rebuild wrote, as if it were a snapshot file.
+    """Each line of the JSON Lines files that an export or a rebuild wrote, gzipped or not, as if it were a snapshot file.
 
     Its name is made of the document's time and id, so names sort in the order of polling and stay the same from
     one export to the next. A line that lacks those is named by a hash of its text.
     """
-    reader = spark.read.options(lineSep="\n", pathGlobFilter=_EXPORT_FILES, recursiveFileLookup=True)
+    names = "{" + ",".join(_EXPORT_FILES) + "}"
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     lines = reader.text(list(folders)).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS part_path",
         f"{EPOCH} + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND AS modified_at",

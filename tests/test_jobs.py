@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when they are rerun, stopped, or given late input."""
 
+import gzip
 import json
 import random
 from datetime import date, datetime
@@ -24,11 +25,12 @@ from queuelens.jobs.upserts import (
     run_check_runs_upsert,
     run_hour_first_upsert,
 )
-from queuelens.plans.history import run_history_report
+from queuelens.plans.history import rebuilt_documents, run_history_report
 from queuelens.plans.report import file_facts, report_rows, stored_rollup_audit
 from queuelens.sinks.tables import MergeTable
 from queuelens.sources.report_lines import read_report_files
 from queuelens.sources.schemas import SNAPSHOT, TABLES
+from queuelens.sources.snapshot_files import read_snapshot_folder
 from tests.awkward_data import write_tables
 from tests.helpers import (
     Stop,
@@ -98,6 +100,25 @@ def test_rebuilt_documents_are_valid_snapshots_that_give_the_same_report(spark,
     assert stored_rollup_audit(files).collect() == []
 
 
+def test_rebuilt_documents_are_gzipped_and_read_together_with_plain_ones(spark, awkward_dir, tmp_path):
+    rebuilt = run_snapshot_rebuild(spark, awkward_dir, str(tmp_path))
+    text = b"".join(gzip.decompress(part.read_bytes()) for part in (tmp_path / "snapshots").glob("part-*"))
+    assert len(text.splitlines()) == rebuilt.count() > 0
+    (tmp_path / "snapshots/part-99999.json").write_bytes(text)
+    found = [row.content.encode() for row in read_snapshot_folder(spark, str(tmp_path / "snapshots")).collect()]
+    assert sorted(found) == sorted(text.splitlines() * 2)
+
+
+def test_a_rebuilt_entry_without_commit_verdict_or_checks_has_no_ci_status(spark):
+    poll = {"snapshot_id": 1, "taken_at": datetime(2026, 1, 1)}
+    entries = [poll | {"entry_index": index} for index in (0, 1, 1)]
+    checks = [poll | {"entry_index": index, "check_index": 0} for index in (1, 1, 2)]
+    tables = {"queue_snapshots": [poll], "queue_entries": entries, "entry_checks": checks}
+    (document,) = rebuilt_documents(*(frame(spark, name, rows) for name, rows in tables.items())).collect()
+    bare, checked = document.entries
+    assert bare.ci_status is None and checked.ci_status.total_checks == 1
+
+
 def test_report_lines_go_to_the_typed_table_or_to_quarantine(spark, awkward_dir, awkward_tables, tmp_path):
     kinds = {row[:2]: row.kind for row in run_report_read(spark, awkward_dir, str(tmp_path)).collect()}
     typed = spark.read.parquet(str(tmp_path / "report_rows")).collect()

@@ -8,6 +8,7 @@ import pytest
 from queuelens.catalog import all_queries
 from queuelens.jobs.archive import run_history_load
 from queuelens.jobs.retention import run_history_retention
+from queuelens.jobs.snapshots import run_snapshot_rebuild
 from queuelens.jobs.upserts import in_date_batches, run_check_runs_upsert
 from queuelens.plans.history import read_history, rebuilt_documents
 from tests.helpers import noting_plans, noting_shuffles, settings
@@ -124,6 +125,12 @@ def test_a_batch_of_new_checks_is_shuffled_once_to_merge_and_once_to_write(spark
     assert sum("details_url" in columns for columns in shuffles) == 2 * 2
 
 
+def test_a_rebuild_shuffles_entries_and_checks_once(spark, awkward_dir):
+    with noting_shuffles(spark) as shuffles:
+        run_snapshot_rebuild(spark, awkward_dir)
+    assert [sum(wide in columns for columns in shuffles) for wide in ("pr_title", "details_url")] == [1, 1]
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 
