Sweep the small commits and stays of wait_breakdown in one shuffle

Symptom: wait_breakdown wrote 519 MB and read 711 MB of shuffle for 69 MB of input.
Evidence: Every commit and stay took the route meant for very large keys, so 1.6 million runs crossed five shuffles (328 MB) before they were merged into 150,000 stretches.
Fix: Only keys too large for one task are split now. The others stay whole and share one shuffle for all passes of a sweep, and the first aggregate already merges overlapping runs.
Effect: at 1 GB of input CPU 1144 -> 679 s, shuffle 5.87 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 709 -> 319 MB; at 6 GB of input CPU 3671 -> 1877 s, shuffle 36.33 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.67 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 776 -> 503 MB; with hot keys, at 1 GB of input CPU 977 -> 760 s, shuffle 7.70 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.46 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 780 -> 369 MB.

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuelens.functions.times import EPOCH
 from queuelens.operators.ordered import Total, with_running
+from queuelens.operators.skew import by_key_size
 from queuelens.sinks.workspace import cut_lineage
 
 # A cell of level L covers 2**L consecutive points. No join key has more points than a top-level cell.
@@ -31,27 +33,57 @@ def busy_parts(spans: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFr
     Both tables have a `start` before their `end`. Runs that overlap are merged into stretches, and a sweep
     numbers those and tells each span its range of numbers. So a span meets only the stretches that it touches.
     """
-    longest = runs.groupBy(*keys, "start").agg(F.max("end").alias("end"))
-    pieces = with_running(longest, keys, ["start"], before={"_reach": Total("max", "end")}).selectExpr(
-        *keys, "start AS _time", "end AS _end", "int(_reach IS NULL OR _reach < start) AS _opens", "false AS _asks"
+    pieces = _merged_at_anchors(runs, keys).selectExpr(*keys, "start AS _time", "end AS _end", "false AS _asks")
+    own = [name for name in spans.columns if name not in keys]
+    edges = spans.selectExpr(
+        *keys, f"struct({', '.join(own)}) AS _span", "stack(2, start, end) AS _time", "true AS _asks"
     )
-    edges = spans.selectExpr(*keys, "struct(*) AS _span", "stack(2, start, end) AS _time", "true AS _asks")
-    merged = pieces.unionByName(edges, allowMissingColumns=True)
-    swept = cut_lineage(with_running(merged, keys, ["_time", "_asks"], through={"_number": Total("sum", "_opens")}))
 
-    numbered = [*keys, "_number"]
-    bounds = F.min("_time").alias("_from"), F.max("_end").alias("_to")
+    def sweep(timeline: DataFrame, split: bool) -> DataFrame:
+        """One row for each span, and one without a `_span` for each stretch."""
+        # The end makes both passes agree on the order of pieces that start together.
+        order = ["_time", "_asks", "_end"]
+        reached = with_running(timeline, keys, order, split=split, before={"_reach": Total("max", "_end")})
+        opens = F.expr("int(NOT _asks AND (_reach IS NULL OR _reach < _time))")
+        marked = reached.withColumn("_opens", opens).drop("_reach")
+        return (
+            with_running(marked, keys, order, split=split, through={"_opened": Total("sum", "_opens")})
+            .groupBy(*keys, "_span", F.expr("if(_asks, NULL, _opened) AS _number"))
+            .agg(
+                F.min("_time").alias("_from"),
+                F.max("_end").alias("_to"),
+                F.greatest(F.min("_opened"), F.lit(1)).alias("_first"),
+                F.max("_opened").alias("_last"),
+            )
+        )
+
     # Shuffled afresh, the stretches let adaptive execution split the join for one that very many spans touch.
-    stretches = cut_lineage(swept.where("NOT _asks").groupBy(*numbered).agg(*bounds))
-    ranges = swept.where("_asks").groupBy("_span").agg(F.expr("sequence(min(_number), max(_number)) AS _numbers"))
+    swept = cut_lineage(by_key_size(pieces.unionByName(edges, allowMissingColumns=True), keys, sweep))
+    stretches = swept.where("_span IS NULL").select(*keys, "_number", "_from", "_to")
     return (
-        ranges.select("_span.*", F.explode("_numbers").alias("_number"))
-        .join(stretches, numbered)
+        swept.where("_span IS NOT NULL AND _first <= _last")
+        .selectExpr(*keys, "_span.*", "explode(sequence(_first, _last)) AS _number")
+        .join(stretches.hint("merge"), [*keys, "_number"])
         .selectExpr(*spans.columns, "greatest(start, _from) AS busy_from", "least(end, _to) AS busy_until")
         .where("busy_from < busy_until")
     )
 
 
+def _merged_at_anchors(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fewer runs that cover the same time, from an aggregate that Spark starts on ahead of the shuffle.
+
+    As in an interval tree, a run's anchor is the microsecond in it that the highest power of two divides.
+    Runs with the same anchor overlap there, so together they make one run. Others may still overlap.
+    """
+    start, end = (f"(({name} - {EPOCH}) div INTERVAL 1 MICROSECOND)" for name in ("start", "end"))
+    return (
+        runs.withColumn("_level", F.expr(f"length(bin({start} ^ {end})) - 1"))
+        .groupBy(*keys, F.expr(f"shiftleft(shiftright({end}, _level), _level) AS _anchor"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("_anchor")
+    )
+
+
 def covered_points(
     points: DataFrame,
     spans: DataFrame,

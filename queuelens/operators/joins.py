@@ -24,16 +24,21 @@ def _salt(spread_by: Sequence[str], salts: int) -> Column:
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], totals: Mapping[str, Total]
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], totals: Mapping[str, Total], split: bool = True
 ) -> DataFrame:
     """Add to each row the `totals` over all rows with the same non-null keys.
 
     A group is split by a hash of `spread_by` into at most `GROUP_SALTS` parts. Only the parts' subtotals
     meet in one task, and only parts that exist get a copy of the result.
+
+    Without `split`, a group stays whole. That is for groups known to be small, as from `by_key_size`.
     """
+    group = Window.partitionBy(*keys)
+    if not split:
+        return rows.select(*rows.columns, *(total.of_rows().over(group).alias(name) for name, total in totals.items()))
+
     part = [*keys, "_salt"]
     salted = rows.withColumn("_salt", _salt(spread_by, GROUP_SALTS))
-    group = Window.partitionBy(*keys)
     per_part = (
         salted.groupBy(*part)
         .agg(*(total.of_rows().alias(name) for name, total in totals.items()))

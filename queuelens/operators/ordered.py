@@ -65,6 +65,7 @@ def with_running(
     order: Sequence[str],
     *,
     block: ColumnOrName | None = None,
+    split: bool = True,
     before: Mapping[str, Total] | None = None,
     through: Mapping[str, Total] | None = None,
     after: Mapping[str, Total] | None = None,
@@ -73,12 +74,21 @@ def with_running(
 
     A sum over no rows is 0; a minimum or maximum is null. The maximum of a struct that starts with the
     order columns, taken `before`, is the previous row; its minimum taken `after` is the next one.
+
+    Without `split`, a key is a single block. That is for keys known to be small, as from `by_key_size`.
     """
     wanted = [
         (name, total, backwards, inclusive)
         for totals, backwards, inclusive in ((before, False, False), (through, False, True), (after, True, False))
         for name, total in (totals or {}).items()
     ]
+    if not split:
+        whole = [
+            total.of_both(F.lit(None), total.of_rows().over(_growing(keys, order, backwards, inclusive))).alias(name)
+            for name, total, backwards, inclusive in wanted
+        ]
+        return rows.select(*rows.columns, *whole)
+
     cell = [*keys, "_block"]
     blocked = _in_blocks(rows, keys, order, block)
     summaries = blocked.groupBy(*cell).agg(*(total.of_rows().alias(name) for name, total, _, _ in wanted))

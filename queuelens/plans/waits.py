@@ -10,6 +10,7 @@ from queuelens.operators.intervals import busy_parts, with_next_time
 from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, row_count, with_running
 from queuelens.operators.quantiles import distribution
+from queuelens.operators.skew import by_key_size
 from queuelens.sinks.workspace import cut_lineage
 from queuelens.sources.history import (
     COMMIT,
@@ -64,20 +65,31 @@ def wait_breakdown(entries: DataFrame, checks: DataFrame) -> DataFrame:
 
     A stay's checks are those of all its test commits. One that a poll saw in progress ran at least until then.
     """
+
+    def with_end(seen: DataFrame, split: bool) -> DataFrame:
+        rows = seen.hint("merge") if split else seen
+        return with_group_totals(rows, STAY, ["commit_sha"], {"end": Total("max", "last_seen")}, split)
+
+    def per_stay(parts: DataFrame, split: bool) -> DataFrame:
+        # The parts that a stay has from different commits may overlap, so each counts only beyond the earlier ones.
+        unseen = seconds_between(F.greatest("busy_from", "reach"), F.greatest("busy_until", "reach"))
+        return (
+            with_running(parts, STAY, ["busy_from"], split=split, before={"reach": Total("max", "busy_until")})
+            .groupBy(*STAY, "end")
+            .agg(
+                F.min("busy_from").alias("ci_from"), F.max("busy_until").alias("ci_until"), F.sum(unseen).alias("busy")
+            )
+        )
+
     seen = in_stays(entries).groupBy(*STAY, "commit_sha").agg(F.max("taken_at").alias("last_seen"))
-    commits = with_group_totals(seen, STAY, ["commit_sha"], {"end": Total("max", "last_seen")})
+    commits = by_key_size(seen, STAY, with_end)
     spans = cut_lineage(commits.selectExpr(*STAY, "commit_sha", "enqueued_at AS start", "end").where("start < end"))
     run_end = "CASE upper(status) WHEN 'COMPLETED' THEN completed_at WHEN 'IN_PROGRESS' THEN taken_at END"
     runs = checks.selectExpr(*COMMIT, "started_at AS start", f"{run_end} AS end").where("start < end")
 
-    # The parts that a stay has from different commits may overlap, so each counts only beyond the earlier ones.
     parts = busy_parts(spans.where("commit_sha IS NOT NULL"), runs, COMMIT)
-    unseen = seconds_between(F.greatest("busy_from", "reach"), F.greatest("busy_until", "reach"))
-    ci = (
-        with_running(parts, STAY, ["busy_from", "commit_sha"], before={"reach": Total("max", "busy_until")})
-        .groupBy(*STAY)
-        .agg(F.min("busy_from").alias("ci_from"), F.max("busy_until").alias("ci_until"), F.sum(unseen).alias("busy"))
-    )
+    # The spans add no busy time, but keep the stays in which no check ran.
+    stays = by_key_size(parts.unionByName(spans, allowMissingColumns=True), STAY, per_stay)
     ci_from, ci_until, busy = F.coalesce("ci_from", "end"), F.coalesce("ci_until", "end"), F.expr("coalesce(busy, 0)")
     seconds = {
         "waited_seconds": seconds_between("enqueued_at", "end"),
@@ -86,7 +98,6 @@ def wait_breakdown(entries: DataFrame, checks: DataFrame) -> DataFrame:
         "between_seconds": seconds_between(ci_from, ci_until) - busy,
         "after_seconds": seconds_between(ci_until, "end"),
     }
-    stays = spans.select(*STAY, "end").distinct().join(ci, list(STAY), "left")
     return stays.select(*STAY, *(exact.cast("double").alias(name) for name, exact in seconds.items()))
 
 

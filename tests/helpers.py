@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuelens.catalog import sql_definition
+from queuelens.sinks.workspace import cut_lineage
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
@@ -97,6 +98,22 @@ def noting_shuffles(spark):
         yield shuffles
 
 
+def shuffled_rows(spark, compute) -> int:
+    """How many rows the shuffles move that are behind the result of `compute()` and its checkpoints."""
+
+    def moved(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return moved(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return moved(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(moved(node.children().apply(place)) for place in range(node.children().size()))
+
+    with noting_plans(spark, lambda execution: execution.executedPlan()) as plans:
+        cut_lineage(compute())
+    return sum(map(moved, plans))
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

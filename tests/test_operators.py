@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuelens.operators.graphs import connected_components, find_roots
-from queuelens.operators.intervals import covered_points, with_next_time
+from queuelens.operators.intervals import busy_parts, covered_points, with_next_time
 from queuelens.operators.joins import lookup_join, with_group_totals, with_ids
 from queuelens.operators.ordered import Total, row_count, streaks, with_running
 from queuelens.operators.pairs import labels_passed, out_of_order, repeated_pairs
 from queuelens.operators.quantiles import distribution, with_percentiles
+from queuelens.operators.skew import by_key_size
 from tests.helpers import settings
 
 KEYS = "aaaaab"
@@ -102,6 +103,52 @@ def test_group_totals_reach_every_row(spark, chance):
     assert tuples(result) == Counter((key, value, len(groups[key]), max(groups[key])) for key, value in rows)
 
 
+def test_large_keys_are_split_and_whole_ones_get_the_same_totals(spark, chance):
+    keys = [chance.choice(["large", None, *(str(chance.randrange(300)) for _ in range(3))]) for _ in range(2000)]
+    rows = [(key, place, chance.choice([None, -1, 2, 7])) for place, key in enumerate(keys)]
+    frame = spark.createDataFrame(rows, "key STRING, place INT, value INT")
+
+    def totals(rows, split):
+        running = with_running(
+            with_group_totals(rows, ["key"], ["place"], {"all": Total("sum", "value")}, split),
+            ["key"],
+            ["place"],
+            split=split,
+            before={"earlier": row_count(), "highest": Total("max", "value")},
+            through={"sum": Total("sum", "value")},
+            after={"lowest": Total("min", "value")},
+        )
+        return running.withColumn("split", F.lit(split))
+
+    result = by_key_size(frame, ["key"], totals)
+    assert tuples(result.drop("split")) == tuples(totals(frame, True).drop("split"))
+    split_keys = {row.key for row in result.where("split").collect()}
+    assert "large" in split_keys and len(split_keys) <= 32
+
+
+def test_busy_parts_are_the_stretches_of_runs_inside_each_span(spark, chance):
+    """Times are microseconds on both sides of the epoch, so that runs often tie, touch and repeat."""
+
+    def instant(tick):
+        return datetime(1970, 1, 1) + timedelta(microseconds=tick)
+
+    def some(count, longest):
+        starts = [(chance.choice([None, 0, chance.randrange(60)]), chance.randrange(-200, 200)) for _ in range(count)]
+        return [(key, start, start + chance.randint(1, longest)) for key, start in starts]
+
+    def frame(rows):
+        timed = [(key, instant(start), instant(end)) for key, start, end in rows + rows[:20]]
+        return spark.createDataFrame(timed, "key INT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ")
+
+    spans, runs = some(200, 150), some(400, 4) + [run for run in some(1500, 60) if run[0]]
+    expected = []
+    for key, start, end in {span for span in spans if span[0] is not None}:
+        busy = {tick for k, began, ended in runs if k == key for tick in range(max(began, start), min(ended, end))}
+        firsts, lasts = (sorted(tick for tick in busy if tick + step not in busy) for step in (-1, 1))
+        expected += [(key, *map(instant, (start, end, first, last + 1))) for first, last in zip(firsts, lasts)]
+    assert tuples(busy_parts(frame(spans), frame(runs), ["key"])) == Counter(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_lookup_join_equals_the_plain_join(spark, chance, monkeypatch, capsys, how, limit, strategy):

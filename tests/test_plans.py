@@ -11,7 +11,8 @@ from queuelens.jobs.retention import run_history_retention
 from queuelens.jobs.snapshots import run_snapshot_rebuild
 from queuelens.jobs.upserts import in_date_batches, run_check_runs_upsert
 from queuelens.plans.history import read_history, rebuilt_documents
-from tests.helpers import noting_plans, noting_shuffles, settings
+from queuelens.plans.waits import wait_breakdown
+from tests.helpers import noting_plans, noting_shuffles, settings, shuffled_rows
 
 # These broadcast one row per cluster, and a few per expired date.
 BOUNDED_BROADCASTS = {"queue_shape_clusters", "history_retention"}
@@ -131,6 +132,23 @@ def test_a_rebuild_shuffles_entries_and_checks_once(spark, awkward_dir):
     assert [sum(wide in columns for columns in shuffles) for wide in ("pr_title", "details_url")] == [1, 1]
 
 
+def hourly_commits(spark, runs):
+    """Entries and checks in one: each hour has a stay with one commit, and that has 50 runs which overlap."""
+    hour = "TIMESTAMP_NTZ '2026-01-01' + (id div 50) * INTERVAL 1 HOUR"
+    return spark.range(runs, numPartitions=4).selectExpr(
+        *("'a/b' AS repository", "'main' AS branch", "id div 50 AS pr_number", "string(id div 50) AS commit_sha"),
+        *(f"{hour} AS enqueued_at", f"{hour} + INTERVAL 1 HOUR AS taken_at"),
+        *("string(id % 50) AS check_name", "'COMPLETED' AS status"),
+        f"{hour} + (id % 50) * INTERVAL 1 SECOND AS started_at",
+        f"{hour} + (600 + id % 50) * INTERVAL 1 SECOND AS completed_at",
+    )
+
+
+def test_overlapping_runs_are_merged_before_a_wait_breakdown_shuffles_them(spark):
+    rows = hourly_commits(spark, 50_000)
+    assert 0 < shuffled_rows(spark, lambda: wait_breakdown(rows, rows)) < 50_000 / 3
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 

@@ -123,6 +123,19 @@ def test_a_wait_is_split_by_the_checks_of_all_its_commits(spark):
     ]
 
 
+def test_copies_null_keys_and_runs_without_length_add_nothing_to_a_wait(spark):
+    sightings = [("main", 7, 0, 60, "a"), ("main", 7, 0, 30, None), ("main", 8, 0, 10, "unchecked")]
+    sightings += [(None, 7, 0, 90, "a"), ("main", None, 0, 90, "a"), ("main", 7, None, 90, "a")]
+    entries = table(spark, "queue_entries", "branch pr_number enqueued_at taken_at commit_sha", *sightings * 2)
+    runs = [("a", "COMPLETED", -5, 10), ("a", "COMPLETED", 10, 20), ("a", "COMPLETED", 30, 40), ("a", None, 0, 60)]
+    runs += [("a", "COMPLETED", 55, 50), ("a", "COMPLETED", None, 60), (None, "COMPLETED", 0, 60)]
+    checks = table(spark, "entry_checks", "commit_sha status started_at completed_at", *runs * 2)
+    assert tuples(wait_breakdown(entries, checks)) == [
+        (*QUEUE, 7, at(0), 3600, 0, 30 * 60, 10 * 60, 20 * 60),
+        (*QUEUE, 8, at(0), 600, 600, 0, 0, 0),
+    ]
+
+
 def test_a_passed_rerun_clears_a_failure_and_a_tie_does_not(spark):
     results = [("a", "FAILURE", 0), ("b", "FAILURE", 1), ("b", "SUCCESS", 2), ("c", "FAILURE", 10)]
     results += [("d", "SUCCESS", 20), ("d", "failure", 20), ("e", "CANCELLED", 25), ("f", "SUCCESS", 40)]
