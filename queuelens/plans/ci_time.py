Sweep the ordinary hours of ci_concurrency in one shuffle

Symptom: ci_concurrency wrote 264 MB and read 324 MB of shuffle for 57 MB of input.
Evidence: Its 2.9 million starts and ends were shuffled by instant, by range and by block (60, 52 and 52 MB) and read once more to find the ranges, though an average hour has about 35 of them.
Fix: Starts and ends are shuffled once, by repository and hour, and are swept and summed there. Only an hour too large for one task is still spread over blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 560 s, shuffle 2.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 610 -> 310 MB; at 6 GB of input CPU 2148 -> 2101 s, shuffle 18.35 -> 10.66 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 914 -> 344 MB; with hot keys, at 1 GB of input CPU 697 -> 624 s, shuffle 3.46 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 610 -> 344 MB.

@@ -9,6 +9,7 @@ from queuelens.functions.times import hour_number, hour_start, in_minutes, pst_d
 from queuelens.operators.joins import lookup_join, with_group_totals
 from queuelens.operators.ordered import Total, with_running
 from queuelens.operators.quantiles import distribution
+from queuelens.operators.skew import by_key_size
 from queuelens.sources.history import CHECK, CHECK_KEY, COMMIT, STAY, check_runs, distinct_checks, in_stays, sighting
 from queuelens.sources.tables import read_table
 
@@ -97,25 +98,33 @@ def ci_concurrency(checks: DataFrame) -> DataFrame:
     A sweep over starts and ends runs inside each hour, and over several tasks in a busy one. Only the hours' net
     changes are then summed per repository, to find how many runs each hour inherits; a long run is never copied.
     """
+    keys = ["repository", "hour"]
+
+    def sweep(events: DataFrame, split: bool) -> DataFrame:
+        if split:
+            # Equal rows share a block, so a burst at one instant is added up first.
+            at_once = events.groupBy(*keys, "instant", F.expr("change > 0 AS starts"))
+            events = at_once.agg(F.expr("sum(change) AS change")).drop("starts")
+        rest_of_hour = seconds_between("instant", hour_start(F.expr("hour + 1")))
+        # Ends sort before the starts of the same instant, so runs that only touch do not overlap.
+        return (
+            with_running(events, keys, ["instant", "change"], split=split, through={"level": Total("sum", "change")})
+            .groupBy(*keys)
+            .agg(
+                F.expr("sum(change) AS change"),
+                F.expr("sum(greatest(change, 0)) AS started"),
+                F.expr("greatest(max(level), 0) AS rise"),
+                F.sum(F.col("change") * rest_of_hour).alias("added_seconds"),
+            )
+        )
+
     # A run that ends on the full hour ends in the hour before.
     events = (
         check_runs(checks)
-        .selectExpr("repository", "stack(2, started_at, 1, completed_at, -1) AS (instant, step)")
-        .withColumn("hour", hour_number(F.expr("if(step = 1, instant, instant - INTERVAL 1 MICROSECOND)")))
-        .groupBy("repository", "hour", "instant")
-        .agg(F.expr("sum(step) AS change"), F.expr("count_if(step = 1) AS started"))
-    )
-    rest_of_hour = seconds_between("instant", hour_start(F.expr("hour + 1")))
-    hours = (
-        with_running(events, ["repository", "hour"], ["instant"], through={"level": Total("sum", "change")})
-        .groupBy("repository", "hour")
-        .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("sum(started) AS started"),
-            F.expr("greatest(max(level), 0) AS rise"),
-            F.sum(F.col("change") * rest_of_hour).alias("added_seconds"),
-        )
+        .selectExpr("repository", "stack(2, started_at, 1, completed_at, -1) AS (instant, change)")
+        .withColumn("hour", hour_number(F.expr("if(change = 1, instant, instant - INTERVAL 1 MICROSECOND)")))
     )
+    hours = by_key_size(events, keys, sweep)
     in_order = Window.partitionBy("repository").orderBy("hour")
     # The hours up to the next event are quiet: the runs still open fill them entirely.
     return (

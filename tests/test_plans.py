@@ -10,6 +10,7 @@ from queuelens.jobs.archive import run_history_load
 from queuelens.jobs.retention import run_history_retention
 from queuelens.jobs.snapshots import run_snapshot_rebuild
 from queuelens.jobs.upserts import in_date_batches, run_check_runs_upsert
+from queuelens.plans.ci_time import ci_concurrency
 from queuelens.plans.history import read_history, rebuilt_documents
 from queuelens.plans.waits import wait_breakdown
 from tests.helpers import noting_plans, noting_shuffles, settings, shuffled_rows
@@ -149,6 +150,11 @@ def test_overlapping_runs_are_merged_before_a_wait_breakdown_shuffles_them(spark
     assert 0 < shuffled_rows(spark, lambda: wait_breakdown(rows, rows)) < 50_000 / 3
 
 
+def test_ci_concurrency_shuffles_each_run_its_start_and_its_end_once(spark):
+    rows = hourly_commits(spark, 50_000)
+    assert 0 < shuffled_rows(spark, lambda: ci_concurrency(rows)) < 3.5 * 50_000
+
+
 def test_the_branch_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(branch,main\)", plan_of("queue_status_view"))
 

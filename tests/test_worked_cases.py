@@ -2,15 +2,17 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql.types import StructType
 
-from queuelens.plans.ci_time import fail_fast_savings, runner_waits
+from queuelens.plans.ci_time import ci_concurrency, fail_fast_savings, runner_waits
 from queuelens.plans.failures import check_breakages, failure_groups
 from queuelens.plans.movement import queue_exits
 from queuelens.plans.outages import collector_health
 from queuelens.plans.responses import snapshot_documents
 from queuelens.plans.waits import wait_breakdown
 from queuelens.sources.schemas import TABLES
+from tests.helpers import settings
 
 QUEUE = ("acme/app", "main")
 USUAL = {"repository": "acme/app", "repo_owner": "acme", "repo_name": "app", "branch": "main"}
@@ -136,6 +138,18 @@ def test_copies_null_keys_and_runs_without_length_add_nothing_to_a_wait(spark):
     ]
 
 
+@pytest.mark.parametrize("share", [0.001, 1], ids=["split", "whole"])
+def test_runs_that_touch_do_not_overlap_and_copies_count_once(spark, monkeypatch, share):
+    monkeypatch.setattr("queuelens.operators.skew.PARTITION_SHARE", share)
+    runs = [("a", None, 0, 30), ("a", "Unknown", 0, 30), (None, None, 0, 30), ("a", "test", 30, 60)]
+    runs += [("b", "test", 30, 150), ("a", "lint", 40, 40), ("a", "lint", None, 50), ("a", "lint", 10, None)]
+    rows = [(repository, *run) for repository in ("x", "y", "z", None) for run in runs * 2]
+    checks = table(spark, "entry_checks", "repository commit_sha check_name started_at completed_at", *rows)
+    hours = [(at(0), 4, 7200, 2), (at(60), 1, 3600, 1), (at(120), 1, 1800, 1)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert tuples(ci_concurrency(checks)) == [(repository, *hour) for repository in "xyz" for hour in hours]
+
+
 def test_a_passed_rerun_clears_a_failure_and_a_tie_does_not(spark):
     results = [("a", "FAILURE", 0), ("b", "FAILURE", 1), ("b", "SUCCESS", 2), ("c", "FAILURE", 10)]
     results += [("d", "SUCCESS", 20), ("d", "failure", 20), ("e", "CANCELLED", 25), ("f", "SUCCESS", 40)]
