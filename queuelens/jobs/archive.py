@@ -34,6 +34,9 @@ ARCHIVE_ROWS = f"""
 ARCHIVED_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, taken_date DATE, name_month DATE"
 SNAPSHOT_IDS = "file_path STRING, snapshot_id BIGINT, name_month DATE"
 
+# A task of a load sorts and writes the rows from at most about this much snapshot text.
+TEXT_BYTES_PER_TASK = 32 * 1024**2
+
 _FILE = ("file_path", "taken_date")
 _NAMED_FILE = ("file_path", "name_month")
 _SAME_POLL = ("taken_at", "taken_date", *QUEUE)
@@ -51,6 +54,29 @@ def _name_month() -> Column:
     return F.make_date(F.floor(digits / 100), digits % 100, F.lit(1)).alias("name_month")
 
 
+def _writing_tasks(valid: DataFrame) -> tuple[int, Column]:
+    """How many tasks write a load, and which of them gets a file. A date has as many as its text needs.
+
+    Files differ too much in size to be dealt out by their number. Collecting is safe: there is one row per date.
+    """
+    day = F.unix_date(F.to_date("taken_at"))
+    tasks, shares = 0, []
+    for number, needed in valid.groupBy(day).agg(F.ceil(F.sum("text_bytes") / TEXT_BYTES_PER_TASK)).collect():
+        shares.append(f"{number}, struct({tasks}, {needed})")
+        tasks += needed
+    share = F.expr(f"map({', '.join(shares)})").cast("MAP<INT, STRUCT<first INT, tasks INT>>")[day]
+    return max(tasks, 1), share["first"] + F.pmod(F.hash("file_path"), share["tasks"])
+
+
+def _laid_out_with_ids(valid: DataFrame, ids: DataFrame) -> DataFrame:
+    """Join the files with their ids in the tasks that will write them, so that documents are shuffled only once."""
+    tasks, task = _writing_tasks(valid)
+    files = valid.withColumn("task", task)
+    numbers = files.select("task", "file_path").join(ids.hint("merge"), "file_path").distinct()
+    files, numbers = (side.repartitionById(tasks, "task") for side in (files, numbers))
+    return files.join(numbers.hint("merge"), ["task", "file_path"])
+
+
 def _snapshot_rows(valid: DataFrame) -> DataFrame:
     """A queue that is not named gets empty names."""
     return valid.withColumn("file_name", file_name("file_path")).selectExpr(
@@ -112,17 +138,17 @@ class History:
         """
         document = F.expr("if(reason IS NULL, document, NULL) AS document")
         kept = ("file_path", "modified_at", "reason", rejected_content(), "taken_at", document)
-        inspected = cut_lineage(inspect_snapshots(files).select(*kept))
+        inspected = cut_lineage(inspect_snapshots(files).select(*kept, F.octet_length("content").alias("text_bytes")))
         valid = valid_only(inspected)
-        snapshots = cut_lineage(_snapshot_rows(valid.join(self._ids_for(valid).hint("merge"), "file_path")))
+        snapshots = cut_lineage(_snapshot_rows(_laid_out_with_ids(valid, self._ids_for(valid))))
         entries = _entry_rows(snapshots)
         earlier = self.snapshots.read().join(inspected.hint("merge"), "file_path", "left_semi")
         replaced = cut_lineage(snapshots.select(*_FILE).union(earlier.select(*_FILE)))
 
         self.quarantine.replace(rejected_only(inspected), keys=inspected)
-        self.checks.replace(_check_rows(entries), keys=replaced)
-        self.entries.replace(entries, keys=replaced)
-        self.snapshots.replace(snapshots, keys=replaced)
+        self.checks.replace(_check_rows(entries), keys=replaced, laid_out=True)
+        self.entries.replace(entries, keys=replaced, laid_out=True)
+        self.snapshots.replace(snapshots, keys=replaced, laid_out=True)
 
     def inventory(self) -> DataFrame:
         """One row per loaded file, with the number and time span of its rows in the entry and check tables."""

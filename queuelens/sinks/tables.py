@@ -122,10 +122,15 @@ class _Table:
         if self.partition_by not in self.key:
             self._index.append_new(rows.select(*self._digest(), F.col(self.partition_by).cast("string").alias("home")))
 
-    def _write(self, rows: DataFrame, folder: Location, distinct: bool = False) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    def _write(self, rows: DataFrame, folder: Location, distinct: bool = False, as_is: DataFrame | None = None) -> None:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks.
+
+        The further rows `as_is` are written by the tasks that hold them.
+        """
         rows = rows.select(*self.columns)
         spread = self._once_in_ranges(rows) if distinct else rows.hint("rebalance", self.partition_by)
+        if as_is is not None:
+            spread = spread.union(as_is.select(*self.columns))
         ordered = spread.sortWithinPartitions(self.partition_by, self.key[0])
         ordered.write.partitionBy(self.partition_by).parquet(folder.path)
 
@@ -202,19 +207,22 @@ class AppendTable(_Table):
 class MergeTable(_Table):
     """A table whose rows are updated by rewriting only the partitions concerned."""
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, distinct: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, distinct: bool = False, laid_out: bool = False
+    ) -> None:
         """Put `rows` in the place of all stored rows with one of the `keys`, by default the rows' own.
 
-        With `distinct`, the partitions that are written hold equal rows once.
+        With `distinct`, the partitions that are written hold equal rows once. With `laid_out` instead, the
+        caller has already spread `rows` over tasks as their files should be, and they are not shuffled again.
         """
         keys = (rows if keys is None else keys).select(*self.key)
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
 
         def revise(old: DataFrame) -> DataFrame:
             others = old.alias("old").join(keys.alias("new").hint("merge"), same_key, "left_anti")
-            return others.union(rows.select(*self.columns))
+            return others if laid_out else others.union(rows.select(*self.columns))
 
-        self._commit(self._draft(rows, keys, revise, distinct))
+        self._commit(self._draft(rows, keys, revise, distinct, laid_out))
 
     def accumulate(self, batch: DataFrame, identity: Sequence[str], contribute: Transform, combine: Transform) -> None:
         """Merge what each source row adds to the table exactly once, in whichever batches the row comes.
@@ -265,7 +273,9 @@ class MergeTable(_Table):
         if partitions:
             self._commit(self._superseding(new_draft(self.spark, self.output), partitions))
 
-    def _draft(self, rows: DataFrame, keys: DataFrame, revise: Transform, distinct: bool = False) -> Location:
+    def _draft(
+        self, rows: DataFrame, keys: DataFrame, revise: Transform, distinct: bool = False, laid_out: bool = False
+    ) -> Location:
         """Write the partitions that hold one of the keys or receive one of the rows, revised."""
         self._recover()
         partitions = self._homes(keys) if self.folder.exists() else set()
@@ -273,7 +283,7 @@ class MergeTable(_Table):
             partitions |= _values(rows, self.partition_by)
         self._note_homes(rows)
         draft = new_draft(self.spark, self.output)
-        self._write(revise(self.read_only(partitions)), draft / "new", distinct)
+        self._write(revise(self.read_only(partitions)), draft / "new", distinct, rows if laid_out else None)
         return self._superseding(draft, partitions)
 
     def _superseding(self, draft: Location, partitions: set[str]) -> Location:

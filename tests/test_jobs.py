@@ -174,6 +174,28 @@ def test_a_load_that_stopped_halfway_can_be_repeated(spark, tmp_path):
     assert sorted(row.taken_date.day for row in history.checks.read().collect()) == [1, 2, 2]
 
 
+def test_a_load_spreads_a_date_over_tasks_by_the_size_of_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("queuelens.jobs.archive.TEXT_BYTES_PER_TASK", 20_000)
+    files = [snapshot_file(f"{day}_{n}", day, checks) for day, checks in ((1, 100), (2, 1)) for n in range(40)]
+    History(spark, str(tmp_path)).load(frame(spark, "snapshot_files", files))
+    assert len(data_files(tmp_path / "entry_checks.parquet/taken_date=2026-01-01")) > 2
+    assert len(data_files(tmp_path / "entry_checks.parquet/taken_date=2026-01-02")) == 1
+
+
+def test_a_load_takes_unusable_files_and_gives_a_repeated_path_one_id(spark, tmp_path):
+    history, landed = History(spark, str(tmp_path)), datetime(2026, 2, 1)
+    # Damaged files, made up for the test.
+    unusable = [("merge_queue_null.json", landed, None), ("merge_queue_blank.json", landed, ""), (None, landed, "{")]
+    history.load(frame(spark, "snapshot_files", unusable))
+    assert history.inventory().isEmpty() and history.quarantine.read().count() == 2
+
+    repeated = [snapshot_file("a", 1, 2), snapshot_file("a", 1, 2), snapshot_file("a", 2, 0)]
+    history.load(frame(spark, "snapshot_files", repeated))
+    loaded = sorted((row.taken_date.day, row.entry_rows, row.check_rows) for row in history.inventory().collect())
+    assert loaded == [(1, 2, 4), (1, 2, 4), (2, 1, 0)]
+    assert history.snapshots.read().select("snapshot_id").distinct().count() == 1
+
+
 def test_compaction_in_batches_equals_one_pass(spark, awkward_dir, awkward_tables, tmp_path):
     for files in overlapping_batches(awkward_tables["snapshot_files"]):
         Archive(spark, str(tmp_path)).add(frame(spark, "snapshot_files", files))

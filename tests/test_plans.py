@@ -115,6 +115,12 @@ def test_loaded_documents_and_their_paths_are_not_broadcast(spark, awkward_dir,
     assert plans and not [plan for plan in plans if "Broadcast" in plan]
 
 
+def test_a_load_shuffles_its_entries_and_checks_once(spark, awkward_dir):
+    with noting_shuffles(spark) as shuffles:
+        run_history_load(spark, awkward_dir)
+    assert [sum(wide in columns for columns in shuffles) for wide in ("pr_title", "details_url")] == [1, 1]
+
+
 def test_storing_the_history_shuffles_its_wide_rows_once(spark, awkward_dir):
     with noting_shuffles(spark) as shuffles:
         run_history_retention(spark, awkward_dir)
